@@ -1,0 +1,84 @@
+"""The stored form of an access log: typed requests, and a quarantine for the other lines.
+
+Both live in one Parquet table, divided by ``outcome`` and then by ``day``. So one scan of the input
+and one commit produce both, and they can't disagree about a line.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyfit.operators.parsing import parse_log
+from tallyfit.operators.rows import with_metrics
+from tallyfit.sources.tables import from_rows, write_table
+
+ACCEPTED, REJECTED = "accepted", "rejected"
+PARTITION_COLUMNS = ("outcome", "day")
+SCHEMA = (
+    "line_id bigint, host string, ts timestamp, request string, status int, reply_bytes bigint, "
+    "problem string, raw_line string, outcome string, day date"
+)
+
+
+def triage(lines: DataFrame) -> DataFrame:
+    """Turn ``line_id, raw_line`` into stored rows; a line needs a host, a time and a status."""
+    problem = (
+        F.when(F.col("host").isNull(), "no_host")
+        .when(F.col("ts").isNull(), "no_time")
+        .when(F.col("status").isNull(), "no_status")
+    )
+    good = F.col("problem").isNull()
+    return (
+        parse_log(lines)
+        .withColumn("problem", problem)
+        .select(
+            "line_id",
+            "host",
+            "ts",
+            "request",
+            "status",
+            "reply_bytes",
+            "problem",
+            F.when(~good, F.col("raw_line")).alias("raw_line"),
+            F.when(good, ACCEPTED).otherwise(REJECTED).alias("outcome"),
+            F.when(good, F.col("day")).alias("day"),
+        )
+    )
+
+
+def load(lines: DataFrame, path: str, by_day: bool = False) -> DataFrame:
+    """Store the lines in place of an earlier load, and return one row of counters.
+
+    The counters are gathered by the tasks that write the files. Spark takes a writing task's
+    counts only from the one attempt that it accepts, so retried work never counts twice.
+
+    Daily files give Parquet files whose statistics already let a scan skip other days; ``by_day``
+    adds a folder per day for readers that need one.
+    """
+    good = F.col("outcome") == ACCEPTED
+    rows, observation = with_metrics(
+        triage(lines),
+        lines_read=F.count("*"),
+        accepted=F.count_if(good),
+        rejected=F.count_if(~good),
+        missing_sizes=F.count_if(good & F.col("reply_bytes").isNull()),
+        total_bytes=F.zeroifnull(F.sum(F.when(good, F.col("reply_bytes")))),
+    )
+    write_table(rows, path, PARTITION_COLUMNS if by_day else ["outcome"])
+    counters = observation.get
+    schema = ", ".join(f"{name} bigint" for name in counters)
+    return from_rows(lines.sparkSession, [tuple(counters.values())], schema)
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The accepted lines of a stored log, typed."""
+    columns = ["line_id", "host", "ts", "day", "request", "status", "reply_bytes"]
+    return _read(spark, path, ACCEPTED).select(*columns)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of a stored log, with their raw text and the first field they lack."""
+    return _read(spark, path, REJECTED).select("line_id", "raw_line", "problem")
+
+
+def _read(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    return spark.read.schema(SCHEMA).parquet(path).where(F.col("outcome") == outcome)
