@@ -26,23 +26,9 @@ TRAIN_SHARE = 0.6
 RIDGE_STRENGTHS = (0.0, 0.1, 0.2, 0.5)
 
 
-def read_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read the CSV export: an index with a blank header, the three spends, and the sales.
-
-    Columns are taken by position, whatever the header calls them.
-    """
-    export = read_csv(spark, csv_path, infer=True)
-    names = [KEY, *MEDIA, SALES]
-    if len(export.columns) != len(names):
-        raise ValueError(f"expected the columns {names}, but found {export.columns}")
-    # Inference settles on text for a column that is empty or has a damaged cell.
-    measures = (F.col(name).try_cast("double") for name in names[1:])
-    return export.toDF(*names).select(F.col(KEY).cast("bigint"), *measures)
-
-
 def ad_csv_profile(spark: SparkSession, csv_path: str) -> DataFrame:
     """Profile the spends and the sales of a CSV export."""
-    return profile_columns(read_export(spark, csv_path).drop(KEY), [*MEDIA, SALES])
+    return profile_columns(_read_export(spark, csv_path).drop(KEY), [*MEDIA, SALES])
 
 
 def ad_sales_regression(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
@@ -50,7 +36,7 @@ def ad_sales_regression(spark: SparkSession, csv_path: str, output: str) -> Data
 
     A profile of the input goes to ``<output>/profile``.
     """
-    markets = read_export(spark, csv_path)
+    markets = _read_export(spark, csv_path)
     write_report(profile_columns(markets, [*MEDIA, SALES]), f"{output}/profile")
 
     rows = _split(markets)
@@ -66,7 +52,7 @@ def ad_ridge_comparison(
     spark: SparkSession, csv_path: str, strengths: Sequence[float] = RIDGE_STRENGTHS
 ) -> DataFrame:
     """Compare the held-out error of the sales model under several ridge strengths."""
-    rows = _split(read_export(spark, csv_path))
+    rows = _split(_read_export(spark, csv_path))
     return least_squares.compare_ridge(rows, MEDIA, SALES, strengths)
 
 
@@ -107,6 +93,20 @@ def _compare_links(spark: SparkSession, data_dir: str, family: glm.Family) -> Da
     return glm.compare_links(rows, MEDIA, SALES, family)
 
 
+def _read_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read the CSV export: an index with a blank header, the three spends, and the sales.
+
+    Columns are taken by position, whatever the header calls them.
+    """
+    export = read_csv(spark, csv_path, infer=True)
+    names = [KEY, *MEDIA, SALES]
+    if len(export.columns) != len(names):
+        raise ValueError(f"expected the columns {names}, but found {export.columns}")
+    # Inference settles on text for a column that is empty or has a damaged cell.
+    measures = (F.col(name).try_cast("double") for name in names[1:])
+    return export.toDF(*names).select(F.col(KEY).cast("bigint"), *measures)
+
+
 def _markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_markets")
 

@@ -14,6 +14,20 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# For a single JVM and small data, where the cost of each job and task outweighs that of the rows.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=384m -XX:ReservedCodeCacheSize=512m"
+    ),
+    # Every task takes whole pages and every iteration of a fit takes whole broadcast blocks.
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
+    # Lets all queries and streams share one class loader, and so their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spares a walk of the Python stack for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tallyfit", settings: Mapping[str, str] | None = None

@@ -15,7 +15,26 @@ from tallyfit.operators.parsing import parse_log
 from tallyfit.operators.rows import filter_computed, filter_present
 from tallyfit.sources import log_store
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.streaming.runner import append_to_table, publish_batches
+from tallyfit.streaming.runner import append_to_table, publish_batches, read_inbox
+
+LOG_SCHEMA = "line_id bigint, log_file string, raw_line string"
+
+
+def read_log_inbox(
+    spark: SparkSession,
+    inbox: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A stream of ``line_id``, ``log_file`` and ``raw_line``; ``text`` files give a null id."""
+    if file_format != "text":
+        return read_inbox(spark, inbox, LOG_SCHEMA, file_format, files_per_batch)
+    lines = read_inbox(spark, inbox, "raw_line string", file_format, files_per_batch)
+    return lines.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_name").alias("log_file"),
+        "raw_line",
+    )
 
 
 def stream_log_ingest(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -98,7 +117,8 @@ def stream_error_alerts(
     plausible = F.unix_seconds("ts") <= F.unix_seconds(horizon) + 60 * late_minutes
     errors, requests = F.col("not_found"), F.col("requests")
     alerts = (
-        filter_computed(parse_log(lines).select("ts", "status"), plausible)
+        filter_computed(parse_log(lines), plausible)
+        .select("ts", "status")
         .withWatermark("ts", f"{late_minutes} minutes")
         .groupBy(F.window("ts", "1 hour"))
         .agg(

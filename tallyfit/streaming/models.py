@@ -11,7 +11,27 @@ from tallyfit.plans import advertising, posts
 from tallyfit.sources import folders
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.tables import from_rows
-from tallyfit.streaming.runner import append_to_table, publish_batches
+from tallyfit.streaming.runner import append_to_table, publish_batches, read_inbox
+
+
+def read_post_inbox(
+    spark: SparkSession,
+    inbox: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A stream of ``post_id`` and ``text``."""
+    return read_inbox(spark, inbox, posts.NEW_SCHEMA, file_format, files_per_batch)
+
+
+def read_market_inbox(
+    spark: SparkSession,
+    inbox: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A stream of markets with their advertising spends and sales."""
+    return read_inbox(spark, inbox, advertising.SCHEMA, file_format, files_per_batch)
 
 
 def stream_post_scoring(

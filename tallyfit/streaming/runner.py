@@ -8,11 +8,8 @@ Either way, starting it again with the same output resumes without losing or rep
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-LOG_SCHEMA = "line_id bigint, log_file string, raw_line string"
-
 # Spark would otherwise skip a file whose time stamp is a week older than the newest one's.
 _ANY_FILE_AGE = "36500d"
 
@@ -31,23 +28,6 @@ def read_inbox(
     return spark.readStream.load(inbox, file_format, schema, **options)
 
 
-def read_log_inbox(
-    spark: SparkSession,
-    inbox: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """A stream of ``line_id``, ``log_file`` and ``raw_line``; ``text`` files give a null id."""
-    if file_format != "text":
-        return read_inbox(spark, inbox, LOG_SCHEMA, file_format, files_per_batch)
-    lines = read_inbox(spark, inbox, "raw_line string", file_format, files_per_batch)
-    return lines.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_name").alias("log_file"),
-        "raw_line",
-    )
-
-
 def append_to_table(
     rows: DataFrame, path: str, output: str, every: str | None, partition_by: Sequence[str] = ()
 ) -> None:
