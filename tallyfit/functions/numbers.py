@@ -38,5 +38,4 @@ def to_number(text: Column) -> Column:
     """The double that a text cell spells, or null if it isn't a finite decimal."""
     value = text.try_cast("double")
     is_number = text.rlike(rf"\A{NUMBER_PATTERN}\z") & (F.abs(value) < math.inf)
-    # Adding zero turns -0.0 into 0.0, so "-0" and "0" are one category downstream.
-    return F.when(is_number, value + 0.0)
+    return F.when(is_number, value)

@@ -2,14 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    HashingTF,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.names import quote, unquote
@@ -19,7 +13,7 @@ from tallyfit.operators.tokens import DEFAULT_WIDTH, tokenizer_stages
 
 FEATURES = "features"
 
-_LEVEL, _INDICATORS = "_level", "_indicators"
+_INDICATORS = "_indicators"
 
 
 def fit_features(
@@ -38,7 +32,12 @@ def fit_features(
     if standardized:
         stages.append(fit_standardizer(train, standardized))
     if levels:
-        stages += _indicator_stages(levels)
+        # The baseline and unseen values get the last index, which the encoder drops.
+        encoder = OneHotEncoder(
+            inputCols=[quote(name + categories.INDEX_SUFFIX) for name in levels],
+            outputCols=[name + _INDICATORS for name in levels],
+        )
+        stages += [*categories.indexer_stages(train, levels), encoder]
 
     inputs = []
     for name in features:
@@ -61,7 +60,7 @@ def feature_names(model: PipelineModel) -> list[str]:
     indicators = {}
     for stage in model.stages:
         if isinstance(stage, StringIndexerModel):
-            name = unquote(stage.getInputCol()).removesuffix(_LEVEL)
+            name = stage.getOutputCol().removesuffix(categories.INDEX_SUFFIX)
             indicators[name + _INDICATORS] = [name + level for level in stage.labelsArray[0]]
         elif isinstance(stage, VectorAssembler):
             inputs = map(unquote, stage.getInputCols())
@@ -70,27 +69,11 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 
 def _indicator_levels(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The values that get an indicator. A column with a single value has none and is left out."""
-    found = categories.local_categories(train, names) if names else {}
+    """The levels that get an indicator. A column with a single value has none and is left out."""
+    found = categories.local_levels(train, names) if names else {}
     if found is None:
         raise ValueError(
             f"{list(names)} hold more than {categories.MAX_LOCAL_CATEGORIES} categories, and every "
             "task would need a weight for each; group or hash the values first"
         )
     return {name: values[:-1] for name, values in found.items() if len(values) > 1}
-
-
-def _indicator_stages(levels: dict[str, list[str]]) -> list[Transformer | Estimator]:
-    # The encoder refuses empty text as a category, so every value is prefixed with "=".
-    prefixed = (f"concat('=', string({quote(name)})) AS {quote(name + _LEVEL)}" for name in levels)
-    prefixer = SQLTransformer(statement=f"SELECT *, {', '.join(prefixed)} FROM __THIS__")
-    indexers = [
-        categories.indexer(name + _LEVEL, [f"={value}" for value in values])
-        for name, values in levels.items()
-    ]
-    # The indexers give the baseline and unseen values the last number, which the encoder drops.
-    encoder = OneHotEncoder(
-        inputCols=[quote(indexer.getOutputCol()) for indexer in indexers],
-        outputCols=[name + _INDICATORS for name in levels],
-    )
-    return [prefixer, *indexers, encoder]

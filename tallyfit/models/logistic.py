@@ -83,14 +83,15 @@ def fit_multiclass(
     The model remembers the names and adds ``predicted_class``.
     """
     labeled = train.where(column(label).isNotNull())
-    found = categories.local_categories(labeled, [label])
-    if found is None:
+    levels = categories.local_levels(labeled, [label])
+    if levels is None:
         raise ValueError(f"{label!r} has more than {categories.MAX_LOCAL_CATEGORIES} classes")
-    classes = found[label]
-    numbered = categories.indexer(label, classes).setHandleInvalid("error").transform(labeled)
-    model = fit_logistic(
-        numbered, features, categories.index_name(label), penalty, family="multinomial"
-    )
+    index = label + categories.INDEX_SUFFIX
+    indexed = PipelineModel(categories.indexer_stages(labeled, levels)).transform(labeled)
+    # The indexer's metadata would announce one more class, for unseen values.
+    numbered = indexed.withMetadata(index, {})
+    model = fit_logistic(numbered, features, index, penalty, family="multinomial")
+    classes = [level.removeprefix(categories.LEVEL_PREFIX) for level in levels[label]]
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel([*model.stages, namer])
 

@@ -2,13 +2,16 @@
 
 All columns are counted in one scan. Up to ``MAX_LOCAL_CATEGORIES`` categories are then applied as
 in-memory maps, with no shuffle; more than that are ranked and joined as tables.
+
+A category of any type is identified by its *level*: its text behind ``LEVEL_PREFIX``. The prefix is
+there because MLlib's encoder refuses empty text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -18,6 +21,9 @@ from tallyfit.operators.lookup import lookup
 from tallyfit.operators.ranking import with_position
 
 MAX_LOCAL_CATEGORIES = 50_000
+LEVEL_PREFIX = "="
+INDEX_SUFFIX = "_index"
+_LEVEL_SUFFIX = "_level"
 
 
 def index_strings(
@@ -40,7 +46,7 @@ def one_hot(
     """
     indexed, sizes = _index(df, train, names, by_frequency=False, max_local=max_local)
     widths = [max(size - 1, 0) for size in sizes]
-    indices = [index_name(name) for name in names]
+    indices = [name + INDEX_SUFFIX for name in names]
     slots = (
         F.when(column(index) < width, column(index) + start)
         for index, width, start in zip(indices, widths, accumulate(widths, initial=0))
@@ -49,80 +55,90 @@ def one_hot(
     return indexed.withColumns(vector).drop(*indices)
 
 
-def index_name(name: str) -> str:
-    """The name of the column that holds a categorical column's numbers."""
-    return f"{name}_index"
-
-
-def local_categories(
+def local_levels(
     train: DataFrame,
     names: Sequence[str],
     by_frequency: bool = False,
     max_local: int = MAX_LOCAL_CATEGORIES,
 ) -> dict[str, list[str | None]] | None:
-    """Each column's values as text, in order with null last; None if they exceed ``max_local``."""
-    counts = _count_categories(train, names).limit(max_local + 1)
-    rows = counts.orderBy(*_order(by_frequency)).select("name", "value").collect()
+    """Each column's levels in order, with null last; None if there are more than ``max_local``."""
+    counts = _count_levels(train, names).limit(max_local + 1)
+    rows = counts.orderBy(*_order(by_frequency)).select("name", "level").collect()
     if len(rows) > max_local:
         return None
-    categories = {name: [] for name in names}
-    for name, value in rows:
-        categories[name].append(value)
-    return categories
-
-
-def indexer(name: str, values: Sequence[str]) -> StringIndexerModel:
-    """A stage that numbers ``values`` from 0, and gives anything else the number after them."""
-    return StringIndexerModel.from_labels(
-        list(values), inputCol=quote(name), outputCol=index_name(name), handleInvalid="keep"
+    levels = {name: [] for name in names}
+    for name, level in rows:
+        levels[name].append(level)
+    return levels
+
+
+def indexer_stages(train: DataFrame, levels: Mapping[str, Sequence[str]]) -> list[Transformer]:
+    """Stages that add ``<name>_index``: the place among the column's levels, or one past them."""
+    texts = (f"{_level_sql(train, name)} AS {quote(name + _LEVEL_SUFFIX)}" for name in levels)
+    indexers = (
+        StringIndexerModel.from_labels(
+            list(known), quote(name + _LEVEL_SUFFIX), name + INDEX_SUFFIX, handleInvalid="keep"
+        )
+        for name, known in levels.items()
     )
+    return [SQLTransformer(statement=f"SELECT *, {', '.join(texts)} FROM __THIS__"), *indexers]
 
 
 def _index(
     df: DataFrame, train: DataFrame, names: Sequence[str], by_frequency: bool, max_local: int
 ) -> tuple[DataFrame, list[int]]:
     """The table with its index columns, and each column's number of training values."""
-    categories = local_categories(train, names, by_frequency, max_local)
-    if categories is None:
+    levels = local_levels(train, names, by_frequency, max_local)
+    if levels is None:
         return _index_by_join(df, train, names, by_frequency)
-    known = [[value for value in categories[name] if value is not None] for name in names]
-    indexed = PipelineModel(list(map(indexer, names, known))).transform(df)
-    as_integers = {index: column(index).cast("int") for index in map(index_name, names)}
-    return indexed.withColumns(as_integers), [len(values) for values in known]
+    known = {name: [level for level in levels[name] if level is not None] for name in names}
+    indexed = PipelineModel(indexer_stages(train, known)).transform(df)
+    indices = (column(name + INDEX_SUFFIX).cast("int") for name in names)
+    return indexed.select(*map(column, df.columns), *indices), list(map(len, known.values()))
 
 
 def _index_by_join(
     df: DataFrame, train: DataFrame, names: Sequence[str], by_frequency: bool
 ) -> tuple[DataFrame, list[int]]:
-    counts = _count_categories(train, names).where(F.col("value").isNotNull())
+    counts = _count_levels(train, names).where(F.col("level").isNotNull())
     ranked = with_position(counts, *_order(by_frequency))
     blocks = ranked.groupBy("name").agg(F.min("position"), F.count("*")).collect()
-    starts = {name: start for name, start, _ in blocks}
+    starts = dict.fromkeys(names, 0) | {name: start for name, start, _ in blocks}
     sizes = dict.fromkeys(names, 0) | {name: size for name, _, size in blocks}
 
     for name in names:
         numbering = ranked.where(F.col("name") == name).select(
-            F.col("value").alias("_value"), (F.col("position") - starts.get(name, 0)).alias("_index")
+            F.col("level").alias("_level"), (F.col("position") - starts[name]).alias("_place")
         )
-        joined = lookup(df.withColumn("_value", column(name).cast("string")), numbering, ["_value"])
-        index = F.coalesce("_index", F.lit(sizes[name])).cast("int")
-        df = joined.withColumn(index_name(name), index).drop("_value", "_index")
+        keyed = df.withColumn("_level", F.expr(_level_sql(train, name)))
+        index = F.coalesce("_place", F.lit(sizes[name])).cast("int").alias(name + INDEX_SUFFIX)
+        df = lookup(keyed, numbering, ["_level"]).select(*map(column, df.columns), index)
     return df, list(sizes.values())
 
 
-def _count_categories(train: DataFrame, names: Sequence[str]) -> DataFrame:
+def _count_levels(train: DataFrame, names: Sequence[str]) -> DataFrame:
     def cell(name: str) -> Column:
-        is_numeric = isinstance(train.schema[name].dataType, NumericType)
+        number = column(name) if _is_numeric(train, name) else F.lit(None)
         return F.struct(
             F.lit(name).alias("name"),
-            column(name).cast("string").alias("value"),
-            (column(name) if is_numeric else F.lit(None)).cast("double").alias("number"),
+            F.expr(_level_sql(train, name)).alias("level"),
+            number.cast("double").alias("number"),
         )
 
     cells = train.select(F.inline(F.array(*map(cell, names))))
-    return cells.groupBy("name", "value", "number").count()
+    return cells.groupBy("name", "level", "number").count()
 
 
 def _order(by_frequency: bool) -> list[Column]:
     frequency = [F.desc("count")] if by_frequency else []
-    return [F.col("name"), F.col("value").isNull(), *frequency, F.col("number"), F.col("value")]
+    return [F.col("name"), F.col("level").isNull(), *frequency, F.col("number"), F.col("level")]
+
+
+def _level_sql(train: DataFrame, name: str) -> str:
+    # Adding zero turns -0.0 into 0.0, which would otherwise be spelled differently.
+    value = f"{quote(name)} + 0" if _is_numeric(train, name) else quote(name)
+    return f"concat('{LEVEL_PREFIX}', string({value}))"
+
+
+def _is_numeric(table: DataFrame, name: str) -> bool:
+    return isinstance(table.schema[name].dataType, NumericType)

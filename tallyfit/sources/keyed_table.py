@@ -67,7 +67,9 @@ class KeyedTable:
         if latest < 0 or version <= latest:
             return self.upsert(increments, version)
         with cached(increments):
-            periods = [row[0] for row in increments.select(period).distinct().collect()]
+            # As text, dates and instants pass through Python without any calendar conversion.
+            texts = increments.select(F.col(period).cast("string")).distinct().collect()
+            periods = [F.lit(text).cast(increments.schema[period].dataType) for (text,) in texts]
             stored = self.read().where(F.col(period).isin(periods))
             sums = (
                 (increments[name] + F.zeroifnull(stored[name])).alias(name)

@@ -56,7 +56,13 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
 def final_plan(df: DataFrame) -> str:
     """Run a query and give the physical plan that adaptive execution ended up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines, skipped_depth = [], math.inf
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else math.inf
+            lines.append(line)
+    return "\n".join(lines)
 
 
 @contextmanager
