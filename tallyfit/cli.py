@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.plans import advertising, bikes, cards, flowers, log_files, logs, mail, points, posts
-from tallyfit.session import build_session
+from tallyfit.session import LOCAL_SETTINGS, build_session
 from tallyfit.sources.tables import write_table
 from tallyfit.streaming import logs as log_streams
 from tallyfit.streaming import models as model_streams
@@ -46,7 +46,7 @@ def jobs() -> list[Callable]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tallyfit", description="Mine logs and fit linear models.")
+    parser = argparse.ArgumentParser(prog="tallyfit", description="Mine logs, fit linear models.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in jobs():
         description = inspect.getdoc(job).replace("``", "")
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_argument(command, parameter)
         command.add_argument("--save", metavar="PATH", help="store the whole result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print")
+        command.add_argument("--local", action="store_true", help="tune Spark for small local data")
         command.set_defaults(job=job)
     return parser
 
@@ -77,7 +78,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print the start of its result."""
     arguments = build_parser().parse_args(argv)
-    result = run(build_session(f"tallyfit {arguments.job.__name__}"), arguments)
+    settings = LOCAL_SETTINGS if arguments.local else None
+    result = run(build_session(f"tallyfit {arguments.job.__name__}", settings), arguments)
     if result is not None:
         result.show(arguments.show, truncate=False)
 
@@ -105,5 +107,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **options)
     else:
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        options |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument("--" + parameter.name.replace("_", "-"), **options)

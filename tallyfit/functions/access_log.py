@@ -14,9 +14,9 @@ NOT_FOUND = 404
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
-# The log's time format, and its exact shape. The calendar has no year 0000.
+# The log's time format, and the length of a time that is written in it.
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-TIME_SHAPE = r"\A\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
+TIME_LENGTH = len("15/Aug/1995:22:03:09 -0400")
 
 
 def host(line: Column) -> Column:
@@ -53,7 +53,9 @@ def request_path(request_text: Column) -> Column:
 
 def instant(text: Column) -> Column:
     """The instant that a time text names, offset applied; null unless it is a real time."""
-    return F.try_to_timestamp(F.regexp_substr(text, F.lit(TIME_SHAPE)), F.lit(TIME_FORMAT))
+    # Spark's parser is strict about all but the year, which may be signed, longer or 0000.
+    plain_year = (F.octet_length(text) == TIME_LENGTH) & ~text.contains("/0000")
+    return F.try_to_timestamp(F.when(plain_year, text), F.lit(TIME_FORMAT))
 
 
 def local_day(ts: Column, text: Column) -> Column:

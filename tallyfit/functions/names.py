@@ -1,4 +1,4 @@
-"""References to columns whose names come from data and may hold dots or other punctuation."""
+"""Columns whose names come from data and may hold dots or other punctuation."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

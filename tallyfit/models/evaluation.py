@@ -47,7 +47,8 @@ def measure(vectors: DataFrame, models: Sequence[Model], *wanted: Metric) -> lis
         vectors = vectors.withColumnsRenamed({"prediction": prediction, "rawPrediction": raw})
         for metric in wanted:
             output = vector_to_array(F.col(raw))[1] if metric.on_log_odds else F.col(prediction)
-            aggregates.append(metric.aggregate(F.col(LABEL), output).alias(f"{metric.name}_{number}"))
+            score = metric.aggregate(F.col(LABEL), output)
+            aggregates.append(score.alias(f"{metric.name}_{number}"))
 
     sides = {row[SIDE]: row.asDict() for row in vectors.groupBy(SIDE).agg(*aggregates).collect()}
     return [

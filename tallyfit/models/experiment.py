@@ -1,6 +1,5 @@
 """Fitting several models on feature vectors that are prepared and cached once."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,8 +23,10 @@ from tallyfit.sources.folders import replacing
 # logistic or L-BFGS fit holds its own copy of the vectors meanwhile, which limits how many should.
 PARALLEL_FITS = 6
 
-# Below this, scheduling a task on every iteration costs more than running it.
-_MIN_ROWS_PER_TASK = 50_000
+# Work is counted in stored values, plus a fixed amount per row. A task with less than the minimum
+# costs more to schedule on every iteration than to run, so a small table gets fewer tasks.
+_ROW_COST = 16
+_MIN_TASK_COST = 1_000_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,18 +61,24 @@ class Experiment:
 
 
 @contextmanager
-def prepare(rows: DataFrame, label: str, preparation: PipelineModel) -> Iterator[Experiment]:
+def prepare(
+    rows: DataFrame, label: str, preparation: PipelineModel, is_split: bool = True
+) -> Iterator[Experiment]:
     """Read, parse and vectorize a table once for all the fits of a block.
 
-    Without a ``side`` column every row trains. A ``fold`` column is kept for cross-validation.
+    A split table has a ``side``, and a ``fold`` if it is to be cross-validated. In any other table
+    every row trains.
     """
-    side = F.col(SIDE) if SIDE in rows.columns else F.lit(TRAIN).alias(SIDE)
-    fold = [FOLD] if FOLD in rows.columns else []
+    parts = [SIDE, *({FOLD} & set(rows.columns))] if is_split else [F.lit(TRAIN).alias(SIDE)]
     target = column(label).cast("double").alias(LABEL)
-    with cached(preparation.transform(rows).select(side, *fold, target, FEATURES)) as vectors:
-        totals = training_rows(vectors).agg(F.count("*"), F.min(LABEL), F.max(LABEL))
-        train_rows, low, high = totals.first()
-        useful_tasks = max(1, math.ceil(train_rows / _MIN_ROWS_PER_TASK))
+    with cached(preparation.transform(rows).select(*parts, target, FEATURES)) as vectors:
+        row_cost = F.array_size(F.unwrap_udt(FEATURES)["values"]) + _ROW_COST
+        train_rows, cost, low, high = (
+            training_rows(vectors)
+            .agg(F.count("*"), F.zeroifnull(F.sum(row_cost)), F.min(LABEL), F.max(LABEL))
+            .first()
+        )
+        useful_tasks = 1 + cost // _MIN_TASK_COST
         if useful_tasks < rows.sparkSession.sparkContext.defaultParallelism:
             vectors = vectors.coalesce(useful_tasks)
         yield Experiment(preparation, vectors, train_rows, (low, high) if train_rows else None)
@@ -81,7 +88,7 @@ def fit_pipeline(
     train: DataFrame, label: str, preparation: PipelineModel, estimator: Estimator
 ) -> PipelineModel:
     """Fit one estimator behind its preparation stages, as a single reusable model."""
-    with prepare(train, label, preparation) as experiment:
+    with prepare(train, label, preparation, is_split=False) as experiment:
         return experiment.pipeline(experiment.fit(estimator))
 
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.names import quote, unquote
@@ -68,6 +70,11 @@ def feature_names(model: PipelineModel) -> list[str]:
     raise ValueError("the model has no named features")
 
 
+def feature_deviations(vectors: DataFrame) -> np.ndarray:
+    """The sample standard deviation at each position of a table's ``features``."""
+    return vectors.agg(Summarizer.std(vectors[FEATURES])).first()[0].toArray()
+
+
 def _indicator_levels(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     """The levels that get an indicator. A column with a single value has none and is left out."""
     found = categories.local_levels(train, names) if names else {}

@@ -97,7 +97,8 @@ def fit_glm(
     categorical: Sequence[str] = (),
 ) -> PipelineModel:
     """Check the labels and fit a model with an intercept, together with its feature preparation."""
-    with prepare(train, label, fit_features(train, features, categorical)) as experiment:
+    preparation = fit_features(train, features, categorical)
+    with prepare(train, label, preparation, is_split=False) as experiment:
         family.check_labels(experiment, link)
         return experiment.pipeline(experiment.fit(family.estimator(link, reg)))
 
@@ -109,13 +110,13 @@ def compare_links(
 
     A link under which the fit diverges keeps its row, with nulls.
     """
-    spark = rows.sparkSession
+    spark, deviance = rows.sparkSession, Metric("deviance", family.deviance)
     with prepare(rows, label, fit_features(training_rows(rows), features)) as experiment:
         for link in family.links:
             family.check_labels(experiment, link)
         fits = side_by_side(spark, lambda link: _try_fit(experiment, family, link), family.links)
         models = {link: model for link, model in zip(family.links, fits) if model is not None}
-        graded = experiment.measure(list(models.values()), Metric("deviance", family.deviance), RMSE)
+        graded = experiment.measure(list(models.values()), deviance, RMSE)
 
     results = dict.fromkeys(family.links, (None, None, None))
     for (link, model), scores in zip(models.items(), graded):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
-from tallyfit.models.features import feature_names
+from tallyfit.models.features import feature_deviations, feature_names
 from tallyfit.operators.rows import filter_present
 from tallyfit.operators.tokens import vocabulary, with_slot
 from tallyfit.sources.tables import from_rows
@@ -30,7 +30,8 @@ class LinearFunction:
         """The linear part of a fitted linear, generalized linear or binomial logistic model."""
         predictor = model.stages[-1]
         # A sparse weight vector, as L1 fits give, stores no zeros; the array has every position.
-        return cls(feature_names(model), predictor.coefficients.toArray().tolist(), predictor.intercept)
+        weights = predictor.coefficients.toArray().tolist()
+        return cls(feature_names(model), weights, predictor.intercept)
 
     def terms(self) -> list[tuple[str, float]]:
         """Every name and weight in feature order, then the intercept."""
@@ -53,15 +54,25 @@ def coefficients(spark: SparkSession, function: LinearFunction) -> DataFrame:
     return from_rows(spark, rows, "term string, weight double, position int")
 
 
-def top_tokens(model: PipelineModel, corpus: DataFrame, k: int, text: str = "text") -> DataFrame:
+def top_tokens(
+    model: PipelineModel, corpus: DataFrame, k: int, text: str = "text", standardized: bool = False
+) -> DataFrame:
     """The tokens of ``corpus`` behind a text model's ``k`` largest absolute weights.
 
     Hashing can't be undone, so the corpus's vocabulary is hashed again. Tokens that collide in a
     slot share its ``position`` and ``weight``; ``occurrences`` shows how much evidence each has.
+
+    The largest weights tend to belong to rare tokens. ``standardized`` ranks by the weight times
+    the slot's deviation in the corpus, which finds the tokens that move the most predictions.
     """
-    weights = model.stages[-1].coefficients.toArray()
-    leading = [int(slot) for slot in np.argsort(-np.abs(weights), kind="stable")[:k] if weights[slot]]
-    slots = F.lit(leading).cast("array<int>")
+    *preparation, classifier = model.stages
+    weights = classifier.coefficients.toArray()
+    size = np.abs(weights)
+    if standardized:
+        size *= feature_deviations(PipelineModel(preparation).transform(corpus))
+    leading = np.argsort(-size, kind="stable")[: min(k, np.count_nonzero(size))]
+
+    slots = F.lit(leading.tolist()).cast("array<int>")
     position = F.nullifzero(F.array_position(slots, F.col("slot"))).cast("int")
     tokens = with_slot(vocabulary(corpus, text), len(weights)).withColumn("position", position)
     weight = F.element_at(F.lit(weights[leading].tolist()).cast("array<double>"), F.col("position"))

@@ -54,7 +54,8 @@ def compare_solvers(rows: DataFrame, features: Sequence[str], label: str, reg: f
         (setting, scores.get("train_rmse"), scores.get("test_rmse"))
         for setting, scores in errors.items()
     ]
-    return from_rows(rows.sparkSession, results, "setting string, train_rmse double, test_rmse double")
+    schema = "setting string, train_rmse double, test_rmse double"
+    return from_rows(rows.sparkSession, results, schema)
 
 
 def compare_scaling(
@@ -82,7 +83,8 @@ def compare_scaling(
         for standardized, errors in zip(preparations, outcomes)
         for name, scores in errors.items()
     ]
-    return from_rows(rows.sparkSession, results, "model string, standardized boolean, test_rmse double")
+    schema = "model string, standardized boolean, test_rmse double"
+    return from_rows(rows.sparkSession, results, schema)
 
 
 def _errors(

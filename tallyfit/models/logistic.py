@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,6 @@ from tallyfit.models.experiment import Experiment, fit_pipeline
 from tallyfit.models.features import FEATURES, fit_features, text_features
 from tallyfit.models.inspection import LinearFunction
 from tallyfit.operators import categories
-from tallyfit.operators.split import training_rows
 from tallyfit.operators.tokens import DEFAULT_WIDTH
 
 
@@ -105,8 +103,8 @@ def fit_text_classifier(
     width: int = DEFAULT_WIDTH,
 ) -> PipelineModel:
     """Fit tokenizing, hashing and a classifier as one model, on the rows labeled 0 or 1."""
-    labeled = train.where(column(label).isin(0, 1))
-    return fit_pipeline(labeled, label, text_features(text, width), logistic(Penalty(reg), max_iter))
+    labeled, classifier = train.where(column(label).isin(0, 1)), logistic(Penalty(reg), max_iter)
+    return fit_pipeline(labeled, label, text_features(text, width), classifier)
 
 
 def compare_penalties(
@@ -119,11 +117,6 @@ def compare_penalties(
     return dict(zip(penalties, map(GradedClassifier, functions, scores)))
 
 
-def feature_deviations(experiment: Experiment) -> np.ndarray:
-    """Each feature's sample standard deviation over the training side."""
-    return training_rows(experiment.vectors).agg(Summarizer.std(F.col(FEATURES))).first()[0].toArray()
-
-
 def score_binary(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1, and a ``prediction`` of 1 exactly when it exceeds 0.5.
 

@@ -40,8 +40,8 @@ class Tuning:
 
     def parameters_json(self) -> str:
         """All parameters of the winning model, defaults included."""
-        parameters = self.model.stages[-1].extractParamMap()
-        return json.dumps({param.name: value for param, value in parameters.items()}, sort_keys=True)
+        parameters = self.model.stages[-1].extractParamMap().items()
+        return json.dumps({param.name: value for param, value in parameters}, sort_keys=True)
 
 
 def grid(**choices: Iterable) -> list[Setting]:

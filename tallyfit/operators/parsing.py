@@ -1,17 +1,22 @@
 """From raw log lines to the typed table that all traffic questions are asked of."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfit.functions import access_log
 
+REQUEST_SCHEMA = "host string, time_text string, request string, status int, reply_bytes bigint"
+
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add the fields of ``raw_line`` to a batch or stream of lines, keeping every row.
 
-    The line itself gives ``host``, ``time_text``, ``request``, ``status`` and ``reply_bytes``. The
-    time gives the instant ``ts``, and the ``day`` and ``hour`` as the server wrote them. Spark
-    computes only the fields that a query goes on to use.
+    The line itself gives the columns of ``REQUEST_SCHEMA``. Its time gives the instant ``ts``, and
+    the ``day`` and ``hour`` as the server wrote them. Spark computes only the fields that a query
+    goes on to use.
     """
     line, time_text, ts = F.col("raw_line"), F.col("time_text"), F.col("ts")
     fields = {
@@ -27,3 +32,9 @@ def parse_log(lines: DataFrame) -> DataFrame:
     }
     timed = lines.withColumns(fields).withColumn("ts", access_log.instant(time_text))
     return timed.withColumns(clock)
+
+
+def request_table(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns of every line, followed by exactly those of ``REQUEST_SCHEMA``."""
+    fields = [*(lines.schema[name] for name in keep), *StructType.fromDDL(REQUEST_SCHEMA)]
+    return parse_log(lines).to(StructType(fields))

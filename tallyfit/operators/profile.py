@@ -1,4 +1,7 @@
-"""Count, mean, spread and range of numeric columns, in one scan."""
+"""Count, mean, spread and range of numeric columns, in one scan.
+
+Null, NaN and infinite values are left out of the statistics.
+"""
 
 from collections.abc import Sequence
 
@@ -6,44 +9,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
-from tallyfit.functions.numbers import finite_or_null, to_number
+from tallyfit.functions.numbers import finite_or_null
 from tallyfit.operators.rows import with_empty_groups
 
 
 def profile_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per named numeric column; null, NaN and infinite values count as missing."""
-    values = F.array(*(column(name).cast("double") for name in names))
-    cells = _cells(df, values).withColumn("value", finite_or_null(F.col("cell")))
-    return _named_profile(cells, names).drop("position")
-
+    """One row per named numeric column, with its counts of finite and of missing values."""
+    row = F.array(*(column(name).cast("double") for name in names))
+    return profile_named_cells(df, row, names).drop("position")
 
-def profile_text_cells(df: DataFrame, row: Column, names: Sequence[str]) -> DataFrame:
-    """One row per name, at ``position`` 1 and up, from an array with one text cell per name.
 
-    A cell that isn't a number counts as missing.
-    """
-    return _named_profile(_cells(df, row).withColumn("value", to_number(F.col("cell"))), names)
+def profile_named_cells(df: DataFrame, row: Column, names: Sequence[str]) -> DataFrame:
+    """The same for an array with one number per name, led by the name's ``position`` from 1."""
+    cells = with_empty_groups(_cells(df, row), [(n,) for n in range(len(names))], "position int")
+    profile = _profile(cells, (F.count("seen") - F.count("value")).alias("missing_count"))
+    return profile.select(
+        (F.col("position") + 1).alias("position"),
+        F.get(F.lit(list(names)), "position").alias("column_name"),
+        *profile.columns[1:],
+    )
 
 
 def profile_matrix(df: DataFrame, row: Column) -> DataFrame:
-    """One row per 0-based ``position`` that some numeric array reaches, over its finite values."""
-    cells = _cells(df, row).withColumn("value", finite_or_null(F.col("cell")))
-    return _profile(cells, F.count_if(F.col("value") != 0).alias("nonzero_count"))
+    """One row per 0-based ``position`` that some numeric array reaches."""
+    return _profile(_cells(df, row), F.count_if(F.col("value") != 0).alias("nonzero_count"))
 
 
 def _cells(df: DataFrame, row: Column) -> DataFrame:
     """A row per cell. This keeps the plan small for any width; tasks aggregate before shuffling."""
-    return df.select(F.posexplode(row).alias("position", "cell"), F.lit(True).alias("seen"))
-
-
-def _named_profile(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    padded = with_empty_groups(cells, [(n,) for n in range(len(names))], "position int")
-    profile = _profile(padded, (F.count("seen") - F.count("value")).alias("missing_count"))
-    return profile.select(
-        (F.col("position") + 1).alias("position"),
-        F.get(F.lit(list(names)), "position").alias("column_name"),
-        *profile.columns[1:],
-    )
+    cells = df.select(F.posexplode(row).alias("position", "value"))
+    return cells.withColumns({"value": finite_or_null(F.col("value")), "seen": F.lit(True)})
 
 
 def _profile(cells: DataFrame, second_count: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.access_log import NOT_FOUND, SECONDS_PER_HOUR, period_start, request_path
+from tallyfit.operators.columns import extract_fields
 from tallyfit.operators.lookup import lookup
 from tallyfit.operators.ranking import top_rows
 from tallyfit.operators.rows import filter_present, with_empty_groups
@@ -11,6 +12,13 @@ from tallyfit.operators.rows import filter_present, with_empty_groups
 STATUS_CLASS_SCHEMA = "status_class string, first_status int, last_status int"
 OTHER_CLASS = "other"
 
+# The parts of a request such as "GET /images/logo.gif?size=2 HTTP/1.0".
+_REQUEST_PARTS = {
+    "method": r"\A([A-Z]+) ",
+    "file_type": r"\A[^ ]+ [^ ?]*\.([A-Za-z0-9]+)(?:[ ?]|\z)",
+    "protocol": r" (HTTP/[0-9.]+)\z",
+}
+
 
 def status_counts(log: DataFrame) -> DataFrame:
     """Requests per reply code, beside the number of different codes."""
@@ -49,6 +57,17 @@ def traffic_by_status_class(log: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def traffic_by_request_kind(log: DataFrame) -> DataFrame:
+    """Requests and bytes per method, file type and protocol; null stands for an absent part."""
+    return (
+        extract_fields(log, "request", _REQUEST_PARTS)
+        .groupBy(*_REQUEST_PARTS)
+        .agg(
+            F.count("*").alias("requests"), F.zeroifnull(F.sum("reply_bytes")).alias("total_bytes")
+        )
+    )
+
+
 def reply_size_stats(log: DataFrame) -> DataFrame:
     """One row: how many lines have a size, and its mean and sample standard deviation."""
     return log.agg(

@@ -27,8 +27,10 @@ def fit_standardizer(train: DataFrame, names: Sequence[str]) -> SQLTransformer:
     )
     scaled = []
     for name, (mean, deviation, varies) in zip(names, train.agg(*statistics).first()):
-        value = f"({quote(name)} - double('{mean!r}')) / double('{deviation!r}')"
-        scaled.append(f"{value if varies and deviation else '0D'} AS {quote(standardized_name(name))}")
+        value = "double(0)"
+        if varies and deviation:
+            value = f"({quote(name)} - double('{mean!r}')) / double('{deviation!r}')"
+        scaled.append(f"{value} AS {quote(standardized_name(name))}")
     return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
 
 

@@ -9,7 +9,9 @@ from tallyfit.operators.rows import filter_present, with_empty_groups
 from tallyfit.sources.tables import from_rows
 
 WHOLE_LOG = "all"
-_TASKS_PER_CORE = 4
+
+# Each task leaves a partial sketch, and one task merges all those of a group.
+_MAX_PARTIAL_SKETCHES = 20_000
 
 
 def estimate_unique_hosts(log: DataFrame, precision: int = 14) -> DataFrame:
@@ -19,7 +21,7 @@ def estimate_unique_hosts(log: DataFrame, precision: int = 14) -> DataFrame:
     The figure for the whole log merges the daily sketches and needs no second scan.
     """
     days = (
-        _few_tasks(filter_present(log, "day", "host"))
+        _bounded_tasks(filter_present(log, "day", "host"))
         .groupBy("day")
         .agg(F.hll_sketch_agg("host", precision).alias("sketch"))
     )
@@ -39,7 +41,7 @@ def estimate_size_quantiles(
     fractions = [percent / 100 for percent in percents]
     sizes = F.percentile_approx("reply_bytes", fractions, round(1 / rank_error))
     per_status = (
-        _few_tasks(filter_present(log, "status", "reply_bytes"))
+        _bounded_tasks(filter_present(log, "status", "reply_bytes"))
         .groupBy("status")
         .agg(F.count("*").alias("sized_lines"), sizes.alias("reply_bytes"))
         .withColumn("percent", F.lit(list(percents)))
@@ -56,7 +58,7 @@ def heavy_hosts(log: DataFrame, share: float) -> DataFrame:
     host. A second scan counts only those, so the answer is exact although no step holds all hosts.
     """
     hosts = filter_present(log.select("host"), "host")
-    candidates = _few_tasks(hosts).freqItems(["host"], share / 2).first()[0]
+    candidates = _bounded_tasks(hosts).freqItems(["host"], share / 2).first()[0]
     candidate = F.when(F.col("host").isin(candidates), F.col("host"))
     counts = hosts.groupBy(candidate).count().collect()
     threshold = share * sum(count for _, count in counts)
@@ -64,6 +66,6 @@ def heavy_hosts(log: DataFrame, share: float) -> DataFrame:
     return from_rows(log.sparkSession, heavy, "host string, estimated_requests bigint")
 
 
-def _few_tasks(df: DataFrame) -> DataFrame:
-    """Tie the number of partial sketches, which one task must merge, to the cluster's size."""
-    return df.coalesce(_TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
+def _bounded_tasks(df: DataFrame) -> DataFrame:
+    """Let a task read several splits of a very large input; smaller inputs are unaffected."""
+    return df.coalesce(_MAX_PARTIAL_SKETCHES)

@@ -6,12 +6,14 @@ training and test sets, so a repeated row never lands on both sides.
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import all_finite
 from tallyfit.models import glm, least_squares
 from tallyfit.models.inspection import coefficients
+from tallyfit.operators.matrix import to_labeled
 from tallyfit.operators.moments import moments, moments_by
 from tallyfit.operators.profile import profile_columns
 from tallyfit.operators.split import SIDE, TEST, TRAIN, held_out_rows, with_fold, with_side
@@ -64,6 +66,12 @@ def ad_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _markets(spark, data_dir).select(KEY, SALES, total, *squares)
 
 
+def ad_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every usable row into a vector of its spends, labeled with its sales."""
+    rows = to_labeled(_usable(_markets(spark, data_dir)).select(KEY, *MEDIA, SALES), keep=[KEY])
+    return rows.withColumn("features", vector_to_array(F.col("features")))
+
+
 def ad_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the media by their least-squares effect on sales, fitted on all usable rows."""
     rows = moments(_usable(_markets(spark, data_dir)), [*MEDIA, SALES])

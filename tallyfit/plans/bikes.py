@@ -15,7 +15,7 @@ from tallyfit.functions import metrics
 from tallyfit.models import glm, least_squares, linear
 from tallyfit.models.experiment import side_by_side
 from tallyfit.models.features import fit_features
-from tallyfit.models.inspection import LinearFunction
+from tallyfit.models.inspection import LinearFunction, coefficients
 from tallyfit.operators.categories import one_hot
 from tallyfit.operators.columns import cast_numbers, column_range
 from tallyfit.operators.rows import cached, filter_computed, filter_present
@@ -98,6 +98,17 @@ def bike_lasso_path(
     return least_squares.regularization_path(rows, FEATURES, RENTALS, mixes, strengths)
 
 
+def bike_demand_factors(spark: SparkSession, data_dir: str, reg: float = REG) -> DataFrame:
+    """List how many rentals each hour, season and other code adds in a linear model of all records.
+
+    Each code is measured against its largest value. A light ridge penalty settles the overlap
+    between codes, such as that of ``weekday`` and ``workingday``.
+    """
+    rows = _demand(_records(spark, data_dir))
+    model = linear.fit_linear(rows, FEATURES, RENTALS, reg, categorical=CODES)
+    return coefficients(spark, LinearFunction.of(model))
+
+
 def bike_errors_by_hour(spark: SparkSession, data_dir: str, reg: float = REG) -> DataFrame:
     """Show at which hours of the day the Poisson model errs on held-out records."""
     rows = _demand(_records(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import counting, visitors
-from tallyfit.operators.parsing import parse_log
+from tallyfit.operators.parsing import parse_log, request_table
 from tallyfit.sources import folders
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.tables import from_rows, table_path, write_report, write_table
@@ -54,7 +54,7 @@ def log_traffic_report(
 
 def log_visitor_report(spark: SparkSession, log_path: str) -> DataFrame:
     """Parse a log and give its number of different hosts and its most frequent visitor."""
-    return visitors.visitor_summary(parse_log(read_lines(spark, log_path)))
+    return visitors.visitor_summary(request_table(read_lines(spark, log_path)))
 
 
 def log_incremental_load(spark: SparkSession, inbox: str, output: str) -> DataFrame:

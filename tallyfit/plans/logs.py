@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.operators import counting, replies, sketches, timeline, visitors
-from tallyfit.operators.parsing import parse_log
+from tallyfit.operators.parsing import parse_log, request_table
 from tallyfit.operators.ranking import top_rows
 from tallyfit.operators.rows import filter_contains
 from tallyfit.plans.log_files import COUNTRY_MARKERS, JAPAN
@@ -33,8 +33,7 @@ STATUS_CLASSES = (
 
 def log_parse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every line into host, time text, request, status and reply size."""
-    fields = ["host", "time_text", "request", "status", "reply_bytes"]
-    return _log(spark, data_dir).select("line_id", *fields)
+    return request_table(_lines(spark, data_dir), keep=["line_id"])
 
 
 def log_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def log_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_load_audit(
     spark: SparkSession, data_dir: str, output: str | None = None, by_day: bool = False
 ) -> DataFrame:
-    """Store the typed log and its quarantine in ``<output>/log``, and return the load's counters."""
+    """Store the typed log and its quarantine in ``<output>/log``, and return load counters."""
     output = output or new_folder(spark, "log-load")
     return log_store.load(_lines(spark, data_dir), f"{output}/log", by_day)
 
@@ -100,7 +99,7 @@ def log_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_daily_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each day's requests, hosts, errors, bytes and top host in ``<output>/daily_summary``."""
+    """Store each day's totals and top host in ``<output>/daily_summary``."""
     output = output or new_folder(spark, "log-summary")
     return write_table(visitors.daily_summary(_log(spark, data_dir)), f"{output}/daily_summary")
 
@@ -126,6 +125,11 @@ def log_status_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.traffic_by_status_class(_log(spark, data_dir), classes)
 
 
+def log_request_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the requests and bytes by method, file type and protocol."""
+    return replies.traffic_by_request_kind(_log(spark, data_dir))
+
+
 def log_reply_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean and standard deviation of the reply size."""
     return replies.reply_size_stats(_log(spark, data_dir))

@@ -153,6 +153,20 @@ LEFT JOIN log ON hundreds = CASE WHEN status BETWEEN 100 AND 599 THEN status //
 GROUP BY status_class
 """
 
+TRAFFIC_BY_REQUEST_KIND = f"""{WITH_PARSED_LOG}, parts AS (
+    SELECT reply_bytes, string_split(request, ' ') AS words,
+           string_split(split_part(words[2], '?', 1), '.') AS dotted
+    FROM log
+)
+SELECT CASE WHEN len(words) > 1 AND words[1] ~ '[A-Z]+' THEN words[1] END AS method,
+       CASE WHEN words[1] <> '' AND len(dotted) > 1 AND dotted[-1] ~ '[A-Za-z0-9]+'
+            THEN dotted[-1] END AS file_type,
+       CASE WHEN len(words) > 1 AND words[-1] ~ 'HTTP/[0-9.]+' THEN words[-1] END AS protocol,
+       count(*) AS requests, coalesce(sum(reply_bytes), 0)::BIGINT AS total_bytes
+FROM parts
+GROUP BY 1, 2, 3
+"""
+
 REPLY_SIZE_STATS = f"""{WITH_PARSED_LOG}
 SELECT count(reply_bytes) AS sized_lines, count(*) - count(reply_bytes) AS missing_sizes,
        avg(reply_bytes) AS mean_bytes, stddev_samp(reply_bytes) AS stddev_bytes

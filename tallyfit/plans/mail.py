@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
+from tallyfit.functions.numbers import split_numbers
 from tallyfit.models import logistic, tuning
 from tallyfit.models.evaluation import ACCURACY, label_metrics
 from tallyfit.models.experiment import PARALLEL_FITS, Experiment, prepare, save_model
-from tallyfit.models.features import fit_features
+from tallyfit.models.features import feature_deviations, fit_features
 from tallyfit.models.logistic import Penalty
-from tallyfit.operators.profile import profile_text_cells
-from tallyfit.operators.rows import filter_computed, spread
-from tallyfit.operators.split import SIDE, with_fold, with_side
+from tallyfit.operators.profile import profile_named_cells
+from tallyfit.operators.rows import filter_computed
+from tallyfit.operators.split import SIDE, training_rows, with_fold, with_side
 from tallyfit.sources import csv
 from tallyfit.sources.tables import from_rows, write_table
 from tallyfit.sources.text import read_numbered_lines, write_text
@@ -43,9 +44,9 @@ def mail_column_profile(
     spark: SparkSession, data_dir: str, data_file: str = DATA_FILE, names_file: str = NAMES_FILE
 ) -> DataFrame:
     """Name and profile all 58 columns, over the lines that have that many cells."""
-    rows = _lines(spark, data_dir, data_file).select(csv.cells(F.col("raw_line")).alias("cells"))
+    rows = _lines(spark, data_dir, data_file).withColumn("cells", split_numbers(F.col("raw_line")))
     complete = F.when(F.array_size("cells") == CELLS, F.col("cells"))
-    return profile_text_cells(rows, complete, _names(spark, data_dir, names_file))
+    return profile_named_cells(rows, complete, _names(spark, data_dir, names_file))
 
 
 def mail_prepare_sets(
@@ -121,7 +122,7 @@ def mail_weights(
     names = _names(spark, data_dir, names_file)
     with _experiment(_messages(_lines(spark, data_dir, data_file), names), names) as experiment:
         graded = logistic.compare_penalties(experiment, penalties, MAX_ITER)
-        deviations = logistic.feature_deviations(experiment)
+        deviations = feature_deviations(training_rows(experiment.vectors))
     results = []
     for name, fit in graded.items():
         cost = penalties[name].at(fit.function.weights, deviations)
@@ -228,7 +229,7 @@ def _none_and_l1(reg: float) -> dict[str, Penalty]:
 
 
 def _lines(spark: SparkSession, data_dir: str, data_file: str) -> DataFrame:
-    return spread(read_numbered_lines(spark, posixpath.join(data_dir, data_file), KEY))
+    return read_numbered_lines(spark, posixpath.join(data_dir, data_file), KEY)
 
 
 def _names(spark: SparkSession, data_dir: str, names_file: str) -> list[str]:

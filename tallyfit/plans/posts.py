@@ -1,4 +1,4 @@
-"""Document classification on the ``train_posts`` and ``new_posts`` tables, and its text features."""
+"""Text features and classification of the ``train_posts`` and ``new_posts`` tables."""
 
 from collections.abc import Sequence
 
@@ -63,8 +63,7 @@ def post_holdout_accuracy(
     spark: SparkSession, data_dir: str, train_table: str = TRAIN_TABLE
 ) -> DataFrame:
     """Give the classifier's confusion counts and accuracy on held-out labeled posts."""
-    labeled = read_table(spark, data_dir, train_table).where(F.col("label").isin(0, 1))
-    posts = with_side(labeled, KEY, TRAIN_SHARE)
+    posts = with_side(_labeled(spark, data_dir, train_table), KEY, TRAIN_SHARE)
     scored = score_binary(fit_text_classifier(training_rows(posts)), held_out_rows(posts))
 
     whole_side = Window.partitionBy(SIDE)
@@ -82,5 +81,17 @@ def post_top_tokens(
     spark: SparkSession, data_dir: str, train_table: str = TRAIN_TABLE, k: int = 50
 ) -> DataFrame:
     """Explain the classifier by the tokens behind its ``k`` largest hashed weights."""
-    labeled = read_table(spark, data_dir, train_table).where(F.col("label").isin(0, 1))
+    labeled = _labeled(spark, data_dir, train_table)
     return top_tokens(fit_text_classifier(labeled), labeled, k)
+
+
+def post_influential_tokens(
+    spark: SparkSession, data_dir: str, train_table: str = TRAIN_TABLE, k: int = 50
+) -> DataFrame:
+    """List the tokens that sway the classifier most across all posts, rather than in rare ones."""
+    labeled = _labeled(spark, data_dir, train_table)
+    return top_tokens(fit_text_classifier(labeled), labeled, k, standardized=True)
+
+
+def _labeled(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_table(spark, data_dir, table).where(F.col("label").isin(0, 1))

@@ -4,12 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 SETTINGS = {
     # Adaptive execution sizes shuffle partitions and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles longer methods; wide tables would run about ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps a stream's state on the executors' disks, and saves only its changes with each batch.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Results don't depend on the zone; this only fixes how instants are displayed.
     "spark.sql.session.timeZone": "UTC",
 }
@@ -19,11 +26,18 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=384m -XX:ReservedCodeCacheSize=512m"
     ),
+    # Splits even a file of a few megabytes among the cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Every task takes whole pages and every iteration of a fit takes whole broadcast blocks.
     "spark.buffer.pageSize": "2m",
     "spark.broadcast.blockSize": "256k",
     # Lets all queries and streams share one class loader, and so their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A plain rename is atomic on a local disk, and far cheaper there than the default's.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     # Spares a walk of the Python stack for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,11 +4,11 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.functions.numbers import NUMBER_PATTERN, to_number
+from tallyfit.functions.numbers import finite_or_null, split_numbers
 
 # Punctuation that some Parquet tools refuse in a column name, and how it is spelled instead.
 SPELLED_OUT = {";": "semicolon", "(": "leftp"}
@@ -67,29 +67,27 @@ def column_names(
     return names
 
 
-def cells(line: Column) -> Column:
-    """The cells of an unquoted CSV line, empty ones included."""
-    return F.split(line, ",")
-
-
 def parse_labeled_lines(lines: DataFrame, names: Sequence[str], key: str) -> DataFrame:
     """Type the ``raw_line`` of a headerless numeric CSV whose last cell is the label.
 
     Gives one row per line: ``key`` and one double per name. All of them are null unless the line
     has one cell per name and every feature is a number; a bad label alone only nulls the label.
     """
-    feature_count = len(names) - 1
-    line, values = F.col("raw_line"), F.col("values")
-    # One match over the line is several times cheaper than one match per cell.
-    well_formed = line.rlike(rf"\A(?:{NUMBER_PATTERN},){{{feature_count}}}+[^,]*+\z")
-    numbers = F.slice(cells(line), 1, feature_count).cast("array<double>")
-    parsed = lines.select(
-        key,
-        F.when(well_formed, numbers).alias("values"),
-        to_number(F.substring_index(line, ",", -1)).alias("label"),
+    *feature_names, label_name = names
+    cells = F.col("cells")
+    features = F.slice(cells, 1, len(feature_names))
+    # A search that finds nothing in an array with nulls gives null, so this rules those out too.
+    sound = (
+        (F.array_size(cells) == len(names))
+        & ~F.array_contains(features, math.inf)
+        & ~F.array_contains(features, -math.inf)
     )
-    no_overflow = (F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf)
-    checked = parsed.select(
-        key, F.when(no_overflow, F.concat(values, F.array("label"))).alias("values")
+    return (
+        lines.select(key, split_numbers(F.col("raw_line")).alias("cells"))
+        .withColumn("cells", F.when(sound, cells))
+        .select(
+            key,
+            *(F.get(cells, n).alias(name) for n, name in enumerate(feature_names)),
+            finite_or_null(F.get(cells, len(feature_names))).alias(label_name),
+        )
     )
-    return checked.select(key, *(values[n].alias(name) for n, name in enumerate(names)))

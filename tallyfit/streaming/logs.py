@@ -62,7 +62,9 @@ def stream_hourly_status(lines: DataFrame, output: str, every: str | None = None
 
 def host_totals_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``stream_host_totals`` maintains; it can be read at any time."""
-    schema = "host string, requests bigint, total_bytes bigint, first_ts timestamp, last_ts timestamp"
+    schema = (
+        "host string, requests bigint, total_bytes bigint, first_ts timestamp, last_ts timestamp"
+    )
     return KeyedTable(spark, f"{output}/host_totals", schema, ["host"])
 
 

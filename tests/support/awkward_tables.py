@@ -52,23 +52,23 @@ TIMES = [
     "15/August/1995:10:00:00 -0400",
     "15/Aux/1995:10:00:00 -0400",
     "5/Aug/1995:10:00:00 -0400",
-    "١٥/Aug/1995:10:00:00 -0400",
+    "\u0661\u0665/Aug/1995:10:00:00 -0400",
     "",
 ]
 HOSTS = [
     *["gateway.zhelvo.example.com"] * 3,
     *["b.example.jp", "B.EXAMPLE.JP", "c.example.co.uk", "c.example.jp.net", "jp", "dot.", ""],
-    *["d.example.UK", "é.example.com", "￮.example", "\U0001f600.example", "x -"],
+    *["d.example.UK", "é.example.com", "\uffee.example", "\U0001f600.example", "x -"],
 ]
 REQUESTS = [
     *["GET /photo.jpg HTTP/1.0", "GET /a.uk", "GET", "GET  /two-spaces", "", 'GET /?q="x" HTTP'],
     *["GET /x 404 y", "GET /15/Aug/1995", "GET /gateway.zhelvo.example.com", "GET /[1]"],
-    *["GET /a - - b", "GET /語 \u0085", "GET /" + "long" * 5000],
+    *["GET /a - - b", "GET /語\u2028\u0085", "GET /" + "long" * 5000],
 ]
 ENDINGS = [
     *[("404", "-"), ("200", "404"), ("0404", "0"), ("999999999", "999999999999"), ("99", "+5")],
     *[("1000000000", "1000000000000"), ("-", "-"), ("200", "12 "), ("", "7"), ("500", "1.5")],
-    *[("101", "٥"), ("302", "5 "), ("\t200", "5000000000")],
+    *[("101", "\u0665"), ("302", "5\u2028"), ("\t200", "5000000000")],
 ]
 LOG_LINES = [
     *(log_line(time=time) for time in TIMES),
@@ -85,9 +85,10 @@ LOG_LINES = [
 CELLS = [
     *["07", "2.0", " 1 ", "+1", "-0", ".5", "1.", "-2.5e-01", "1E1", "25", "-1", "1e300"],
     *["", " ", "NA", "NaN", "Infinity", "?", "1e999", "1d", "0x1p3", "1e", ".", "\t1", "1 1"],
-    *["١", "1_0", '"1"'],
+    *["\u0661", "1_0", '"1"'],
 ]
 
+MARKET_COLUMNS = ["tv", "radio", "newspaper", "units_sold"]
 BIKE_COLUMNS = (
     "dteday season yr mnth hr holiday weekday workingday weathersit "
     "temp atemp hum windspeed casual registered cnt"
@@ -95,9 +96,11 @@ BIKE_COLUMNS = (
 
 TEXTS = [
     *[None, "", " ", " \t\n", "One", " lead", "trail \t", "a  b", "a\tb\nc\vd\fe\rf", "b a b"],
-    *["non breaking　space", "ÉCOLE Straße 語 \U0001f600", "word " * 3000],
+    *["non\u00a0breaking\u3000space", "ÉCOLE Straße 語 \U0001f600", "word " * 3000],
 ]
 
+EMBEDDINGS = [None, [], [0.1, 0.0], [0.3, -0.0, 1.0, nan], [inf, None]]
+
 POINTS = [
     (1.0, None, None, [1.0, 0.0, -0.0, 2.0]),
     (0.0, 99, None, [0.0]),
@@ -170,7 +173,7 @@ def _tables() -> dict[str, tuple[dict, list[tuple]]]:
             [("com", "Trade"), ("net", "Trade"), ("jp", "Japan"), ("uk", "UK"), ("zz", "Unused")],
         ),
         "ad_markets": (
-            {"market_id": LONG, **dict.fromkeys(["tv", "radio", "newspaper", "units_sold"], DOUBLE)},
+            {"market_id": LONG, **dict.fromkeys(MARKET_COLUMNS, DOUBLE)},
             2 * _numbered([(tv, 1.5, None, float(n)) for n, tv in enumerate(spends)]),
         ),
         "bike_hours": (
@@ -203,6 +206,6 @@ def _tables() -> dict[str, tuple[dict, list[tuple]]]:
         ),
         "embeddings": (
             {"vec_id": LONG, "embedding": pa.list_(pa.float32())},
-            _numbered([(row,) for row in (None, [], [0.1, 0.0], [0.3, -0.0, 1.0, nan], [inf, None])]),
+            _numbered([(row,) for row in EMBEDDINGS]),
         ),
     }

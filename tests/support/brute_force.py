@@ -37,7 +37,8 @@ class Sample:
     @classmethod
     def of(cls, records: list[dict], key: str, features, label: str) -> "Sample":
         """The records whose features and label are all numbers."""
-        rows = [(record[key], [number(record[name]) for name in (*features, label)]) for record in records]
+        names = [*features, label]
+        rows = [(record[key], [number(record[name]) for name in names]) for record in records]
         keys, values = zip(*(row for row in rows if None not in row[1]))
         return cls(np.array(keys), np.array(values)[:, :-1], np.array(values)[:, -1])
 

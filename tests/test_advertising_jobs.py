@@ -51,7 +51,8 @@ def test_sales_regression_predicts_every_held_out_row(spark, markets, export, tm
     rows = advertising.ad_sales_regression(spark, export, str(tmp_path)).collect()
 
     assert sorted(row.market_id for row in rows) == sorted(test.keys)
-    assert {row.market_id: row.prediction for row in rows} == approx(dict(zip(test.keys, predicted)))
+    returned = {row.market_id: row.prediction for row in rows}
+    assert returned == approx(dict(zip(test.keys, predicted)))
     assert list({row.test_rmse for row in rows}) == [approx(bf.rmse(test.y, predicted))]
     assert len(read_report(tmp_path / "profile")) == 4
 

@@ -95,6 +95,16 @@ def test_lasso_path_reaches_each_minimum(spark, sample_dir, hours):
     assert any(rows[1.0, 10.0, term].weight == 0 for term in FEATURES)
 
 
+def test_demand_factors_name_each_code(spark, sample_dir, hours):
+    levels = [np.unique(hours.x[:, n])[:-1] for n in range(8)]
+    blocks = [bf.indicators(hours.x[:, n], seen) for n, seen in enumerate(levels)]
+    weights = bf.fit_linear(np.column_stack([*blocks, hours.x[:, 8:]]), hours.y, 0.01)
+    names = [f"{name}={level}" for name, seen in zip(FEATURES, levels) for level in seen]
+    expected = dict(zip([*names, *FEATURES[8:], "intercept"], weights))
+    rows = bikes.bike_demand_factors(spark, sample_dir).collect()
+    assert {row.term: row.weight for row in rows} == approx(expected, abs=1e-4)
+
+
 def test_errors_by_hour(spark, sample_dir, hours):
     train, test = hours.split(0.7)
     weights = poisson_weights(train)

@@ -51,7 +51,8 @@ def test_default_classifier_nears_the_lowest_log_loss(spark, records, accounts,
     chance = np.array([rows[key].probability for key in train.keys])
     assert -np.log(np.where(train.y, chance, 1 - chance)).mean() == approx(lowest, abs=1e-3)
     reported = {line["side"]: line["accuracy"] for line in read_report(tmp_path / "accuracy")}
-    assert reported["test"] == approx(np.mean([rows[key].prediction for key in test.keys] == test.y))
+    predicted = [rows[key].prediction for key in test.keys]
+    assert reported["test"] == approx(np.mean(predicted == test.y))
 
 
 def test_default_factors_name_each_category(spark, sample_dir, records, accounts):

@@ -33,7 +33,8 @@ def test_dates_are_parsed(spark, log_folder, tmp_path):
 
 def test_lists_are_parsed_and_the_result_can_be_saved(spark, log_folder, tmp_path):
     saved = str(tmp_path / "saved")
-    run(spark, "log-country-report", log_folder, tmp_path, "--markers", ".uk", ".fr", "--save", saved)
+    options = ["--markers", ".uk", ".fr", "--save", saved]
+    run(spark, "log-country-report", log_folder, tmp_path, *options)
     assert_rows(spark.read.parquet(saved), [(".uk", 1), (".fr", 0)])
 
 

@@ -11,7 +11,8 @@ from tests.support.files import read_report, write_lines
 
 
 def cell_records(data_dir: str) -> list[dict]:
-    lines = [(row["mail_id"], row["raw_line"].split(",")) for row in bf.table(data_dir, "mail_rows")]
+    rows = bf.table(data_dir, "mail_rows")
+    lines = [(row["mail_id"], row["raw_line"].split(",")) for row in rows]
     return [{"id": key, **dict(enumerate(cells))} for key, cells in lines if len(cells) == 58]
 
 

@@ -117,8 +117,8 @@ def test_link_without_an_optimum_keeps_its_row(planted):
 
 
 def test_tweedie_deviance_equals_mllib(planted):
-    family = glm.tweedie(1.3)
-    with prepare(planted, "events", fit_features(planted, ["a", "b"])) as experiment:
+    family, preparation = glm.tweedie(1.3), fit_features(planted, ["a", "b"])
+    with prepare(planted, "events", preparation, is_split=False) as experiment:
         model = experiment.fit(family.estimator())
         (scores,) = experiment.measure([model], Metric("deviance", family.deviance))
         assert scores == {"train_deviance": approx(model.summary.deviance), "test_deviance": None}

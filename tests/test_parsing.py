@@ -48,7 +48,7 @@ def test_well_formed_line(spark):
 
 
 @hypothesis_settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(texts_made_of(" - -", " - - [", " -", " ", "[", "]", '"', "404", "12345", "語", " "))
+@given(texts_made_of(" - -", " - - [", " -", " ", "[", "]", '"', "404", "12345", "語", "\u2028"))
 def test_fields_match_plain_string_operations(spark, lines):
     assert_rows(parse(spark, lines).select(*FIELDS), [plain_fields(line) for line in lines])
 
@@ -63,7 +63,11 @@ def test_numbers_match_their_definition(spark, cells):
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_day_stays_as_written_under_any_session_settings(spark, zone, ansi):
-    times = ["30/Dec/2011:22:00:00 -0400", "02/Apr/1995:02:30:00 +0530", "31/Jun/1995:00:00:00 +0000"]
+    times = [
+        "30/Dec/2011:22:00:00 -0400",
+        "02/Apr/1995:02:30:00 +0530",
+        "31/Jun/1995:00:00:00 +0000",
+    ]
     with settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
         parsed = parse(spark, [log_line(time=time) for time in times]).select("ts", "day", "hour")
         assert rows_of(parsed) == [

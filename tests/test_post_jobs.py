@@ -9,7 +9,7 @@ from pytest import approx
 from tallyfit.models.inspection import top_tokens
 from tallyfit.models.logistic import fit_text_classifier, score_binary
 from tallyfit.plans import posts
-from tallyfit.sources.tables import from_rows
+from tallyfit.sources.tables import from_rows, read_table
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, by_key
 
@@ -93,7 +93,8 @@ def test_scores_ignore_word_order_and_survive_odd_text(spark, toy_posts):
 
 
 def test_top_tokens_find_the_deciding_words(toy_posts):
-    rows = top_tokens(fit_text_classifier(toy_posts), toy_posts.where("label in (0, 1)"), 3).collect()
+    corpus = toy_posts.where("label in (0, 1)")
+    rows = top_tokens(fit_text_classifier(toy_posts), corpus, 3).collect()
     found = {row.token: (row.weight > 0, row.occurrences) for row in rows}
     assert (found["query"], found["soup"]) == ((True, 4), (False, 4))
 
@@ -104,4 +105,18 @@ def test_top_tokens_hash_to_their_slots_in_falling_weight(spark, sample_dir, lab
     assert {row.position for row in rows} == set(range(1, 21))
     sizes = [abs(row.weight) for row in rows]
     assert sizes == sorted(sizes, reverse=True)
-    assert all((row.slot, row.occurrences) == (bf.slot(row.token), occurrences[row.token]) for row in rows)
+    for row in rows:
+        assert (row.slot, row.occurrences) == (bf.slot(row.token), occurrences[row.token])
+
+
+def test_influential_tokens_have_the_largest_standardized_weights(spark, sample_dir, labeled):
+    hashed = [Counter(map(bf.slot, bf.tokens(post["text"]))) for post in labeled]
+    model = fit_text_classifier(read_table(spark, sample_dir, "train_posts"))
+    weights = model.stages[-1].coefficients.toArray()
+    sway = {
+        slot: abs(weights[slot]) * np.std([counts[slot] for counts in hashed])
+        for slot in set().union(*hashed)
+    }
+    rows = posts.post_influential_tokens(spark, sample_dir, k=10).collect()
+    expected = dict(enumerate(sorted(sway.values(), reverse=True)[:10], 1))
+    assert {row.position: sway[row.slot] for row in rows} == approx(expected)

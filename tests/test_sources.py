@@ -31,9 +31,13 @@ def test_lines_survive_a_file(spark, tmp_path, name):
 
 def test_line_numbers_run_through_files_however_they_are_split(spark, tmp_path):
     lines = [f"line {n}" * (n % 5) for n in range(1, 601)]
-    for name, part in {"a.txt": lines[:50], "b.txt.gz": lines[50:200], "c.txt": lines[200:]}.items():
+    files = {"a.txt": lines[:50], "b.txt.gz": lines[50:200], "c.txt": lines[200:]}
+    for name, part in files.items():
         write_lines(tmp_path / name, part)
-    small_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(spark, small_splits):
         assert_rows(read_numbered_lines(spark, str(tmp_path), "n"), list(enumerate(lines, 1)))
 
@@ -58,8 +62,8 @@ def sidecar(spark, *lines: str):
 
 
 def test_names_spell_out_punctuation_and_rename_the_label(spark):
-    names = column_names(sidecar(spark, "f_;: a.", "f_(: a: b.", "f_$: a.", "junk: b."), 4, "labels")
-    assert names == ["f_semicolon", "f_leftp", "f_$", "labels"]
+    lines = sidecar(spark, "f_;: a.", "f_(: a: b.", "f_$: a.", "junk: b.")
+    assert column_names(lines, 4, "labels") == ["f_semicolon", "f_leftp", "f_$", "labels"]
 
 
 @pytest.mark.parametrize(
@@ -132,7 +136,7 @@ def test_load_counters_match_what_was_stored(spark, awkward_dir, tmp_path, by_da
     log_store.load(lines.limit(3), path)
     counters = log_store.load(lines, path, by_day).first()
 
-    requests = log_store.read_requests(spark, path).select("line_id", "day", "reply_bytes").collect()
+    requests = log_store.read_requests(spark, path).drop("ts").collect()
     quarantine = log_store.read_quarantine(spark, path).collect()
     raw = {row.line_id: row.raw_line for row in lines.collect()}
     assert (counters.accepted, counters.rejected) == (len(requests), len(quarantine))

@@ -37,11 +37,13 @@ STATEMENTS = {
     logs.log_visits: logs_sql.VISITS,
     logs.log_status_codes: logs_sql.STATUS_COUNTS,
     logs.log_status_classes: logs_sql.TRAFFIC_BY_STATUS_CLASS,
+    logs.log_request_kinds: logs_sql.TRAFFIC_BY_REQUEST_KIND,
     logs.log_reply_size_stats: logs_sql.REPLY_SIZE_STATS,
     logs.log_top_missing_paths: logs_sql.TOP_MISSING_PATHS,
     logs.log_hourly_profile: logs_sql.WEEKLY_PROFILE,
     logs.log_outages: logs_sql.OUTAGES,
     advertising.ad_derived_columns: advertising_sql.DERIVED_COLUMNS,
+    advertising.ad_labeled_vectors: advertising_sql.LABELED_VECTORS,
     bikes.bike_typed_table: bikes_sql.TYPED_TABLE,
     bikes.bike_validation_report: bikes_sql.CELL_VERDICTS,
     bikes.bike_feature_vectors: bikes_sql.FEATURE_VECTORS,

@@ -106,7 +106,8 @@ def test_alerts_are_final_and_ignore_late_and_future_lines(spark, inbox, output)
     def alerts_after(part: int, arriving: list[str]) -> list[tuple]:
         write_lines(inbox / f"access-1995-08-15.{part}.log", arriving)
         stream = logs.read_log_inbox(spark, str(inbox), "text")
-        return sorted(rows_of(logs.stream_error_alerts(stream, output, min_errors=3, min_share=0.5)))
+        alerts = logs.stream_error_alerts(stream, output, min_errors=3, min_share=0.5)
+        return sorted(rows_of(alerts))
 
     too_few, too_diluted = lines("08:30", 2), lines("09:30", 3, 4)
     from_the_future = lines("10:00", 1, day=30)

@@ -70,9 +70,9 @@ def test_broadcast_check_sees_both_many_rows_and_wide_rows(spark):
 def test_indices_go_by_frequency_then_code_point(spark, max_local):
     seen = ["b", "b", "a", "", "B", None, None, None]
     train = from_rows(spark, [(value, None) for value in seen], "`c.1` string, blank string")
-    rows = from_rows(spark, [(value, "x") for value in ["b", "", "B", "a", "new", None]], train.schema)
-    indexed = categories.index_strings(rows, train, ["c.1", "blank"], max_local).drop("blank")
     numbers = {"b": 0, "": 1, "B": 2, "a": 3, "new": 4, None: 4}
+    rows = from_rows(spark, [(value, "x") for value in numbers], train.schema)
+    indexed = categories.index_strings(rows, train, ["c.1", "blank"], max_local).drop("blank")
     assert_rows(indexed, [(value, number, 0) for value, number in numbers.items()])
 
 
