@@ -28,6 +28,7 @@ class Metric:
     on_log_odds: bool = False
 
 
+ROWS = Metric("rows", lambda label, _: F.count(label))
 RMSE = Metric("rmse", metrics.rmse)
 ACCURACY = Metric("accuracy", metrics.accuracy, larger_is_better=True)
 LOG_LOSS = Metric("log_loss", metrics.log_loss, on_log_odds=True)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tallyfit.functions.names import column
 from tallyfit.models.evaluation import LABEL, Metric, Scores, measure
 from tallyfit.models.features import FEATURES
-from tallyfit.operators.rows import cached
 from tallyfit.operators.split import FOLD, SIDE, TRAIN, training_rows
 from tallyfit.sources.folders import replacing
+from tallyfit.sources.workspace import cached
 
 # An iterative fit leaves the cluster idle between its passes, so several run side by side. Each
 # logistic or L-BFGS fit holds its own copy of the vectors meanwhile, which limits how many should.

@@ -10,9 +10,9 @@ from tallyfit.functions.names import column
 from tallyfit.models.evaluation import RMSE, Scores
 from tallyfit.models.experiment import fit_pipeline, prepare, side_by_side
 from tallyfit.models.features import fit_features
-from tallyfit.operators.rows import cached
 from tallyfit.operators.split import SIDE, training_rows
 from tallyfit.sources.tables import from_rows
+from tallyfit.sources.workspace import cached
 
 
 def linear(

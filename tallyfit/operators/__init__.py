@@ -1 +1 @@
-"""Table operators: DataFrames in, DataFrames out, with no knowledge of where data is stored."""
+"""Table operators: DataFrames in, DataFrames out, for any table that has the right columns."""

@@ -1,13 +1,9 @@
 """Numbering rows in a global order without sending them through one task."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.operators.lookup import lookup
-from tallyfit.sources.tables import from_rows
-from tallyfit.sources.workspace import materialize
+from tallyfit.sources.numbering import number_blocks
 
 
 def top_rows(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
@@ -23,24 +19,3 @@ def with_position(df: DataFrame, *order: Column | str) -> DataFrame:
     """Add a ``position`` that numbers all rows from 1, without gaps, by a distributed sort."""
     ranges = df.orderBy(*order).withColumn("_range", F.spark_partition_id())
     return number_blocks(ranges, ["_range"], "position").drop("_range")
-
-
-def number_blocks(df: DataFrame, block: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 that are already in order within blocks, without shuffling them.
-
-    A block is a run of adjacent rows of one partition, such as a file split or a sorted range, and
-    the ``block`` columns give the order of the blocks. Only one row per block is collected.
-    """
-    # Serial numbers are consecutive within a partition. Storing them ensures that the block sizes
-    # and the final numbers see the same rows, even if tasks are retried in between.
-    rows = materialize(df.withColumn(name, F.monotonically_increasing_id()))
-    sizes = rows.groupBy(*block).agg(F.min(name), F.count("*")).collect()
-
-    shifts, next_number = [], 1
-    for *key, first_serial, size in sorted(sizes):
-        shifts.append((*key, next_number - first_serial))
-        next_number += size
-
-    schema = rows.select(*block, F.col(name).alias("_shift")).schema
-    shifted = lookup(rows, from_rows(df.sparkSession, shifts, schema), block)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")

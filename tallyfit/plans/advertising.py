@@ -18,7 +18,8 @@ from tallyfit.operators.moments import moments, moments_by
 from tallyfit.operators.profile import profile_columns
 from tallyfit.operators.split import SIDE, TEST, TRAIN, held_out_rows, with_fold, with_side
 from tallyfit.sources.csv import read_csv
-from tallyfit.sources.tables import read_table, write_report
+from tallyfit.sources.tables import read_table, write_report, write_table
+from tallyfit.sources.workspace import cached
 
 KEY = "market_id"
 MEDIA = ("tv", "radio", "newspaper")
@@ -36,18 +37,19 @@ def ad_csv_profile(spark: SparkSession, csv_path: str) -> DataFrame:
 def ad_sales_regression(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
     """Fit least squares on a CSV export, and return the held-out predictions with their error.
 
-    A profile of the input goes to ``<output>/profile``.
+    They are stored in ``<output>/predictions``, and a profile of the input in ``<output>/profile``.
     """
-    markets = _read_export(spark, csv_path)
-    write_report(profile_columns(markets, [*MEDIA, SALES]), f"{output}/profile")
-
-    rows = _split(markets)
-    train, test = moments_by(rows, [*MEDIA, SALES], SIDE, [TRAIN, TEST])
-    function = least_squares.solve(train)
-    test_rmse = F.lit(least_squares.rmse(function, test)).cast("double")
-    return held_out_rows(rows).select(
-        KEY, SALES, function.value().alias("prediction"), test_rmse.alias("test_rmse")
-    )
+    with cached(_read_export(spark, csv_path)) as markets:
+        write_report(profile_columns(markets, [*MEDIA, SALES]), f"{output}/profile")
+
+        rows = _split(markets)
+        train, test = moments_by(rows, [*MEDIA, SALES], SIDE, [TRAIN, TEST])
+        function = least_squares.solve(train)
+        test_rmse = F.lit(least_squares.rmse(function, test)).cast("double")
+        predictions = held_out_rows(rows).select(
+            KEY, SALES, function.value().alias("prediction"), test_rmse.alias("test_rmse")
+        )
+        return write_table(predictions, f"{output}/predictions")
 
 
 def ad_ridge_comparison(

@@ -6,25 +6,25 @@ Models use the records whose features are numbers and whose count isn't negative
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions import metrics
 from tallyfit.models import glm, least_squares, linear
-from tallyfit.models.experiment import side_by_side
+from tallyfit.models.evaluation import RMSE, ROWS, Scores
+from tallyfit.models.experiment import prepare, side_by_side
 from tallyfit.models.features import fit_features
 from tallyfit.models.inspection import LinearFunction, coefficients
 from tallyfit.operators.categories import one_hot
 from tallyfit.operators.columns import cast_numbers, column_range
-from tallyfit.operators.rows import cached, filter_computed, filter_present
+from tallyfit.operators.rows import filter_computed, filter_present
 from tallyfit.operators.scaling import standardize, standardized_name
 from tallyfit.operators.split import SIDE, held_out_rows, training_rows, with_side
 from tallyfit.operators.validation import Rule, validate
 from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import from_rows, read_table
-from tallyfit.sources.workspace import new_folder
+from tallyfit.sources.workspace import cached, new_folder
 
 KEY = "instant"
 CODES = ("season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit")
@@ -112,7 +112,8 @@ def bike_demand_factors(spark: SparkSession, data_dir: str, reg: float = REG) ->
 def bike_errors_by_hour(spark: SparkSession, data_dir: str, reg: float = REG) -> DataFrame:
     """Show at which hours of the day the Poisson model errs on held-out records."""
     rows = _demand(_records(spark, data_dir))
-    scored = _fit_poisson(rows, reg).transform(held_out_rows(rows))
+    model = glm.fit_glm(training_rows(rows), FEATURES, RENTALS, glm.POISSON, reg=reg)
+    scored = model.transform(held_out_rows(rows))
     return scored.groupBy("hr").agg(
         F.count("*").alias("test_rows"),
         F.avg(RENTALS).alias("mean_actual"),
@@ -131,10 +132,8 @@ def bike_poisson_regression(
     spark: SparkSession, csv_path: str, reg: float = REG, multiline: bool = False
 ) -> DataFrame:
     """Fit a Poisson demand model on a CSV, and return its weights and held-out error."""
-    rows = _demand(read_csv(spark, csv_path, multiline=multiline))
-    model = _fit_poisson(rows, reg)
-    _, test_rmse = _held_out_error(model, rows)
-    results = [(term, weight, test_rmse) for term, weight in LinearFunction.of(model).terms()]
+    function, scores = _graded_poisson(_demand(read_csv(spark, csv_path, multiline=multiline)), reg)
+    results = [(term, weight, scores["test_rmse"]) for term, weight in function.terms()]
     return from_rows(spark, results, "term string, weight double, test_rmse double")
 
 
@@ -146,7 +145,8 @@ def bike_poisson_one_hot(
     with cached(_demand(read_csv(spark, csv_path, multiline=multiline))) as rows:
 
         def grade(coding: str) -> tuple:
-            return coding, *_held_out_error(_fit_poisson(rows, reg, codings[coding]), rows)
+            _, scores = _graded_poisson(rows, reg, codings[coding])
+            return coding, scores["test_rows"] or 0, scores["test_rmse"]
 
         results = side_by_side(spark, grade, codings)
     return from_rows(spark, results, "coding string, test_rows bigint, test_rmse double")
@@ -189,11 +189,11 @@ def _demand(records: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame
     return with_side(usable, KEY, TRAIN_SHARE)
 
 
-def _fit_poisson(rows: DataFrame, reg: float, categorical: Sequence[str] = ()) -> PipelineModel:
-    train = training_rows(rows)
-    return glm.fit_glm(train, FEATURES, RENTALS, glm.POISSON, reg=reg, categorical=categorical)
-
-
-def _held_out_error(model: PipelineModel, rows: DataFrame) -> tuple[int, float | None]:
-    scored = model.transform(held_out_rows(rows))
-    return scored.agg(F.count("*"), metrics.rmse(F.col(RENTALS), F.col("prediction"))).first()
+def _graded_poisson(
+    rows: DataFrame, reg: float, categorical: Sequence[str] = ()
+) -> tuple[LinearFunction, Scores]:
+    preparation = fit_features(training_rows(rows), FEATURES, categorical)
+    with prepare(rows, RENTALS, preparation) as experiment:
+        model = experiment.fit(glm.POISSON.estimator(reg=reg))
+        (scores,) = experiment.measure([model], ROWS, RMSE)
+    return LinearFunction.of(experiment.pipeline(model)), scores

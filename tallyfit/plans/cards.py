@@ -15,6 +15,7 @@ from tallyfit.operators.rows import filter_computed
 from tallyfit.operators.split import DEFAULT_SEED, SIDE, held_out_rows, training_rows, with_side
 from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import read_table, write_report, write_table
+from tallyfit.sources.workspace import cached
 
 KEY = "account_id"
 CATEGORIES = ("education", "marital_status", "card_product")
@@ -54,11 +55,11 @@ def card_default_classifier(
     """
     accounts = read_csv(spark, csv_path, multiline=multiline)
     typed = cast_numbers(accounts.withColumn(KEY, F.col(KEY).cast("bigint")), [*AMOUNTS, DEFAULTED])
-    rows = _labeled(typed)
-    scored = score_binary(_fit_default_model(rows, Penalty()), rows).select(
-        KEY, SIDE, F.col(DEFAULTED).cast("int"), "probability", "prediction"
-    )
-    scores = write_table(scored, f"{output}/scores")
+    with cached(_labeled(typed)) as rows:
+        scored = score_binary(_fit_default_model(rows, Penalty()), rows).select(
+            KEY, SIDE, F.col(DEFAULTED).cast("int"), "probability", "prediction"
+        )
+        scores = write_table(scored, f"{output}/scores")
     accuracy = metrics.accuracy(F.col(DEFAULTED), F.col("prediction")).alias("accuracy")
     write_report(scores.groupBy(SIDE).agg(accuracy), f"{output}/accuracy")
     return scores

@@ -9,12 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.operators import counting, replies, sketches, timeline, visitors
+from tallyfit.operators import counting, log_store, replies, sketches, timeline, visitors
 from tallyfit.operators.parsing import parse_log, request_table
 from tallyfit.operators.ranking import top_rows
 from tallyfit.operators.rows import filter_contains
 from tallyfit.plans.log_files import COUNTRY_MARKERS, JAPAN
-from tallyfit.sources import log_store
 from tallyfit.sources.tables import from_rows, read_table, write_table
 from tallyfit.sources.workspace import new_folder
 

@@ -38,7 +38,7 @@ def read_csv(
         inferSchema=infer,
         multiLine=multiline,
         escape='"',
-        nullValue=None if infer else _NEVER_A_CELL,
+        nullValue=_NEVER_A_CELL,
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.operators.rows import cached
 from tallyfit.sources import folders
 from tallyfit.sources.tables import from_rows
+from tallyfit.sources.workspace import cached
 
 _FULL, _CHANGES = "full", "changes"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

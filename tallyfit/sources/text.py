@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.operators.ranking import number_blocks
 from tallyfit.sources.folders import replacing
+from tallyfit.sources.numbering import number_blocks
 from tallyfit.sources.tables import from_rows
 
 

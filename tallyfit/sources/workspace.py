@@ -1,7 +1,9 @@
-"""The shared folder in which jobs keep checkpoints and intermediate files."""
+"""Where jobs keep intermediate results: the cluster's shared folder, and Spark's cache."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table in memory and on disk for a block. Lost partitions are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.access_log import NOT_FOUND, file_end
-from tallyfit.operators import replies, visitors
+from tallyfit.operators import log_store, replies, visitors
 from tallyfit.operators.parsing import parse_log
 from tallyfit.operators.rows import filter_computed, filter_present
-from tallyfit.sources import log_store
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.streaming.runner import append_to_table, publish_batches, read_inbox
 
@@ -40,7 +39,7 @@ def read_log_inbox(
 def stream_log_ingest(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each good line once to a typed table divided by day, and quarantine the others.
 
-    Both are in ``<output>/log``, which ``sources.log_store`` reads.
+    Both are in ``<output>/log``, which ``operators.log_store`` reads.
     """
     path = f"{output}/log"
     append_to_table(log_store.triage(lines), path, output, every, log_store.PARTITION_COLUMNS)

@@ -19,7 +19,8 @@ SAMPLES = os.environ.get("TEST_TABLES", "sf0.001").split(",")
 def spark() -> SparkSession:
     settings = {
         **LOCAL_SETTINGS,
-        "spark.master": "local[*]",
+        # Two attempts per task, so that tests can make the first one fail.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

@@ -1,16 +1,15 @@
 """Reading files, replacing tables, upserts and the shared folder."""
 
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyfit.sources import log_store, workspace
+from tallyfit.sources import workspace
 from tallyfit.sources.csv import column_names, read_csv
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.sources.tables import from_rows, read_table, write_report, write_table
+from tallyfit.sources.tables import from_rows, write_report, write_table
 from tallyfit.sources.text import read_lines, read_numbered_lines
 from tests.support.awkward_tables import LOG_LINES
 from tests.support.compare import assert_rows, rows_of, settings
@@ -130,23 +129,6 @@ def test_failed_and_repeated_versions_change_nothing(spark, counts):
     assert_rows(counts.read(), [(0, 1), (1, 6), (2, 7)])
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_load_counters_match_what_was_stored(spark, awkward_dir, tmp_path, by_day):
-    lines, path = read_table(spark, awkward_dir, "access_log"), str(tmp_path / "log")
-    log_store.load(lines.limit(3), path)
-    counters = log_store.load(lines, path, by_day).first()
-
-    requests = log_store.read_requests(spark, path).drop("ts").collect()
-    quarantine = log_store.read_quarantine(spark, path).collect()
-    raw = {row.line_id: row.raw_line for row in lines.collect()}
-    assert (counters.accepted, counters.rejected) == (len(requests), len(quarantine))
-    assert counters.total_bytes == sum(row.reply_bytes or 0 for row in requests)
-    assert sorted(row.line_id for row in requests + quarantine) == sorted(raw)
-    assert all(row.raw_line == raw[row.line_id] for row in quarantine)
-    assert {row.problem for row in quarantine} == {"no_host", "no_time", "no_status"}
-    assert date(1995, 8, 15) in {row.day for row in requests}
-
-
 def test_working_folders_lie_in_the_checkpoint_folder(spark):
     first, second = (workspace.new_folder(spark, "job") for _ in range(2))
     assert first != second

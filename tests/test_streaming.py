@@ -9,9 +9,8 @@ from pytest import approx
 
 from tallyfit.models.experiment import save_model
 from tallyfit.models.logistic import fit_text_classifier, score_binary
-from tallyfit.operators import replies, visitors
+from tallyfit.operators import log_store, replies, visitors
 from tallyfit.operators.parsing import parse_log
-from tallyfit.sources import log_store
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.text import read_lines
 from tallyfit.streaming import logs, models

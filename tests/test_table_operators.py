@@ -8,10 +8,11 @@ from pytest import approx
 from tallyfit.operators import categories, matrix
 from tallyfit.operators.lookup import fits_broadcast, lookup
 from tallyfit.operators.ranking import top_rows, with_position
-from tallyfit.operators.rows import cached, filter_contains, with_metrics
+from tallyfit.operators.rows import filter_contains, with_metrics
 from tallyfit.operators.scaling import standardize
 from tallyfit.operators.split import split, with_fold, with_side
 from tallyfit.sources.tables import from_rows, read_table
+from tallyfit.sources.workspace import cached
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, rows_of, settings
 
