@@ -10,6 +10,7 @@ SETTINGS = {
     # Adaptive execution sizes shuffle partitions and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles longer methods; wide tables would run about ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark remove a checkpoint once no DataFrame refers to it.
