@@ -26,7 +26,9 @@ def host(line: Column) -> Column:
 
 def time_text(line: Column) -> Column:
     """The text between the last ``]`` and the last `` - - [`` before it."""
-    return null_if_empty(after_last(before_last(line, "]"), " - - ["))
+    head = before_last(line, "]")
+    text = F.substring_index(head, " - - [", -1)
+    return F.when((text != head) & (text != ""), text)
 
 
 def request(line: Column) -> Column:

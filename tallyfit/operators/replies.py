@@ -7,7 +7,7 @@ from tallyfit.functions.access_log import NOT_FOUND, SECONDS_PER_HOUR, period_st
 from tallyfit.operators.columns import extract_fields
 from tallyfit.operators.lookup import lookup
 from tallyfit.operators.ranking import top_rows
-from tallyfit.operators.rows import filter_present, with_empty_groups
+from tallyfit.operators.rows import filter_computed, filter_present, with_empty_groups
 
 STATUS_CLASS_SCHEMA = "status_class string, first_status int, last_status int"
 OTHER_CLASS = "other"
@@ -80,7 +80,7 @@ def reply_size_stats(log: DataFrame) -> DataFrame:
 
 def top_paths(log: DataFrame, k: int, status: int = NOT_FOUND) -> DataFrame:
     """The ``k`` paths most often answered with a status; ties go by path."""
-    answered = log.where(F.col("status") == status)
+    answered = filter_computed(log, F.col("status") == status)
     paths = filter_present(answered.select(request_path(F.col("request")).alias("path")), "path")
     counts = paths.groupBy("path").agg(F.count("*").alias("requests"))
     return top_rows(counts, k, F.desc("requests"), "path")

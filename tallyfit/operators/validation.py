@@ -38,24 +38,23 @@ class Rule:
         return broken
 
 
-def with_problems(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Add ``problems``: the ``column_name`` and ``problem`` of each bad cell of the row."""
+def bad_rows(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The rows with a bad cell; ``problems`` lists each one's ``column_name`` and ``problem``."""
     numbers = F.col("_numbers")
-
-    def finding(name: str, rule: Rule) -> Column:
-        def named(problem: str) -> Column:
-            return F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem"))
-
-        return (
-            F.when(column(name).isNull(), named(NULL))
-            .when(numbers[name].isNull(), named(NOT_NUMBER))
-            .when(rule.is_broken(numbers, name), named(OUT_OF_RANGE))
-        )
-
     parsed = F.struct(*(to_number(column(name)).alias(name) for name in rules))
-    findings = F.array(*(finding(name, rule) for name, rule in rules.items()))
-    checked = df.withColumn("_numbers", parsed).withColumn("problems", F.array_compact(findings))
-    return checked.drop("_numbers")
+    verdicts = (
+        F.when(column(name).isNull(), NULL)
+        .when(numbers[name].isNull(), NOT_NUMBER)
+        .when(rule.is_broken(numbers, name), OUT_OF_RANGE)
+        for name, rule in rules.items()
+    )
+    judged = df.withColumn("_numbers", parsed).withColumn("_verdicts", F.array(*verdicts))
+    bad = filter_computed(judged, F.array_max("_verdicts").isNotNull())
+
+    names = F.lit(list(rules)).alias("column_name")
+    cells = F.arrays_zip(names, F.col("_verdicts").alias("problem"))
+    problems = F.filter(cells, lambda cell: cell["problem"].isNotNull())
+    return bad.withColumn("problems", problems).drop("_numbers", "_verdicts")
 
 
 def validate(df: DataFrame, rules: Mapping[str, Rule], quarantine_path: str) -> DataFrame:
@@ -65,8 +64,7 @@ def validate(df: DataFrame, rules: Mapping[str, Rule], quarantine_path: str) ->
     from the stored quarantine.
     """
     counted, observation = with_metrics(df, rows=F.count("*"))
-    bad_rows = filter_computed(with_problems(counted, rules), F.array_size("problems") > 0)
-    findings = write_table(bad_rows, quarantine_path).select(F.inline("problems"))
+    findings = write_table(bad_rows(counted, rules), quarantine_path).select(F.inline("problems"))
 
     problem = F.col("problem")
     return (
