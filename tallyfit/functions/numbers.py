@@ -16,9 +16,10 @@ from tallyfit.functions.names import column
 
 # A decimal in ASCII digits with optional sign, point and exponent, padded with any number of
 # spaces. The quantifiers are possessive so that a long bad cell fails in linear time.
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+_OTHER_CELL = rf"(?<![^,])(?!{_NUMBER}(?:,|\z))[^,]*+"
 
-# Over these characters alone, Spark's cast accepts exactly the cells that the pattern above does.
+# Over these characters alone, Spark's cast accepts exactly the cells that are numbers.
 _NUMBER_CHARACTERS_AND_COMMAS = r"\A[0-9.,eE+ -]*\z"
 
 
@@ -40,15 +41,14 @@ def finite_or_null(value: Column) -> Column:
 def to_number(text: Column) -> Column:
     """The double that a text cell spells, or null if it isn't a finite decimal."""
     value = text.try_cast("double")
-    is_number = text.rlike(_NUMBER) & (F.abs(value) < math.inf)
+    is_number = text.rlike(rf"\A{_NUMBER}\z") & (F.abs(value) < math.inf)
     return F.when(is_number, value)
 
 
 def split_numbers(line: Column) -> Column:
     """The comma-separated cells of a line as doubles; one that isn't a number isn't finite."""
-    cells = F.split(line, ",")
-    # One cheap match for the line spares a costly one per cell. A failing cast is costlier still,
-    # so lines with empty cells take the slow way too.
+    # A cheap look at the line's characters usually spares matching each cell. A failing cast is
+    # costlier than that match, so lines with empty cells don't count as clean.
     looks_clean = line.rlike(_NUMBER_CHARACTERS_AND_COMMAS) & ~line.contains(",,")
-    one_by_one = F.transform(cells, to_number)
-    return F.when(looks_clean, cells.try_cast("array<double>")).otherwise(one_by_one)
+    cleaned = F.when(looks_clean, line).otherwise(F.regexp_replace(line, _OTHER_CELL, "NaN"))
+    return F.split(cleaned, ",").try_cast("array<double>")

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,34 +29,35 @@ class Rule:
     whole: bool = False
     sum_of: tuple[str, ...] = ()
 
-    def is_broken(self, numbers: Column, name: str) -> Column:
-        """True when the field ``name`` of a struct of numbers breaks this rule."""
+    def holds(self, numbers: Column, name: str) -> Column:
+        """Whether the field ``name`` of a struct of numbers keeps this rule; null if it is null."""
         value = numbers[name]
-        broken = ~value.between(self.low, self.high)
+        kept = value.between(self.low, self.high)
         if self.whole:
-            broken |= value != F.rint(value)
+            kept &= value == F.rint(value)
         if self.sum_of:
-            broken |= value != sum(numbers[part] for part in self.sum_of)
-        return broken
+            kept &= value == F.coalesce(sum(numbers[part] for part in self.sum_of), value)
+        return kept
 
 
 def bad_rows(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """The rows with a bad cell; ``problems`` lists each one's ``column_name`` and ``problem``."""
     numbers = F.col("_numbers")
-    parsed = F.struct(*(to_number(column(name)).alias(name) for name in rules))
-    verdicts = (
-        F.when(column(name).isNull(), NULL)
-        .when(numbers[name].isNull(), NOT_NUMBER)
-        .when(rule.is_broken(numbers, name), OUT_OF_RANGE)
-        for name, rule in rules.items()
-    )
-    judged = df.withColumn("_numbers", parsed).withColumn("_verdicts", F.array(*verdicts))
-    bad = filter_computed(judged, F.array_max("_verdicts").isNotNull())
+    parsed = df.withColumn("_numbers", F.struct(*(to_number(column(n)).alias(n) for n in rules)))
+    holds = {name: rule.holds(numbers, name) for name, rule in rules.items()}
+
+    def verdict(name: str) -> Column:
+        problem = (
+            F.when(column(name).isNull(), NULL)
+            .when(numbers[name].isNull(), NOT_NUMBER)
+            .when(~holds[name], OUT_OF_RANGE)
+        )
+        return F.struct(F.lit(name).alias("column_name"), problem.alias("problem"))
 
-    names = F.lit(list(rules)).alias("column_name")
-    cells = F.arrays_zip(names, F.col("_verdicts").alias("problem"))
-    problems = F.filter(cells, lambda cell: cell["problem"].isNotNull())
-    return bad.withColumn("problems", problems).drop("_numbers", "_verdicts")
+    # Good rows pay for one test only; the list of problems is built for the others.
+    bad = filter_computed(parsed, ~reduce(and_, holds.values()).eqNullSafe(True))
+    problems = F.filter(F.array(*map(verdict, rules)), lambda cell: cell["problem"].isNotNull())
+    return bad.withColumn("problems", problems).drop("_numbers")
 
 
 def validate(df: DataFrame, rules: Mapping[str, Rule], quarantine_path: str) -> DataFrame:

@@ -76,10 +76,10 @@ def parse_labeled_lines(lines: DataFrame, names: Sequence[str], key: str) -> Dat
     *feature_names, label_name = names
     cells = F.col("cells")
     features = F.slice(cells, 1, len(feature_names))
-    # A search that finds nothing in an array with nulls gives null, so this rules those out too.
+    # NaN sorts above infinity, and a vain search of an array with nulls gives null.
     sound = (
         (F.array_size(cells) == len(names))
-        & ~F.array_contains(features, math.inf)
+        & (F.array_max(features) < math.inf)
         & ~F.array_contains(features, -math.inf)
     )
     return (

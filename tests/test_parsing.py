@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from tallyfit.functions.numbers import split_numbers
 from tallyfit.operators.columns import cast_numbers, column_range, extract_fields
 from tallyfit.operators.parsing import parse_log
 from tallyfit.sources.tables import from_rows
@@ -60,6 +61,14 @@ def test_numbers_match_their_definition(spark, cells):
     assert_rows(cast_numbers(table, ["value"]), [(cell, bf.number(cell)) for cell in cells])
 
 
+@hypothesis_settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@given(texts_made_of("1", "07", "999", "5", ",", ",", ".", "e", "-", "+", " ", "d", "?"))
+def test_split_numbers_match_their_definition_cell_by_cell(spark, lines):
+    table = from_rows(spark, [(line,) for line in lines], "line string")
+    for line, values in table.select("line", split_numbers(table.line)).collect():
+        assert list(map(bf.number, values)) == list(map(bf.number, line.split(",")))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_day_stays_as_written_under_any_session_settings(spark, zone, ansi):
