@@ -1,9 +1,10 @@
 """Fitting several models on feature vectors that are prepared and cached once."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -28,6 +29,9 @@ PARALLEL_FITS = 6
 _ROW_COST = 16
 _MIN_TASK_COST = 1_000_000
 
+# Every task yields a gradient as wide as the model. No task sums more than this many of them.
+_MAX_FAN_IN = 64
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,17 +44,32 @@ class Experiment:
     vectors: DataFrame
     train_rows: int
     label_range: tuple[float, float] | None
+    tasks: int
 
     def fit(self, estimator: Estimator) -> Model:
         """Fit one estimator on the training side."""
+        return self.fit_counting_iterations(estimator)[0]
+
+    def fit_counting_iterations(self, estimator: Estimator) -> tuple[Model, int]:
+        """Fit one estimator on the training side, and tell how many iterations that took."""
         if not self.train_rows:
             raise ValueError("there are no training rows")
-        return detached(estimator.fit(training_rows(self.vectors)))
+        depth = math.ceil(math.log(self.tasks, _MAX_FAN_IN))
+        deeper = depth > estimator.getAggregationDepth()
+        params = {estimator.aggregationDepth: depth} if deeper else None
+        model = estimator.fit(training_rows(self.vectors), params)
+        iterations = _iterations(model)
+        _drop_summary(model)
+        return model, iterations
 
     def fit_all(self, estimators: Iterable[Estimator]) -> list[Model]:
         """Fit estimators side by side on the training side."""
         return side_by_side(self.vectors.sparkSession, self.fit, estimators)
 
+    def without_fold(self, fold: int) -> "Experiment":
+        """The same experiment, fitting on all folds but one."""
+        return replace(self, vectors=self.vectors.where(F.col(FOLD) != fold))
+
     def measure(self, models: Sequence[Model], *wanted: Metric) -> list[Scores]:
         """Grade models on both sides in one scan."""
         return measure(self.vectors, models, *wanted)
@@ -78,10 +97,13 @@ def prepare(
             .agg(F.count("*"), F.zeroifnull(F.sum(row_cost)), F.min(LABEL), F.max(LABEL))
             .first()
         )
-        useful_tasks = 1 + cost // _MIN_TASK_COST
-        if useful_tasks < rows.sparkSession.sparkContext.defaultParallelism:
-            vectors = vectors.coalesce(useful_tasks)
-        yield Experiment(preparation, vectors, train_rows, (low, high) if train_rows else None)
+        tasks = 1 + cost // _MIN_TASK_COST
+        if tasks < rows.sparkSession.sparkContext.defaultParallelism:
+            vectors = vectors.coalesce(tasks)
+        else:
+            tasks = max(vectors.rdd.getNumPartitions(), 1)
+        label_range = (low, high) if train_rows else None
+        yield Experiment(preparation, vectors, train_rows, label_range, tasks)
 
 
 def fit_pipeline(
@@ -92,17 +114,6 @@ def fit_pipeline(
         return experiment.pipeline(experiment.fit(estimator))
 
 
-def detached(model: Model) -> Model:
-    """Drop a classifier's training summary, which ties it to the session that fitted it.
-
-    The summary would travel with the model into every scoring task, and in Spark 4.1 it can't be
-    serialized once the session has used an ``Observation``.
-    """
-    if isinstance(model, LogisticRegressionModel):
-        model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
-    return model
-
-
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a model in place of an earlier one; ``PipelineModel.load`` reads it back."""
     with replacing(spark, path) as target:
@@ -122,3 +133,18 @@ def side_by_side(
             return [future.result() for future in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _iterations(model: Model) -> int:
+    summary = model.summary
+    return summary.totalIterations if hasattr(summary, "totalIterations") else summary.numIterations
+
+
+def _drop_summary(model: Model) -> None:
+    """Free a classifier of its training summary, which ties it to the session that fitted it.
+
+    The summary would travel with the model into every scoring task, and in Spark 4.1 it can't be
+    serialized once the session has used an ``Observation``.
+    """
+    if isinstance(model, LogisticRegressionModel):
+        model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())

@@ -33,6 +33,14 @@ class LinearFunction:
         weights = predictor.coefficients.toArray().tolist()
         return cls(feature_names(model), weights, predictor.intercept)
 
+    @classmethod
+    def per_class(cls, model: PipelineModel) -> dict[str, "LinearFunction"]:
+        """The score function of each named class of a ``fit_multiclass`` model."""
+        *_, classifier, namer = model.stages
+        rows = zip(classifier.coefficientMatrix.toArray().tolist(), classifier.interceptVector)
+        functions = (cls(feature_names(model), row, float(intercept)) for row, intercept in rows)
+        return dict(zip(namer.getLabels(), functions))
+
     def terms(self) -> list[tuple[str, float]]:
         """Every name and weight in feature order, then the intercept."""
         return [*zip(self.features, self.weights, strict=True), (INTERCEPT, self.intercept)]

@@ -9,11 +9,10 @@ from statistics import fmean
 from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.models.evaluation import Metric, measure
-from tallyfit.models.experiment import PARALLEL_FITS, Experiment, detached, side_by_side
+from tallyfit.models.experiment import PARALLEL_FITS, Experiment, side_by_side
 from tallyfit.operators.split import FOLD, SIDE, TEST, held_out_rows, training_rows
 
 Setting = dict[str, Any]
@@ -69,7 +68,7 @@ def cross_validate(
 
     def fit_family(task: tuple[int, dict[int, Setting]]) -> dict[tuple[int, int], Model]:
         fold, family = task
-        fitted = _fit_under_caps(make_estimator, family, train.where(F.col(FOLD) != fold))
+        fitted = _fit_under_caps(make_estimator, family, experiment.without_fold(fold))
         return {(fold, number): model for number, model in fitted.items()}
 
     models = {}
@@ -113,19 +112,12 @@ def _differing_only_in_cap(settings: Sequence[Setting]) -> list[dict[int, Settin
 
 
 def _fit_under_caps(
-    make_estimator: Callable[..., Estimator], family: dict[int, Setting], train: DataFrame
+    make_estimator: Callable[..., Estimator], family: dict[int, Setting], experiment: Experiment
 ) -> dict[int, Model]:
     """Fit with the highest iteration cap first, and again only where a lower cap would bind."""
     fitted, model, iterations = {}, None, 0
     for number, setting in sorted(family.items(), key=lambda item: -item[1].get(_CAP, 0)):
         if model is None or iterations > setting.get(_CAP, 0):
-            model = make_estimator(**setting).fit(train)
-            iterations = _iterations(model)
-            model = detached(model)
+            model, iterations = experiment.fit_counting_iterations(make_estimator(**setting))
         fitted[number] = model
     return fitted
-
-
-def _iterations(model: Model) -> int:
-    summary = model.summary
-    return summary.totalIterations if hasattr(summary, "totalIterations") else summary.numIterations

@@ -24,6 +24,13 @@ def to_labeled(df: DataFrame, label: str | None = None, keep: Sequence[str] = ()
     )
 
 
+def unpack(df: DataFrame, name: str, vector: StoredVector = StoredVector()) -> DataFrame:
+    """Replace a column of MLlib vectors by the plain columns that the operators below take."""
+    parts = F.unwrap_udt(column(name))
+    fields = {vector.dim: "size", vector.indices: "indices", vector.entries: "values"}
+    return df.withColumns({ours: parts[theirs] for ours, theirs in fields.items()}).drop(name)
+
+
 def to_dense(df: DataFrame, vector: StoredVector = StoredVector()) -> DataFrame:
     """The rows with a valid vector, which becomes the array ``features``."""
     dense = df.where(vector.is_valid()).withColumn("features", vector.dense())

@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import metrics
 from tallyfit.functions.numbers import all_finite
+from tallyfit.models.inspection import LinearFunction
 from tallyfit.models.logistic import Penalty, fit_multiclass, score_classes
 from tallyfit.operators.split import held_out_rows, training_rows, with_side
-from tallyfit.sources.tables import read_table, write_report
+from tallyfit.sources.tables import from_rows, read_table, write_report
 from tallyfit.sources.workspace import new_folder
 
 KEY = "sample_id"
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SPECIES = "species"
 TRAIN_SHARE = 0.7
+REG = 0.01
 
 
 def flower_species_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, reg: float = 0.01
+    spark: SparkSession, data_dir: str, output: str | None = None, reg: float = REG
 ) -> DataFrame:
     """Give every fully measured flower a probability for each species.
 
     The accuracy on labeled test rows goes to ``<output>/accuracy``.
     """
-    measured = read_table(spark, data_dir, "flower_samples").where(all_finite(MEASURES))
-    flowers = with_side(measured, KEY, TRAIN_SHARE)
+    flowers = _flowers(spark, data_dir)
     model = fit_multiclass(training_rows(flowers), MEASURES, SPECIES, Penalty(reg))
 
     report = model.transform(held_out_rows(flowers)).agg(
@@ -34,3 +35,16 @@ def flower_species_classifier(
     output = output or new_folder(spark, "flowers")
     write_report(report, f"{output}/accuracy")
     return score_classes(model, flowers).select(KEY, "candidate", "probability", "is_predicted")
+
+
+def flower_species_weights(spark: SparkSession, data_dir: str, reg: float = REG) -> DataFrame:
+    """List how each measure speaks for or against each species, per centimetre."""
+    train = training_rows(_flowers(spark, data_dir))
+    functions = LinearFunction.per_class(fit_multiclass(train, MEASURES, SPECIES, Penalty(reg)))
+    results = [(name, *term) for name, function in functions.items() for term in function.terms()]
+    return from_rows(spark, results, "species string, term string, weight double")
+
+
+def _flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    measured = read_table(spark, data_dir, "flower_samples").where(all_finite(MEASURES))
+    return with_side(measured, KEY, TRAIN_SHARE)

@@ -16,7 +16,8 @@ from tallyfit.sources.text import read_lines, read_numbered_lines
 JAPAN, UNITED_KINGDOM = ".jp", ".uk"
 COUNTRY_MARKERS = (JAPAN, UNITED_KINGDOM)
 
-_LEDGER_SCHEMA = "delivery string, version bigint"
+_DELIVERY_SCHEMA = "delivery string, path string"
+_LEDGER_SCHEMA = f"{_DELIVERY_SCHEMA}, version bigint"
 
 
 def log_import(spark: SparkSession, log_path: str, data_dir: str) -> DataFrame:
@@ -70,16 +71,15 @@ def log_incremental_load(spark: SparkSession, inbox: str, output: str) -> DataFr
     table = KeyedTable(spark, f"{output}/requests", schema, ["day", "host"])
     version, ledger = table.latest_version() + 1, f"{output}/ledger"
 
-    new = folders.children(spark, inbox)
+    offered = from_rows(spark, folders.children(spark, inbox).items(), _DELIVERY_SCHEMA)
     if version:
-        entries = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
-        loaded = entries.where((F.col("version") < version) & F.col("delivery").isin(list(new)))
-        for entry in loaded.collect():
-            del new[entry.delivery]
+        loaded = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger).where(F.col("version") < version)
+        offered = offered.join(loaded, "delivery", "left_anti")
+    new = dict(offered.collect())
 
     if new:
-        names = from_rows(spark, [(name,) for name in new], "delivery string").coalesce(1)
-        write_table(names, f"{ledger}/version={version}")
+        entries = from_rows(spark, new.items(), _DELIVERY_SCHEMA).coalesce(1)
+        write_table(entries, f"{ledger}/version={version}")
         log = parse_log(read_lines(spark, [folders.literal(path) for path in new.values()]))
         table.add(visitors.requests_per_day_and_host(log), version, period="day")
     return table.read()

@@ -36,9 +36,6 @@ TRAIN_SHARE = 0.7
 MAX_ITER = 50
 REG = 0.01
 
-# For jobs whose results mention no feature, and so need no names file.
-_POSITIONAL_NAMES = (*(f"cell_{position}" for position in range(1, CELLS)), LABEL)
-
 
 def mail_column_profile(
     spark: SparkSession, data_dir: str, data_file: str = DATA_FILE, names_file: str = NAMES_FILE
@@ -46,7 +43,8 @@ def mail_column_profile(
     """Name and profile all 58 columns, over the lines that have that many cells."""
     rows = _lines(spark, data_dir, data_file).withColumn("cells", split_numbers(F.col("raw_line")))
     complete = F.when(F.array_size("cells") == CELLS, F.col("cells"))
-    return profile_named_cells(rows, complete, _names(spark, data_dir, names_file))
+    sidecar = read_numbered_lines(spark, posixpath.join(data_dir, names_file), "line_no")
+    return profile_named_cells(rows, complete, csv.column_names(sidecar, CELLS, LABEL))
 
 
 def mail_prepare_sets(
@@ -60,9 +58,8 @@ def mail_prepare_sets(
 
     The sets are the Parquet folders ``side=train`` and ``side=test`` of ``<output>/sets``.
     """
-    names = _names(spark, data_dir, names_file)
-    stored = _store_sets(_messages(_lines(spark, data_dir, data_file), names), output)
-    features = F.array(*map(column, names[:-1])).alias("features")
+    stored = _store_sets(_named(spark, data_dir, data_file, names_file), output)
+    features = F.array(*map(column, _features(stored))).alias("features")
     return stored.select(KEY, SIDE, features, F.col(LABEL).alias("label"))
 
 
@@ -75,9 +72,8 @@ def mail_spam_classifier(
     reg: float = REG,
 ) -> DataFrame:
     """Store the sets, fit without a penalty and with L1, and give accuracies and top features."""
-    names = _names(spark, data_dir, names_file)
-    stored = _store_sets(_messages(_lines(spark, data_dir, data_file), names), output)
-    with _experiment(stored, names) as experiment:
+    stored = _store_sets(_named(spark, data_dir, data_file, names_file), output)
+    with _experiment(stored) as experiment:
         graded = logistic.compare_penalties(experiment, _none_and_l1(reg), MAX_ITER)
     results = [
         (penalty, fit.scores["train_accuracy"], fit.scores["test_accuracy"], feature)
@@ -98,8 +94,7 @@ def mail_penalty_comparison(
 ) -> DataFrame:
     """Compare L1, L2 and elastic-net classifiers by test accuracy and leading features."""
     penalties = {"l1": Penalty(reg, 1.0), "l2": Penalty(reg), "elastic_net": Penalty(reg, 0.5)}
-    names = _names(spark, data_dir, names_file)
-    with _experiment(_messages(_lines(spark, data_dir, data_file), names), names) as experiment:
+    with _experiment(_split(_named(spark, data_dir, data_file, names_file))) as experiment:
         graded = logistic.compare_penalties(experiment, penalties, MAX_ITER)
     results = [
         (penalty, position, feature, abs(weight), fit.scores["test_accuracy"])
@@ -119,8 +114,7 @@ def mail_weights(
 ) -> DataFrame:
     """List every weight without a penalty and with L1, beside the objective each fit reached."""
     penalties = _none_and_l1(reg)
-    names = _names(spark, data_dir, names_file)
-    with _experiment(_messages(_lines(spark, data_dir, data_file), names), names) as experiment:
+    with _experiment(_split(_named(spark, data_dir, data_file, names_file))) as experiment:
         graded = logistic.compare_penalties(experiment, penalties, MAX_ITER)
         deviations = feature_deviations(training_rows(experiment.vectors))
     results = []
@@ -136,7 +130,7 @@ def mail_unscaled_penalty(
 ) -> DataFrame:
     """Compare an L2 penalty on standardized weights with one on raw weights."""
     penalties = {"standardized": Penalty(reg), "raw": Penalty(reg, standardized=False)}
-    with _experiment(_messages(_lines(spark, data_dir, data_file))) as experiment:
+    with _experiment(_split(_unnamed(spark, data_dir, data_file))) as experiment:
         # A penalty on raw weights is badly conditioned and needs room to converge.
         graded = logistic.compare_penalties(experiment, penalties, max_iter=500)
     results = [
@@ -151,7 +145,7 @@ def mail_label_metrics(
     spark: SparkSession, data_dir: str, data_file: str = DATA_FILE, reg: float = REG
 ) -> DataFrame:
     """Give the L1 classifier's precision, recall and false-positive rate per side and label."""
-    with _experiment(_messages(_lines(spark, data_dir, data_file))) as experiment:
+    with _experiment(_split(_unnamed(spark, data_dir, data_file))) as experiment:
         model = experiment.fit(logistic.logistic(Penalty(reg, 1.0)))
         report = label_metrics(model.transform(experiment.vectors))
         return from_rows(spark, report.collect(), report.schema)
@@ -177,7 +171,7 @@ def mail_model_selection(
         return logistic.logistic(Penalty(reg, mix), max_iter)
 
     grid = tuning.grid(mix=mixes, reg=strengths, max_iter=iteration_caps)
-    rows = with_fold(_messages(_lines(spark, data_dir, data_file)), KEY, folds)
+    rows = with_fold(_split(_unnamed(spark, data_dir, data_file)), KEY, folds)
     with _experiment(rows) as experiment:
         search = tuning.cross_validate(experiment, classifier, grid, ACCURACY, folds, parallelism)
 
@@ -198,8 +192,8 @@ def mail_train_model(
     reg: float = REG,
 ) -> None:
     """Fit an L2 classifier on all labeled lines, and save it with its feature preparation."""
-    rows = _labeled(_lines(spark, data_dir, data_file), _POSITIONAL_NAMES)
-    model = logistic.fit_logistic(rows, _POSITIONAL_NAMES[:-1], LABEL, Penalty(reg))
+    rows = _labeled(_unnamed(spark, data_dir, data_file))
+    model = logistic.fit_logistic(rows, _features(rows), LABEL, Penalty(reg))
     save_model(spark, model, model_path)
 
 
@@ -210,7 +204,7 @@ def mail_score(
 
     A line whose features are damaged keeps its row, with nulls.
     """
-    rows = csv.parse_labeled_lines(_lines(spark, data_dir, data_file), _POSITIONAL_NAMES, KEY)
+    rows = _unnamed(spark, data_dir, data_file)
     scored = logistic.score_binary(PipelineModel.load(model_path), rows)
     return write_table(scored.select(KEY, "probability", "prediction"), f"{output}/predictions")
 
@@ -232,25 +226,33 @@ def _lines(spark: SparkSession, data_dir: str, data_file: str) -> DataFrame:
     return read_numbered_lines(spark, posixpath.join(data_dir, data_file), KEY)
 
 
-def _names(spark: SparkSession, data_dir: str, names_file: str) -> list[str]:
-    sidecar = read_numbered_lines(spark, posixpath.join(data_dir, names_file), "line_no")
-    return csv.column_names(sidecar, CELLS, LABEL, reserved=[KEY, SIDE])
+def _unnamed(spark: SparkSession, data_dir: str, data_file: str) -> DataFrame:
+    """Every line, with columns named by position: for jobs whose results mention no feature."""
+    names = [*(f"cell_{position}" for position in range(1, CELLS)), LABEL]
+    return csv.parse_labeled_lines(_lines(spark, data_dir, data_file), names, KEY)
+
+
+def _named(spark: SparkSession, data_dir: str, data_file: str, names_file: str) -> DataFrame:
+    path, names_path = posixpath.join(data_dir, data_file), posixpath.join(data_dir, names_file)
+    return csv.read_named_csv(spark, path, names_path, CELLS, KEY, LABEL, reserved=[SIDE])
+
+
+def _features(messages: DataFrame) -> list[str]:
+    return messages.columns[1:CELLS]
 
 
-def _labeled(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    return filter_computed(csv.parse_labeled_lines(lines, names, KEY), F.col(LABEL).isin(0, 1))
+def _labeled(messages: DataFrame) -> DataFrame:
+    return filter_computed(messages, F.col(LABEL).isin(0, 1))
 
 
-def _messages(lines: DataFrame, names: Sequence[str] = _POSITIONAL_NAMES) -> DataFrame:
-    return with_side(_labeled(lines, names), KEY, TRAIN_SHARE)
+def _split(messages: DataFrame) -> DataFrame:
+    return with_side(_labeled(messages), KEY, TRAIN_SHARE)
 
 
 def _store_sets(messages: DataFrame, output: str | None) -> DataFrame:
     output = output or new_folder(messages.sparkSession, "mail-sets")
-    return write_table(messages, f"{output}/sets", partition_by=[SIDE])
+    return write_table(_split(messages), f"{output}/sets", partition_by=[SIDE])
 
 
-def _experiment(
-    messages: DataFrame, names: Sequence[str] = _POSITIONAL_NAMES
-) -> AbstractContextManager[Experiment]:
-    return prepare(messages, LABEL, fit_features(messages, names[:-1]))
+def _experiment(sets: DataFrame) -> AbstractContextManager[Experiment]:
+    return prepare(sets, LABEL, fit_features(training_rows(sets), _features(sets)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.numbers import finite_or_null, split_numbers
+from tallyfit.sources.text import read_numbered_lines
 
 # Punctuation that some Parquet tools refuse in a column name, and how it is spelled instead.
 SPELLED_OUT = {";": "semicolon", "(": "leftp"}
@@ -42,6 +43,24 @@ def read_csv(
     )
 
 
+def read_named_csv(
+    spark: SparkSession,
+    path: str,
+    names_path: str,
+    width: int,
+    key: str = "line_id",
+    label: str = "label",
+    reserved: Sequence[str] = (),
+) -> DataFrame:
+    """A headerless CSV of ``width`` numbers per line, typed and named by its sidecar file.
+
+    ``column_names`` gives the rules for the names, and ``parse_labeled_lines`` those for the rows.
+    """
+    sidecar = read_numbered_lines(spark, names_path, "line_no")
+    names = column_names(sidecar, width, label, [key, *reserved])
+    return parse_labeled_lines(read_numbered_lines(spark, path, key), names, key)
+
+
 def column_names(
     sidecar: DataFrame, width: int, label: str, reserved: Sequence[str] = ()
 ) -> list[str]:

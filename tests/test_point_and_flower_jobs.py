@@ -1,6 +1,7 @@
 """The classifiers of stored vectors and of named classes against single-machine fits."""
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from tallyfit.plans import flowers, points, points_sql
@@ -25,12 +26,29 @@ def test_points_are_scored_like_the_minimizer_in_either_form(spark, sample_dir):
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
 
 
-def test_every_flower_gets_a_probability_for_each_species(spark, sample_dir, tmp_path):
+@pytest.fixture(scope="module")
+def measured(sample_dir) -> bf.Sample:
     records = bf.table(sample_dir, "flower_samples")
-    measured = bf.Sample.of(records, "sample_id", MEASURES, "sample_id")
+    sample = bf.Sample.of(records, "sample_id", MEASURES, "sample_id")
     species_of = {record["sample_id"]: record["species"] for record in records}
-    measured.y = np.array([species_of[key] for key in measured.keys])
-    train, test = measured[[name is not None for name in measured.y]].split(0.7)
+    return bf.Sample(sample.keys, sample.x, np.array([species_of[key] for key in sample.keys]))
+
+
+def labeled_sides(measured: bf.Sample) -> tuple[bf.Sample, bf.Sample]:
+    return measured[[name is not None for name in measured.y]].split(0.7)
+
+
+def test_species_weights(spark, sample_dir, measured):
+    train, _ = labeled_sides(measured)
+    classes = sorted(set(train.y))
+    rows = by_key(flowers.flower_species_weights(spark, sample_dir), "term", "species")
+    weights = [[rows[term, name].weight for name in classes] for term in [*MEASURES, "intercept"]]
+    expected = bf.fit_logistic(train.x, bf.indicators(train.y, classes), 0.01)
+    assert np.array(weights) == approx(expected, abs=1e-3)
+
+
+def test_every_flower_gets_a_probability_for_each_species(spark, sample_dir, measured, tmp_path):
+    train, test = labeled_sides(measured)
     classes = sorted(set(train.y))
     weights = bf.fit_logistic(train.x, bf.indicators(train.y, classes), 0.01)
     expected = bf.softmax(bf.linear_value(weights, measured.x))

@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfit.models.features import fit_features
 from tallyfit.operators.lookup import lookup
+from tallyfit.operators.validation import bad_rows
 from tallyfit.plans import bikes, cards, logs, points, posts
+from tallyfit.sources.csv import parse_labeled_lines
+from tallyfit.sources.tables import read_table
 from tests.support.compare import final_plan, settings
 
 ROW_BY_ROW = [
@@ -68,6 +72,17 @@ def test_unused_columns_and_fields_cost_nothing(spark, sample_dir):
     assert "regexp" not in plan
 
 
+def test_wide_tables_give_methods_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    names = [f"cell_{n}" for n in range(58)]
+    with settings(spark, {"spark.sql.codegen.hugeMethodLimit": "65535"}):
+        mail = parse_labeled_lines(read_table(spark, sample_dir, "mail_rows"), names, "mail_id")
+        fit_features(mail, names[:-1]).transform(mail).select("features").explain("codegen")
+        bikes.bike_typed_table(spark, sample_dir).explain("codegen")
+        bad_rows(read_table(spark, sample_dir, "bike_hours"), bikes.RULES).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert len(sizes) >= 3 and max(map(int, sizes)) <= 8000
+
+
 def test_lookup_too_large_to_broadcast_splits_a_hot_key(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")))

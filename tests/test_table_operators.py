@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -103,6 +104,13 @@ def test_vector_conversions_lose_nothing(spark, awkward_dir):
     assert_rows(matrix.to_dense(sparse), rows_of(matrix.to_dense(points)))
 
 
+def test_mllib_vectors_of_either_form_make_a_matrix(spark):
+    vectors = [(Vectors.dense(1, 0, 3),), (Vectors.sparse(3, [0, 2], [1, 3]),)]
+    rows = matrix.unpack(spark.createDataFrame(vectors, ["features"]), "features")
+    assert_rows(matrix.to_dense(rows), [([1.0, 0.0, 3.0],)] * 2)
+    assert_rows(matrix.matrix_shape(rows), [(2, 3, 0, 4, 0)])
+
+
 def test_last_column_becomes_the_label(spark):
     table = from_rows(spark, [(7, 1, 2.5, 9)], "id int, a int, b double, y int")
     row = matrix.to_labeled(table, keep=["id"]).first()
