@@ -100,7 +100,10 @@ def fit_glm(
     preparation = fit_features(train, features, categorical)
     with prepare(train, label, preparation, is_split=False) as experiment:
         family.check_labels(experiment, link)
-        return experiment.pipeline(experiment.fit(family.estimator(link, reg)))
+        model, iterations = experiment.fit_counting_iterations(family.estimator(link, reg))
+    if iterations >= model.getMaxIter():
+        logger.warning("the %s fit of %s did not converge", family.name, label)
+    return experiment.pipeline(model)
 
 
 def compare_links(

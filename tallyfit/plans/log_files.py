@@ -1,4 +1,8 @@
-"""Jobs that work straight on access-log text files, plain or gzip-compressed."""
+"""Jobs that work straight on access-log text files, plain or gzip-compressed.
+
+One task unpacks each gzip file. Where a few are very large, ``partitions`` spreads their lines over
+the cluster before they are parsed.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -53,12 +57,16 @@ def log_traffic_report(
     return write_report(answers, f"{output}/traffic")
 
 
-def log_visitor_report(spark: SparkSession, log_path: str) -> DataFrame:
+def log_visitor_report(
+    spark: SparkSession, log_path: str, partitions: int | None = None
+) -> DataFrame:
     """Parse a log and give its number of different hosts and its most frequent visitor."""
-    return visitors.visitor_summary(request_table(read_lines(spark, log_path)))
+    return visitors.visitor_summary(request_table(read_lines(spark, log_path, partitions)))
 
 
-def log_incremental_load(spark: SparkSession, inbox: str, output: str) -> DataFrame:
+def log_incremental_load(
+    spark: SparkSession, inbox: str, output: str, partitions: int | None = None
+) -> DataFrame:
     """Add an inbox's new deliveries to a stored table of requests per day and host.
 
     A delivery is a file or a folder in ``inbox``. It is known by its name, so one that is offered
@@ -80,6 +88,6 @@ def log_incremental_load(spark: SparkSession, inbox: str, output: str) -> DataFr
     if new:
         entries = from_rows(spark, new.items(), _DELIVERY_SCHEMA).coalesce(1)
         write_table(entries, f"{ledger}/version={version}")
-        log = parse_log(read_lines(spark, [folders.literal(path) for path in new.values()]))
-        table.add(visitors.requests_per_day_and_host(log), version, period="day")
+        lines = read_lines(spark, [folders.literal(path) for path in new.values()], partitions)
+        table.add(visitors.requests_per_day_and_host(parse_log(lines)), version, period="day")
     return table.read()

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# Lets Spark remove a checkpoint of this run once no DataFrame needs it.
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 SETTINGS = {
     # Adaptive execution sizes shuffle partitions and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -13,8 +16,6 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles longer methods; wide tables would run about ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Lets Spark remove a checkpoint once no DataFrame refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps a stream's state on the executors' disks, and saves only its changes with each batch.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -47,6 +48,10 @@ LOCAL_SETTINGS = {
 def build_session(
     app_name: str = "tallyfit", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The master and resources come from ``settings`` or spark-submit."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Start or join a session. ``settings`` and spark-submit's options win over ``SETTINGS``."""
+    at_start = {_CLEAN_CHECKPOINTS: "true", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=at_start).getOrCreate()
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,7 +39,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table in memory and on disk for a block. Lost partitions are recomputed."""
+    """Keep a table in memory and on disk for a block. Lost partitions are recomputed.
+
+    A table that the caller has cached already stays cached.
+    """
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
     df.persist()
     try:
         yield df

@@ -135,3 +135,10 @@ def test_cache_is_released_after_an_error(spark):
         assert rows.storageLevel.useDisk
         raise InterruptedError
     assert not rows.storageLevel.useDisk
+
+
+def test_inner_block_leaves_an_outer_cache_alone(spark):
+    with cached(spark.range(6)) as rows:
+        with cached(rows):
+            pass
+        assert rows.storageLevel.useDisk
