@@ -1,17 +1,21 @@
 """Generalized linear models: Gaussian, binomial, Poisson, gamma and Tweedie."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.functions import metrics
-from tallyfit.models.evaluation import RMSE, Metric
+from tallyfit.models.damped_fit import fitted_mean
+from tallyfit.models.evaluation import LABEL, RMSE, Metric
 from tallyfit.models.experiment import Experiment, prepare, side_by_side
 from tallyfit.models.features import fit_features
 from tallyfit.operators.split import training_rows
@@ -22,10 +26,22 @@ logger = logging.getLogger(__name__)
 # The name of a link function or, in the Tweedie family, its power; power 0 is the log link.
 Link = str | float
 
+MAX_ITER = 50
+
+# The links that are a power of the mean.
+_LINK_POWERS = {"identity": 1.0, "sqrt": 0.5, "log": 0.0, "inverse": -1.0}
+
+# What MLlib predicts in place of a mean that its family doesn't allow.
+_CLAMPED_MEAN = 1e-16
+
 # What MLlib says when the iterations leave the range in which a link or a weight is defined.
 _DIVERGENCE_SIGNS = ("requirement failed", "assertion failed", "breeze.optimize", "SingularMatrix")
 
 
+class DivergenceError(ArithmeticError):
+    """A fit failed for numerical reasons."""
+
+
 @dataclass(frozen=True)
 class Family:
     """A distribution of the label, with the links it allows; the first link is the usual one.
@@ -38,7 +54,7 @@ class Family:
     variance_power: float | None
 
     def estimator(
-        self, link: Link | None = None, reg: float = 0.0, max_iter: int = 50
+        self, link: Link | None = None, reg: float = 0.0, max_iter: int = MAX_ITER
     ) -> GeneralizedLinearRegression:
         """Maximum likelihood by IRLS, one scan per iteration, with an L2 penalty of ``reg``."""
         link = self.links[0] if link is None else link
@@ -53,7 +69,7 @@ class Family:
             family=self.name, regParam=reg, maxIter=max_iter, tol=1e-8, **shape
         )
 
-    def check_labels(self, experiment: Experiment, link: Link | None = None) -> None:
+    def check_labels(self, experiment: Experiment, link: Link) -> None:
         """Raise ``ValueError`` if a training label lies outside what the family and link allow."""
         if experiment.label_range is None:
             return
@@ -62,7 +78,7 @@ class Family:
             allowed, demand = low >= 0 and high <= 1, "between 0 and 1"
         elif 1 <= self.variance_power < 2:
             allowed, demand = low >= 0, "zero or more"
-        elif self.variance_power >= 2 or link in ("log", "inverse"):
+        elif self.variance_power >= 2 or _link_power(link) != 1:
             allowed, demand = low > 0, "positive"
         else:
             return
@@ -97,12 +113,11 @@ def fit_glm(
     categorical: Sequence[str] = (),
 ) -> PipelineModel:
     """Check the labels and fit a model with an intercept, together with its feature preparation."""
+    link = family.links[0] if link is None else link
     preparation = fit_features(train, features, categorical)
     with prepare(train, label, preparation, is_split=False) as experiment:
         family.check_labels(experiment, link)
-        model, iterations = experiment.fit_counting_iterations(family.estimator(link, reg))
-    if iterations >= model.getMaxIter():
-        logger.warning("the %s fit of %s did not converge", family.name, label)
+        model, _ = _fit(experiment, family, link, reg)
     return experiment.pipeline(model)
 
 
@@ -111,31 +126,85 @@ def compare_links(
 ) -> DataFrame:
     """Training deviance, test error and iterations of an unpenalized fit under each link.
 
-    A link under which the fit diverges keeps its row, with nulls.
+    A link under which no fit is found keeps its row, with nulls.
     """
     spark, deviance = rows.sparkSession, Metric("deviance", family.deviance)
     with prepare(rows, label, fit_features(training_rows(rows), features)) as experiment:
         for link in family.links:
             family.check_labels(experiment, link)
-        fits = side_by_side(spark, lambda link: _try_fit(experiment, family, link), family.links)
-        models = {link: model for link, model in zip(family.links, fits) if model is not None}
-        graded = experiment.measure(list(models.values()), deviance, RMSE)
+        attempts = side_by_side(spark, partial(_try_fit, experiment, family), family.links)
+        fits = {link: fit for link, fit in zip(family.links, attempts) if fit}
+        graded = experiment.measure([model for model, _ in fits.values()], deviance, RMSE)
 
     results = dict.fromkeys(family.links, (None, None, None))
-    for (link, model), scores in zip(models.items(), graded):
-        results[link] = (scores["train_deviance"], scores["test_rmse"], model.summary.numIterations)
+    for (link, (_, iterations)), scores in zip(fits.items(), graded):
+        results[link] = (scores["train_deviance"], scores["test_rmse"], iterations)
     schema = "link string, train_deviance double, test_rmse double, iterations int"
     return from_rows(spark, [(str(link), *values) for link, values in results.items()], schema)
 
 
-def _try_fit(experiment: Experiment, family: Family, link: Link) -> Model | None:
-    """The fit, or None if there is no optimum to find. Failures of the cluster still raise."""
-    if not experiment.train_rows:
-        return None
+def _link_power(link: Link) -> float | None:
+    return _LINK_POWERS.get(link) if isinstance(link, str) else link
+
+
+def _try_fit(experiment: Experiment, family: Family, link: Link) -> tuple[Model, int] | None:
     try:
-        return experiment.fit(family.estimator(link))
-    except (IllegalArgumentException, Py4JJavaError) as error:
-        if not any(sign in str(error) for sign in _DIVERGENCE_SIGNS):
-            raise
+        return _fit(experiment, family, link) if experiment.train_rows else None
+    except DivergenceError:
         logger.warning("the %s fit under the %s link diverged", family.name, link, exc_info=True)
         return None
+
+
+def _fit(experiment: Experiment, family: Family, link: Link, reg: float = 0.0) -> tuple[Model, int]:
+    """Fit by MLlib's iterations, and again with damped steps if those go astray."""
+    link_power = _link_power(link)
+    is_least_squares = family.variance_power == 0 and link_power == 1
+    can_damp = link_power is not None and not reg and not is_least_squares
+
+    try:
+        with _divergence_as_error():
+            model, iterations = experiment.fit_counting_iterations(family.estimator(link, reg))
+        stalled = iterations >= MAX_ITER
+        astray = can_damp and (stalled or _leaves_range(experiment, model, link_power))
+    except DivergenceError:
+        if not can_damp:
+            raise
+        astray = True
+
+    if astray:
+        model, iterations = _fit_damped(experiment, family, link, link_power)
+    if iterations >= MAX_ITER:
+        logger.warning("the %s fit under the %s link did not converge", family.name, link)
+    return model, iterations
+
+
+def _leaves_range(experiment: Experiment, model: Model, link_power: float) -> bool:
+    """Whether some training row's mean isn't positive. The log link allows no such mean."""
+    if not link_power:
+        return False
+    scored = model.transform(training_rows(experiment.vectors))
+    return scored.agg(F.min("prediction")).first()[0] <= _CLAMPED_MEAN
+
+
+def _fit_damped(
+    experiment: Experiment, family: Family, link: Link, link_power: float
+) -> tuple[Model, int]:
+    if experiment.label_range[1] <= 0:
+        raise DivergenceError("all labels are zero")
+    with _divergence_as_error():
+        train = training_rows(experiment.vectors)
+        mean, iterations = fitted_mean(train, family.variance_power, link_power, MAX_ITER)
+        # Given the fitted means as labels, MLlib starts at the optimum and returns it as its model.
+        exact = replace(experiment, vectors=train.withColumn(LABEL, mean))
+        return exact.fit(family.estimator(link)), iterations
+
+
+@contextmanager
+def _divergence_as_error() -> Iterator[None]:
+    """Tell numerical failures from all others, such as those of the cluster."""
+    try:
+        yield
+    except (IllegalArgumentException, Py4JJavaError) as error:
+        if any(sign in str(error) for sign in _DIVERGENCE_SIGNS):
+            raise DivergenceError("the fit left the range of its link") from error
+        raise

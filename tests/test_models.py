@@ -25,6 +25,7 @@ from tallyfit.operators.moments import moments, moments_by
 from tallyfit.operators.rows import with_metrics
 from tallyfit.operators.split import held_out_rows, training_rows, with_fold, with_side
 from tallyfit.sources.tables import from_rows
+from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, by_key, rows_of
 
 FEATURES = ["a", "b", "noise", "fixed"]
@@ -109,6 +110,19 @@ def test_link_of_another_family_is_refused():
         glm.POISSON.estimator("logit")
 
 
+@pytest.mark.parametrize("family", [glm.GAMMA, glm.GAUSSIAN], ids=["gamma", "gaussian"])
+def test_inverse_link_survives_labels_near_zero(planted, family):
+    amount = F.when(F.col("id") % 100 == 0, 1e-4).otherwise(F.col("y") + 5)
+    rows = planted.select("a", "b", amount.alias("amount"))
+    values = np.array(rows_of(rows))
+    x, y = values[:, :2], values[:, 2]
+    expected = bf.fit_glm(x, y, lambda mean: mean**family.variance_power, "inverse")
+
+    function = LinearFunction.of(glm.fit_glm(rows, ["a", "b"], "amount", family, "inverse"))
+
+    assert [*function.weights, function.intercept] == approx(expected, rel=1e-5)
+
+
 def test_link_without_an_optimum_keeps_its_row(planted):
     rows = with_side(planted, "id", 0.7).withColumn("spike", F.floor(F.exp(4 * F.col("a"))))
     report = by_key(glm.compare_links(rows, ["a"], "spike", glm.POISSON), "link")
