@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
@@ -29,6 +29,9 @@ PARALLEL_FITS = 6
 _ROW_COST = 16
 _MIN_TASK_COST = 1_000_000
 
+# A task may have this many times its fair share of the work before the table is shuffled.
+_MAX_IMBALANCE = 3
+
 # Every task yields a gradient as wide as the model. No task sums more than this many of them.
 _MAX_FAN_IN = 64
 
@@ -91,19 +94,10 @@ def prepare(
     parts = [SIDE, *({FOLD} & set(rows.columns))] if is_split else [F.lit(TRAIN).alias(SIDE)]
     target = column(label).cast("double").alias(LABEL)
     with cached(preparation.transform(rows).select(*parts, target, FEATURES)) as vectors:
-        row_cost = F.array_size(F.unwrap_udt(FEATURES)["values"]) + _ROW_COST
-        train_rows, cost, low, high = (
-            training_rows(vectors)
-            .agg(F.count("*"), F.zeroifnull(F.sum(row_cost)), F.min(LABEL), F.max(LABEL))
-            .first()
-        )
-        tasks = 1 + cost // _MIN_TASK_COST
-        if tasks < rows.sparkSession.sparkContext.defaultParallelism:
-            vectors = vectors.coalesce(tasks)
-        else:
-            tasks = max(vectors.rdd.getNumPartitions(), 1)
-        label_range = (low, high) if train_rows else None
-        yield Experiment(preparation, vectors, train_rows, label_range, tasks)
+        size = _training_size(vectors)
+        label_range = (size.low, size.high) if size.rows else None
+        with _evenly_divided(vectors, size) as (divided, tasks):
+            yield Experiment(preparation, divided, size.rows, label_range, tasks)
 
 
 def fit_pipeline(
@@ -135,6 +129,47 @@ def side_by_side(
             pool.shutdown(cancel_futures=True)
 
 
+def _training_size(vectors: DataFrame) -> Row:
+    """The training side's rows and label range, and its cost in all and in the heaviest task."""
+    row_cost = F.array_size(F.unwrap_udt(FEATURES)["values"]) + _ROW_COST
+    per_task = (
+        training_rows(vectors)
+        .groupBy(F.spark_partition_id())
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(row_cost).alias("cost"),
+            F.min(LABEL).alias("low"),
+            F.max(LABEL).alias("high"),
+        )
+    )
+    return per_task.agg(
+        F.count("*").alias("tasks"),
+        F.zeroifnull(F.sum("rows")).alias("rows"),
+        F.zeroifnull(F.sum("cost")).alias("cost"),
+        F.zeroifnull(F.max("cost")).alias("heaviest"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    ).first()
+
+
+@contextmanager
+def _evenly_divided(vectors: DataFrame, size: Row) -> Iterator[tuple[DataFrame, int]]:
+    """The cached vectors in a useful number of similar tasks, and that number.
+
+    Every iteration waits for its slowest task, so one shuffle pays off when a file that can't be
+    split has left much of the table in one partition. An even table isn't shuffled.
+    """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = min(1 + size.cost // _MIN_TASK_COST, max(size.tasks, cores))
+    if size.heaviest > _MAX_IMBALANCE * size.cost / tasks:
+        with cached(vectors.repartition(tasks)) as shuffled:
+            # Filled now, or fits that start side by side would each do the shuffle.
+            shuffled.count()
+            yield shuffled, tasks
+    else:
+        yield (vectors.coalesce(tasks) if tasks < max(size.tasks, cores) else vectors), tasks
+
+
 def _iterations(model: Model) -> int:
     summary = model.summary
     return summary.totalIterations if hasattr(summary, "totalIterations") else summary.numIterations

@@ -1,5 +1,7 @@
 """Model fitting, grading and tuning on rows with planted weights."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -138,6 +140,24 @@ def test_tweedie_deviance_equals_mllib(planted):
         assert scores == {"train_deviance": approx(model.summary.deviance), "test_deviance": None}
 
 
+@pytest.mark.parametrize(("rows", "partitions"), [(400_000, 1), (500, 16)], ids=["lump", "crumbs"])
+def test_vectors_are_divided_into_tasks_of_a_useful_size(spark, rows, partitions):
+    table = spark.range(rows, numPartitions=partitions).withColumn("y", 2 * F.col("id"))
+    with prepare(table, "y", fit_features(table, ["id"]), is_split=False) as experiment:
+        sizes = experiment.vectors.groupBy(F.spark_partition_id()).count().collect()
+        assert experiment.fit(linear.linear()).coefficients[0] == approx(2)
+    assert sum(size for _, size in sizes) == experiment.train_rows == rows
+    assert max(size for _, size in sizes) <= 3 * rows / experiment.tasks
+    assert len(sizes) <= experiment.tasks <= 7
+
+
+def test_gradients_of_very_many_tasks_are_summed_in_a_deeper_tree(planted):
+    with prepare(planted, "flag", fit_features(planted, ["a"]), is_split=False) as experiment:
+        usual, deep = experiment.fit(logistic()), replace(experiment, tasks=100_000).fit(logistic())
+    assert (usual.getAggregationDepth(), deep.getAggregationDepth()) == (2, 3)
+    assert deep.coefficients[0] == approx(usual.coefficients[0])
+
+
 def test_fit_without_rows_is_refused(planted):
     with pytest.raises(ValueError, match="no training rows"):
         fit_logistic(planted.limit(0), ["a"], "flag")

@@ -1,5 +1,7 @@
 """Streams over several batches, restarts and replays. The log lines are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -72,6 +74,26 @@ def test_stored_table_equals_the_batch_result_after_every_run(
     run_and_compare()
 
 
+def test_table_can_be_read_while_the_stream_keeps_running(spark, inbox, output):
+    table = logs.host_totals_table(spark, output)
+    stream = logs.read_log_inbox(spark, str(inbox), "text")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(logs.stream_host_totals, stream, output, "200 milliseconds")
+        try:
+            for version in range(2):
+                Path(write_lines(inbox / "_incomplete", [log_line()])).rename(inbox / f"{version}")
+                deadline = time.monotonic() + 120
+                while table.latest_version() < version:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.1)
+                assert table.read().first().requests == version + 1
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().first().requests == 2
+
+
 def test_ingest_stores_every_line_once(spark, inbox, output):
     rows = [(n, "access.log", line) for n, line in enumerate(LOG_LINES)]
     columns = {"line_id": LONG, "log_file": TEXT, "raw_line": TEXT}
@@ -99,8 +121,8 @@ def test_empty_inbox_gives_an_empty_table(spark, inbox, output, job):
 
 def test_alerts_are_final_and_ignore_late_and_future_lines(spark, inbox, output):
     def lines(clock: str, errors: int, successes: int = 0, day: int = 15) -> list[str]:
-        time = f"{day}/Aug/1995:{clock}:00 +0000"
-        return [log_line(time=time, status="404")] * errors + [log_line(time=time)] * successes
+        when = f"{day}/Aug/1995:{clock}:00 +0000"
+        return [log_line(time=when, status="404")] * errors + [log_line(time=when)] * successes
 
     def alerts_after(part: int, arriving: list[str]) -> list[tuple]:
         write_lines(inbox / f"access-1995-08-15.{part}.log", arriving)
