@@ -6,6 +6,7 @@ are positional and the others are options.
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -78,6 +79,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print the start of its result."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyfit").setLevel(logging.INFO)
     settings = LOCAL_SETTINGS if arguments.local else None
     result = run(build_session(f"tallyfit {arguments.job.__name__}", settings), arguments)
     if result is not None:

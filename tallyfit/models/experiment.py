@@ -1,5 +1,6 @@
 """Fitting several models on feature vectors that are prepared and cached once."""
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ from tallyfit.operators.split import FOLD, SIDE, TRAIN, training_rows
 from tallyfit.sources.folders import replacing
 from tallyfit.sources.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 # An iterative fit leaves the cluster idle between its passes, so several run side by side. Each
 # logistic or L-BFGS fit holds its own copy of the vectors meanwhile, which limits how many should.
 PARALLEL_FITS = 6
@@ -97,6 +100,7 @@ def prepare(
         size = _training_size(vectors)
         label_range = (size.low, size.high) if size.rows else None
         with _evenly_divided(vectors, size) as (divided, tasks):
+            logger.info("fitting %s on %d rows in %d tasks", label, size.rows, tasks)
             yield Experiment(preparation, divided, size.rows, label_range, tasks)
 
 

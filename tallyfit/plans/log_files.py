@@ -4,6 +4,7 @@ One task unpacks each gzip file. Where a few are very large, ``partitions`` spre
 the cluster before they are parsed.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,8 @@ from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.tables import from_rows, table_path, write_report, write_table
 from tallyfit.sources.text import read_lines, read_numbered_lines
 
+logger = logging.getLogger(__name__)
+
 JAPAN, UNITED_KINGDOM = ".jp", ".uk"
 COUNTRY_MARKERS = (JAPAN, UNITED_KINGDOM)
 
@@ -84,6 +87,7 @@ def log_incremental_load(
         loaded = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger).where(F.col("version") < version)
         offered = offered.join(loaded, "delivery", "left_anti")
     new = dict(offered.collect())
+    logger.info("%d new deliveries in %s", len(new), inbox)
 
     if new:
         entries = from_rows(spark, new.items(), _DELIVERY_SCHEMA).coalesce(1)

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles longer methods; wide tables would run about ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a task write to a few folders of a divided table without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Keeps a stream's state on the executors' disks, and saves only its changes with each batch.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -162,6 +162,7 @@ def _tables() -> dict[str, tuple[dict, list[tuple]]]:
     files = [f"access-1995-08-{14 + n % 4}.log" for n in range(len(LOG_LINES))]
     names = [f"word_{n}" for n in range(50)] + [f"char_{sign}" for sign in ";([!$.`"] + ["junk"]
     categories = ["school", "school", "SCHOOL", " school", "", None, "école", 'a,"b"', "x\ny"]
+    categories += ["x\r\ny", "x\ry", "back\\", "#hash", "null"]
     spends = [0.0, -0.0, 1e10, 0.1, None, nan, inf, -inf, 2.5e-7]
     return {
         "access_log": (

@@ -26,6 +26,11 @@ def test_every_job_has_a_command_with_help(capsys):
         assert "--save PATH" in capsys.readouterr().out
 
 
+def test_main_prints_the_result(spark, log_folder, capsys):
+    cli.main(["log-visitor-report", log_folder])
+    assert "a.jp" in capsys.readouterr().out
+
+
 def test_dates_are_parsed(spark, log_folder, tmp_path):
     report = run(spark, "log-traffic-report", log_folder, tmp_path, "b.uk", "1995-08-15")
     assert dict(report.collect())["not_found_day_host"] == 1
