@@ -42,9 +42,13 @@ def with_empty_groups(df: DataFrame, keys: Iterable[Sequence], schema: str) -> D
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits. Large inputs are left unshuffled."""
+    """Give every core a share of a scan that has at most one split per core.
+
+    Most splits of such a scan may be empty, as when a Parquet file has a single row group. Larger
+    inputs are left unshuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def with_metrics(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

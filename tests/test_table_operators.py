@@ -9,7 +9,7 @@ from pytest import approx
 from tallyfit.operators import categories, matrix
 from tallyfit.operators.lookup import fits_broadcast, lookup
 from tallyfit.operators.ranking import top_rows, with_position
-from tallyfit.operators.rows import filter_contains, with_metrics
+from tallyfit.operators.rows import filter_contains, spread, with_metrics
 from tallyfit.operators.scaling import standardize
 from tallyfit.operators.split import split, with_fold, with_side
 from tallyfit.sources.tables import from_rows, read_table
@@ -123,6 +123,13 @@ def test_search_is_literal_and_needs_every_text(spark):
     assert_rows(filter_contains(lines, "line", "%", "a.c"), [("a.c %",)])
 
 
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lump, plenty = (spark.range(1000, numPartitions=n) for n in (1, cores + 1))
+    assert spread(lump).rdd.getNumPartitions() == cores
+    assert spread(plenty) is plenty
+
+
 def test_metrics_ride_along_with_an_action(spark):
     rows, observation = with_metrics(spark.range(5), rows=F.count("*"), total=F.sum("id"))
     rows.collect()
