@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +44,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file at a path that isn't taken. It appears whole or not at all."""
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    move(spark, draft, path)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a path to write to, whose content takes the place of ``path`` when the block ends.

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table as Parquet into the shared folder, and return a scan of it.
+
+    Unlike a checkpoint, the scan prunes columns and tells the optimizer its true size. The shuffle
+    files behind the table are released at once, since nothing can need them again.
+    """
+    spark, path = df.sparkSession, new_folder(df.sparkSession, purpose)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in memory and on disk for a block. Lost partitions are recomputed.
