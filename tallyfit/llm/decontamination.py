@@ -38,7 +38,7 @@ class LeakRules:
     ``min_item_terms`` occur by chance and are never reported.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.4
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
     min_matches: int = 9
@@ -120,12 +120,15 @@ def _search(
     answers = np.split(answers.hashes(), answers.edges[1:-1])
     room = np.maximum(items.terms.counts[items.owners] - _EXCERPT_TERMS, 0)
     excerpts = np.clip(items.offsets - STRIDE, 0, room)
+    # A short item fills only part of a passage, and the other terms there dilute the cosine.
+    filled = np.sqrt(items.terms.counts[items.owners] / PASSAGE_TERMS).clip(0.85, 1)
+    least = (rules.min_cosine * filled).astype(np.float32)
 
     for batch in batches:
         for part in text_portions(batch["text"]):
             passages, found, checked = Passages(batch["text"][part]), [], set()
             edges = passages.terms.edges
-            for cosine, own, other in _candidates(space.embed(passages), vectors, rules.min_cosine):
+            for cosine, own, other in _candidates(space.embed(passages), vectors, least):
                 text, item, skipped = passages.owners[own], items.owners[other], excerpts[other]
                 origin = passages.offsets[own] - items.offsets[other] + skipped
                 if (text, item, skipped, origin) in checked:
@@ -145,12 +148,12 @@ def _search(
                 yield pa.record_batch([*ids, *measures, start, end], names)
 
 
-def _candidates(own: np.ndarray, others: np.ndarray, least: float) -> Iterator[tuple]:
+def _candidates(own: np.ndarray, others: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
     """Every cosine from ``least`` on between two sets of unit vectors, with the two row numbers."""
     step = max(1, _COSINES_AT_ONCE // max(len(others), 1))
     for start in range(0, len(own), step):
-        cosines = (own[start : start + step] @ others.T).ravel()
-        close = np.flatnonzero(cosines >= least)
+        cosines = own[start : start + step] @ others.T
+        close, cosines = np.flatnonzero(cosines >= least), cosines.ravel()
         close = close[np.argsort(-cosines[close])]
         rows, columns = np.divmod(close, len(others))
         yield from zip(cosines[close].tolist(), (start + rows).tolist(), columns.tolist())

@@ -9,24 +9,22 @@ are measured on the whole corpus for each language and script.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.blocks import Block, Spans, edges_of, per_block, ranges, sum_runs
+from tallyfit.llm.blocks import Block, edges_of, per_block, ranges, sum_runs
 from tallyfit.llm.documents import attach, row_key, unicode_text, unpack
 from tallyfit.llm.text_counts import COUNT_FIELDS, count_words, main_scripts
-from tallyfit.llm.vocabularies import Vocabulary
+from tallyfit.llm.vocabularies import TokenCache, Vocabulary
 from tallyfit.sources.workspace import store
 
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 _ENTROPY_WINDOW = 128
-_CACHED_WORDS = 1 << 19
+_BLOCK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -58,8 +56,8 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> Da
     if not vocabularies:
         raise ValueError("at least one vocabulary is needed")
     fields = ", ".join(["script string", COUNT_FIELDS, *(f"{name} double" for name in MEASURES)])
-    measure = per_block(partial(_measurer, vocabularies), fields)(unicode_text()).alias("measured")
-    measured = docs.select(_key(docs).alias("key"), measure)
+    measure = per_block(partial(_measurer, vocabularies), fields, _BLOCK_BYTES)
+    measured = docs.select(_key(docs).alias("key"), measure(unicode_text()).alias("measured"))
     return measured.select("key", "key.lang", "measured.*")
 
 
@@ -81,7 +79,7 @@ def judge_quality(
     banded = banded.join(_bands(sound, ["script"], "shared", rules), "script", "left")
     band = F.coalesce("own", "shared")
     failures = {name: ~F.col(name).between(band[name][0], band[name][1]) for name in MEASURES}
-    failures["token_entropy"] |= F.col("token_entropy") < rules.min_entropy
+    failures["token_entropy"] |= band.isNull() & (F.col("token_entropy") < rules.min_entropy)
     outside = F.array_compact(F.array(*(F.when(fails, name) for name, fails in failures.items())))
     judged = banded.select(*rows.columns, outside.alias("outside"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
@@ -113,44 +111,16 @@ def _bands(rows: DataFrame, group: list[str], name: str, rules: QualityRules) ->
     return store(bands.where(F.col("documents") >= rules.min_documents).drop("documents"), "bands")
 
 
-class _WordTokens:
-    """Tokenizes each word once, and forgets them all when it has seen too many."""
-
-    def __init__(self, vocabularies: Sequence[Vocabulary]) -> None:
-        self.tokenizers = [vocabulary.tokenizer() for vocabulary in vocabularies]
-        self._forget()
-
-    def of(self, words: Spans, hashes: np.ndarray) -> list[pa.ListArray]:
-        """For each vocabulary, the token ids of each word."""
-        if len(self._known) > _CACHED_WORDS:
-            self._forget()
-        codes, distinct = pd.factorize(hashes)
-        remembered, known = len(self._known), self._known
-        rows = np.array([known.setdefault(word, len(known)) for word in distinct.tolist()], int)
-        examples = np.empty(len(distinct), int)
-        examples[codes] = np.arange(len(codes))
-        new = [word.decode() for word in words.pieces(examples[rows >= remembered])]
-        for number, tokenizer in enumerate(self.tokenizers):
-            encoded = list(tokenizer.encode_words(new))
-            ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-            added = pa.ListArray.from_arrays(edges_of(list(map(len, encoded))), ids)
-            self._tokens[number] = pa.concat_arrays([self._tokens[number], added])
-        return [tokens.take(rows[codes]) for tokens in self._tokens]
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._tokens = [pa.array([], pa.list_(pa.int32())) for _ in self.tokenizers]
-
-
 def _measurer(vocabularies: Sequence[Vocabulary]):
-    word_tokens = _WordTokens(vocabularies)
-    byte_tokens = [tokenizer.byte_tokens() for tokenizer in word_tokens.tokenizers]
+    tokenizers = [vocabulary.tokenizer() for vocabulary in vocabularies]
+    caches = [(TokenCache(), each.encode_words, each.byte_tokens()) for each in tokenizers]
 
     def measure(texts: pa.Array) -> dict:
         words = Block.of(texts).words()
         hashes = words.hashes()
         counts, measures = count_words(words, hashes), []
-        for tokens, is_byte in zip(word_tokens.of(words, hashes), byte_tokens):
+        for cache, encode, is_byte in caches:
+            tokens = cache.tokens(words, hashes, encode)
             ids, edges = tokens.values.to_numpy(), tokens.offsets.to_numpy()[words.edges]
             sums = [counts["word_chars"], sum_runs(is_byte[ids], edges), _entropy_sums(ids, edges)]
             measures.append(np.array(sums) / np.maximum(np.diff(edges), 1))

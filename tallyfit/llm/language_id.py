@@ -222,7 +222,7 @@ def _train_machines(examples: DataFrame, duels: list, per_side: int, cost: float
     return pc.list_flatten(trained.sort_by("machine")["weights"]).to_numpy().reshape(-1, _SLOTS)
 
 
-def fit_svm(profiles: Profiles, signs: np.ndarray, cost: float, max_epochs: int = 30) -> np.ndarray:
+def fit_svm(profiles: Profiles, signs: np.ndarray, cost: float, max_epochs: int = 60) -> np.ndarray:
     """Minimize the squared hinge loss by dual coordinate descent (Hsieh and others, 2008)."""
     slots = np.split(profiles.slots.astype(np.intp), profiles.edges[1:-1])
     values = np.split(profiles.values * signs.repeat(np.diff(profiles.edges)), profiles.edges[1:-1])
@@ -236,6 +236,6 @@ def fit_svm(profiles: Profiles, signs: np.ndarray, cost: float, max_epochs: int
                 duals[row] += change
                 weights[slots[row]] += change * values[row]
                 largest = max(largest, abs(change))
-        if largest < 0.01:
+        if largest < 0.001:
             break
     return weights

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.names import quote
 from tallyfit.llm.documents import WORD, attach, row_key, unpack
-from tallyfit.llm.sums import sum_before
 from tallyfit.operators.ranking import with_position
+from tallyfit.operators.running_totals import sums_before
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.workspace import store
 
@@ -51,7 +51,8 @@ def plan_mix(
     expected = F.zeroifnull(F.try_divide("target", "source_size")) * _PARTS
     rated = sized.join(sources.withColumn("expected", expected.cast("decimal(18, 0)")), "origin")
     rated = rated.withColumn("extent", F.expr("rows * expected"))
-    laid_out = sum_before(rated, "extent", "origin", ["size", "key.text_hash", "key.doc_id"])
+    order = ["size", "key.text_hash", "key.doc_id"]
+    laid_out = sums_before(rated, {"before": "extent"}, order, ["origin"])
 
     offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), _PARTS)
     start = F.expr("before + occurrence * expected") + offset

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.documents import attach, row_key, text_bytes, unpack
-from tallyfit.llm.sums import sum_before
+from tallyfit.operators.running_totals import sums_before
 from tallyfit.sources.workspace import store
 
 # A group is heavy if fewer than so many like it make up what one cell gives to one shard.
@@ -42,7 +42,7 @@ def assign_shards(
 
     groups = store(sized.groupBy("group").agg(F.expr("sum(size * rows) AS bytes")), "groups")
     placed = sized.join(store(balance(groups, shards, cell_groups), "placed"), "group")
-    slots = sum_before(placed.withColumn("turn", F.xxhash64("key")), "rows", "shard", ["turn", "key"])
+    slots = sums_before(placed, {"before": "rows"}, [F.xxhash64("key"), "key"], ["shard"])
     rows = attach(docs, key, slots)
     return unpack(rows.selectExpr("doc", "size", "shard", "before + occurrence AS slot"))
 

@@ -1,36 +1,15 @@
-"""Sums that reach across partitions: running totals of rows, and totals of model-sized arrays."""
+"""Adding up model-sized arrays across partitions."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from tallyfit.sources.workspace import store
+from pyspark.sql import DataFrame
 
 _LANES = [f"lane_{number}" for number in range(16)]
 
 
-def sum_before(rows: DataFrame, value: str, group: str, order: Sequence[str]) -> DataFrame:
-    """Add ``before``, the sum of an exact numeric column over the earlier rows of the same group.
-
-    Rows are cut into even, ordered ranges and only the ranges' totals meet in one task, so a group
-    may hold any share of the table.
-    """
-    ranged = rows.repartitionByRange(group, *order)
-    piece = F.struct(F.col(group).alias("group"), F.spark_partition_id().alias("range"))
-    pieces = store(ranged.withColumn("piece", piece), "ranges")
-
-    totals = pieces.groupBy("piece").agg(F.sum(value).alias("total"))
-    across = Window.partitionBy("piece.group").orderBy("piece.range")
-    offsets = totals.select("piece", (F.sum("total").over(across) - F.col("total")).alias("before"))
-    within = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("before") + F.sum(value).over(within) - F.col(value)
-    return pieces.join(offsets, "piece").withColumn("before", before).drop("piece")
-
-
 def sum_arrays(
     rows: DataFrame,
     accumulate: Callable[[pa.RecordBatch, np.ndarray], None],

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from tallyfit.sources.tables import from_rows
 GROUP = ("source", "lang", "tokenizer_version")
 AMOUNTS = ("n_docs", "n_bytes", "n_tokens")
 
+_BLOCK_BYTES = 1 << 21
 _TOTALS = ", ".join([*(f"{name} string" for name in GROUP), *(f"{name} long" for name in AMOUNTS)])
 _ENTRIES = f"doc_id long, {_TOTALS}"
 
@@ -35,11 +35,11 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
     tokens, and a null text has no bytes and no tokens.
     """
     fields = ", ".join(f"count_{number} long" for number in range(len(vocabularies)))
-    counts = per_block(partial(_counter, vocabularies), fields)(unicode_text()).alias("counts")
+    count = per_block(partial(_counter, vocabularies), fields, _BLOCK_BYTES)
     size = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
     versions = F.lit([vocabulary.version for vocabulary in vocabularies])
     by_version = F.explode(F.map_from_arrays(versions, F.array("counts.*")))
-    counted = docs.select("doc_id", "source", "lang", size, counts)
+    counted = docs.select("doc_id", "source", "lang", size, count(unicode_text()).alias("counts"))
     return counted.select("*", by_version.alias("tokenizer_version", "n_tokens")).drop("counts")
 
 
@@ -123,10 +123,6 @@ def _counter(vocabularies: Sequence[Vocabulary]):
     tokenizers = [vocabulary.tokenizer() for vocabulary in vocabularies]
 
     def count(texts: pa.Array) -> dict:
-        strings = texts.to_pylist()
-        return {
-            f"count_{number}": np.array([len(tokenizer.encode(text)) for text in strings], np.int64)
-            for number, tokenizer in enumerate(tokenizers)
-        }
+        return {f"count_{n}": tokenizer.count(texts) for n, tokenizer in enumerate(tokenizers)}
 
     return count

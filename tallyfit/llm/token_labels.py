@@ -11,10 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.blocks import Spans, lower_terms, per_block, text_portions
+from tallyfit.llm.blocks import Spans, lower_terms, per_block, scramble, text_portions
 from tallyfit.sources.workspace import store
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -23,13 +24,20 @@ NO_FEATURE = 0
 
 _CANDIDATES = 4096
 _LEAST_DOCUMENTS = 3
+# A document counts for a prefix once for each different word with it, but at most so often.
+_MOST_HITS = 4
+# The expected number of harmless features that pass as cues is about this.
+_FALSE_CUES = 0.05
+_SHINGLE_TERMS = 5
+_MIN_HASHES = ("first", "second", "third")
 
 
 def token_features(terms: Spans) -> np.ndarray:
-    """One column per token: a hash of the token, then each of its prefixes that it is long enough for."""
+    """One column per token: its hash, its shortest prefix with its length, and its prefixes."""
     heads, lengths = terms.heads(), terms.ends - terms.starts
-    prefixes = ((heads & np.uint64(256**size - 1)) * (lengths >= size) for size in PREFIX_BYTES)
-    return np.stack([terms.hashes(), *prefixes]).view(np.int64)
+    prefixes = [(heads & np.uint64(256**size - 1)) * (lengths >= size) for size in PREFIX_BYTES]
+    shape = (prefixes[0] | lengths.astype(np.uint64) << np.uint64(40)) * (prefixes[0] > 0)
+    return np.stack([terms.hashes(), shape, *prefixes]).view(np.int64)
 
 
 def look_up(index: pd.Index, features: np.ndarray) -> np.ndarray:
@@ -76,7 +84,7 @@ def label_tokens(labelled: DataFrame, max_documents: int) -> DataFrame:
 def find_cues(labelled: DataFrame, max_documents: int) -> np.ndarray:
     """The features that mark toxic documents in their own right."""
     partial_counts = labelled.select("text", "toxic").mapInArrow(
-        _count_documents, "cue long, toxic long, total long"
+        _count_hits, "cue long, toxic long, total long"
     )
     sums = (F.sum(name).alias(name) for name in ("toxic", "total"))
     counts = partial_counts.groupBy("cue").agg(*sums).where(F.col("total") >= _LEAST_DOCUMENTS)
@@ -92,59 +100,76 @@ def find_cues(labelled: DataFrame, max_documents: int) -> np.ndarray:
     if candidates.empty:
         return candidates.to_numpy()
 
-    def presence(texts: pa.Array) -> dict:
+    def describe(texts: pa.Array) -> dict:
         terms = lower_terms(texts)
-        holds = np.zeros((len(texts), len(candidates) + 1), bool)
-        holds[terms.owners, look_up(candidates, token_features(terms))] = True
-        return {"bits": [row.tobytes() for row in np.packbits(holds[:, :-1], axis=1)]}
-
-    bits = per_block(lambda: presence, "bits binary")("text")["bits"]
-    rows = labelled.where("toxic").select(bits).limit(max_documents).toArrow()[0].to_pylist()
-    packed = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
-    holds = np.unpackbits(packed.T.copy(), axis=0, count=len(candidates)).view(bool)
+        features, owners, codes, hits = _hits(terms)
+        cues = candidates.get_indexer(features)[codes]
+        edges = np.searchsorted(owners[cues >= 0], np.arange(len(texts) + 1))
+        lists = (pa.ListArray.from_arrays(edges, values[cues >= 0]) for values in (cues, hits))
+        return dict(zip(("cues", "hits"), lists)) | _min_hashes(terms)
+
+    fields = ", ".join(["cues array<long>, hits array<long>", *(f"{n} long" for n in _MIN_HASHES)])
+    described = labelled.where("toxic").select(per_block(lambda: describe, fields)("text").alias("of"))
+    rows = described.select("of.*").orderBy(*_MIN_HASHES, "cues").limit(max_documents).toArrow()
     clean = top["total"].to_numpy() - top["toxic"].to_numpy()
-    return candidates.to_numpy()[_select(holds, clean, rate, math.log(tested))]
-
-
-def _select(holds: np.ndarray, clean: np.ndarray, rate: float, least: float) -> list[int]:
-    """Choose among candidates, given the toxic documents and the number of clean ones with each."""
-
-    def evidence(toxic, clean, expected):
-        """The log likelihood ratio against the expected toxic share; 0 for an imprecise cue."""
-        share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
-        ratio = toxic * np.log(share / expected) + clean * np.log((1 - share) / (1 - expected))
-        return ratio * (share >= (1 + rate) / 2) * (toxic >= _LEAST_DOCUMENTS)
-
-    # A cue must stay significant without the documents of any stronger one. This rejects the
-    # harmless words of a toxic page that was copied many times.
-    chosen = []
-    for cue in np.argsort(-evidence(holds.sum(axis=1), clean, rate), kind="stable").tolist():
-        documents = np.flatnonzero(holds[cue])
-        shared = holds[np.ix_(chosen, documents)].sum(axis=1).max(initial=0)
-        if evidence(len(documents) - shared, clean[cue], rate) > least:
-            chosen.append(cue)
+    return candidates.to_numpy()[_select(rows, clean, rate, math.log(tested / _FALSE_CUES))]
+
+
+def _min_hashes(terms: Spans) -> dict:
+    """A few smallest hashes of each text's shingles. Near copies almost surely share one of them."""
+    hashes, owners = terms.hashes(), terms.owners
+    shingles, last = np.zeros_like(hashes), terms.edges[owners + 1] - 1
+    for skip in range(_SHINGLE_TERMS):
+        shingles = scramble(shingles + hashes[np.minimum(np.arange(len(hashes)) + skip, last)])
+    smallest = {name: np.full(len(terms.counts), np.iinfo(np.int64).max) for name in _MIN_HASHES}
+    for values in smallest.values():
+        shingles = scramble(shingles)
+        np.minimum.at(values, owners, shingles.view(np.int64))
+    return smallest
+
+
+def _select(toxic: pa.Table, clean: np.ndarray, rate: float, least: float) -> list[int]:
+    """Choose among candidates, given their hits in each toxic document and in all clean ones."""
+    cues, hits = (pc.list_flatten(toxic[name]).to_numpy() for name in ("cues", "hits"))
+    owners = np.repeat(np.arange(len(toxic)), pc.list_value_length(toxic["cues"]).to_numpy())
+
+    def evidence(among: np.ndarray, expected: float, least_share: float) -> np.ndarray:
+        """The log likelihood ratio of each toxic share against the expected one."""
+        counted = among[owners]
+        support = np.bincount(cues[counted], hits[counted], len(clean))
+        share = np.clip(support / np.maximum(support + clean, 1), 1e-9, 1 - 1e-9)
+        ratio = support * np.log(share / expected) + clean * np.log((1 - share) / (1 - expected))
+        widespread = np.bincount(cues[counted], minlength=len(clean)) >= _LEAST_DOCUMENTS
+        return ratio * (share >= least_share) * widespread
+
+    # Near copies count once, or the harmless words of a much-copied toxic page would pass as cues.
+    copies = np.any([pd.Index(toxic[name].to_numpy()).duplicated() for name in _MIN_HASHES], axis=0)
+    chosen = np.flatnonzero(evidence(~copies, rate, (1 + rate) / 2) > least).tolist()
 
     # Toxic documents that are still unexplained are rarer, so fewer of them make a cue significant.
-    unexplained = holds[:, ~holds[chosen].any(axis=0)]
-    while unexplained.shape[1]:
-        left = rate * unexplained.shape[1] / holds.shape[1]
-        strengths = evidence(unexplained.sum(axis=1), clean, left / (left + 1 - rate))
+    while (unexplained := np.bincount(owners, np.isin(cues, chosen), len(toxic)) == 0).any():
+        left = rate * unexplained.mean() / (rate * unexplained.mean() + 1 - rate)
+        strengths = evidence(unexplained, left, left)
         if strengths.max() <= least:
             break
         chosen.append(int(strengths.argmax()))
-        unexplained = unexplained[:, ~unexplained[chosen[-1]]]
     return chosen
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hits(terms: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features and, for each text and feature in it, both numbers and the hits."""
+    features, owners = token_features(terms), terms.owners
+    present = (features != NO_FEATURE) & ~pd.Index(features[0] + owners).duplicated()
+    codes, distinct = pd.factorize(features[present])
+    pairs = np.broadcast_to(owners, features.shape)[present] * len(distinct) + codes
+    pairs, hits = np.unique(pairs, return_counts=True)
+    return distinct, *np.divmod(pairs, len(distinct)), np.minimum(hits, _MOST_HITS)
+
+
+def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_portions(batch["text"]):
-            terms = lower_terms(batch["text"][part])
-            features = token_features(terms)
-            present = features != NO_FEATURE
-            codes, cues = pd.factorize(features[present])
-            owners = np.broadcast_to(terms.owners, features.shape)[present]
-            owners, codes = np.divmod(pd.unique(owners * len(cues) + codes), len(cues))
+            cues, owners, codes, hits = _hits(lower_terms(batch["text"][part]))
             toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
-            counts = (np.bincount(among, minlength=len(cues)) for among in (codes[toxic], codes))
-            yield pa.record_batch([cues, *counts], ["cue", "toxic", "total"])
+            sums = (np.bincount(codes, of, len(cues)).astype(np.int64) for of in (hits * toxic, hits))
+            yield pa.record_batch([cues, *sums], ["cue", "toxic", "total"])

@@ -6,14 +6,14 @@ marginals make up the document's score and the offending offsets.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.blocks import edges_of, lower_terms, per_block, ranges, sum_runs, text_portions
@@ -36,16 +36,23 @@ _BLOCK_BYTES = 1 << 21
 _SEQUENCE_TOKENS = 12
 # Marginals below this don't add up, or any long enough text would come out toxic.
 _NOISE = 0.1
+# A single token that is toxic with a probability of 98.5% always convicts its document.
+_MOST_BITS = 6
 # How much likelier a sequence with a toxic token is to be sampled. Its weight makes up for that.
 _TOXIC_PRIORITY = 20.0
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A fitted field. ``weights`` holds the four tag pairs, one weight per feature, and a last 0."""
+    """A fitted field. ``weights`` holds the four tag pairs, one weight per feature, and a last 0.
+
+    A token whose marginal is ``p`` gives ``-log2(1 - p)`` bits of evidence against its document,
+    and ``convicting_bits`` of them make a score of one half.
+    """
 
     features: pd.Index
     weights: np.ndarray
+    convicting_bits: float = 1.0
 
     def posteriors(
         self, chains: Chains, found: np.ndarray, weights: np.ndarray | float = 1.0
@@ -61,8 +68,10 @@ class SpanTagger:
         terms = lower_terms(texts)
         chains, found = Chains(terms.counts), look_up(self.features, token_features(terms))
         toxic = chains.unpack(self.posteriors(chains, found).states[:, 1]).clip(0, 1 - 1e-12)
-        scores = -np.expm1(sum_runs(np.log1p(-toxic * (toxic >= _NOISE)), terms.edges)) + 0.0
-        np.maximum.at(scores, terms.owners, toxic)
+        bits = -np.log1p(-toxic) / np.log(2)
+        evidence = sum_runs(bits * (toxic >= _NOISE), terms.edges)
+        np.maximum.at(evidence, terms.owners, bits)
+        scores = evidence / (evidence + self.convicting_bits)
         return {"toxicity": scores, "toxic_spans": spans_of(terms, toxic >= THRESHOLD)}
 
 
@@ -80,7 +89,7 @@ def fit_from_document_labels(
     sample = bounded_sample(known, "toxic", F.col("doc_id"), max_documents)
     texts = docs.select("doc_id", unicode_text().alias("text")).join(F.broadcast(sample), "doc_id")
     labelled = store(texts.select("text", "toxic", "weight").distinct(), "labelled")
-    return fit_tagger(label_tokens(labelled, max_documents), "weight")
+    return _calibrated(fit_tagger(label_tokens(labelled, max_documents), "weight"), labelled)
 
 
 def fit_tagger(
@@ -120,8 +129,8 @@ def fit_tagger(
 def tag_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``toxic_spans`` with ``start`` and ``end`` in code points.
 
-    The score is the chance that one of the suspicious tokens is toxic, and at least the largest
-    marginal. A null text, or one without letters and digits, scores 0 and has no spans.
+    The score rises with the chance that one of the suspicious tokens is toxic, however long the
+    text around them. A null text, or one without letters and digits, scores 0 and has no spans.
     """
     return unpack(annotate(docs, _tags(tagger)))
 
@@ -131,7 +140,18 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = THRESHOLD
     return docs.where(_tags(tagger)["toxicity"] < threshold)
 
 
-def _tags(tagger: SpanTagger):
+def _calibrated(tagger: SpanTagger, labelled: DataFrame) -> SpanTagger:
+    """Ask for more evidence than one bit as far as that misjudges fewer labelled documents."""
+    score = _tags(tagger)["toxicity"].alias("score")
+    gain = F.when(F.col("toxic"), -F.col("weight")).otherwise(F.col("weight")).alias("gain")
+    bits = (F.floor(F.col("score") / (1 - F.col("score"))) + 1).alias("bits")
+    acquitted = labelled.select(score, gain).groupBy(bits).sum("gain")
+    gains = dict(acquitted.where(F.col("bits") <= _MOST_BITS).collect())
+    best = np.cumsum([gains.get(bits, 0.0) for bits in range(1, _MOST_BITS + 1)]).argmax()
+    return replace(tagger, convicting_bits=1.0 + best)
+
+
+def _tags(tagger: SpanTagger) -> Column:
     fields = f"toxicity double, toxic_spans {SPANS}"
     return per_block(lambda: tagger.tag, fields, _BLOCK_BYTES)(unicode_text())
 

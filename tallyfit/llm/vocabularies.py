@@ -3,15 +3,20 @@
 import base64
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 
+from tallyfit.llm.blocks import Block, Spans, edges_of, sum_runs
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 
@@ -19,6 +24,37 @@ MAX_FILE_BYTES = 64 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LONGEST_BLANK = 200_000
+_CACHED_PIECES = 1 << 19
+
+# The bytes that can begin a character, but no white-space character.
+_BEGINS_INK = bytes(
+    32 < byte < 127 or (byte > 0xC2 and byte not in (0xE1, 0xE2, 0xE3)) for byte in range(256)
+)
+
+
+class TokenCache:
+    """Encodes each different piece of text once, and forgets all when it has seen too many."""
+
+    def __init__(self) -> None:
+        self._known, self._tokens = pd.Index([], np.uint64), pa.array([], pa.list_(pa.int32()))
+
+    def tokens(
+        self, pieces: Spans, hashes: np.ndarray, encode: Callable[[list[str]], Iterable[list[int]]]
+    ) -> pa.ListArray:
+        """The token ids of each piece of valid text."""
+        if len(self._known) > _CACHED_PIECES:
+            self._known, self._tokens = self._known[:0], self._tokens[:0]
+        rows = self._known.get_indexer(hashes)
+        missing = np.flatnonzero(rows < 0)
+        new, examples, codes = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        rows[missing] = len(self._known) + codes
+
+        encoded = list(encode([piece.decode() for piece in pieces.pieces(missing[examples])]))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        added = pa.ListArray.from_arrays(edges_of(list(map(len, encoded))), ids)
+        self._known = self._known.append(pd.Index(new))
+        self._tokens = pa.concat_arrays([self._tokens, added])
+        return self._tokens.take(rows)
 
 
 class RankTokenizer:
@@ -30,9 +66,12 @@ class RankTokenizer:
         self._encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
+        self._cache = TokenCache()
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
+        if len(text) <= _LONGEST_BLANK:
+            return self._encoding.encode_ordinary(text)
         # The pattern overflows its stack on about a million blanks in a row, so such runs are cut.
         marks = range(_LONGEST_BLANK, len(text), _LONGEST_BLANK)
         cuts = [mark for mark in marks if text[mark - _LONGEST_BLANK : mark].isspace()]
@@ -41,6 +80,22 @@ class RankTokenizer:
             tokens += self._encoding.encode_ordinary(text[start:end])
         return tokens
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each valid text.
+
+        The pattern always cuts before a space that ink follows, so the pieces between such places
+        encode as they would within the text, and most of them have been seen before.
+        """
+        block = Block.of(texts)
+        cuts = (block.data[:-1] == ord(" ")) & block.among(_BEGINS_INK)[1:]
+        cuts[block.edges[:-1]] = True
+        starts = np.flatnonzero(cuts)
+        ends, edges = np.roll(starts, -1), np.searchsorted(starts, block.edges)
+        ends[edges[1:] - 1] = block.edges[1:] - 1
+        pieces = Spans(block, starts, ends, edges)
+        tokens = self._cache.tokens(pieces, pieces.hashes(), partial(map, self.encode))
+        return sum_runs(tokens.value_lengths().to_numpy(), edges)
+
     def encode_words(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The token ids of each word as it stands after a space."""
         return (self._encoding.encode_ordinary(" " + word) for word in words)
@@ -63,6 +118,10 @@ class PieceTokenizer:
         """The token ids of a text."""
         return self._model.encode(text)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each valid text."""
+        return np.array([len(self.encode(text)) for text in texts.to_pylist()], np.int64)
+
     def encode_words(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The token ids of each word as it stands after a space."""
         return iter(self._model.encode(list(words)))
