@@ -1,4 +1,4 @@
-"""Inside a task: the scaled forward and backward recursions (Rabiner, 1989) for a batch of texts."""
+"""Inside a task: the scaled forward and backward recursions (Rabiner, 1989) for many texts."""
 
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,7 +17,7 @@ class Posteriors(NamedTuple):
 
 
 class Chains:
-    """Sequences packed step by step, longest first, so that one matrix product advances them all."""
+    """Sequences packed step by step, longest first, so one matrix product advances them all."""
 
     def __init__(self, lengths: np.ndarray) -> None:
         self._alive = np.cumsum(np.bincount(lengths, minlength=2)[::-1])[::-1][1:]

@@ -54,8 +54,8 @@ def find_leaks(
     """The best match of each leaked item in each document, by the document's ``key``.
 
     Returns ``item_id``, ``cosine``, ``overlap``, ``has_answer``, and the ``start`` and ``end`` of
-    the stretch in code points. ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer``; an
-    item without one is taken to end in its answer. Null and empty texts match nothing on either
+    the stretch in code points. ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer``;
+    an item without one is taken to end in its answer. Null and empty texts match nothing on either
     side. Tasks receive the benchmark in blocks of about ``block_bytes``, one scan for each.
     """
     texts = docs.select(row_key().alias("key"), unicode_text().alias("text"))
@@ -162,7 +162,7 @@ def _candidates(own: np.ndarray, others: np.ndarray, least: np.ndarray) -> Itera
 def _verify(
     terms: np.ndarray, origin: int, pattern: list[int], answer: np.ndarray, rules: LeakRules
 ) -> tuple[float, bool, int, int] | None:
-    """The overlap, the answer check, and the first and last term of a leak that starts near ``origin``."""
+    """The overlap, the answer check, and the first and last term of a leak near ``origin``."""
     size = len(pattern)
     width = size + size // 3
     low = max(origin - PASSAGE_TERMS, 0)

@@ -38,7 +38,7 @@ def row_key(**more: Column) -> Column:
 
 
 def attach(docs: DataFrame, key: Column, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each document, packed as the struct ``doc``, to the row of ``decisions`` with its ``key``.
+    """Join each document, packed as a struct ``doc``, to the row of ``decisions`` with its ``key``.
 
     ``occurrence`` numbers the rows that share a key, from 0. This is the one shuffle of the texts.
     """

@@ -32,10 +32,10 @@ class QualityRules:
     """When a document is rejected.
 
     It fails the base rules with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` of them in repeated three-word windows. A measure's band reaches ``fence``
-    interquartile ranges beyond the quartiles of the documents that pass those, and at least
-    ``margins`` beyond them. A language with fewer than ``min_documents`` uses its script's band, and
-    for such a script only ``min_entropy`` applies.
+    ``max_repeat_percent`` of them in repeated three-word windows. A measure's band reaches
+    ``fence`` interquartile ranges beyond the quartiles of the documents that pass those, and at
+    least ``margins`` beyond them. A language with fewer than ``min_documents`` uses its script's
+    band, and for such a script only ``min_entropy`` applies.
     """
 
     min_words: int = 50
@@ -50,8 +50,8 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> Da
     """Each row's ``key``, ``lang``, ``script``, word counts and fertility, from its whole text.
 
     Words are tokenized one by one, and the measures are means over the vocabularies. The entropy is
-    taken in windows of up to 128 tokens as a share of its maximum, so it doesn't depend on length. A
-    null or blank text has counts and measures of 0. ``lang`` may be null or absent.
+    taken in windows of up to 128 tokens as a share of its maximum, so it doesn't depend on length.
+    A null or blank text has counts and measures of 0. ``lang`` may be null or absent.
     """
     if not vocabularies:
         raise ValueError("at least one vocabulary is needed")

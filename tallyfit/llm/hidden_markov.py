@@ -1,8 +1,8 @@
 """Scoring documents with a hidden Markov language model.
 
 Tokens are the words of a text with A-Z in lower case, and then one end token. The most frequent
-tokens are symbols of their own. All others are emitted as one rare symbol, and share its probability
-by their counts in the whole training corpus. Tokens are identified by a 64-bit hash.
+tokens are symbols of their own. All others are emitted as one rare symbol, and share its
+probability by their counts in the whole training corpus. Tokens are identified by a 64-bit hash.
 
 Baum-Welch training runs over all training text: each task adds up its expected counts, the counts
 are summed across partitions, and only the model-sized totals are collected.
@@ -87,7 +87,8 @@ class HiddenMarkovModel:
         spread = np.minimum(emitted.sum(axis=1), 1)
         emitted = emitted * (1 - spread / np.maximum(emitted.sum(axis=1), 1))[:, None]
         emitted += np.outer(spread + SMOOTHING * lexicon.kinds(), visits / visits.sum())
-        return cls(start / start.sum(), moves / moves.sum(axis=1)[:, None], emitted / emitted.sum(0))
+        moves /= moves.sum(axis=1, keepdims=True)
+        return cls(start / start.sum(), moves, emitted / emitted.sum(axis=0))
 
     def add_counts(self, batch: pa.RecordBatch, counts: np.ndarray) -> None:
         """The E step on rows of ``symbols``. ``counts`` stacks starts, moves and emissions."""
@@ -167,9 +168,9 @@ def fit_language_model(
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the model's log10 probability of the whole text, ``base_score`` that of the smoothed
-    unigram model, and ``n_known`` counts the tokens seen in training. A null text is an empty one,
-    which consists of the end token.
+    ``score`` is the model's log10 probability of the whole text, ``base_score`` that of the
+    smoothed unigram model, and ``n_known`` counts the tokens seen in training. A null text is an
+    empty one, which consists of the end token.
     """
     fields = "n_tokens long, common double, rare double, chain double, unseen array<long>"
     measure = per_block(partial(_scorer, model.lexicon, model.chain), fields, _BLOCK_BYTES)

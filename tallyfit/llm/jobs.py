@@ -125,7 +125,7 @@ def balanced_shards(
 
 
 def repeated_strings(spark: SparkSession, data_dir: str, length: int = 200) -> DataFrame:
-    """What each document loses when all strings of ``length`` bytes that occur twice are removed."""
+    """What each document loses when all repeated strings of ``length`` bytes are removed."""
     cleaned = remove_repeats(_documents(spark, data_dir), length)
     size = F.length(text_bytes()).cast("long")
     return cleaned.select(

@@ -2,7 +2,8 @@
 
 Both steps are votes among one-versus-one linear support vector machines on character trigrams. A
 machine for two close languages sees only those two, so it spends its weights on what tells them
-apart, and a text meets the machines of one family only. Each machine is trained in a task of its own.
+apart, and a text meets the machines of one family only. Each machine is trained in a task of its
+own.
 """
 
 import math
@@ -94,7 +95,7 @@ class Contest:
     weights: np.ndarray
 
     def decide(self, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's winner by votes, and a confidence from its closest duel, which breaks ties."""
+        """Each text's winner by votes, and a confidence from its closest duel to break ties."""
         shape = (len(self.names), len(profiles.edges) - 1)
         votes, closest = np.zeros(shape), np.full(shape, np.inf)
         for (one, other), weights in zip(combinations(range(len(self.names)), 2), self.weights):
@@ -169,7 +170,7 @@ def fit_language_identifier(
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
-    """Add ``family``, ``lang_pred`` and ``lang_score``, from 0 to 1, judging by the whole text alone.
+    """Add ``family``, ``lang_pred`` and ``lang_score``, from 0 to 1, by the whole text alone.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if no language was learned.
     Ties go to the first language in name order.

@@ -27,12 +27,12 @@ _PARTS = 10**12
 def plan_mix(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
+    """Add each document's ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
-    The sources share ``budget`` times all words by weight. None gives more than ``max_epochs`` times
-    its own words, and what it can't give is shared among the others in the same way. ``weights``
-    goes by source, with 0 for those not listed, or is a list that repeats over the sources in name
-    order. The null source is a source, and the last in order.
+    The sources share ``budget`` times all words by weight. None gives more than ``max_epochs``
+    times its own words, and what it can't give is shared among the others in the same way.
+    ``weights`` goes by source, with 0 for those not listed, or is a list that repeats over the
+    sources in name order. The null source is a source, and the last in order.
 
     Null and blank texts have size 0, and a source without words gets no copies. Repeated rows are
     separate documents. The result depends on the rows and the seed, not on the partitioning.
@@ -75,7 +75,8 @@ def mix_sources(
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         rows = [({"source": name}, float(weight)) for name, weight in weights.items()]
-        listed = from_rows(sources.sparkSession, rows, "origin struct<source:string>, weight double")
+        schema = "origin struct<source: string>, weight double"
+        listed = from_rows(sources.sparkSession, rows, schema)
         return sources.join(listed, "origin", "left").fillna({"weight": 0.0})
     ranked = with_position(sources, F.asc_nulls_last("origin.source"))
     turn = (F.col("position") - 1) % len(weights)

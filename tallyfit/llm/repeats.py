@@ -51,8 +51,8 @@ def repeated_spans(
 ) -> DataFrame:
     """The maximal byte ranges covered by strings of ``length`` bytes that also start elsewhere.
 
-    Returns the document's ``key``, which holds its ``doc_id``, with ``start`` and exclusive ``end``.
-    All occurrences count, also overlapping ones in one document; none crosses documents.
+    Returns the document's ``key``, which holds its ``doc_id``, with ``start`` and exclusive
+    ``end``. All occurrences count, also overlapping ones in one document; none crosses documents.
 
     A task sorts about ``bucket_suffixes`` suffixes. These add up to four times the corpus, and are
     shuffled in up to ``passes`` parts, each for another scan, to need less disk at a time.

@@ -32,7 +32,8 @@ def assign_shards(
 
     Rows with equal ``group`` share a shard, and so do all rows in which it is null. A null text has
     size 1. Repeated rows get consecutive slots; otherwise slots are in a repeatable random order. A
-    group larger than a fair share gets a shard to itself, and with few groups some shards are empty.
+    group larger than a fair share gets a shard to itself, and with few groups some shards are
+    empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -47,8 +48,10 @@ def assign_shards(
     return unpack(rows.selectExpr("doc", "size", "shard", "before + occurrence AS slot"))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, group: Column | str = "text") -> DataFrame:
-    """Write the rows of ``assign_shards`` to ``shard=N`` folders of a new path, and read them back."""
+def write_shards(
+    docs: DataFrame, path: str, shards: int, group: Column | str = "text"
+) -> DataFrame:
+    """Write the rows of ``assign_shards`` to ``shard=N`` folders of a new path, and scan them."""
     rows = assign_shards(docs, shards, group).sortWithinPartitions("shard", "slot")
     rows.write.parquet(path, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(rows.schema).parquet(path)

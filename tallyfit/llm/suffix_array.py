@@ -53,7 +53,7 @@ class Windows:
         return f"S{self.lead + _SALT_BYTES}"
 
     def runs(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Stripe by stripe, the runs of windows that share an anchor: first start, count, anchor."""
+        """Stripe by stripe, the runs of windows that share an anchor: start, count, anchor."""
         spaced = np.diff(block.edges)
         fitting = np.maximum(spaced - self.length, 0)
         alternating = np.column_stack([fitting, spaced - fitting]).ravel()
@@ -177,7 +177,7 @@ def search_bucket(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
     first = np.where(copies > 1, 0, counts)
     last = np.where(copies > 1, copies * counts - 1, -1)
     for back in range(windows.reach + 1):
-        # Windows that begin so far before their anchors are equal if both orders keep them together.
+        # Windows that begin so far before their anchors are equal if they tie in both orders.
         classes = np.cumsum(shared_ahead < windows.length - back) * (len(order) + 1)
         classes[back_order] += np.cumsum(shared_behind < back)
         window = anchors - back
@@ -201,7 +201,9 @@ def search_bucket(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield _findings(keys.take(found), (starts + first)[found], ends, [None] * len(found))
 
 
-def _findings(keys: pa.Array, starts: np.ndarray, ends: np.ndarray, digests: list) -> pa.RecordBatch:
+def _findings(
+    keys: pa.Array, starts: np.ndarray, ends: np.ndarray, digests: list
+) -> pa.RecordBatch:
     columns = [keys, starts.astype(np.int32), ends.astype(np.int32), pa.array(digests, pa.binary())]
     return pa.record_batch(columns, ["key", "start", "end", "digest"])
 

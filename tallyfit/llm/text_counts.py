@@ -5,7 +5,9 @@ import pandas as pd
 
 from tallyfit.llm.blocks import Block, Spans, scramble, sum_runs
 
-COUNT_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+COUNT_FIELDS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+)
 
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _ASCII_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
@@ -40,7 +42,7 @@ def count_words(words: Spans, hashes: np.ndarray) -> dict:
     continuations = sum_runs(block.data & 0xC0 == 0x80, block.edges)
 
     lines = block.runs(block.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     seen = pd.Index(lines.hashes() + lines.owners.view(np.uint64)).duplicated()
 
     triples = scramble(scramble(hashes[:-2] + owners[:-2].view(np.uint64)) + hashes[1:-1])

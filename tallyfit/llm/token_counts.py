@@ -55,7 +55,7 @@ class TokenRollup:
         self._manifest = Manifest(spark, path)
 
     def totals(self) -> DataFrame:
-        """Documents, bytes and tokens per group that has any. A null source or language is a group."""
+        """Documents, bytes and tokens per group that has any. Null is a value like others."""
         return self._scan(self._state()["totals"], _TOTALS)
 
     def commit(

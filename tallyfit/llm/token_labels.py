@@ -109,14 +109,15 @@ def find_cues(labelled: DataFrame, max_documents: int) -> np.ndarray:
         return dict(zip(("cues", "hits"), lists)) | _min_hashes(terms)
 
     fields = ", ".join(["cues array<long>, hits array<long>", *(f"{n} long" for n in _MIN_HASHES)])
-    described = labelled.where("toxic").select(per_block(lambda: describe, fields)("text").alias("of"))
+    description = per_block(lambda: describe, fields)("text")
+    described = labelled.where("toxic").select(description.alias("of"))
     rows = described.select("of.*").orderBy(*_MIN_HASHES, "cues").limit(max_documents).toArrow()
     clean = top["total"].to_numpy() - top["toxic"].to_numpy()
-    return candidates.to_numpy()[_select(rows, clean, rate, math.log(tested / _FALSE_CUES))]
+    return candidates.to_numpy()[_select(rows, clean, rate, tested)]
 
 
 def _min_hashes(terms: Spans) -> dict:
-    """A few smallest hashes of each text's shingles. Near copies almost surely share one of them."""
+    """A few smallest hashes of each text's shingles. Near copies almost surely share one."""
     hashes, owners = terms.hashes(), terms.owners
     shingles, last = np.zeros_like(hashes), terms.edges[owners + 1] - 1
     for skip in range(_SHINGLE_TERMS):
@@ -128,7 +129,7 @@ def _min_hashes(terms: Spans) -> dict:
     return smallest
 
 
-def _select(toxic: pa.Table, clean: np.ndarray, rate: float, least: float) -> list[int]:
+def _select(toxic: pa.Table, clean: np.ndarray, rate: float, tested: int) -> list[int]:
     """Choose among candidates, given their hits in each toxic document and in all clean ones."""
     cues, hits = (pc.list_flatten(toxic[name]).to_numpy() for name in ("cues", "hits"))
     owners = np.repeat(np.arange(len(toxic)), pc.list_value_length(toxic["cues"]).to_numpy())
@@ -144,13 +145,14 @@ def _select(toxic: pa.Table, clean: np.ndarray, rate: float, least: float) -> li
 
     # Near copies count once, or the harmless words of a much-copied toxic page would pass as cues.
     copies = np.any([pd.Index(toxic[name].to_numpy()).duplicated() for name in _MIN_HASHES], axis=0)
-    chosen = np.flatnonzero(evidence(~copies, rate, (1 + rate) / 2) > least).tolist()
+    significant = evidence(~copies, rate, (1 + rate) / 2) > math.log(tested / _FALSE_CUES)
+    chosen = np.flatnonzero(significant).tolist()
 
-    # Toxic documents that are still unexplained are rarer, so fewer of them make a cue significant.
+    # The remaining toxic documents are rarer and must have some cause, so less evidence will do.
     while (unexplained := np.bincount(owners, np.isin(cues, chosen), len(toxic)) == 0).any():
         left = rate * unexplained.mean() / (rate * unexplained.mean() + 1 - rate)
         strengths = evidence(unexplained, left, left)
-        if strengths.max() <= least:
+        if strengths.max() <= math.log(tested):
             break
         chosen.append(int(strengths.argmax()))
     return chosen
@@ -171,5 +173,5 @@ def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_portions(batch["text"]):
             cues, owners, codes, hits = _hits(lower_terms(batch["text"][part]))
             toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
-            sums = (np.bincount(codes, of, len(cues)).astype(np.int64) for of in (hits * toxic, hits))
-            yield pa.record_batch([cues, *sums], ["cue", "toxic", "total"])
+            sums = [np.bincount(codes, values, len(cues)) for values in (hits * toxic, hits)]
+            yield pa.record_batch([cues, *np.array(sums, np.int64)], ["cue", "toxic", "total"])

@@ -57,7 +57,7 @@ class SpanTagger:
     def posteriors(
         self, chains: Chains, found: np.ndarray, weights: np.ndarray | float = 1.0
     ) -> Posteriors:
-        """Forward-backward on tokens with the ``found`` features. A text starts after a clean tag."""
+        """Forward-backward on tokens with the ``found`` features, as if after a clean tag."""
         moves = np.exp(self.weights[:4]).reshape(2, 2)
         odds = np.ones((found.shape[1], 2))
         odds[:, 1] = np.exp(chains.pack(self.weights[4:][found].sum(axis=0)))

@@ -46,7 +46,8 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
 def simhash(text: str | None, shingle_words: int = 3) -> int:
     words = utf8(text).lower().split()
     starts = range(max(len(words) - shingle_words + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + shingle_words]), 42) for at in starts]
+    shingles = (b" ".join(words[at : at + shingle_words]) for at in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 

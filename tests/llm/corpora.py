@@ -22,10 +22,11 @@ CLASHING = (
 class Writer:
     """Writes sentences in a made-up language whose words follow Zipf's law."""
 
-    def __init__(self, syllables: str = "ka ro mi te su na lo pe vi da gu ze", seed: int = 0) -> None:
+    def __init__(self, syllables="ka ro mi te su na lo pe vi da gu ze", seed=0) -> None:
         self.random = random.Random(seed)
         parts = syllables.split()
-        words = ("".join(self.random.choices(parts, k=1 + n.bit_length() // 3)) for n in range(4000))
+        sizes = (1 + n.bit_length() // 3 for n in range(4000))
+        words = ("".join(self.random.choices(parts, k=size)) for size in sizes)
         self._words = list(dict.fromkeys(words))
         self._weights = [1 / rank for rank in range(3, len(self._words) + 3)]
 
@@ -36,7 +37,7 @@ class Writer:
         return " ".join(self.words(count))
 
 
-def documents(spark: SparkSession, texts, lang="en", source="web", partitions: int = 3) -> DataFrame:
+def documents(spark: SparkSession, texts, lang="en", source="web", partitions=3) -> DataFrame:
     """The texts with ids from 0. ``lang`` and ``source`` are one value, or one for each text."""
     each = [value if isinstance(value, list) else [value] * len(texts) for value in (lang, source)]
     return from_rows(spark, zip(range(len(texts)), texts, *each), SCHEMA, partitions)

@@ -16,6 +16,7 @@ from tests.llm import brute_force as bf
 
 PIECES = ["a", "b", "é", "#", "\0", " ", " ", "\n", "\r", "\x0b", " ", "long" * 5]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
+QUARTETS = st.sampled_from([b"\0" * 4, b"aaaa", b"aa\xffa"])
 checked = settings(deadline=None, database=None)
 
 
@@ -55,7 +56,7 @@ def test_an_oversized_item_is_a_portion_of_its_own():
 
 
 @checked
-@given(st.lists(st.lists(st.sampled_from([b"\0" * 4, b"aaaa", b"aa\xffa"]), min_size=6, max_size=6)))
+@given(st.lists(st.lists(QUARTETS, min_size=6, max_size=6)))
 def test_multikey_quicksort(pieces):
     strings = list(map(b"".join, pieces))
     order, shared = sort_rows(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, 24))

@@ -44,7 +44,7 @@ def test_scores_equal_the_unscaled_forward_recursion(spark, texts):
     probes = [texts[2], texts[3] + " never seen", ""]
     rows = scores(spark, probes, model)
     assert [row.score for row in rows] == approx(list(map(likelihood, probes)), rel=1e-12)
-    assert np.array([row[1:4] for row in rows]) == approx(np.array(bf.unigram_scores(texts, probes)))
+    assert [row[1:4] for row in rows] == list(map(approx, bf.unigram_scores(texts, probes)))
 
 
 def test_training_raises_the_likelihood_of_held_out_text(spark, texts):

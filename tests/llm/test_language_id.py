@@ -19,7 +19,7 @@ SYLLABLES = {
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    truth = read_table(spark, sample_dir, "documents").where("lang IS NOT NULL AND text IS NOT NULL")
+    truth = read_table(spark, sample_dir, "documents").dropna(subset=["lang", "text"])
     rows = document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id").collect()
     assert np.mean([row.lang == row.lang_pred for row in rows]) >= 0.98
     assert {row.family for row in rows if row.lang_pred in ("es", "fr")} == {"Romance"}

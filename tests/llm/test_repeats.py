@@ -19,7 +19,8 @@ def assert_exact(spark, texts, length, **options):
 def test_a_repeat_needs_the_full_length_and_never_crosses_documents(spark):
     writer = Writer()
     long, short, halves = (writer.text(100)[:size] for size in (200, 199, 300))
-    texts = [f"1{long}1", f"2{long}2", f"3{short}3", f"4{short}4", halves, halves[:150], halves[150:]]
+    texts = [f"1{long}1", f"2{long}2", f"3{short}3", f"4{short}4"]
+    texts += [halves, halves[:150], halves[150:]]
     assert_exact(spark, [*texts, "a" * 200, "b" * 201, "é" * 100 + "à", "é" * 100 + "è"], 200)
 
 

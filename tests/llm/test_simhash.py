@@ -49,7 +49,8 @@ def test_the_smallest_id_of_each_group_stays(spark):
     writer = Writer()
     original, other = writer.text(3000), writer.text(3000)
     texts = [other, original + " more", original, original.upper(), writer.text(50)]
-    assert {row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()} == {0, 1, 4}
+    kept = drop_near_duplicates(documents(spark, texts)).collect()
+    assert {row.doc_id for row in kept} == {0, 1, 4}
 
 
 def test_one_row_stays_of_repeated_rows_and_of_blank_texts(spark):

@@ -68,10 +68,11 @@ def test_known_counts_and_special_strings(spark):
 
 def test_counting_by_cached_pieces_equals_encoding_whole_texts():
     chance, tokenizer = random.Random(0), Vocabulary.load("byte_bpe_50k.tiktoken").tokenizer()
-    parts = ["the", "it", "'s", "42", "é", "世", "!", "\0", " ", " ", " ", "\n", "\xa0", "\u2003", "\x1f"]
+    parts = ["the", "it", "'s", "42", *"é世!\0   \n\xa0\u2003\x1f"]
     for _ in range(3):
         texts = ["".join(chance.choices(parts, k=n % 40)) for n in range(1000)]
-        assert tokenizer.count(pa.array(texts)).tolist() == [len(tokenizer.encode(t)) for t in texts]
+        expected = [len(tokenizer.encode(text)) for text in texts]
+        assert tokenizer.count(pa.array(texts)).tolist() == expected
 
 
 def test_every_row_is_counted_under_every_vocabulary(spark):
