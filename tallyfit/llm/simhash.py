@@ -68,7 +68,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
         fingerprints.sparkSession.sparkContext.defaultParallelism,
         math.ceil(fingerprints.count() * len(ball_masks) / _VARIANTS_PER_TASK),
     )
-    dealt = fingerprints.repartition(tasks, "fingerprint").distinct()
+    dealt = store(fingerprints.distinct(), "distinct").repartition(tasks, "fingerprint")
 
     def variants(masks: list[int], wanted: str = "true") -> DataFrame:
         flipped = dealt.withColumn("mask", F.expr(f"explode(array({'L,'.join(map(str, masks))}L))"))
