@@ -7,6 +7,7 @@ reach one variant, so no group of copies or near copies makes a hot key.
 """
 
 import math
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -49,8 +50,8 @@ def fingerprint(shingle_words: int = 3) -> Column:
     return F.arrow_udf(simhash, "long")(text_bytes())
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
-    """Verified pairs ``a``, ``b`` that connect all distinct ``fingerprint`` values within the radius.
+def fingerprint_links(fingerprints: DataFrame, radius: int = 3, passes: int = 2) -> DataFrame:
+    """Verified pairs ``a``, ``b`` that connect all ``fingerprint`` values within the radius.
 
     The fingerprints that meet at a variant are linked to one of them, the hub, and not to each
     other. That connects the same fingerprints with a number of links that is linear in theirs.
@@ -58,30 +59,19 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     Half of an odd radius isn't a whole number of bits, so one side of a pair at full distance must
     go a bit further. One of the two has most of the differing bits set, and gets there by clearing
     bits alone. Those are the only further variants emitted: for radius 3, 504 in place of 2,016.
+    Many variants are shuffled in up to ``passes`` parts, to need less disk at a time.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS} bits")
-    half = radius // 2
-    ball_masks = [mask for flips in range(half + 1) for mask in _masks(flips)]
+    distinct = store(fingerprints.distinct(), "distinct")
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
     # Each task holds its share of the hubs in a hash table, so the tasks follow their number.
-    tasks = max(
-        fingerprints.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(fingerprints.count() * len(ball_masks) / _VARIANTS_PER_TASK),
-    )
-    dealt = store(fingerprints.distinct(), "distinct").repartition(tasks, "fingerprint")
-
-    def variants(masks: list[int], wanted: str = "true") -> DataFrame:
-        flipped = dealt.withColumn("mask", F.expr(f"explode(array({'L,'.join(map(str, masks))}L))"))
-        emitted = flipped.where(wanted).selectExpr("fingerprint ^ mask AS variant", "fingerprint")
-        return emitted.repartition(tasks, "variant")
-
-    ball = variants(ball_masks)
-    hubs = ball.groupBy("variant").agg(F.min("fingerprint").alias("hub")).hint("shuffle_hash")
-    collisions = ball.join(hubs, "variant")
-    if radius % 2:
-        shell = variants(_masks(half + 1), "(fingerprint & mask) = mask")
-        collisions = collisions.unionByName(shell.join(hubs, "variant"))
-    pairs = collisions.selectExpr("hub AS a", "fingerprint AS b").where("a != b").distinct()
+    hubs = distinct.count() * sum(math.comb(BITS, flips) for flips in range(radius // 2 + 1))
+    passes = max(1, min(passes, hubs // (cores * _VARIANTS_PER_TASK // passes)))
+    tasks = max(cores, math.ceil(hubs / passes / _VARIANTS_PER_TASK))
+    turn = F.pmod(F.xxhash64("variant"), passes)
+    parts = (store(_collisions(distinct, radius, turn == n, tasks), "links") for n in range(passes))
+    pairs = reduce(DataFrame.union, parts).distinct()
     return pairs.where(F.bit_count(F.expr("a ^ b")) <= radius)
 
 
@@ -105,13 +95,31 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's ``key``, ``fingerprint`` and ``group``, which is one of the linked fingerprints."""
+    """Each row's ``key``, ``fingerprint`` and ``group``, one of the linked fingerprints."""
     rows = docs.select(row_key().alias("key"), fingerprint(shingle_words).alias("fingerprint"))
     rows = store(rows, "fingerprints")
     components = connected_components(fingerprint_links(rows.select("fingerprint"), radius))
     return relabel(rows.withColumn("group", F.col("fingerprint")), "group", components)
 
 
+def _collisions(distinct: DataFrame, radius: int, wanted: Column, tasks: int) -> DataFrame:
+    """The distinct pairs of a hub ``a`` and another fingerprint ``b`` at the wanted variants."""
+    dealt, half = distinct.repartition(tasks, "fingerprint"), radius // 2
+
+    def variants(masks: list[int], allowed: str = "true") -> DataFrame:
+        flipped = dealt.withColumn("mask", F.expr(f"explode(array({'L,'.join(map(str, masks))}L))"))
+        emitted = flipped.where(allowed).selectExpr("fingerprint ^ mask AS variant", "fingerprint")
+        return emitted.where(wanted).repartition(tasks, "variant")
+
+    ball = variants([mask for flips in range(half + 1) for mask in _masks(flips)])
+    hubs = ball.groupBy("variant").agg(F.min("fingerprint").alias("hub")).hint("shuffle_hash")
+    met = ball.join(hubs, "variant")
+    if radius % 2:
+        shell = variants(_masks(half + 1), "(fingerprint & mask) = mask")
+        met = met.unionByName(shell.join(hubs, "variant"))
+    return met.selectExpr("hub AS a", "fingerprint AS b").where("a != b").distinct()
+
+
 def _masks(flips: int) -> list[int]:
     """All signed 64-bit numbers with exactly so many bits set."""
     bits = [*(1 << bit for bit in range(BITS - 1)), -(1 << (BITS - 1))]
