@@ -4,13 +4,15 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vector, Vectors
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,16 @@ from tallyfit.functions.names import column
 from tallyfit.models.evaluation import LABEL, Metric, Scores, measure
 from tallyfit.models.features import FEATURES
 from tallyfit.operators.split import FOLD, SIDE, TRAIN, training_rows
-from tallyfit.sources.folders import replacing
+from tallyfit.sources.versions import current, replacing
 from tallyfit.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 # An iterative fit leaves the cluster idle between its passes, so several run side by side. Each
-# logistic or L-BFGS fit holds its own copy of the vectors meanwhile, which limits how many should.
+# logistic or L-BFGS fit holds its own copy of the vectors meanwhile, so fewer run where those
+# copies would not fit into the executors' memory.
 PARALLEL_FITS = 6
+_BYTES_PER_COST = 12
 
 # Work is counted in stored values, plus a fixed amount per row. A task with less than the minimum
 # costs more to schedule on every iteration than to run, so a small table gets fewer tasks.
@@ -51,15 +55,21 @@ class Experiment:
     train_rows: int
     label_range: tuple[float, float] | None
     tasks: int
+    width: int
+    fits_in_memory: int
 
     def fit(self, estimator: Estimator) -> Model:
         """Fit one estimator on the training side."""
         return self.fit_counting_iterations(estimator)[0]
 
     def fit_counting_iterations(self, estimator: Estimator) -> tuple[Model, int]:
-        """Fit one estimator on the training side, and tell how many iterations that took."""
+        """Fit one estimator on the training side, and tell how many iterations that took.
+
+        Without training rows all weights and the intercept are 0, so that reports keep their shape.
+        """
         if not self.train_rows:
-            raise ValueError("there are no training rows")
+            logger.warning("there are no training rows, so the model has learned nothing")
+            return model_with(estimator, Vectors.sparse(self.width, {}), 0.0), 0
         depth = math.ceil(math.log(self.tasks, _MAX_FAN_IN))
         deeper = depth > estimator.getAggregationDepth()
         params = {estimator.aggregationDepth: depth} if deeper else None
@@ -70,7 +80,13 @@ class Experiment:
 
     def fit_all(self, estimators: Iterable[Estimator]) -> list[Model]:
         """Fit estimators side by side on the training side."""
-        return side_by_side(self.vectors.sparkSession, self.fit, estimators)
+        return self.side_by_side(self.fit, estimators)
+
+    def side_by_side(
+        self, fit: Callable[[Item], Result], items: Iterable[Item], most: int = PARALLEL_FITS
+    ) -> list[Result]:
+        """``map`` for fits: as many at once as the executors can hold copies of the vectors for."""
+        return side_by_side(self.vectors.sparkSession, fit, items, min(most, self.fits_in_memory))
 
     def without_fold(self, fold: int) -> "Experiment":
         """The same experiment, fitting on all folds but one."""
@@ -96,12 +112,24 @@ def prepare(
     """
     parts = [SIDE, *({FOLD} & set(rows.columns))] if is_split else [F.lit(TRAIN).alias(SIDE)]
     target = column(label).cast("double").alias(LABEL)
-    with cached(preparation.transform(rows).select(*parts, target, FEATURES)) as vectors:
+    with ExitStack() as caches:
+        vectors = preparation.transform(rows).select(*parts, target, FEATURES)
+        vectors = caches.enter_context(cached(vectors))
         size = _training_size(vectors)
+        vectors, tasks = _evenly_divided(vectors, size, caches)
+        logger.info("fitting %s on %d rows in %d tasks", label, size.rows, tasks)
         label_range = (size.low, size.high) if size.rows else None
-        with _evenly_divided(vectors, size) as (divided, tasks):
-            logger.info("fitting %s on %d rows in %d tasks", label, size.rows, tasks)
-            yield Experiment(preparation, divided, size.rows, label_range, tasks)
+        copies = _storage_bytes(rows.sparkSession) // max(size.cost * _BYTES_PER_COST, 1)
+        width = size.width or _declared_width(vectors)
+        at_once = max(copies - 1, 1)
+        yield Experiment(preparation, vectors, size.rows, label_range, tasks, width, at_once)
+
+
+def model_with(estimator: Estimator, weights: Vector, intercept: float) -> Model:
+    """The model that a linear, logistic or generalized linear estimator makes of given weights."""
+    name = estimator._java_obj.getClass().getName() + "Model"
+    java_model = JavaWrapper._new_java_obj(name, estimator.uid, weights, float(intercept))
+    return estimator._copyValues(estimator._create_model(java_model))
 
 
 def fit_pipeline(
@@ -113,11 +141,16 @@ def fit_pipeline(
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a model in place of an earlier one; ``PipelineModel.load`` reads it back."""
+    """Save a model in place of an earlier one; ``load_model`` reads it back."""
     with replacing(spark, path) as target:
         model.save(target)
 
 
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that was last saved completely at a path."""
+    return PipelineModel.load(current(spark, path))
+
+
 def side_by_side(
     spark: SparkSession,
     work: Callable[[Item], Result],
@@ -134,8 +167,9 @@ def side_by_side(
 
 
 def _training_size(vectors: DataFrame) -> Row:
-    """The training side's rows and label range, and its cost in all and in the heaviest task."""
-    row_cost = F.array_size(F.unwrap_udt(FEATURES)["values"]) + _ROW_COST
+    """The training side's rows, width and label range, and its total and heaviest task cost."""
+    stored = F.unwrap_udt(FEATURES)
+    row_cost = F.array_size(stored["values"]) + _ROW_COST
     per_task = (
         training_rows(vectors)
         .groupBy(F.spark_partition_id())
@@ -144,6 +178,7 @@ def _training_size(vectors: DataFrame) -> Row:
             F.sum(row_cost).alias("cost"),
             F.min(LABEL).alias("low"),
             F.max(LABEL).alias("high"),
+            F.max(F.coalesce(stored["size"], F.array_size(stored["values"]))).alias("width"),
         )
     )
     return per_task.agg(
@@ -153,11 +188,21 @@ def _training_size(vectors: DataFrame) -> Row:
         F.zeroifnull(F.max("cost")).alias("heaviest"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
+        F.max("width").alias("width"),
     ).first()
 
 
-@contextmanager
-def _evenly_divided(vectors: DataFrame, size: Row) -> Iterator[tuple[DataFrame, int]]:
+def _declared_width(vectors: DataFrame) -> int:
+    return vectors.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs", 0)
+
+
+def _storage_bytes(spark: SparkSession) -> int:
+    """The memory in which all executors together can cache, taking them to be alike."""
+    executors = spark.sparkContext._jsc.sc().getExecutorMemoryStatus()
+    return executors.size() * executors.values().last()._1()
+
+
+def _evenly_divided(vectors: DataFrame, size: Row, caches: ExitStack) -> tuple[DataFrame, int]:
     """The cached vectors in a useful number of similar tasks, and that number.
 
     Every iteration waits for its slowest task, so one shuffle pays off when a file that can't be
@@ -165,13 +210,13 @@ def _evenly_divided(vectors: DataFrame, size: Row) -> Iterator[tuple[DataFrame,
     """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     tasks = min(1 + size.cost // _MIN_TASK_COST, max(size.tasks, cores))
-    if size.heaviest > _MAX_IMBALANCE * size.cost / tasks:
-        with cached(vectors.repartition(tasks)) as shuffled:
-            # Filled now, or fits that start side by side would each do the shuffle.
-            shuffled.count()
-            yield shuffled, tasks
-    else:
-        yield (vectors.coalesce(tasks) if tasks < max(size.tasks, cores) else vectors), tasks
+    if size.heaviest <= _MAX_IMBALANCE * size.cost / tasks:
+        return (vectors.coalesce(tasks) if tasks < max(size.tasks, cores) else vectors), tasks
+    with caches.pop_all():
+        shuffled = caches.enter_context(cached(vectors.repartition(tasks)))
+        # Filled before the uneven copy is released, and before fits start side by side.
+        shuffled.count()
+    return shuffled, tasks
 
 
 def _iterations(model: Model) -> int:

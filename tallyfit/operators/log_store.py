@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from tallyfit.operators.parsing import parse_log
 from tallyfit.operators.rows import with_metrics
 from tallyfit.sources.tables import from_rows, write_table
+from tallyfit.sources.versions import current
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 PARTITION_COLUMNS = ("outcome", "day")
 SCHEMA = (
     "line_id bigint, host string, ts timestamp, request string, status int, reply_bytes bigint, "
-    "problem string, raw_line string, outcome string, day date"
+    "problem string, log_file string, raw_line string, outcome string, day date"
 )
 
 
 def triage(lines: DataFrame) -> DataFrame:
-    """Turn ``line_id, raw_line`` into stored rows; a line needs a host, a time and a status."""
+    """Turn ``line_id, raw_line`` into stored rows; a line needs a host, a time and a status.
+
+    A rejected line keeps its text and, if the lines name one, its ``log_file``.
+    """
+    log_file = F.col("log_file") if "log_file" in lines.columns else F.lit(None).cast("string")
     problem = (
         F.when(F.col("host").isNull(), "no_host")
         .when(F.col("ts").isNull(), "no_time")
@@ -38,6 +43,7 @@ def triage(lines: DataFrame) -> DataFrame:
             "status",
             "reply_bytes",
             "problem",
+            F.when(~good, log_file).alias("log_file"),
             F.when(~good, F.col("raw_line")).alias("raw_line"),
             F.when(good, ACCEPTED).otherwise(REJECTED).alias("outcome"),
             F.when(good, F.col("day")).alias("day"),
@@ -76,9 +82,10 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The rejected lines of a stored log, with their raw text and the first field they lack."""
-    return _read(spark, path, REJECTED).select("line_id", "raw_line", "problem")
+    """The rejected lines of a stored log, with their file, text and the first field they lack."""
+    return _read(spark, path, REJECTED).select("line_id", "log_file", "raw_line", "problem")
 
 
 def _read(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    return spark.read.schema(SCHEMA).parquet(path).where(F.col("outcome") == outcome)
+    stored = spark.read.schema(SCHEMA).parquet(current(spark, path))
+    return stored.where(F.col("outcome") == outcome)

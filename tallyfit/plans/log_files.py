@@ -15,7 +15,7 @@ from tallyfit.operators import counting, visitors
 from tallyfit.operators.parsing import parse_log, request_table
 from tallyfit.sources import folders
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.sources.tables import from_rows, table_path, write_report, write_table
+from tallyfit.sources.tables import from_rows, read_stored, table_path, write_report, write_table
 from tallyfit.sources.text import read_lines, read_numbered_lines
 
 logger = logging.getLogger(__name__)
@@ -79,19 +79,19 @@ def log_incremental_load(
     entry counts only once its version is complete, so a run may stop anywhere and be repeated.
     """
     schema = "day date, host string, requests bigint"
-    table = KeyedTable(spark, f"{output}/requests", schema, ["day", "host"])
-    version, ledger = table.latest_version() + 1, f"{output}/ledger"
+    table = KeyedTable(spark, f"{output}/requests", schema, ["day", "host"], part="day")
+    version, ledger_path = table.latest_version() + 1, f"{output}/ledger"
+    loaded = from_rows(spark, [], _LEDGER_SCHEMA)
+    if version:
+        loaded = read_stored(spark, ledger_path).where(F.col("version") < version)
 
     offered = from_rows(spark, folders.children(spark, inbox).items(), _DELIVERY_SCHEMA)
-    if version:
-        loaded = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger).where(F.col("version") < version)
-        offered = offered.join(loaded, "delivery", "left_anti")
-    new = dict(offered.collect())
+    new = dict(offered.join(loaded, "delivery", "left_anti").collect())
     logger.info("%d new deliveries in %s", len(new), inbox)
 
     if new:
-        entries = from_rows(spark, new.items(), _DELIVERY_SCHEMA).coalesce(1)
-        write_table(entries, f"{ledger}/version={version}")
+        entries = from_rows(spark, [(*entry, version) for entry in new.items()], _LEDGER_SCHEMA)
+        write_table(loaded.union(entries).hint("rebalance"), ledger_path)
         lines = read_lines(spark, [folders.literal(path) for path in new.values()], partitions)
-        table.add(visitors.requests_per_day_and_host(parse_log(lines)), version, period="day")
+        table.add(visitors.requests_per_day_and_host(parse_log(lines)), version)
     return table.read()

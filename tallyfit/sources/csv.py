@@ -15,7 +15,8 @@ from tallyfit.sources.text import read_numbered_lines
 SPELLED_OUT = {";": "semicolon", "(": "leftp"}
 
 # Spark reads both an absent cell and a quoted "" as null unless some other text stands for null.
-_NEVER_A_CELL = "\0null\0"
+# Batch and streaming readers share these options, so that they read a file alike.
+CSV_OPTIONS = {"escape": '"', "nullValue": "\0null\0"}
 
 
 def read_csv(
@@ -30,17 +31,13 @@ def read_csv(
 
     An absent cell is null and a quoted ``""`` is empty text; spaces are kept. A blank header cell
     is named by its position, as in ``_c0``. ``multiline`` allows line breaks inside quoted cells,
-    at the price that each file is read by one task.
+    at the price that each file is read by one task. Where files are few or large, the raw rows are
+    then spread over the cluster, so that the work on them isn't left to those tasks.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=header,
-        inferSchema=infer,
-        multiLine=multiline,
-        escape='"',
-        nullValue=_NEVER_A_CELL,
+    rows = spark.read.csv(
+        path, schema=schema, header=header, inferSchema=infer, multiLine=multiline, **CSV_OPTIONS
     )
+    return _spread_whole_files(rows) if multiline else rows
 
 
 def read_named_csv(
@@ -110,3 +107,12 @@ def parse_labeled_lines(lines: DataFrame, names: Sequence[str], key: str) -> Dat
             finite_or_null(F.get(cells, len(feature_names))).alias(label_name),
         )
     )
+
+
+def _spread_whole_files(scan: DataFrame) -> DataFrame:
+    """Give a scan of unsplit files the tasks that it would have if they could be split."""
+    spark = scan.sparkSession
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    splits = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = max(splits, spark.sparkContext.defaultParallelism)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan

@@ -3,8 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +23,10 @@ def children(spark: SparkSession, path: str) -> dict[str, str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return {}
-    paths = (status.getPath().toString() for status in file_system.listStatus(location))
-    named = sorted((posixpath.basename(full), full) for full in paths)
+    # The listing crosses over from the JVM as one text, not in a call per entry.
+    listed = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(listed).mkString("\0")
+    named = sorted((posixpath.basename(full), full) for full in joined.split("\0") if full)
     return {name: full for name, full in named if not name.startswith(("_", "."))}
 
 
@@ -60,23 +61,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a path to write to, whose content takes the place of ``path`` when the block ends.
-
-    Spark's overwrite mode deletes first, so a failed job or a mistyped path destroys data. Here the
-    earlier content stays readable during the write, and then moves to a ``_replaced`` folder next
-    to it, where a retention policy may expire it.
-    """
-    if not exists(spark, path):
-        yield path
-        return
-    parent, name = posixpath.split(path.rstrip("/"))
-    unique = f"{name}-{uuid.uuid4().hex}"
-    staged = posixpath.join(parent, "_staged", unique)
-    yield staged
-    move(spark, path, posixpath.join(parent, "_replaced", unique))
-    move(spark, staged, path)
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that a path lies on, such as ``hdfs`` or ``s3a``."""
+    return _resolve(spark, path)[0].getUri().getScheme()
 
 
 def literal(path: str) -> str:

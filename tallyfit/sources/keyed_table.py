@@ -1,102 +1,127 @@
 """Repeatable upserts into a folder of Parquet files."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.sources import folders
+from tallyfit.sources.manifest import Manifest
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.workspace import cached
 
-_FULL, _CHANGES = "full", "changes"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# A folder of rows of one part, and how many versions it holds. A part's layers go from old to new.
+Layer = tuple[str, int]
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, changed by one writer in rising, numbered versions.
 
-    A version is a subfolder that holds only the changed rows, so an upsert costs what it changes.
-    It counts once Spark has marked the write as complete: a writer that dies leaves the previous
-    version standing, and a version that is offered again is ignored. Every ``max_chain`` versions
-    the whole table is written out, which bounds what a reader has to merge. Subfolders older than
-    the newest ``.full`` one are never read again and may be expired by a retention policy.
+    Rows are divided into parts by ``part``, an SQL expression of the keys such as the day. A
+    version adds a layer of its changed rows to the parts that it touches, and neither reads nor
+    writes the others. It counts once the manifest names it: a writer that dies leaves the previous
+    version standing, and a version that is offered again is ignored.
+
+    A part with more than ``max_chain`` layers has its newest ones merged. An older layer joins the
+    merge only once as many versions have gathered on top of it, so old rows are rewritten ever more
+    rarely. Folders that the manifest no longer names may be expired by a retention policy.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    max_chain: int = 20
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        part: str = "0",
+        max_chain: int = 20,
+    ) -> None:
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self._part, self._max_chain = F.expr(part).cast("string"), max_chain
+        self._manifest = Manifest(spark, path)
 
     def latest_version(self) -> int:
         """The number of the newest complete version; -1 for a new table."""
-        return max(self._chain(), default=-1)
+        return self._state()[0]
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
-        chain = self._chain()
-        stored = self._scan(chain)
-        return (self._newest_per_key(stored) if len(chain) > 1 else stored).drop("_version")
+        """The current rows. Only parts with several layers are shuffled to find them."""
+        return self._current(self._state()[1].values())
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace rows, at most one per key. False if the version was already stored."""
-        chain = self._chain()
-        if version <= max(chain, default=-1):
+        latest, parts = self._state()
+        if version <= latest:
             return False
         rows = changes.to(StructType.fromDDL(self.schema))
-        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        kind = _CHANGES if 0 < len(chain) < self.max_chain else _FULL
-        if chain and kind == _FULL:
-            rows = self._newest_per_key(rows.unionByName(self._scan(chain)))
-        writer = rows.sortWithinPartitions(*self.keys).write.option(_MARK_SUCCESS, True)
-        with folders.replacing(self.spark, f"{self.path}/{version:012d}.{kind}") as target:
-            writer.parquet(target)
+        added = self._write(rows.withColumn("_version", F.lit(version).cast("bigint")), version)
+        parts |= {name: [*parts.get(name, []), (folder, 1)] for name, folder in added.items()}
+
+        due = {name: _due(parts[name]) for name in added if len(parts[name]) > self._max_chain}
+        if due:
+            merged = self._write(self._newest_per_key(self._scan(due.values())), version)
+            for name, layers in due.items():
+                versions = sum(count for _, count in layers)
+                parts[name][-len(layers) :] = [(merged[name], versions)]
+        self._manifest.publish({"version": version, "parts": parts})
         return True
 
-    def add(self, increments: DataFrame, version: int, period: str) -> bool:
-        """Add to every non-key column, taking absent keys as 0. Otherwise like ``upsert``.
-
-        ``period`` is a key column with few values, such as the day. Only the stored rows of the
-        periods that occur in ``increments`` are read.
-        """
-        latest = self.latest_version()
+    def add(self, increments: DataFrame, version: int) -> bool:
+        """Add to every non-key column, taking absent keys as 0. Otherwise like ``upsert``."""
+        latest, parts = self._state()
         if latest < 0 or version <= latest:
             return self.upsert(increments, version)
         with cached(increments):
-            # As text, dates and instants pass through Python without any calendar conversion.
-            texts = increments.select(F.col(period).cast("string")).distinct().collect()
-            periods = [F.lit(text).cast(increments.schema[period].dataType) for (text,) in texts]
-            stored = self.read().where(F.col(period).isin(periods))
+            touched = increments.select(self._part_name()).distinct().collect()
+            stored = self._current([parts[name] for (name,) in touched if name in parts])
             sums = (
                 (increments[name] + F.zeroifnull(stored[name])).alias(name)
                 for name in stored.columns
                 if name not in self.keys
             )
-            merged = increments.join(stored.hint("merge"), list(self.keys), "left")
+            merged = increments.join(stored.hint("merge"), self.keys, "left")
             return self.upsert(merged.select(*self.keys, *sums), version)
 
-    def _chain(self) -> dict[int, str]:
-        """The folders, by version, of the newest complete full version and those after it."""
-        chain = {}
-        for name, path in reversed(folders.children(self.spark, self.path).items()):
-            version, _, kind = name.partition(".")
-            if folders.exists(self.spark, f"{path}/_SUCCESS"):
-                chain[int(version)] = path
-                if kind == _FULL:
-                    break
-        return chain
-
-    def _scan(self, chain: dict[int, str]) -> DataFrame:
+    def _state(self) -> tuple[int, dict[str, list[Layer]]]:
+        record = self._manifest.read()
+        return (record["version"], record["parts"]) if record else (-1, {})
+
+    def _part_name(self) -> Column:
+        """A part's name, made of characters that stand in a folder's name unescaped."""
+        return F.concat_ws("", F.lit("p"), F.regexp_replace(self._part, "[^0-9A-Za-z-]", "_"))
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Store rows in a new folder, and give the subfolder of each part among them."""
+        attempt = f"{version:012d}-{uuid.uuid4().hex}"
+        divided = rows.withColumn("part", self._part_name())
+        divided = divided.sortWithinPartitions("part", *self.keys)
+        divided.write.parquet(f"{self.path}/{attempt}", partitionBy="part")
+        written = folders.children(self.spark, f"{self.path}/{attempt}")
+        return {name.removeprefix("part="): f"{attempt}/{name}" for name in written}
+
+    def _current(self, parts: Iterable[list[Layer]]) -> DataFrame:
+        settled = self._scan(layers for layers in parts if len(layers) == 1)
+        layered = self._scan(layers for layers in parts if len(layers) > 1)
+        return settled.unionByName(self._newest_per_key(layered)).drop("_version")
+
+    def _scan(self, parts: Iterable[list[Layer]]) -> DataFrame:
         schema = f"{self.schema}, _version bigint"
-        if not chain:
+        paths = [folders.literal(f"{self.path}/{folder}") for own in parts for folder, _ in own]
+        if not paths:
             return from_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*chain.values())
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
         newest = (F.max_by(name, "_version").alias(name) for name in values)
         return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
+
+
+def _due(layers: list[Layer]) -> list[Layer]:
+    """The two newest layers, and those before them that hold no more versions than all after."""
+    start = len(layers) - 2
+    while start and layers[start - 1][1] <= sum(count for _, count in layers[start:]):
+        start -= 1
+    return layers[start:]

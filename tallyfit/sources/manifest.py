@@ -21,21 +21,20 @@ class Manifest:
 
     def read(self) -> dict | None:
         """The newest record; None if none was ever published."""
-        step = 1
-        while self._exists(self._edition + step):
-            self._edition += step
-            step *= 2
+        edition, step = self._edition, 1
+        while self._exists(edition + step):
+            edition, step = edition + step, 2 * step
         while step := step // 2:
-            if self._exists(self._edition + step):
-                self._edition += step
-        if not self._edition:
-            return None
-        return json.loads(folders.read_text(self._spark, self._path(self._edition)))
+            if self._exists(edition + step):
+                edition += step
+        self._edition = max(self._edition, edition)
+        return json.loads(folders.read_text(self._spark, self._path(edition))) if edition else None
 
     def publish(self, record: dict) -> None:
         """Replace the record last read. Raises ``OSError`` if another writer has done so since."""
-        folders.write_text(self._spark, self._path(self._edition + 1), json.dumps(record))
-        self._edition += 1
+        edition = self._edition + 1
+        folders.write_text(self._spark, self._path(edition), json.dumps(record))
+        self._edition = edition
 
     def _exists(self, edition: int) -> bool:
         return folders.exists(self._spark, self._path(edition))

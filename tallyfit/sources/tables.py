@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfit.sources.folders import replacing
+from tallyfit.sources.versions import current, replacing
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,21 +17,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a named Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_stored(spark, table_path(data_dir, name))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a Parquet table; of one that ``write_table`` stored, the last complete version."""
+    return spark.read.parquet(current(spark, path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a Parquet table in place of an earlier one, and return a scan of what was stored."""
     with replacing(df.sparkSession, path) as target:
         df.write.parquet(target, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(current(df.sparkSession, path))
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Store a few result rows as one JSON-lines file, and return a scan of that file."""
-    with replacing(report.sparkSession, path) as target:
+    spark = report.sparkSession
+    with replacing(spark, path) as target:
         report.repartition(1).write.json(target, ignoreNullFields=False)
-    return report.sparkSession.read.schema(report.schema).json(path)
+    return spark.read.schema(report.schema).json(current(spark, path))
 
 
 def from_rows(

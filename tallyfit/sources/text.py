@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.sources.folders import replacing
 from tallyfit.sources.numbering import number_blocks
-from tallyfit.sources.tables import from_rows
+from tallyfit.sources.tables import from_rows, read_stored
+from tallyfit.sources.versions import replacing
 
 
 def read_lines(
@@ -30,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
     ends in ``.parquet`` names lines that were numbered earlier and already have both columns.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select(key, "raw_line")
+        return read_stored(spark, path).select(key, "raw_line")
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("value").alias("raw_line"), "_metadata.file_path", "_metadata.file_block_start"
     )

@@ -9,14 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.access_log import NOT_FOUND, file_end
 from tallyfit.operators import log_store, replies, visitors
 from tallyfit.operators.parsing import parse_log
-from tallyfit.operators.rows import filter_computed, filter_present
+from tallyfit.operators.rows import filter_present
 from tallyfit.sources.keyed_table import KeyedTable
+from tallyfit.streaming.alerts import AlertRules, ErrorAlerts
 from tallyfit.streaming.runner import append_to_table, publish_batches, read_inbox
 
-LOG_SCHEMA = "line_id bigint, log_file string, raw_line string"
+LOG_SCHEMA = "line_id bigint, log_file string, raw_line string, arrived_at timestamp"
+HOST_BUCKETS = 8
 
 
 def read_log_inbox(
@@ -25,7 +26,10 @@ def read_log_inbox(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of ``line_id``, ``log_file`` and ``raw_line``; ``text`` files give a null id."""
+    """A stream of ``line_id``, ``log_file``, ``raw_line`` and, where files have it, ``arrived_at``.
+
+    ``text`` files give a null id.
+    """
     if file_format != "text":
         return read_inbox(spark, inbox, LOG_SCHEMA, file_format, files_per_batch)
     lines = read_inbox(spark, inbox, "raw_line string", file_format, files_per_batch)
@@ -49,7 +53,9 @@ def stream_log_ingest(lines: DataFrame, output: str, every: str | None = None) -
 def hourly_status_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``stream_hourly_status`` maintains; it can be read at any time."""
     schema = "hour_start timestamp, status int, requests bigint"
-    return KeyedTable(spark, f"{output}/hourly_status", schema, ["hour_start", "status"])
+    four_weeks = "floor(unix_seconds(hour_start) / 2419200)"
+    path = f"{output}/hourly_status"
+    return KeyedTable(spark, path, schema, ["hour_start", "status"], four_weeks)
 
 
 def stream_hourly_status(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -64,7 +70,9 @@ def host_totals_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = (
         "host string, requests bigint, total_bytes bigint, first_ts timestamp, last_ts timestamp"
     )
-    return KeyedTable(spark, f"{output}/host_totals", schema, ["host"])
+    # Spark deals out the stream's state by the same hash, so a task writes to few buckets.
+    bucket = f"pmod(hash(host), {HOST_BUCKETS})"
+    return KeyedTable(spark, f"{output}/host_totals", schema, ["host"], bucket)
 
 
 def stream_host_totals(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -76,7 +84,8 @@ def stream_host_totals(lines: DataFrame, output: str, every: str | None = None)
 
 def daily_unique_hosts_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``stream_daily_unique_hosts`` maintains; it can be read at any time."""
-    return KeyedTable(spark, f"{output}/daily_hosts", "day date, unique_hosts bigint", ["day"])
+    schema = "day date, unique_hosts bigint"
+    return KeyedTable(spark, f"{output}/daily_hosts", schema, ["day"], "year(day)")
 
 
 def stream_daily_unique_hosts(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -104,37 +113,23 @@ def stream_error_alerts(
     late_minutes: int = 15,
     file_zone: str = "-12:00",
 ) -> DataFrame:
-    """Append one final alert to ``<output>/alerts`` for each hour with many not-found errors.
+    """Store one final alert under ``<output>/alerts`` for each hour with many not-found errors.
 
     Many means at least ``min_errors`` that make up at least ``min_share`` of the hour's requests.
-    An hour is judged, and its state dropped, once a line from ``late_minutes`` after its end has
-    been seen; lines for it that come after that are ignored.
+    An hour is judged, and its state dropped, once the stream is ``late_minutes`` past its end.
+    Lines for it that arrive after that are ignored. A stray time doesn't move the stream on: that
+    takes an ``arrived_at`` to confirm it or, without that column, many lines of one batch.
 
-    A single damaged line dated in the future would close all hours up to then unseen. So a line is
-    also ignored if it is dated after the end of its daily file's day in ``file_zone``, or after the
-    present when the file's name has no date. The default zone is the one whose day ends last.
+    To bound the open hours, a line is also ignored if it is dated after the end of its daily file's
+    day in ``file_zone``, or after the present when the file's name has no date. The default zone is
+    the one whose day ends last.
     """
-    horizon = F.coalesce(file_end(F.col("log_file"), file_zone), F.current_timestamp())
-    plausible = F.unix_seconds("ts") <= F.unix_seconds(horizon) + 60 * late_minutes
-    errors, requests = F.col("not_found"), F.col("requests")
-    alerts = (
-        filter_computed(parse_log(lines), plausible)
-        .select("ts", "status")
-        .withWatermark("ts", f"{late_minutes} minutes")
-        .groupBy(F.window("ts", "1 hour"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("status") == NOT_FOUND).alias("not_found"),
-        )
-        .select(F.col("window.start").alias("hour_start"), requests, errors)
-        .withColumn("error_share", errors / requests)
-        .where((errors >= min_errors) & (F.col("error_share") >= min_share))
-    )
-    path = f"{output}/alerts"
-    append_to_table(alerts, path, output, every)
-    return lines.sparkSession.read.schema(alerts.schema).parquet(path)
+    rules = AlertRules(min_errors, min_share, late_minutes, file_zone)
+    alerts = ErrorAlerts(lines.sparkSession, output, rules)
+    publish_batches(lines, alerts.judge, output, every, mode="append")
+    return alerts.table.read()
 
 
 def _add_new_hosts(table: KeyedTable, sightings: DataFrame, batch_number: int) -> bool:
     newcomers = sightings.groupBy("day").agg(F.count_if("is_new").alias("unique_hosts"))
-    return table.add(newcomers, batch_number, period="day")
+    return table.add(newcomers, batch_number)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.numbers import all_finite
 from tallyfit.models import least_squares
+from tallyfit.models.experiment import load_model
 from tallyfit.models.logistic import score_binary
 from tallyfit.operators.moments import Moments, covariance_rows
 from tallyfit.plans import advertising, posts
@@ -41,7 +42,7 @@ def stream_post_scoring(
 
     An output belongs to the model that started it; resuming with another raises ``ValueError``.
     """
-    spark, model = new_posts.sparkSession, PipelineModel.load(model_path)
+    spark, model = new_posts.sparkSession, load_model(new_posts.sparkSession, model_path)
     _claim_output(spark, output, model)
     scored = score_binary(model, new_posts).select(posts.KEY, "probability", "prediction")
     path = f"{output}/predictions"

@@ -10,8 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-# Spark would otherwise skip a file whose time stamp is a week older than the newest one's.
-_ANY_FILE_AGE = "36500d"
+from tallyfit.sources.csv import CSV_OPTIONS
+
+# A stream remembers the names of the files that it has read for this long, and skips a file whose
+# time stamp is so much older than the newest one's. Spark's default of a week would lose backfills.
+MAX_FILE_AGE = "400d"
 
 
 def read_inbox(
@@ -22,7 +25,9 @@ def read_inbox(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that appear under a folder, as a stream. They must appear whole, as by a rename."""
-    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE, "header": True}
+    options = {"recursiveFileLookup": True, "maxFileAge": MAX_FILE_AGE}
+    if file_format == "csv":
+        options |= {"header": True, **CSV_OPTIONS}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.load(inbox, file_format, schema, **options)

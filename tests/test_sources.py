@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyfit.sources import workspace
+from tallyfit.sources import folders, versions, workspace
 from tallyfit.sources.csv import column_names, read_csv
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.sources.tables import from_rows, write_report, write_table
+from tallyfit.sources.manifest import Manifest
+from tallyfit.sources.tables import from_rows, read_stored, write_report, write_table
 from tallyfit.sources.text import read_lines, read_numbered_lines
 from tests.support.awkward_tables import LOG_LINES
 from tests.support.compare import assert_rows, rows_of, settings
@@ -45,7 +46,14 @@ def test_csv_keeps_null_empty_and_padded_cells_apart(spark, tmp_path):
     path = write_lines(tmp_path / "t.csv", [",v", "1,", '2,""', "3, x ", '4,"a,""b""\nc"'])
     table = read_csv(spark, path, multiline=True)
     assert table.columns == ["_c0", "v"]
-    assert rows_of(table) == [("1", None), ("2", ""), ("3", " x "), ("4", 'a,"b"\nc')]
+    assert sorted(rows_of(table)) == [("1", None), ("2", ""), ("3", " x "), ("4", 'a,"b"\nc')]
+
+
+def test_one_multiline_file_is_worked_on_by_several_tasks(spark, tmp_path):
+    path = write_lines(tmp_path / "t.csv", ["n,v", *(f'{n},"a\nb"' for n in range(200))])
+    rows = rows_of(read_csv(spark, path, multiline=True).select("v", F.spark_partition_id()))
+    assert [cell for cell, _ in rows] == ["a\nb"] * 200
+    assert len({task for _, task in rows}) == spark.sparkContext.defaultParallelism
 
 
 def test_csv_types_can_be_inferred_or_declared(spark, tmp_path):
@@ -94,6 +102,43 @@ def test_table_is_replaced_only_by_a_complete_write(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+@pytest.mark.parametrize(("renames", "visible"), [(0, 3), (1, 5), (2, 5)])
+def test_a_stop_at_any_step_of_a_replacement_leaves_a_whole_table(
+    spark, tmp_path, monkeypatch, renames, visible
+):
+    def move_then_stop(*arguments):
+        if not next(allowed, False):
+            raise InterruptedError
+        move(*arguments)
+
+    path, move, allowed = str(tmp_path / "table"), folders.move, iter([True] * renames)
+    write_table(spark.range(3), path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move", move_then_stop)
+        write_table(spark.range(5), path)
+    assert read_stored(spark, path).count() == visible
+
+    write_table(spark.range(7), path)
+    assert read_stored(spark, path).count() == spark.read.parquet(path).count() == 7
+
+
+def test_on_an_object_store_only_the_pointer_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "OBJECT_STORES", {"file"})
+    for rows in (3, 5):
+        assert write_table(spark.range(rows), str(tmp_path / "table")).count() == rows
+    assert read_stored(spark, str(tmp_path / "table")).count() == 5
+    assert [folder.name for folder in tmp_path.iterdir()] == ["_versions"]
+
+
+def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
+    first, second = (Manifest(spark, str(tmp_path)) for _ in range(2))
+    assert first.read() is second.read() is None
+    first.publish({"by": "first"})
+    with pytest.raises(OSError, match="could not move"):
+        second.publish({"by": "second"})
+    assert second.read() == {"by": "first"}
+
+
 def test_report_is_one_file_that_keeps_nulls(spark, tmp_path):
     report = from_rows(spark, [("a", 0.1), ("", None)], "name string, value double", partitions=2)
     assert_rows(write_report(report, str(tmp_path / "report")), [("a", 0.1), ("", None)])
@@ -105,7 +150,7 @@ def counts(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "t"), "day int, n bigint", ["day"], max_chain=3)
 
 
-def test_upserts_keep_the_newest_row_across_compactions(spark, counts, tmp_path):
+def test_upserts_keep_the_newest_row_across_compactions(spark, counts):
     assert_rows(counts.read(), [])
     expected = {}
     for version in range(5):
@@ -113,19 +158,49 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, counts, tmp_path)
         assert counts.upsert(from_rows(spark, changes.items(), counts.schema), version)
         expected |= changes
         assert_rows(counts.read(), list(expected.items()))
-    kinds = [folder.suffix for folder in sorted((tmp_path / "t").iterdir())]
-    assert kinds == [".full", ".changes", ".changes", ".full", ".changes"]
+    (layers,) = Manifest(spark, counts.path).read()["parts"].values()
+    assert [versions_held for _, versions_held in layers] == [4, 1]
+
+
+def test_a_version_neither_reads_nor_rewrites_other_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "day int, n bigint", ["day"], "day", max_chain=2)
+    table.add(from_rows(spark, [(1, 10), (2, 20), (None, 30)], table.schema), 0)
+    (untouched,) = tmp_path.glob("*/part=p1/*.parquet")
+    content = untouched.read_bytes()
+    # Deliberately corrupted for the test, so that any read of this part would fail.
+    untouched.write_bytes(b"not a Parquet file")
+    for version in (1, 2, 3):
+        table.add(from_rows(spark, [(2, 1)], table.schema), version)
+    untouched.write_bytes(content)
+    assert list(tmp_path.glob("*/part=p1/*.parquet")) == [untouched]
+    assert_rows(table.read(), [(1, 10), (2, 23), (None, 30)])
+
+
+def test_the_cost_of_a_version_does_not_grow_with_old_ones(spark, counts, tmp_path, monkeypatch):
+    def probes_for(version: int) -> int:
+        probes, exists = [], folders.exists
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "exists", lambda *where: probes.append(where) or exists(*where))
+            assert counts.upsert(from_rows(spark, [(1, version)], counts.schema), version)
+        return len(probes)
+
+    probes_for(0)
+    early, editions = probes_for(1), tmp_path / "t" / "_manifest"
+    for number in range(3, 10_080):
+        (editions / f"{number:012d}.json").write_text((editions / f"{2:012d}.json").read_text())
+    assert probes_for(10_080) < 30
+    assert probes_for(10_081) == early
 
 
 def test_failed_and_repeated_versions_change_nothing(spark, counts):
     increments = from_rows(spark, [(1, 5), (2, 7)], counts.schema)
-    counts.add(from_rows(spark, [(0, 1), (1, 1)], counts.schema), 0, "day")
+    counts.add(from_rows(spark, [(0, 1), (1, 1)], counts.schema), 0)
     with pytest.raises(PySparkException):
         counts.upsert(failing(increments), 1)
     assert counts.latest_version() == 0
 
-    assert counts.add(increments, 1, "day")
-    assert not counts.add(increments, 1, "day")
+    assert counts.add(increments, 1)
+    assert not counts.add(increments, 1)
     assert_rows(counts.read(), [(0, 1), (1, 6), (2, 7)])
 
 

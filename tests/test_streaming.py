@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +13,12 @@ from tallyfit.models.experiment import save_model
 from tallyfit.models.logistic import fit_text_classifier, score_binary
 from tallyfit.operators import log_store, replies, visitors
 from tallyfit.operators.parsing import parse_log
+from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.text import read_lines
 from tallyfit.streaming import logs, models
+from tallyfit.streaming.alerts import AlertRules, ErrorAlerts
+from tallyfit.streaming.runner import append_to_table, read_inbox
 from tests.support import brute_force as bf
 from tests.support.awkward_tables import LOG_LINES, LONG, TEXT, log_line, write_rows
 from tests.support.compare import assert_rows, rows_of, settings
@@ -141,6 +144,53 @@ def test_alerts_are_final_and_ignore_late_and_future_lines(spark, inbox, output)
     assert alerts_after(2, lines("10:50", 9) + lines("12:30", 0, 1)) == [ten, eleven]
 
 
+def test_one_stray_time_closes_no_hour(spark, inbox, output):
+    def lines(clock: str, count: int = 1, status: str = "200") -> list[str]:
+        return [log_line(time=f"15/Aug/1995:{clock}:00 +0000", status=status)] * count
+
+    batches = [lines("01:00") + lines("23:00"), lines("10:30", 50, "404"), lines("23:30")]
+    for number, batch in enumerate(batches):
+        write_lines(inbox / f"access-1995-08-15.{number}.log", batch)
+        alerts = logs.stream_error_alerts(logs.read_log_inbox(spark, str(inbox), "text"), output)
+        forget_last_commit(output)
+    assert_rows(alerts, [(datetime(1995, 8, 15, 10), 50, 50, 1.0)])
+
+
+def test_arrival_times_decide_what_is_late_and_only_open_hours_are_kept(spark, output):
+    alerts = ErrorAlerts(spark, output, AlertRules(3, 0.5, late_minutes=15, file_zone="UTC"))
+    midnight = datetime(1995, 8, 15, tzinfo=timezone.utc)
+
+    def judge(number: int, minutes: list[tuple[int, int]]) -> list[int]:
+        """Deliver errors by the minutes of their time and arrival, and give the open hours."""
+        times = [[midnight + timedelta(minutes=minute) for minute in pair] for pair in minutes]
+        rows = [
+            (0, "access-1995-08-15.log", log_line(time=f"{at:%d/%b/%Y:%X %z}", status="404"), came)
+            for at, came in times
+        ]
+        assert alerts.judge(from_rows(spark, rows, logs.LOG_SCHEMA), number)
+        return sorted(hour // 3600 % 24 for hour, _, _ in alerts.state.read()["hours"])
+
+    assert judge(0, [(23 * 60, 5)]) == [23]
+    assert judge(1, [(30, 30), (40, 74), (50, 50), (55, 75), (70, 70)]) == [0, 1, 23]
+    assert judge(2, [(200, 200)]) == [3, 23]
+    assert judge(3, [(10, 10)] * 5) == [3, 23]
+    assert_rows(alerts.table.read(), [(datetime(1995, 8, 15, 0), 3, 3, 1.0)])
+
+
+def test_a_quarantined_text_line_names_its_file(spark, inbox, output):
+    write_lines(inbox / "monday.log", [log_line(), "junk"])
+    logs.stream_log_ingest(logs.read_log_inbox(spark, str(inbox), "text"), output)
+    quarantine = log_store.read_quarantine(spark, f"{output}/log")
+    assert_rows(quarantine, [(None, "monday.log", "junk", "no_host")])
+
+
+def test_a_stream_reads_csv_as_a_batch_does(spark, inbox, output):
+    write_lines(inbox / "t.csv", ["n,v", "1,", '2,""', '3,"a,""b"""', '4,"c:\\"'])
+    stream = read_inbox(spark, str(inbox), "n string, v string", "csv")
+    append_to_table(stream, f"{output}/rows", output, None)
+    assert_rows(spark.read.parquet(f"{output}/rows"), rows_of(read_csv(spark, str(inbox))))
+
+
 def test_posts_are_scored_once_and_by_one_model(spark, inbox, output, tmp_path):
     def run(model_name: str):
         stream = models.read_post_inbox(spark, str(inbox))
