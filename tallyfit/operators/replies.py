@@ -58,9 +58,10 @@ def traffic_by_status_class(log: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def traffic_by_request_kind(log: DataFrame) -> DataFrame:
-    """Requests and bytes per method, file type and protocol; null stands for an absent part."""
+    """Requests and bytes per method, lower-case file type and protocol; null where absent."""
     return (
         extract_fields(log, "request", _REQUEST_PARTS)
+        .withColumn("file_type", F.lower("file_type"))
         .groupBy(*_REQUEST_PARTS)
         .agg(
             F.count("*").alias("requests"), F.zeroifnull(F.sum("reply_bytes")).alias("total_bytes")

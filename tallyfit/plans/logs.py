@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.operators import counting, log_store, replies, sketches, timeline, visitors
+from tallyfit.operators import counting, journeys, log_store, replies, sketches, timeline, visitors
 from tallyfit.operators.parsing import parse_log, request_table
 from tallyfit.operators.ranking import top_rows
 from tallyfit.operators.rows import filter_contains
@@ -154,6 +154,16 @@ def log_outages(spark: SparkSession, data_dir: str, min_hours: int = 1) -> DataF
     return timeline.outages(_log(spark, data_dir), min_hours)
 
 
+def log_page_transitions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Show, for every page, which pages visitors open next and how often."""
+    return journeys.page_transitions(_log(spark, data_dir), gap_seconds)
+
+
+def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group hosts by the week of their first request, and count those active in each later week."""
+    return journeys.weekly_retention(_log(spark, data_dir))
+
+
 def approx_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different hosts per day and overall, without shuffling hosts."""
     return sketches.estimate_unique_hosts(_log(spark, data_dir))

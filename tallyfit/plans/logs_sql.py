@@ -160,7 +160,7 @@ TRAFFIC_BY_REQUEST_KIND = f"""{WITH_PARSED_LOG}, parts AS (
 )
 SELECT CASE WHEN len(words) > 1 AND words[1] ~ '[A-Z]+' THEN words[1] END AS method,
        CASE WHEN words[1] <> '' AND len(dotted) > 1 AND dotted[-1] ~ '[A-Za-z0-9]+'
-            THEN dotted[-1] END AS file_type,
+            THEN lower(dotted[-1]) END AS file_type,
        CASE WHEN len(words) > 1 AND words[-1] ~ 'HTTP/[0-9.]+' THEN words[-1] END AS protocol,
        count(*) AS requests, coalesce(sum(reply_bytes), 0)::BIGINT AS total_bytes
 FROM parts
@@ -194,3 +194,33 @@ SELECT *, date_diff('second', last_seen, next_seen) AS gap_seconds
 FROM (SELECT lag(ts) OVER (ORDER BY ts) AS last_seen, ts AS next_seen FROM log)
 WHERE gap_seconds > 3600
 """
+
+PAGE_TRANSITIONS = f"""{WITH_PARSED_LOG}, views AS (
+    SELECT line_id, host, ts, regexp_extract(split_part(request, ' ', 2), '^[^?#]*') AS path
+    FROM log
+    WHERE host IS NOT NULL AND ts IS NOT NULL AND status IN (200, 304)
+), neighbours AS (
+    SELECT host, lag(path) OVER in_order AS from_path, path AS to_path,
+           epoch(ts) - lag(epoch(ts)) OVER in_order AS seconds
+    FROM views
+    WHERE path LIKE '%/' OR path LIKE '%.html' OR path LIKE '%.htm'
+    WINDOW in_order AS (PARTITION BY host ORDER BY ts, line_id)
+)
+SELECT from_path, to_path, count(*) AS moves, count(DISTINCT host) AS unique_hosts,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS share
+FROM neighbours WHERE seconds <= 1800
+GROUP BY from_path, to_path
+"""
+
+WEEKLY_RETENTION = f"""{WITH_PARSED_LOG}, firsts AS (
+    SELECT host, date_trunc('week', min(day))::DATE AS cohort_week FROM log
+    WHERE host IS NOT NULL AND day IS NOT NULL GROUP BY host
+), cohorts AS (
+    SELECT cohort_week, count(*) AS cohort_hosts FROM firsts GROUP BY cohort_week
+)
+SELECT cohort_week, ((day - cohort_week) // 7)::INT AS weeks_later, cohort_hosts,
+       count(DISTINCT host) AS active_hosts, count(DISTINCT host) / cohort_hosts AS retention
+FROM log JOIN firsts USING (host) JOIN cohorts USING (cohort_week)
+WHERE day IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -40,6 +40,7 @@ AGGREGATING = [
     logs.log_hourly_profile,
     logs.log_hourly_poisson,
     logs.log_outages,
+    logs.log_visitor_retention,
     logs.approx_unique_hosts,
     logs.approx_reply_size_quantiles,
     points.points_matrix_shape,

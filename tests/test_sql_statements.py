@@ -42,6 +42,8 @@ STATEMENTS = {
     logs.log_top_missing_paths: logs_sql.TOP_MISSING_PATHS,
     logs.log_hourly_profile: logs_sql.WEEKLY_PROFILE,
     logs.log_outages: logs_sql.OUTAGES,
+    logs.log_page_transitions: logs_sql.PAGE_TRANSITIONS,
+    logs.log_visitor_retention: logs_sql.WEEKLY_RETENTION,
     advertising.ad_derived_columns: advertising_sql.DERIVED_COLUMNS,
     advertising.ad_labeled_vectors: advertising_sql.LABELED_VECTORS,
     bikes.bike_typed_table: bikes_sql.TYPED_TABLE,
