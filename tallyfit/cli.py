@@ -35,21 +35,25 @@ STREAMS = {
 
 
 def jobs() -> list[Callable]:
-    """Every public function of the job modules, and the streaming jobs."""
-    batch_jobs = [
+    """The batch jobs and the streaming jobs."""
+    return [*public_functions(*JOB_MODULES), *STREAMS]
+
+
+def public_functions(*modules: types.ModuleType) -> list[Callable]:
+    """The functions that some modules define for others to call."""
+    return [
         function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     ]
-    return [*batch_jobs, *STREAMS]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tallyfit", description="Mine logs, fit linear models.")
+def build_parser(offered: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``offered`` jobs, by default those of ``jobs``."""
+    parser = argparse.ArgumentParser(prog="tallyfit", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in jobs():
+    for job in offered or jobs():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -76,9 +80,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     return write_table(result, arguments.save) if arguments.save and result is not None else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Sequence[Callable] = ()) -> None:
     """Run the job that the command line names, and print the start of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)
     settings = LOCAL_SETTINGS if arguments.local else None

@@ -1,65 +1,91 @@
-"""A slower but safe way to the maximum likelihood, for fits on which MLlib's iterations diverge.
+"""A slower but safe way to the optimum, for fits on which MLlib's iterations diverge.
 
-MLlib starts from the link of the labels and always takes full steps. Under the inverse link, a few
-labels near zero are enough to throw it among negative means, from where it doesn't return. This
-starts from the overall mean, and shortens each step as far as needed to lower the deviance and keep
-all means positive. An iteration takes two scans: a weighted regression and a trial of step lengths.
+MLlib starts from the link of the labels and always takes full steps. One extreme count, or a few
+labels near zero under the inverse link, can throw it so far that it doesn't return. This starts
+from the overall mean, and shortens each step as far as needed to lower the penalized deviance and
+keep all means in range. An iteration is a weighted regression and one scan that tries all step
+lengths.
 """
 
-import math
-
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Model
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.metrics import tweedie_deviance
 from tallyfit.models.evaluation import LABEL
 from tallyfit.models.features import FEATURES
+from tallyfit.models.likelihood import Likelihood
 
-_STEP_LENGTHS = (0.0, 1.0, 0.5, 0.25, 0.1, 0.01, 0.001)
+_STEP_LENGTHS = (0.0, 0.0001, 0.001, 0.01, 0.1, 0.25, 0.5, 1.0, 2.0)
 _TOLERANCE = 1e-12
+_LEAST_TRUST = 1e-100
 
 
-def fitted_mean(
-    train: DataFrame, variance_power: float, link_power: float, max_iter: int
-) -> tuple[Column, int]:
-    """The unpenalized fit of a table's ``label`` on its ``features``, and the iterations it took.
+def fit_damped(
+    train: DataFrame,
+    likelihood: Likelihood,
+    start: np.ndarray,
+    guess: np.ndarray | None,
+    reg: float,
+    max_iter: int,
+) -> tuple[np.ndarray, int, bool]:
+    """The terms fitted to ``label`` and ``features``, the iterations taken, and if they converged.
 
-    The variance and the link are these powers of the mean; link power 0 stands for the log.
+    Terms are the weights followed by the intercept. Those of ``start`` must give means in range,
+    and the fit first moves as far towards ``guess`` as that helps. As in MLlib, the penalty on the
+    deviance is ``reg`` times the total working weight times the sum of the squared weights.
     """
+    label, now = F.col(LABEL), F.col("predictor")
+    pull, curvature = likelihood.pull_and_curvature(label, now)
+    trust = F.greatest(curvature, F.lit(_LEAST_TRUST))
+    working_columns = {"target": now + pull / trust, "trust": trust}
+    length, moved = F.explode(F.lit(list(_STEP_LENGTHS))), F.expr("predictor + length * step")
+    totals = likelihood.deviance(label, F.col("moved")), F.sum("trust")
+
+    def move(terms: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The best terms on the way to a target, and whether they are better to speak of."""
+        rows = train.withColumns({"predictor": predictor(terms), "step": predictor(target - terms)})
+        trials = rows.withColumn("trust", trust).withColumn("length", length)
+        sums = trials.withColumn("moved", moved).groupBy("length").agg(*totals).collect()
+        lengths, deviances, weights = np.array(sorted(sums), dtype=float).T
+        tried = terms + np.outer(lengths, target - terms)
+        costs = deviances + reg * weights * (tried[:, :-1] ** 2).sum(axis=1)
+        best = np.nanargmin(costs)
+        return tried[best], costs[0] - costs[best] > _TOLERANCE * abs(costs[0])
 
-    def mean_at(predictor: Column) -> Column:
-        return F.pow(predictor, 1 / link_power) if link_power else F.exp(predictor)
+    terms = start if guess is None or not np.isfinite(guess).all() else move(start, guess)[0]
+    for iteration in range(1, max_iter + 1):
+        working = train.withColumn("predictor", predictor(terms)).withColumns(working_columns)
+        terms, improved = move(terms, _weighted_ridge(working, reg))
+        if not improved:
+            return terms, iteration, True
+    return terms, max_iter, False
 
-    def deviance_at(predictor: Column) -> Column:
-        deviance = tweedie_deviance(F.col(LABEL), mean_at(predictor), variance_power)
-        return F.when(F.min(predictor) > 0, deviance) if link_power else deviance
 
-    widths = F.array_size(vector_to_array(F.col(FEATURES)))
-    overall, width = train.agg(F.avg(LABEL), F.max(widths)).first()
-    terms = np.append(np.zeros(width), overall**link_power if link_power else math.log(overall))
+def terms_of(model: Model) -> np.ndarray:
+    """A fitted model's weights followed by its intercept."""
+    return np.append(model.coefficients.toArray(), model.intercept)
 
-    now, mean = F.col("predictor"), mean_at(F.col("predictor"))
-    slope = mean / (link_power * now) if link_power else mean
-    working = {"error": (F.col(LABEL) - mean) / slope, "trust": slope**2 / mean**variance_power}
-    regression = GeneralizedLinearRegression(labelCol="error", weightCol="trust")
-    trials = [deviance_at(now + length * F.col("prediction")) for length in _STEP_LENGTHS]
 
-    for iteration in range(1, max_iter + 1):
-        current = train.withColumn("predictor", _predictor(terms))
-        step = regression.fit(current.withColumns(working))
-        deviances = np.array(step.transform(current).agg(*trials).first(), dtype=float)
-        best = np.nanargmin(deviances)
-        terms += _STEP_LENGTHS[best] * np.append(step.coefficients.toArray(), step.intercept)
-        if deviances[0] - deviances[best] <= _TOLERANCE * abs(deviances[0]):
-            break
-    return mean_at(_predictor(terms)), iteration
+def predictor(terms: np.ndarray) -> Column:
+    """The stored values of ``features`` times their weights, plus the intercept."""
+    # Written as SQL, since that takes one call to the JVM however many weights there are.
+    *weights, intercept = (f"{term!r}D" for term in terms.tolist())
+    stored = F.unwrap_udt(FEATURES)
+    table = F.expr(f"array({', '.join(weights)})")
+    products = F.transform(
+        stored["values"], lambda x, n: x * table[F.coalesce(F.get(stored["indices"], n), n)]
+    )
+    return F.aggregate(products, F.expr(intercept), lambda total, product: total + product)
 
 
-def _predictor(terms: np.ndarray) -> Column:
-    """The features times their weights, plus the intercept that ends ``terms``."""
-    *weights, intercept = terms.tolist()
-    products = F.zip_with(vector_to_array(F.col(FEATURES)), F.lit(weights), lambda x, w: x * w)
-    return F.aggregate(products, F.lit(intercept), lambda total, product: total + product)
+def _weighted_ridge(working: DataFrame, reg: float) -> np.ndarray:
+    if reg:
+        # MLlib's least squares divides the penalty by the label's deviation, unlike its IRLS.
+        mean, square = (F.expr(f"sum(trust * pow(target, {n})) / sum(trust)") for n in (1, 2))
+        reg *= working.agg(F.sqrt(F.abs(square - mean * mean))).first()[0]
+    regression = LinearRegression(
+        labelCol="target", weightCol="trust", regParam=reg, standardization=False, solver="normal"
+    )
+    return terms_of(regression.fit(working))

@@ -6,12 +6,14 @@ from itertools import product
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions import metrics
 from tallyfit.operators.rows import with_empty_groups
+from tallyfit.operators.running_totals import sums_before
 from tallyfit.operators.split import SIDE, TEST, TRAIN
+from tallyfit.sources.workspace import store
 
 LABEL = "label"
 
@@ -75,28 +77,71 @@ def confusion_counts(scored: DataFrame, classes: Sequence[int] = (0, 1)) -> Data
 
 def label_metrics(scored: DataFrame, classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Precision, recall and false-positive rate per side and label; 0 where a rate has no base."""
+    return _rates_per_label(confusion_counts(scored, classes)).drop("accuracy")
 
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
 
-    def tallies(label: int) -> Column:
-        has_it, got_it = F.col(LABEL) == label, F.col("prediction") == label
-        return F.struct(
-            F.lit(label).alias(LABEL),
-            rows_where(has_it).alias("actual"),
-            rows_where(got_it).alias("predicted"),
-            rows_where(has_it & got_it).alias("correct"),
-            rows_where(~has_it).alias("others"),
-        )
+def class_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:
+    """As ``label_metrics``, and each side's accuracy, for all classes found on either side.
 
-    def rate(part: Column, whole: str) -> Column:
+    Classes may be of any type. A null prediction is wrong without counting for any class.
+    """
+    key = (SIDE, F.col(label).alias(LABEL), F.col(prediction).alias("prediction"))
+    cells = scored.groupBy(*key).agg(F.count("*").alias("rows"))
+    return _rates_per_label(cells).withColumnRenamed(LABEL, label)
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """Add what each row's ``probability`` would achieve as a threshold, and the overall ``auc``.
+
+    ``recall``, ``false_positive_rate`` and ``precision`` are those of flagging every row with that
+    probability or more. In the area, ties count half. A rate without a base is null. Equal
+    probabilities are counted up first, and the rest is a distributed running total.
+    """
+    scored = store(scored, "scores")
+    counts = [F.count_if(F.col(LABEL) == n).alias(name) for n, name in ((1, "ones"), (0, "zeros"))]
+    ones, zeros = map(float, scored.agg(*counts).first())
+    levels = scored.groupBy("probability").agg(*counts)
+    running = {"ones_above": "ones", "zeros_above": "zeros"}
+    above = sums_before(levels, running, [F.desc("probability")])
+
+    caught, wronged = F.col("ones_above") + F.col("ones"), F.col("zeros_above") + F.col("zeros")
+    rates = above.select(
+        "probability",
+        F.try_divide(caught, F.lit(ones)).alias("recall"),
+        F.try_divide(wronged, F.lit(zeros)).alias("false_positive_rate"),
+        F.try_divide(caught, caught + wronged).alias("precision"),
+        (F.col("zeros") * (caught - F.col("ones") / 2)).alias("pairs_won"),
+    )
+    rates = store(rates, "rates")
+    area = rates.agg(F.try_divide(F.sum("pairs_won"), F.lit(ones * zeros))).scalar().alias("auc")
+    curve = scored.join(rates, "probability")
+    return curve.select(*scored.columns, "recall", "false_positive_rate", "precision", area)
+
+
+def _rates_per_label(cells: DataFrame) -> DataFrame:
+    """From the ``rows`` per side, label and prediction to counts and rates per side and label."""
+    rows, none, names = F.col("rows"), F.lit(0), ("actual", "predicted", "correct")
+    right = F.when(F.col(LABEL) == F.col("prediction"), rows).otherwise(0)
+    other_side = F.when(F.col(SIDE) == TRAIN, TEST).otherwise(TRAIN)
+
+    def tally(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, (SIDE, LABEL, *names))))
+
+    def rate(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    per_side = confusion_counts(scored, classes).groupBy(SIDE)
-    per_label = per_side.agg(F.array(*map(tallies, classes)).alias("labels"))
+    tallies = F.array(
+        tally(F.col(SIDE), F.col(LABEL), rows, none, right),
+        tally(F.col(SIDE), F.col("prediction"), none, rows, none),
+        tally(other_side, F.col(LABEL), none, none, none),
+    )
+    per_label = cells.select(F.inline(tallies)).where(F.isnotnull(LABEL)).groupBy(SIDE, LABEL)
+    actual, predicted, correct = map(F.col, names)
+    on_side = Window.partitionBy(SIDE)
     rates = {
-        "precision": rate(F.col("correct"), "predicted"),
-        "recall": rate(F.col("correct"), "actual"),
-        "false_positive_rate": rate(F.col("predicted") - F.col("correct"), "others"),
+        "precision": rate(correct, predicted),
+        "recall": rate(correct, actual),
+        "false_positive_rate": rate(predicted - correct, F.sum(actual).over(on_side) - actual),
+        "accuracy": rate(F.sum(correct).over(on_side), F.sum(actual).over(on_side)),
     }
-    return per_label.select(SIDE, F.inline("labels")).withColumns(rates).drop("others")
+    return per_label.agg(*(F.sum(name).alias(name) for name in names)).withColumns(rates)

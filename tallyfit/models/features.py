@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.functions.names import quote, unquote
 from tallyfit.operators import categories
@@ -23,27 +24,31 @@ def fit_features(
     features: Sequence[str],
     categorical: Sequence[str] = (),
     standardized: Sequence[str] = (),
+    max_local: int = categories.MAX_LOCAL_CATEGORIES,
 ) -> PipelineModel:
     """Learn, from training rows, the stages that assemble ``features`` into one vector.
 
     Features named in ``standardized`` are centred and scaled. Those in ``categorical`` become an
     indicator per training value, except for a baseline that unseen values share: null if training
-    has it, and else the largest value. With neither, ``train`` isn't read.
+    has it, and else the largest value. With neither, ``train`` isn't read. Beyond ``max_local``
+    values in all, they are coded by a join and not by a map in every task, with the same result.
     """
-    stages, levels = [], _indicator_levels(train, categorical)
-    if standardized:
-        stages.append(fit_standardizer(train, standardized))
-    if levels:
+    stages, coded = [fit_standardizer(train, standardized)] if standardized else [], []
+    if categorical:
+        indexers, sizes = categories.fit_indexers(train, categorical, False, True, max_local)
+        # A column with a single value has only its baseline, and is left out.
+        coded = [name for name in categorical if sizes[name]]
+    if coded:
         # The baseline and unseen values get the last index, which the encoder drops.
         encoder = OneHotEncoder(
-            inputCols=[quote(name + categories.INDEX_SUFFIX) for name in levels],
-            outputCols=[name + _INDICATORS for name in levels],
+            inputCols=[quote(name + categories.INDEX_SUFFIX) for name in coded],
+            outputCols=[name + _INDICATORS for name in coded],
         )
-        stages += [*categories.indexer_stages(train, levels), encoder]
+        stages += [*indexers, encoder]
 
     inputs = []
     for name in features:
-        if name in levels:
+        if name in coded:
             inputs.append(quote(name + _INDICATORS))
         elif name not in categorical:
             inputs.append(quote(standardized_name(name) if name in standardized else name))
@@ -59,28 +64,18 @@ def text_features(text: str = "text", width: int = DEFAULT_WIDTH) -> PipelineMod
 
 def feature_names(model: PipelineModel) -> list[str]:
     """The name of each position of a ``fit_features`` vector; an indicator is ``name=value``."""
-    indicators = {}
+    indicators = {
+        name + _INDICATORS: [name + level for level in levels]
+        for name, levels in categories.levels_of(model.stages).items()
+    }
     for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            name = stage.getOutputCol().removesuffix(categories.INDEX_SUFFIX)
-            indicators[name + _INDICATORS] = [name + level for level in stage.labelsArray[0]]
-        elif isinstance(stage, VectorAssembler):
+        if isinstance(stage, VectorAssembler):
             inputs = map(unquote, stage.getInputCols())
             return [name for source in inputs for name in indicators.get(source, [source])]
     raise ValueError("the model has no named features")
 
 
-def feature_deviations(vectors: DataFrame) -> np.ndarray:
-    """The sample standard deviation at each position of a table's ``features``."""
-    return vectors.agg(Summarizer.std(vectors[FEATURES])).first()[0].toArray()
-
-
-def _indicator_levels(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The levels that get an indicator. A column with a single value has none and is left out."""
-    found = categories.local_levels(train, names) if names else {}
-    if found is None:
-        raise ValueError(
-            f"{list(names)} hold more than {categories.MAX_LOCAL_CATEGORIES} categories, and every "
-            "task would need a weight for each; group or hash the values first"
-        )
-    return {name: values[:-1] for name, values in found.items() if len(values) > 1}
+def feature_deviations(vectors: DataFrame) -> np.ndarray | float:
+    """The sample standard deviation at each position of a table's ``features``; 0 without rows."""
+    found = vectors.groupBy(F.lit(True)).agg(Summarizer.std(vectors[FEATURES])).collect()
+    return found[0][1].toArray() if found else 0.0

@@ -3,21 +3,24 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import metrics
-from tallyfit.models.damped_fit import fitted_mean
-from tallyfit.models.evaluation import LABEL, RMSE, Metric
-from tallyfit.models.experiment import Experiment, prepare, side_by_side
+from tallyfit.models.damped_fit import fit_damped, predictor, terms_of
+from tallyfit.models.evaluation import LABEL, RMSE
+from tallyfit.models.experiment import Experiment, model_with, prepare, side_by_side
 from tallyfit.models.features import fit_features
+from tallyfit.models.likelihood import BinomialLikelihood, Likelihood, PowerLikelihood
 from tallyfit.operators.split import training_rows
 from tallyfit.sources.tables import from_rows
 
@@ -28,12 +31,18 @@ Link = str | float
 
 MAX_ITER = 50
 
+# Every iteration solves a features-by-features system, which MLlib does up to this size.
+MAX_FEATURES = 4096
+
 # The links that are a power of the mean.
 _LINK_POWERS = {"identity": 1.0, "sqrt": 0.5, "log": 0.0, "inverse": -1.0}
 
 # What MLlib predicts in place of a mean that its family doesn't allow.
 _CLAMPED_MEAN = 1e-16
 
+# A probability that is this close to being wholly wrong has lost most of its digits.
+_ALMOST_ONE = 1 - 1e-10
+
 # What MLlib says when the iterations leave the range in which a link or a weight is defined.
 _DIVERGENCE_SIGNS = ("requirement failed", "assertion failed", "breeze.optimize", "SingularMatrix")
 
@@ -85,6 +94,12 @@ class Family:
         if not allowed:
             raise ValueError(f"{self.name} labels must be {demand}, but run from {low} to {high}")
 
+    def likelihood(self, link: Link) -> Likelihood:
+        """The likelihood under one of the links."""
+        if self.variance_power is None:
+            return BinomialLikelihood(link)
+        return PowerLikelihood(self.variance_power, _link_power(link))
+
     def deviance(self, label: Column, mean: Column) -> Column:
         """Aggregate: twice the log-likelihood that the fitted means give away."""
         if self.variance_power is None:
@@ -103,6 +118,54 @@ def tweedie(variance_power: float, link_powers: Sequence[float] = (0.0,)) -> Fam
     return Family("tweedie", tuple(link_powers), variance_power)
 
 
+def fit(
+    experiment: Experiment,
+    family: Family,
+    link: Link | None = None,
+    reg: float = 0.0,
+    max_iter: int = MAX_ITER,
+) -> tuple[Model, int]:
+    """Fit on the training side, and tell how many iterations that took. All fits come through here.
+
+    MLlib's iterations get half of ``max_iter``. If they go astray or need more, damped steps take
+    over for the rest. Raises ``ValueError`` for labels out of range and for too many features.
+    """
+    link = family.links[0] if link is None else link
+    family.check_labels(experiment, link)
+    if experiment.width > MAX_FEATURES:
+        raise ValueError(
+            f"a generalized linear model takes at most {MAX_FEATURES} features, indicators "
+            f"included, but there are {experiment.width}; linear and logistic models take more"
+        )
+    allowed = (max_iter + 1) // 2
+    estimator = family.estimator(link, reg, allowed)
+    if not experiment.train_rows or (family.variance_power == 0 and _link_power(link) == 1):
+        return experiment.fit_counting_iterations(estimator)
+
+    try:
+        with _divergence_as_error():
+            model, spent = experiment.fit_counting_iterations(estimator)
+        if spent < allowed and not _leaves_range(experiment, model, link):
+            return model, spent
+        guess = terms_of(model)
+    except DivergenceError:
+        guess, spent = None, allowed
+
+    train, likelihood = training_rows(experiment.vectors), family.likelihood(link)
+    intercept = likelihood.predictor_of(train.agg(F.avg(LABEL)).first()[0])
+    if intercept is None:
+        if guess is None:
+            raise DivergenceError("all labels lie at the end of their range")
+        logger.warning("the %s fit has no optimum, since all labels are the same", family.name)
+        return model, spent
+    start = np.append(np.zeros(experiment.width), intercept)
+    with _divergence_as_error():
+        terms, more, converged = fit_damped(train, likelihood, start, guess, reg, max_iter - spent)
+    if not converged:
+        logger.warning("the %s fit under the %s link did not converge", family.name, link)
+    return model_with(estimator, Vectors.dense(terms[:-1]), terms[-1]), spent + more
+
+
 def fit_glm(
     train: DataFrame,
     features: Sequence[str],
@@ -111,13 +174,12 @@ def fit_glm(
     link: Link | None = None,
     reg: float = 0.0,
     categorical: Sequence[str] = (),
+    max_iter: int = MAX_ITER,
 ) -> PipelineModel:
     """Check the labels and fit a model with an intercept, together with its feature preparation."""
-    link = family.links[0] if link is None else link
     preparation = fit_features(train, features, categorical)
     with prepare(train, label, preparation, is_split=False) as experiment:
-        family.check_labels(experiment, link)
-        model, _ = _fit(experiment, family, link, reg)
+        model, _ = fit(experiment, family, link, reg, max_iter)
     return experiment.pipeline(model)
 
 
@@ -128,17 +190,22 @@ def compare_links(
 
     A link under which no fit is found keeps its row, with nulls.
     """
-    spark, deviance = rows.sparkSession, Metric("deviance", family.deviance)
+    spark, results = rows.sparkSession, dict.fromkeys(family.links, (None, None, None))
     with prepare(rows, label, fit_features(training_rows(rows), features)) as experiment:
-        for link in family.links:
-            family.check_labels(experiment, link)
         attempts = side_by_side(spark, partial(_try_fit, experiment, family), family.links)
-        fits = {link: fit for link, fit in zip(family.links, attempts) if fit}
-        graded = experiment.measure([model for model, _ in fits.values()], deviance, RMSE)
-
-    results = dict.fromkeys(family.links, (None, None, None))
-    for (link, (_, iterations)), scores in zip(fits.items(), graded):
-        results[link] = (scores["train_deviance"], scores["test_rmse"], iterations)
+        if fits := {link: fitted for link, fitted in zip(family.links, attempts) if fitted}:
+            graded = experiment.measure([model for model, _ in fits.values()], RMSE)
+            sums = (
+                family.likelihood(link).deviance(F.col(LABEL), F.col(f"predictor_{number}"))
+                for number, link in enumerate(fits)
+            )
+            predictors = {
+                f"predictor_{number}": predictor(terms_of(model))
+                for number, (model, _) in enumerate(fits.values())
+            }
+            deviances = training_rows(experiment.vectors).withColumns(predictors).agg(*sums).first()
+            for (link, (_, iterations)), deviance, scores in zip(fits.items(), deviances, graded):
+                results[link] = (deviance, scores["test_rmse"], iterations)
     schema = "link string, train_deviance double, test_rmse double, iterations int"
     return from_rows(spark, [(str(link), *values) for link, values in results.items()], schema)
 
@@ -149,54 +216,23 @@ def _link_power(link: Link) -> float | None:
 
 def _try_fit(experiment: Experiment, family: Family, link: Link) -> tuple[Model, int] | None:
     try:
-        return _fit(experiment, family, link) if experiment.train_rows else None
+        return fit(experiment, family, link) if experiment.train_rows else None
     except DivergenceError:
         logger.warning("the %s fit under the %s link diverged", family.name, link, exc_info=True)
         return None
 
 
-def _fit(experiment: Experiment, family: Family, link: Link, reg: float = 0.0) -> tuple[Model, int]:
-    """Fit by MLlib's iterations, and again with damped steps if those go astray."""
-    link_power = _link_power(link)
-    is_least_squares = family.variance_power == 0 and link_power == 1
-    can_damp = link_power is not None and not reg and not is_least_squares
-
-    try:
-        with _divergence_as_error():
-            model, iterations = experiment.fit_counting_iterations(family.estimator(link, reg))
-        stalled = iterations >= MAX_ITER
-        astray = can_damp and (stalled or _leaves_range(experiment, model, link_power))
-    except DivergenceError:
-        if not can_damp:
-            raise
-        astray = True
-
-    if astray:
-        model, iterations = _fit_damped(experiment, family, link, link_power)
-    if iterations >= MAX_ITER:
-        logger.warning("the %s fit under the %s link did not converge", family.name, link)
-    return model, iterations
-
-
-def _leaves_range(experiment: Experiment, model: Model, link_power: float) -> bool:
-    """Whether some training row's mean isn't positive. The log link allows no such mean."""
-    if not link_power:
+def _leaves_range(experiment: Experiment, model: Model, link: Link) -> bool:
+    """Whether MLlib had to clamp the mean of a training row. The log link needs no clamping."""
+    if not np.isfinite(terms_of(model)).all():
+        return True
+    if _link_power(link) == 0:
         return False
-    scored = model.transform(training_rows(experiment.vectors))
-    return scored.agg(F.min("prediction")).first()[0] <= _CLAMPED_MEAN
-
-
-def _fit_damped(
-    experiment: Experiment, family: Family, link: Link, link_power: float
-) -> tuple[Model, int]:
-    if experiment.label_range[1] <= 0:
-        raise DivergenceError("all labels are zero")
-    with _divergence_as_error():
-        train = training_rows(experiment.vectors)
-        mean, iterations = fitted_mean(train, family.variance_power, link_power, MAX_ITER)
-        # Given the fitted means as labels, MLlib starts at the optimum and returns it as its model.
-        exact = replace(experiment, vectors=train.withColumn(LABEL, mean))
-        return exact.fit(family.estimator(link)), iterations
+    if link in BINOMIAL.links:
+        clamped = F.max(F.abs(F.col(LABEL) - F.col("prediction"))) >= _ALMOST_ONE
+    else:
+        clamped = F.min("prediction") <= _CLAMPED_MEAN
+    return model.transform(training_rows(experiment.vectors)).agg(clamped).first()[0]
 
 
 @contextmanager

@@ -27,6 +27,11 @@ from tallyfit.sources.tables import from_rows
 
 _MAX_SWEEPS = 20_000
 _SWEEP_TOLERANCE = 1e-11
+_OPTIMALITY_TOLERANCE = 1e-6
+
+
+class ConvergenceError(ArithmeticError):
+    """Coordinate descent ended before the weights met the conditions for a minimum."""
 
 
 def solve(train: Moments, reg: float = 0.0, mix: float = 0.0) -> LinearFunction:
@@ -134,4 +139,13 @@ def _minimize_quadratic(curvature: np.ndarray, pull: np.ndarray, l1: float) -> n
             u[n] = (slack - min(max(slack, -l1), l1)) / row[n]
         if np.abs(u - before).max() <= _SWEEP_TOLERANCE * np.abs(pull).max():
             break
+
+    # At the minimum the slope offsets the penalty of each used weight, and is within it elsewhere.
+    slope = pull - curvature @ u
+    excess = np.where(u, np.abs(slope - l1 * np.sign(u)), np.abs(slope) - l1).max()
+    if excess > _OPTIMALITY_TOLERANCE * max(np.abs(pull).max(), l1):
+        raise ConvergenceError(
+            f"the lasso is still off by {excess:.3g} after {_MAX_SWEEPS} sweeps; "
+            "drop nearly equal features, or mix in an L2 penalty"
+        )
     return u

@@ -1,19 +1,22 @@
 """Linear regression as reusable MLlib models, and comparisons of optimizers and of scaling."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.names import column
-from tallyfit.models.evaluation import RMSE, Scores
-from tallyfit.models.experiment import fit_pipeline, prepare, side_by_side
+from tallyfit.models import glm
+from tallyfit.models.evaluation import RMSE, ROWS, Scores
+from tallyfit.models.experiment import Experiment, fit_pipeline, prepare, side_by_side
 from tallyfit.models.features import fit_features
 from tallyfit.operators.split import SIDE, training_rows
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.workspace import cached
 
+Fitter = Callable[[Experiment], Model]
+
 
 def linear(
     reg: float = 0.0, mix: float = 0.0, max_iter: int = 500, solver: str = "auto"
@@ -41,15 +44,31 @@ def fit_linear(
     return fit_pipeline(train, label, fit_features(train, features, categorical), linear(reg, mix))
 
 
-def compare_solvers(rows: DataFrame, features: Sequence[str], label: str, reg: float) -> DataFrame:
+def linear_fitter(reg: float, mix: float = 0.0, **options) -> Fitter:
+    """A way to fit ``linear`` in a comparison."""
+    return lambda experiment: experiment.fit(linear(reg, mix, **options))
+
+
+def glm_fitter(family: glm.Family, reg: float, max_iter: int = glm.MAX_ITER) -> Fitter:
+    """A way to fit a generalized linear model, under its usual link, in a comparison."""
+    return lambda experiment: glm.fit(experiment, family, reg=reg, max_iter=max_iter)[0]
+
+
+def compare_solvers(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    reg: float,
+    categorical: Sequence[str] = (),
+) -> DataFrame:
     """The errors of lasso and elastic net by OWL-QN, and of ridge by L-BFGS and by IRLS."""
-    estimators = {
-        "l1_owlqn": linear(reg, mix=1.0),
-        "elastic_net_owlqn": linear(reg, mix=0.5),
-        "l2_lbfgs": linear(reg, solver="l-bfgs"),
-        "l2_irls": GeneralizedLinearRegression(family="gaussian", solver="irls", regParam=reg),
+    fitters = {
+        "l1_owlqn": linear_fitter(reg, mix=1.0),
+        "elastic_net_owlqn": linear_fitter(reg, mix=0.5),
+        "l2_lbfgs": linear_fitter(reg, solver="l-bfgs"),
+        "l2_irls": glm_fitter(glm.GAUSSIAN, reg),
     }
-    errors = _errors(rows, label, fit_features(training_rows(rows), features), estimators)
+    errors = _errors(rows, label, fit_features(training_rows(rows), features, categorical), fitters)
     results = [
         (setting, scores.get("train_rmse"), scores.get("test_rmse"))
         for setting, scores in errors.items()
@@ -63,36 +82,36 @@ def compare_scaling(
     features: Sequence[str],
     label: str,
     continuous: Sequence[str],
-    estimators: Mapping[str, Estimator],
+    fitters: Mapping[str, Fitter],
+    categorical: Sequence[str] = (),
 ) -> DataFrame:
-    """Each estimator's test error with the ``continuous`` features as they are and standardized."""
+    """Each model's errors with the ``continuous`` features as they are and standardized.
+
+    The ``categorical`` features are indicators either way.
+    """
     with cached(rows.select(SIDE, *map(column, [*features, label]))) as typed:
-        train = training_rows(typed)
-        preparations = {
-            False: fit_features(train, features),
-            True: fit_features(train, features, standardized=continuous),
-        }
 
-        def errors_under(preparation: PipelineModel) -> dict[str, Scores]:
-            own = {name: estimator.copy() for name, estimator in estimators.items()}
-            return _errors(typed, label, preparation, own)
+        def errors_with(standardized: Sequence[str]) -> dict[str, Scores]:
+            preparation = fit_features(training_rows(typed), features, categorical, standardized)
+            return _errors(typed, label, preparation, fitters)
 
-        outcomes = side_by_side(rows.sparkSession, errors_under, preparations.values())
+        outcomes = side_by_side(rows.sparkSession, errors_with, [(), continuous])
     results = [
-        (name, standardized, scores.get("test_rmse"))
-        for standardized, errors in zip(preparations, outcomes)
+        (name, scaled, scores["test_rows"] or 0, scores.get("train_rmse"), scores.get("test_rmse"))
+        for scaled, errors in zip((False, True), outcomes)
         for name, scores in errors.items()
     ]
-    schema = "model string, standardized boolean, test_rmse double"
+    schema = (
+        "model string, standardized boolean, test_rows bigint, train_rmse double, test_rmse double"
+    )
     return from_rows(rows.sparkSession, results, schema)
 
 
 def _errors(
-    rows: DataFrame, label: str, preparation: PipelineModel, estimators: Mapping[str, Estimator]
+    rows: DataFrame, label: str, preparation: PipelineModel, fitters: Mapping[str, Fitter]
 ) -> dict[str, Scores]:
-    """Each estimator's errors on both sides; none at all when there is nothing to train on."""
+    """Each model's rows and errors on both sides; no errors when there is nothing to train on."""
     with prepare(rows, label, preparation) as experiment:
-        if not experiment.train_rows:
-            return {name: {} for name in estimators}
-        models = experiment.fit_all(estimators.values())
-        return dict(zip(estimators, experiment.measure(models, RMSE)))
+        models = experiment.side_by_side(lambda fit: fit(experiment), fitters.values())
+        wanted = [ROWS, RMSE] if experiment.train_rows else [ROWS]
+        return dict(zip(fitters, experiment.measure(models, *wanted)))

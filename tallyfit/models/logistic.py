@@ -1,5 +1,6 @@
 """Logistic classifiers for numeric, categorical and text features."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
@@ -32,7 +33,7 @@ class Penalty:
     mix: float = 0.0
     standardized: bool = True
 
-    def at(self, weights: Sequence[float], deviations: np.ndarray) -> float:
+    def at(self, weights: Sequence[float], deviations: np.ndarray | float) -> float:
         """The penalty's value at weights in the features' own units."""
         u = np.multiply(weights, deviations if self.standardized else 1.0)
         return float(self.reg * (self.mix * np.abs(u).sum() + (1 - self.mix) * (u @ u) / 2))
@@ -81,15 +82,14 @@ def fit_multiclass(
     The model remembers the names and adds ``predicted_class``.
     """
     labeled = train.where(column(label).isNotNull())
-    levels = categories.local_levels(labeled, [label])
-    if levels is None:
-        raise ValueError(f"{label!r} has more than {categories.MAX_LOCAL_CATEGORIES} classes")
+    indexers, _ = categories.fit_indexers(labeled, [label])
     index = label + categories.INDEX_SUFFIX
-    indexed = PipelineModel(categories.indexer_stages(labeled, levels)).transform(labeled)
+    indexed = PipelineModel(indexers).transform(labeled)
     # The indexer's metadata would announce one more class, for unseen values.
     numbered = indexed.withMetadata(index, {})
     model = fit_logistic(numbered, features, index, penalty, family="multinomial")
-    classes = [level.removeprefix(categories.LEVEL_PREFIX) for level in levels[label]]
+    levels = categories.levels_of(indexers)[label]
+    classes = [level.removeprefix(categories.LEVEL_PREFIX) for level in levels]
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel([*model.stages, namer])
 
@@ -129,17 +129,28 @@ def score_binary(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
 
+def predict_classes(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add the ``predicted_class`` of a ``fit_multiclass`` model; null if it knows no class."""
+    predicted = F.get(_classes(model), F.col("prediction").cast("int")).alias("predicted_class")
+    scored = PipelineModel(model.stages[:-1]).transform(df)
+    return scored.select(*map(column, df.columns), predicted)
+
+
 def score_classes(model: PipelineModel, df: DataFrame) -> DataFrame:
     """A row per input row and ``candidate`` class of a ``fit_multiclass`` model."""
-    classes = F.lit(model.stages[-1].getLabels())
-    chances = F.posexplode(vector_to_array(F.col("probability"))).alias("_class", "_chance")
     return (
-        model.transform(df)
-        .select("*", chances)
+        PipelineModel(model.stages[:-1])
+        .transform(df)
+        .withColumn("probability", vector_to_array(F.col("probability")))
+        .select("*", F.posexplode(_classes(model)).alias("_class", "_name"))
         .select(
             *map(column, df.columns),
-            F.get(classes, "_class").alias("candidate"),
-            F.col("_chance").alias("probability"),
+            F.col("_name").alias("candidate"),
+            F.get("probability", "_class").alias("probability"),
             (F.col("_class") == F.col("prediction")).alias("is_predicted"),
         )
     )
+
+
+def _classes(model: PipelineModel) -> Column:
+    return F.from_json(F.lit(json.dumps(model.stages[-1].getLabels())), "array<string>")

@@ -73,7 +73,7 @@ def cross_validate(
 
     models = {}
     tasks = product(range(folds), _differing_only_in_cap(settings))
-    for fitted in side_by_side(spark, fit_family, tasks, parallelism):
+    for fitted in experiment.side_by_side(fit_family, tasks, parallelism):
         models |= fitted
 
     def grade_fold(fold: int) -> list[float | None]:

@@ -7,11 +7,12 @@ A category of any type is identified by its *level*: its text behind ``LEVEL_PRE
 there because MLlib's encoder refuses empty text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel
+from pyspark.ml.util import MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -26,6 +27,30 @@ INDEX_SUFFIX = "_index"
 _LEVEL_SUFFIX = "_level"
 
 
+class JoinIndexer(Transformer, MLWritable):
+    """Like a ``StringIndexerModel``, but by a join with a table of ``level`` and ``place``."""
+
+    def __init__(self, name: str, numbering: DataFrame, size: int) -> None:
+        super().__init__()
+        self.name, self.numbering, self.size = name, numbering, size
+
+    def levels(self) -> list[str]:
+        """The levels in order, for naming the weights that a model has for each of them."""
+        return self.numbering.orderBy("place").toArrow()["level"].to_pylist()
+
+    def write(self) -> MLWriter:
+        """A saved model must outlive the table, so it gets the levels beside their weights."""
+        return _map_indexer(self.name, self.levels()).write()
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        keyed = df.withColumn("_level", column(self.name + _LEVEL_SUFFIX))
+        joined = lookup(keyed, self.numbering.toDF("_level", "_place"), ["_level"])
+        index = F.coalesce("_place", F.lit(self.size)).cast("double")
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": self.size + 1}}
+        named = index.alias(self.name + INDEX_SUFFIX, metadata=metadata)
+        return joined.select(*map(column, df.columns), named)
+
+
 def index_strings(
     df: DataFrame, train: DataFrame, names: Sequence[str], max_local: int = MAX_LOCAL_CATEGORIES
 ) -> DataFrame:
@@ -55,65 +80,67 @@ def one_hot(
     return indexed.withColumns(vector).drop(*indices)
 
 
-def local_levels(
+def fit_indexers(
     train: DataFrame,
     names: Sequence[str],
     by_frequency: bool = False,
+    spare_last: bool = False,
     max_local: int = MAX_LOCAL_CATEGORIES,
-) -> dict[str, list[str | None]] | None:
-    """Each column's levels in order, with null last; None if there are more than ``max_local``."""
-    counts = _count_levels(train, names).limit(max_local + 1)
-    rows = counts.orderBy(*_order(by_frequency)).select("name", "level").collect()
+) -> tuple[list[Transformer], dict[str, int]]:
+    """Stages that add ``<name>_index``, and how many levels each column numbers.
+
+    Null and unseen values get the number after those. With ``spare_last``, a column without nulls
+    in training leaves its last level unnumbered, so that some training rows have that number too.
+    """
+    counts = _count_levels(train, names)
+    rows = counts.limit(max_local + 1).orderBy(*_order(by_frequency)).collect()
     if len(rows) > max_local:
-        return None
-    levels = {name: [] for name in names}
-    for name, level in rows:
-        levels[name].append(level)
+        indexers = _join_indexers(with_position(counts, *_order(by_frequency)), spare_last)
+        sizes = {indexer.name: indexer.size for indexer in indexers}
+    else:
+        levels = {name: [row.level for row in rows if row.name == name] for name in names}
+        known = {
+            name: own[:-1] if spare_last or None in own[-1:] else own
+            for name, own in levels.items()
+        }
+        indexers = [_map_indexer(name, own) for name, own in known.items()]
+        sizes = {name: len(own) for name, own in known.items()}
+    texts = (f"{_level_sql(train, name)} AS {quote(name + _LEVEL_SUFFIX)}" for name in names)
+    speller = SQLTransformer(statement=f"SELECT *, {', '.join(texts)} FROM __THIS__")
+    return [speller, *indexers], sizes
+
+
+def levels_of(stages: Sequence[Transformer]) -> dict[str, list[str]]:
+    """The numbered levels of each column that some of the stages index."""
+    levels = {stage.name: stage.levels() for stage in stages if isinstance(stage, JoinIndexer)}
+    for stage in stages:
+        if isinstance(stage, StringIndexerModel):
+            levels[stage.getOutputCol().removesuffix(INDEX_SUFFIX)] = list(stage.labelsArray[0])
     return levels
 
 
-def indexer_stages(train: DataFrame, levels: Mapping[str, Sequence[str]]) -> list[Transformer]:
-    """Stages that add ``<name>_index``: the place among the column's levels, or one past them."""
-    texts = (f"{_level_sql(train, name)} AS {quote(name + _LEVEL_SUFFIX)}" for name in levels)
-    indexers = (
-        StringIndexerModel.from_labels(
-            list(known), quote(name + _LEVEL_SUFFIX), name + INDEX_SUFFIX, handleInvalid="keep"
-        )
-        for name, known in levels.items()
-    )
-    return [SQLTransformer(statement=f"SELECT *, {', '.join(texts)} FROM __THIS__"), *indexers]
-
-
 def _index(
     df: DataFrame, train: DataFrame, names: Sequence[str], by_frequency: bool, max_local: int
 ) -> tuple[DataFrame, list[int]]:
     """The table with its index columns, and each column's number of training values."""
-    levels = local_levels(train, names, by_frequency, max_local)
-    if levels is None:
-        return _index_by_join(df, train, names, by_frequency)
-    known = {name: [level for level in levels[name] if level is not None] for name in names}
-    indexed = PipelineModel(indexer_stages(train, known)).transform(df)
+    stages, sizes = fit_indexers(train, names, by_frequency, max_local=max_local)
     indices = (column(name + INDEX_SUFFIX).cast("int") for name in names)
-    return indexed.select(*map(column, df.columns), *indices), list(map(len, known.values()))
+    indexed = PipelineModel(stages).transform(df).select(*map(column, df.columns), *indices)
+    return indexed, [sizes[name] for name in names]
 
 
-def _index_by_join(
-    df: DataFrame, train: DataFrame, names: Sequence[str], by_frequency: bool
-) -> tuple[DataFrame, list[int]]:
-    counts = _count_levels(train, names).where(F.col("level").isNotNull())
-    ranked = with_position(counts, *_order(by_frequency))
-    blocks = ranked.groupBy("name").agg(F.min("position"), F.count("*")).collect()
-    starts = dict.fromkeys(names, 0) | {name: start for name, start, _ in blocks}
-    sizes = dict.fromkeys(names, 0) | {name: size for name, _, size in blocks}
-
-    for name in names:
-        numbering = ranked.where(F.col("name") == name).select(
-            F.col("level").alias("_level"), (F.col("position") - starts[name]).alias("_place")
-        )
-        keyed = df.withColumn("_level", F.expr(_level_sql(train, name)))
-        index = F.coalesce("_place", F.lit(sizes[name])).cast("int").alias(name + INDEX_SUFFIX)
-        df = lookup(keyed, numbering, ["_level"]).select(*map(column, df.columns), index)
-    return df, list(sizes.values())
+def _map_indexer(name: str, levels: list[str]) -> StringIndexerModel:
+    source, target = quote(name + _LEVEL_SUFFIX), name + INDEX_SUFFIX
+    return StringIndexerModel.from_labels(levels, source, target, handleInvalid="keep")
+
+
+def _join_indexers(ranked: DataFrame, spare_last: bool) -> list[JoinIndexer]:
+    numbered = F.count("*") - 1 if spare_last else F.count("level")
+    indexers = []
+    for name, start, size in ranked.groupBy("name").agg(F.min("position"), numbered).collect():
+        places = ranked.select("level", (F.col("position") - start).alias("place"))
+        indexers.append(JoinIndexer(name, places.where(F.col("place").between(0, size - 1)), size))
+    return indexers
 
 
 def _count_levels(train: DataFrame, names: Sequence[str]) -> DataFrame:

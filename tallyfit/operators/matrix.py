@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfit.functions.names import column
 from tallyfit.functions.vectors import StoredVector
@@ -31,6 +33,27 @@ def unpack(df: DataFrame, name: str, vector: StoredVector = StoredVector()) -> D
     return df.withColumns({ours: parts[theirs] for ours, theirs in fields.items()}).drop(name)
 
 
+def pack(
+    df: DataFrame, width: int, name: str = "features", vector: StoredVector = StoredVector()
+) -> DataFrame:
+    """The rows with a valid vector of one width, which becomes an MLlib vector of the same form.
+
+    A sparse vector stays sparse, so the cost follows the stored values and not the width.
+    """
+    parts = F.struct(
+        vector.is_dense().cast("tinyint").alias("type"),
+        F.when(~vector.is_dense(), width).alias("size"),
+        F.col(vector.indices).alias("indices"),
+        F.col(vector.entries).cast("array<double>").alias("values"),
+    )
+    # The JSON reader is the one built-in way to a sparse vector, and it returns doubles unchanged.
+    as_text = F.to_json(F.struct(parts.alias("vector")))
+    packed = F.from_json(as_text, StructType().add("vector", VectorUDT()))["vector"]
+    rows = df.where(vector.is_valid() & (vector.width() == width)).withColumn(name, packed)
+    sized = rows.withMetadata(name, {"ml_attr": {"num_attrs": width}})
+    return sized.drop(vector.dim, vector.indices, vector.entries)
+
+
 def to_dense(df: DataFrame, vector: StoredVector = StoredVector()) -> DataFrame:
     """The rows with a valid vector, which becomes the array ``features``."""
     dense = df.where(vector.is_valid()).withColumn("features", vector.dense())

@@ -6,12 +6,18 @@ One scan gives them for any number of groups, and groups can be pooled afterward
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
+from tallyfit.sources.tables import from_rows
+from tallyfit.sources.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -85,3 +91,31 @@ def moments_by(df: DataFrame, names: Sequence[str], by: str, groups: Sequence) -
     for row in covariance_rows(df, names, [by]).collect():
         rows[row[by]].append(row)
     return [Moments.from_rows(names, rows[group]) for group in groups]
+
+
+def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every pair of many finite columns, by their positions from 1.
+
+    It is null if either column is constant. Tasks add up outer products of whole rows, which for
+    dozens of columns costs far less than an aggregate for each pair.
+    """
+    values = array_to_vector(F.array(*(column(name).cast("double") for name in names)))
+    count, varies = 0, np.zeros(len(names), bool)
+    with cached(df.select(values.alias("raw"))) as vectors:
+        summary = Summarizer.metrics("count", "min", "max", "std").summary(F.col("raw"))
+        for _, (count, low, high, deviation) in vectors.groupBy(F.lit(True)).agg(summary).collect():
+            varies = (low.toArray() < high.toArray()) & (deviation.toArray() > 0)
+        if varies.any():
+            # MLlib takes a variance below a fixed bound for zero, whatever the column's unit.
+            scales = 1 / np.where(varies, deviation.toArray(), np.inf)
+            scaler = ElementwiseProduct(scalingVec=scales, inputCol="raw", outputCol="scaled")
+            matrix = Correlation.corr(scaler.transform(vectors), "scaled").first()[0].toArray()
+    results = [
+        (a + 1, b + 1, names[a], names[b], matrix[a, b] if varies[a] and varies[b] else None, count)
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    schema = (
+        "position_a int, position_b int, name_a string, name_b string, "
+        "correlation double, rows_used bigint"
+    )
+    return from_rows(df.sparkSession, results, schema)

@@ -1,4 +1,4 @@
-"""Running totals over a table, or over groups of any size, without one task seeing a whole group."""
+"""Running totals over a table, or over groups of any size, with no task seeing a whole group."""
 
 from collections.abc import Mapping, Sequence
 

@@ -60,6 +60,20 @@ def bad_rows(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     return bad.withColumn("problems", problems).drop("_numbers")
 
 
+def with_integer_key(records: DataFrame, key: str, quarantine: str | None = None) -> DataFrame:
+    """The records whose key cell is a whole number, with the key as a ``bigint``.
+
+    The others are stored unchanged at the ``quarantine`` path, if there is one.
+    """
+    cell = column(key).cast("string")
+    # A column of ids that type inference has taken for doubles spells them like 7.0 or 1.2E7.
+    whole = F.when(to_number(cell) % 1 == 0, to_number(cell).try_cast("bigint"))
+    typed = F.coalesce(cell.try_cast("bigint"), whole)
+    if quarantine:
+        write_table(records.where(typed.isNull()), quarantine)
+    return filter_computed(records.withColumn(key, typed), column(key).isNotNull())
+
+
 def validate(df: DataFrame, rules: Mapping[str, Rule], quarantine_path: str) -> DataFrame:
     """Store the rows that have a bad cell, and return each column's count of cells by verdict.
 

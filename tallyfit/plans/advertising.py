@@ -16,7 +16,16 @@ from tallyfit.models.inspection import coefficients
 from tallyfit.operators.matrix import to_labeled
 from tallyfit.operators.moments import moments, moments_by
 from tallyfit.operators.profile import profile_columns
-from tallyfit.operators.split import SIDE, TEST, TRAIN, held_out_rows, with_fold, with_side
+from tallyfit.operators.split import (
+    DEFAULT_SEED,
+    SIDE,
+    TEST,
+    TRAIN,
+    held_out_rows,
+    with_fold,
+    with_side,
+)
+from tallyfit.operators.validation import with_integer_key
 from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import read_table, write_report, write_table
 from tallyfit.sources.workspace import cached
@@ -34,15 +43,22 @@ def ad_csv_profile(spark: SparkSession, csv_path: str) -> DataFrame:
     return profile_columns(_read_export(spark, csv_path).drop(KEY), [*MEDIA, SALES])
 
 
-def ad_sales_regression(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
+def ad_sales_regression(
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Fit least squares on a CSV export, and return the held-out predictions with their error.
 
     They are stored in ``<output>/predictions``, and a profile of the input in ``<output>/profile``.
+    Rows with a damaged index belong to neither side, and are set aside in ``<output>/quarantine``.
     """
     with cached(_read_export(spark, csv_path)) as markets:
         write_report(profile_columns(markets, [*MEDIA, SALES]), f"{output}/profile")
 
-        rows = _split(markets)
+        rows = _split(with_integer_key(markets, KEY, f"{output}/quarantine"), train_share, seed)
         train, test = moments_by(rows, [*MEDIA, SALES], SIDE, [TRAIN, TEST])
         function = least_squares.solve(train)
         test_rmse = F.lit(least_squares.rmse(function, test)).cast("double")
@@ -53,10 +69,14 @@ def ad_sales_regression(spark: SparkSession, csv_path: str, output: str) -> Data
 
 
 def ad_ridge_comparison(
-    spark: SparkSession, csv_path: str, strengths: Sequence[float] = RIDGE_STRENGTHS
+    spark: SparkSession,
+    csv_path: str,
+    strengths: Sequence[float] = RIDGE_STRENGTHS,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare the held-out error of the sales model under several ridge strengths."""
-    rows = _split(_read_export(spark, csv_path))
+    rows = _split(with_integer_key(_read_export(spark, csv_path), KEY), train_share, seed)
     return least_squares.compare_ridge(rows, MEDIA, SALES, strengths)
 
 
@@ -81,25 +101,36 @@ def ad_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_ridge_cross_validation(
-    spark: SparkSession, data_dir: str, strengths: Sequence[float] = RIDGE_STRENGTHS, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    strengths: Sequence[float] = RIDGE_STRENGTHS,
+    folds: int = 5,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose the ridge strength by cross-validation, refit the winner and test it."""
-    rows = with_fold(_split(_markets(spark, data_dir)), KEY, folds)
+    rows = with_fold(_split(_markets(spark, data_dir), train_share, seed), KEY, folds, seed)
     return least_squares.cross_validate_ridge(rows, MEDIA, SALES, strengths, folds)
 
 
-def glm_gaussian_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_gaussian_links(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare Gaussian models of positive sales under the identity, log and inverse links."""
-    return _compare_links(spark, data_dir, glm.GAUSSIAN)
+    return _compare_links(spark, data_dir, glm.GAUSSIAN, train_share, seed)
 
 
-def glm_gamma_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_gamma_links(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare gamma models of positive sales under the inverse, identity and log links."""
-    return _compare_links(spark, data_dir, glm.GAMMA)
+    return _compare_links(spark, data_dir, glm.GAMMA, train_share, seed)
 
 
-def _compare_links(spark: SparkSession, data_dir: str, family: glm.Family) -> DataFrame:
-    rows = _split(_markets(spark, data_dir).where(F.col(SALES) > 0))
+def _compare_links(
+    spark: SparkSession, data_dir: str, family: glm.Family, train_share: float, seed: int
+) -> DataFrame:
+    rows = _split(_markets(spark, data_dir).where(F.col(SALES) > 0), train_share, seed)
     return glm.compare_links(rows, MEDIA, SALES, family)
 
 
@@ -114,7 +145,7 @@ def _read_export(spark: SparkSession, csv_path: str) -> DataFrame:
         raise ValueError(f"expected the columns {names}, but found {export.columns}")
     # Inference settles on text for a column that is empty or has a damaged cell.
     measures = (F.col(name).try_cast("double") for name in names[1:])
-    return export.toDF(*names).select(F.col(KEY).cast("bigint"), *measures)
+    return export.toDF(*names).select(KEY, *measures)
 
 
 def _markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +156,5 @@ def _usable(markets: DataFrame) -> DataFrame:
     return markets.where(all_finite([*MEDIA, SALES]))
 
 
-def _split(markets: DataFrame) -> DataFrame:
-    return with_side(_usable(markets), KEY, TRAIN_SHARE)
+def _split(markets: DataFrame, train_share: float, seed: int) -> DataFrame:
+    return with_side(_usable(markets), KEY, train_share, seed)

@@ -1,7 +1,8 @@
 """Hourly demand for rental bikes, from an untyped CSV or the all-text ``bike_hours`` table.
 
 Models use the records whose features are numbers and whose count isn't negative. ``casual`` and
-``registered`` add up to the label, so they are never features.
+``registered`` add up to the label, so they are never features. A CSV record whose ``instant`` is
+damaged belongs to neither side; jobs store such records at ``quarantine``, if that is given.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,8 @@ from tallyfit.operators.categories import one_hot
 from tallyfit.operators.columns import cast_numbers, column_range
 from tallyfit.operators.rows import filter_computed, filter_present
 from tallyfit.operators.scaling import standardize, standardized_name
-from tallyfit.operators.split import SIDE, held_out_rows, training_rows, with_side
-from tallyfit.operators.validation import Rule, validate
+from tallyfit.operators.split import DEFAULT_SEED, SIDE, held_out_rows, training_rows, with_side
+from tallyfit.operators.validation import Rule, validate, with_integer_key
 from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import from_rows, read_table
 from tallyfit.sources.workspace import cached, new_folder
@@ -74,15 +75,19 @@ def bike_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.select(KEY, features, F.col(RENTALS).alias("label"))
 
 
-def bike_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_one_hot(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Encode the eight codes as one sparse indicator vector, learned from the training rows."""
-    rows = with_side(_complete(_records(spark, data_dir), CODES), KEY, TRAIN_SHARE)
+    rows = with_side(_complete(_records(spark, data_dir), CODES), KEY, train_share, seed)
     return one_hot(rows, training_rows(rows), CODES).select(KEY, SIDE, "width", "slots")
 
 
-def bike_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_standardized(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Standardize the weather measures of both sets with the training set's statistics."""
-    rows = with_side(_complete(_records(spark, data_dir), MEASURES), KEY, TRAIN_SHARE)
+    rows = with_side(_complete(_records(spark, data_dir), MEASURES), KEY, train_share, seed)
     scaled = standardize(rows, training_rows(rows), MEASURES)
     return scaled.select(KEY, SIDE, *map(standardized_name, MEASURES))
 
@@ -109,9 +114,15 @@ def bike_demand_factors(spark: SparkSession, data_dir: str, reg: float = REG) ->
     return coefficients(spark, LinearFunction.of(model))
 
 
-def bike_errors_by_hour(spark: SparkSession, data_dir: str, reg: float = REG) -> DataFrame:
+def bike_errors_by_hour(
+    spark: SparkSession,
+    data_dir: str,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Show at which hours of the day the Poisson model errs on held-out records."""
-    rows = _demand(_records(spark, data_dir))
+    rows = with_side(_demand(_records(spark, data_dir)), KEY, train_share, seed)
     model = glm.fit_glm(training_rows(rows), FEATURES, RENTALS, glm.POISSON, reg=reg)
     scored = model.transform(held_out_rows(rows))
     return scored.groupBy("hr").agg(
@@ -122,27 +133,43 @@ def bike_errors_by_hour(spark: SparkSession, data_dir: str, reg: float = REG) ->
     )
 
 
-def glm_poisson_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_poisson_links(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare Poisson models of rentals on the weather under the log, identity and sqrt links."""
-    rows = _demand(_records(spark, data_dir), WEATHER)
+    rows = with_side(_demand(_records(spark, data_dir), WEATHER), KEY, train_share, seed)
     return glm.compare_links(rows, WEATHER, RENTALS, glm.POISSON)
 
 
 def bike_poisson_regression(
-    spark: SparkSession, csv_path: str, reg: float = REG, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    reg: float = REG,
+    multiline: bool = False,
+    quarantine: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit a Poisson demand model on a CSV, and return its weights and held-out error."""
-    function, scores = _graded_poisson(_demand(read_csv(spark, csv_path, multiline=multiline)), reg)
+    rows = with_side(_csv_demand(spark, csv_path, multiline, quarantine), KEY, train_share, seed)
+    function, scores = _graded_poisson(rows, reg)
     results = [(term, weight, scores["test_rmse"]) for term, weight in function.terms()]
     return from_rows(spark, results, "term string, weight double, test_rmse double")
 
 
 def bike_poisson_one_hot(
-    spark: SparkSession, csv_path: str, reg: float = REG, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    reg: float = REG,
+    multiline: bool = False,
+    quarantine: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Measure how much the Poisson model gains from treating the codes as categories."""
     codings = {"numeric": (), "one_hot": CODES}
-    with cached(_demand(read_csv(spark, csv_path, multiline=multiline))) as rows:
+    rows = with_side(_csv_demand(spark, csv_path, multiline, quarantine), KEY, train_share, seed)
+    with cached(rows):
 
         def grade(coding: str) -> tuple:
             _, scores = _graded_poisson(rows, reg, codings[coding])
@@ -153,25 +180,51 @@ def bike_poisson_one_hot(
 
 
 def bike_solver_comparison(
-    spark: SparkSession, csv_path: str, reg: float = REG, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    reg: float = REG,
+    multiline: bool = False,
+    quarantine: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare lasso, elastic-net and two ridge fits, each with its own optimizer."""
-    rows = _demand(read_csv(spark, csv_path, multiline=multiline))
+    rows = with_side(_csv_demand(spark, csv_path, multiline, quarantine), KEY, train_share, seed)
     return linear.compare_solvers(rows, FEATURES, RENTALS, reg)
 
 
 def bike_scaling_comparison(
-    spark: SparkSession, csv_path: str, reg: float = REG, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    reg: float = REG,
+    multiline: bool = False,
+    quarantine: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare Poisson and linear models with and without standardized weather measures."""
-    estimators = {
-        "poisson": glm.POISSON.estimator(reg=reg),
-        "l1": linear.linear(reg, mix=1.0),
-        "elastic_net": linear.linear(reg, mix=0.5),
-        "l2": linear.linear(reg),
-    }
-    rows = _demand(read_csv(spark, csv_path, multiline=multiline))
-    return linear.compare_scaling(rows, FEATURES, RENTALS, MEASURES, estimators)
+    rows = with_side(_csv_demand(spark, csv_path, multiline, quarantine), KEY, train_share, seed)
+    errors = linear.compare_scaling(rows, FEATURES, RENTALS, MEASURES, _demand_models(reg))
+    return errors.select("model", "standardized", "test_rmse")
+
+
+def bike_prepared_comparison(
+    spark: SparkSession,
+    csv_path: str,
+    reg: float = REG,
+    multiline: bool = False,
+    quarantine: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = glm.MAX_ITER,
+) -> DataFrame:
+    """Compare Poisson and linear models on one-hot codes, with raw and with standardized measures.
+
+    ``max_iter`` caps the scans of a Poisson fit. A linear fit needs only one.
+    """
+    rows = with_side(_csv_demand(spark, csv_path, multiline, quarantine), KEY, train_share, seed)
+    models = _demand_models(reg, max_iter)
+    return linear.compare_scaling(rows, FEATURES, RENTALS, MEASURES, models, categorical=CODES)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,13 +233,28 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _complete(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The key and the named columns as doubles, for the records in which all are numbers."""
-    typed = cast_numbers(records.select(F.col(KEY).cast("bigint"), *names), names)
+    typed = cast_numbers(records.select(KEY, *names), names)
     return filter_present(typed, *names)
 
 
 def _demand(records: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    usable = filter_computed(_complete(records, [*features, RENTALS]), F.col(RENTALS) >= 0)
-    return with_side(usable, KEY, TRAIN_SHARE)
+    return filter_computed(_complete(records, [*features, RENTALS]), F.col(RENTALS) >= 0)
+
+
+def _csv_demand(
+    spark: SparkSession, csv_path: str, multiline: bool, quarantine: str | None
+) -> DataFrame:
+    records = read_csv(spark, csv_path, multiline=multiline)
+    return _demand(with_integer_key(records, KEY, quarantine))
+
+
+def _demand_models(reg: float, max_iter: int = glm.MAX_ITER) -> dict[str, linear.Fitter]:
+    return {
+        "poisson": linear.glm_fitter(glm.POISSON, reg, max_iter),
+        "l1": linear.linear_fitter(reg, mix=1.0),
+        "elastic_net": linear.linear_fitter(reg, mix=0.5),
+        "l2": linear.linear_fitter(reg),
+    }
 
 
 def _graded_poisson(
@@ -194,6 +262,6 @@ def _graded_poisson(
 ) -> tuple[LinearFunction, Scores]:
     preparation = fit_features(training_rows(rows), FEATURES, categorical)
     with prepare(rows, RENTALS, preparation) as experiment:
-        model = experiment.fit(glm.POISSON.estimator(reg=reg))
+        model, _ = glm.fit(experiment, glm.POISSON, reg=reg)
         (scores,) = experiment.measure([model], ROWS, RMSE)
     return LinearFunction.of(experiment.pipeline(model)), scores

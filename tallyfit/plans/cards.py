@@ -13,6 +13,7 @@ from tallyfit.operators.categories import index_strings
 from tallyfit.operators.columns import cast_numbers
 from tallyfit.operators.rows import filter_computed
 from tallyfit.operators.split import DEFAULT_SEED, SIDE, held_out_rows, training_rows, with_side
+from tallyfit.operators.validation import with_integer_key
 from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import read_table, write_report, write_table
 from tallyfit.sources.workspace import cached
@@ -34,9 +35,11 @@ def card_random_split(
     return with_side(_accounts(spark, data_dir).select(KEY), KEY, train_share, seed)
 
 
-def card_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_category_index(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Replace the text categories by numbers, most frequent first in the training rows."""
-    rows = with_side(_accounts(spark, data_dir), KEY, TRAIN_SHARE)
+    rows = with_side(_accounts(spark, data_dir), KEY, train_share, seed)
     return index_strings(rows, training_rows(rows), CATEGORIES).select(
         KEY,
         SIDE,
@@ -47,15 +50,21 @@ def card_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_default_classifier(
-    spark: SparkSession, csv_path: str, output: str, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    multiline: bool = False,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Predict default from the numbers and categories of a CSV, for training and test accounts.
 
-    The scores go to ``<output>/scores`` and each side's accuracy to ``<output>/accuracy``.
+    The scores go to ``<output>/scores`` and each side's accuracy to ``<output>/accuracy``. Records
+    with a damaged id are set aside in ``<output>/quarantine``.
     """
     accounts = read_csv(spark, csv_path, multiline=multiline)
-    typed = cast_numbers(accounts.withColumn(KEY, F.col(KEY).cast("bigint")), [*AMOUNTS, DEFAULTED])
-    with cached(_labeled(typed)) as rows:
+    keyed = with_integer_key(accounts, KEY, f"{output}/quarantine")
+    with cached(_labeled(cast_numbers(keyed, [*AMOUNTS, DEFAULTED]), train_share, seed)) as rows:
         scored = score_binary(_fit_default_model(rows, Penalty()), rows).select(
             KEY, SIDE, F.col(DEFAULTED).cast("int"), "probability", "prediction"
         )
@@ -65,27 +74,40 @@ def card_default_classifier(
     return scores
 
 
-def card_default_factors(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
+def card_default_factors(
+    spark: SparkSession,
+    data_dir: str,
+    reg: float = 0.01,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """List how each number and each category moves the log-odds of default.
 
     A light L2 penalty keeps the weights of rare categories finite.
     """
-    model = _fit_default_model(_labeled(_accounts(spark, data_dir)), Penalty(reg))
+    rows = _labeled(_accounts(spark, data_dir), train_share, seed)
+    model = _fit_default_model(rows, Penalty(reg))
     return coefficients(spark, LinearFunction.of(model))
 
 
-def glm_binomial_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_binomial_links(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare binomial models of default under the logit, probit and cloglog links."""
-    rows = _labeled(_accounts(spark, data_dir))
+    rows = _labeled(_accounts(spark, data_dir), train_share, seed)
     return glm.compare_links(rows, AMOUNTS, DEFAULTED, glm.BINOMIAL)
 
 
 def glm_tweedie_payments(
-    spark: SparkSession, data_dir: str, variance_power: float = 1.5
+    spark: SparkSession,
+    data_dir: str,
+    variance_power: float = 1.5,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Predict held-out payments, which are often exactly zero, with a log-link Tweedie model."""
     usable = all_finite([*PAYMENT_FEATURES, PAYMENT]) & (F.col(PAYMENT) >= 0)
-    rows = with_side(_accounts(spark, data_dir).where(usable), KEY, TRAIN_SHARE)
+    rows = with_side(_accounts(spark, data_dir).where(usable), KEY, train_share, seed)
     model = glm.fit_glm(training_rows(rows), PAYMENT_FEATURES, PAYMENT, glm.tweedie(variance_power))
     return model.transform(held_out_rows(rows)).select(KEY, PAYMENT, "prediction")
 
@@ -94,9 +116,9 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_accounts")
 
 
-def _labeled(accounts: DataFrame) -> DataFrame:
+def _labeled(accounts: DataFrame, train_share: float, seed: int) -> DataFrame:
     usable = filter_computed(accounts, all_finite(AMOUNTS) & F.col(DEFAULTED).isin(0, 1))
-    return with_side(usable, KEY, TRAIN_SHARE)
+    return with_side(usable, KEY, train_share, seed)
 
 
 def _fit_default_model(rows: DataFrame, penalty: Penalty) -> PipelineModel:

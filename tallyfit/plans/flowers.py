@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import metrics
 from tallyfit.functions.numbers import all_finite
+from tallyfit.models.evaluation import class_metrics
 from tallyfit.models.inspection import LinearFunction
-from tallyfit.models.logistic import Penalty, fit_multiclass, score_classes
-from tallyfit.operators.split import held_out_rows, training_rows, with_side
+from tallyfit.models.logistic import Penalty, fit_multiclass, predict_classes, score_classes
+from tallyfit.operators.split import DEFAULT_SEED, held_out_rows, training_rows, with_side
 from tallyfit.sources.tables import from_rows, read_table, write_report
 from tallyfit.sources.workspace import new_folder
 
@@ -19,16 +20,21 @@ REG = 0.01
 
 
 def flower_species_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, reg: float = REG
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give every fully measured flower a probability for each species.
 
     The accuracy on labeled test rows goes to ``<output>/accuracy``.
     """
-    flowers = _flowers(spark, data_dir)
+    flowers = _flowers(spark, data_dir, train_share, seed)
     model = fit_multiclass(training_rows(flowers), MEASURES, SPECIES, Penalty(reg))
 
-    report = model.transform(held_out_rows(flowers)).agg(
+    report = predict_classes(model, held_out_rows(flowers)).agg(
         F.count(SPECIES).alias("test_rows"),
         metrics.accuracy(F.col(SPECIES), F.col("predicted_class")).alias("test_accuracy"),
     )
@@ -37,14 +43,33 @@ def flower_species_classifier(
     return score_classes(model, flowers).select(KEY, "candidate", "probability", "is_predicted")
 
 
-def flower_species_weights(spark: SparkSession, data_dir: str, reg: float = REG) -> DataFrame:
+def flower_species_weights(
+    spark: SparkSession,
+    data_dir: str,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """List how each measure speaks for or against each species, per centimetre."""
-    train = training_rows(_flowers(spark, data_dir))
+    train = training_rows(_flowers(spark, data_dir, train_share, seed))
     functions = LinearFunction.per_class(fit_multiclass(train, MEASURES, SPECIES, Penalty(reg)))
     results = [(name, *term) for name, function in functions.items() for term in function.terms()]
     return from_rows(spark, results, "species string, term string, weight double")
 
 
-def _flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_species_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Give each species' precision, recall and false-positive rate on training and test rows."""
+    labeled = _flowers(spark, data_dir, train_share, seed).where(F.col(SPECIES).isNotNull())
+    model = fit_multiclass(training_rows(labeled), MEASURES, SPECIES, Penalty(reg))
+    return class_metrics(predict_classes(model, labeled), SPECIES, "predicted_class")
+
+
+def _flowers(spark: SparkSession, data_dir: str, train_share: float, seed: int) -> DataFrame:
     measured = read_table(spark, data_dir, "flower_samples").where(all_finite(MEASURES))
-    return with_side(measured, KEY, TRAIN_SHARE)
+    return with_side(measured, KEY, train_share, seed)

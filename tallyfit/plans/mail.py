@@ -9,24 +9,32 @@ import posixpath
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import column
 from tallyfit.functions.numbers import split_numbers
 from tallyfit.models import logistic, tuning
-from tallyfit.models.evaluation import ACCURACY, label_metrics
-from tallyfit.models.experiment import PARALLEL_FITS, Experiment, prepare, save_model
+from tallyfit.models.evaluation import ACCURACY, label_metrics, roc_curve
+from tallyfit.models.experiment import PARALLEL_FITS, Experiment, load_model, prepare, save_model
 from tallyfit.models.features import feature_deviations, fit_features
 from tallyfit.models.logistic import Penalty
+from tallyfit.operators.moments import correlations
 from tallyfit.operators.profile import profile_named_cells
 from tallyfit.operators.rows import filter_computed
-from tallyfit.operators.split import SIDE, training_rows, with_fold, with_side
+from tallyfit.operators.split import (
+    DEFAULT_SEED,
+    SIDE,
+    held_out_rows,
+    training_rows,
+    with_fold,
+    with_side,
+)
 from tallyfit.sources import csv
 from tallyfit.sources.tables import from_rows, write_table
 from tallyfit.sources.text import read_numbered_lines, write_text
-from tallyfit.sources.workspace import new_folder
+from tallyfit.sources.workspace import cached, new_folder
 
 DATA_FILE, NAMES_FILE = "mail_rows.parquet", "mail_names.parquet"
 KEY = "mail_id"
@@ -47,18 +55,29 @@ def mail_column_profile(
     return profile_named_cells(rows, complete, csv.column_names(sidecar, CELLS, LABEL))
 
 
+def mail_feature_correlations(
+    spark: SparkSession, data_dir: str, data_file: str = DATA_FILE, names_file: str = NAMES_FILE
+) -> DataFrame:
+    """Correlate all features with each other and the label, to spot redundant or telling ones."""
+    messages = _labeled(_named(spark, data_dir, data_file, names_file))
+    return correlations(messages, [*_features(messages), LABEL])
+
+
 def mail_prepare_sets(
     spark: SparkSession,
     data_dir: str,
     data_file: str = DATA_FILE,
     names_file: str = NAMES_FILE,
     output: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store typed, named training and test sets, and return their rows as read back.
 
     The sets are the Parquet folders ``side=train`` and ``side=test`` of ``<output>/sets``.
     """
-    stored = _store_sets(_named(spark, data_dir, data_file, names_file), output)
+    rows = _split(_named(spark, data_dir, data_file, names_file), train_share, seed)
+    stored = _store_sets(rows, output)
     features = F.array(*map(column, _features(stored))).alias("features")
     return stored.select(KEY, SIDE, features, F.col(LABEL).alias("label"))
 
@@ -70,9 +89,12 @@ def mail_spam_classifier(
     names_file: str = NAMES_FILE,
     output: str | None = None,
     reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store the sets, fit without a penalty and with L1, and give accuracies and top features."""
-    stored = _store_sets(_named(spark, data_dir, data_file, names_file), output)
+    rows = _split(_named(spark, data_dir, data_file, names_file), train_share, seed)
+    stored = _store_sets(rows, output)
     with _experiment(stored) as experiment:
         graded = logistic.compare_penalties(experiment, _none_and_l1(reg), MAX_ITER)
     results = [
@@ -91,10 +113,13 @@ def mail_penalty_comparison(
     names_file: str = NAMES_FILE,
     reg: float = REG,
     k: int = 5,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare L1, L2 and elastic-net classifiers by test accuracy and leading features."""
     penalties = {"l1": Penalty(reg, 1.0), "l2": Penalty(reg), "elastic_net": Penalty(reg, 0.5)}
-    with _experiment(_split(_named(spark, data_dir, data_file, names_file))) as experiment:
+    rows = _split(_named(spark, data_dir, data_file, names_file), train_share, seed)
+    with _experiment(rows) as experiment:
         graded = logistic.compare_penalties(experiment, penalties, MAX_ITER)
     results = [
         (penalty, position, feature, abs(weight), fit.scores["test_accuracy"])
@@ -111,26 +136,35 @@ def mail_weights(
     data_file: str = DATA_FILE,
     names_file: str = NAMES_FILE,
     reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """List every weight without a penalty and with L1, beside the objective each fit reached."""
     penalties = _none_and_l1(reg)
-    with _experiment(_split(_named(spark, data_dir, data_file, names_file))) as experiment:
+    rows = _split(_named(spark, data_dir, data_file, names_file), train_share, seed)
+    with _experiment(rows) as experiment:
         graded = logistic.compare_penalties(experiment, penalties, MAX_ITER)
         deviations = feature_deviations(training_rows(experiment.vectors))
     results = []
     for name, fit in graded.items():
         cost = penalties[name].at(fit.function.weights, deviations)
-        objective = fit.scores["train_log_loss"] + cost
+        objective = fit.scores["train_log_loss"] + cost if experiment.train_rows else None
         results += [(name, term, weight, objective) for term, weight in fit.function.terms()]
     return from_rows(spark, results, "penalty string, term string, weight double, objective double")
 
 
 def mail_unscaled_penalty(
-    spark: SparkSession, data_dir: str, data_file: str = DATA_FILE, reg: float = REG
+    spark: SparkSession,
+    data_dir: str,
+    data_file: str = DATA_FILE,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare an L2 penalty on standardized weights with one on raw weights."""
     penalties = {"standardized": Penalty(reg), "raw": Penalty(reg, standardized=False)}
-    with _experiment(_split(_unnamed(spark, data_dir, data_file))) as experiment:
+    rows = _split(_unnamed(spark, data_dir, data_file), train_share, seed)
+    with _experiment(rows) as experiment:
         # A penalty on raw weights is badly conditioned and needs room to converge.
         graded = logistic.compare_penalties(experiment, penalties, max_iter=500)
     results = [
@@ -142,15 +176,41 @@ def mail_unscaled_penalty(
 
 
 def mail_label_metrics(
-    spark: SparkSession, data_dir: str, data_file: str = DATA_FILE, reg: float = REG
+    spark: SparkSession,
+    data_dir: str,
+    data_file: str = DATA_FILE,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give the L1 classifier's precision, recall and false-positive rate per side and label."""
-    with _experiment(_split(_unnamed(spark, data_dir, data_file))) as experiment:
+    rows = _split(_unnamed(spark, data_dir, data_file), train_share, seed)
+    with _experiment(rows) as experiment:
         model = experiment.fit(logistic.logistic(Penalty(reg, 1.0)))
         report = label_metrics(model.transform(experiment.vectors))
         return from_rows(spark, report.collect(), report.schema)
 
 
+def mail_roc_curve(
+    spark: SparkSession,
+    data_dir: str,
+    data_file: str = DATA_FILE,
+    reg: float = REG,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Show what each threshold of the L1 classifier catches and wrongly flags in held-out mail.
+
+    There is a row per test message, and none unless both labels occur in training.
+    """
+    with cached(_split(_unnamed(spark, data_dir, data_file), train_share, seed)) as rows:
+        with _experiment(training_rows(rows)) as experiment:
+            model = experiment.pipeline(experiment.fit(logistic.logistic(Penalty(reg, 1.0))))
+        test = held_out_rows(rows).where(F.lit(experiment.label_range == (0, 1)))
+        scored = logistic.score_binary(model, test)
+        return roc_curve(scored.select(KEY, F.col(LABEL).cast("int").alias("label"), "probability"))
+
+
 def mail_model_selection(
     spark: SparkSession,
     data_dir: str,
@@ -161,6 +221,8 @@ def mail_model_selection(
     iteration_caps: Sequence[int] = (25, 50, 100),
     folds: int = 3,
     parallelism: int = PARALLEL_FITS,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune the classifier by cross-validation on the training side, refit the winner and test it.
 
@@ -171,8 +233,8 @@ def mail_model_selection(
         return logistic.logistic(Penalty(reg, mix), max_iter)
 
     grid = tuning.grid(mix=mixes, reg=strengths, max_iter=iteration_caps)
-    rows = with_fold(_split(_unnamed(spark, data_dir, data_file)), KEY, folds)
-    with _experiment(rows) as experiment:
+    rows = _split(_unnamed(spark, data_dir, data_file), train_share, seed)
+    with _experiment(with_fold(rows, KEY, folds, seed)) as experiment:
         search = tuning.cross_validate(experiment, classifier, grid, ACCURACY, folds, parallelism)
 
     output = output or new_folder(spark, "mail-tuning")
@@ -192,9 +254,7 @@ def mail_train_model(
     reg: float = REG,
 ) -> None:
     """Fit an L2 classifier on all labeled lines, and save it with its feature preparation."""
-    rows = _labeled(_unnamed(spark, data_dir, data_file))
-    model = logistic.fit_logistic(rows, _features(rows), LABEL, Penalty(reg))
-    save_model(spark, model, model_path)
+    _train(_unnamed(spark, data_dir, data_file), model_path, reg)
 
 
 def mail_score(
@@ -204,9 +264,7 @@ def mail_score(
 
     A line whose features are damaged keeps its row, with nulls.
     """
-    rows = _unnamed(spark, data_dir, data_file)
-    scored = logistic.score_binary(PipelineModel.load(model_path), rows)
-    return write_table(scored.select(KEY, "probability", "prediction"), f"{output}/predictions")
+    return _score(_unnamed(spark, data_dir, data_file), model_path, output)
 
 
 def mail_saved_model_scoring(
@@ -214,8 +272,19 @@ def mail_saved_model_scoring(
 ) -> DataFrame:
     """Fit and save a classifier in ``<output>/model``, then load it and score all mail."""
     output = output or new_folder(spark, "mail-scoring")
-    mail_train_model(spark, data_dir, f"{output}/model", data_file)
-    return mail_score(spark, data_dir, f"{output}/model", output, data_file)
+    messages = _unnamed(spark, data_dir, data_file)
+    _train(messages, f"{output}/model", REG)
+    return _score(messages, f"{output}/model", output)
+
+
+def _train(messages: DataFrame, model_path: str, reg: float) -> None:
+    model = logistic.fit_logistic(_labeled(messages), _features(messages), LABEL, Penalty(reg))
+    save_model(messages.sparkSession, model, model_path)
+
+
+def _score(messages: DataFrame, model_path: str, output: str) -> DataFrame:
+    scored = logistic.score_binary(load_model(messages.sparkSession, model_path), messages)
+    return write_table(scored.select(KEY, "probability", "prediction"), f"{output}/predictions")
 
 
 def _none_and_l1(reg: float) -> dict[str, Penalty]:
@@ -245,13 +314,13 @@ def _labeled(messages: DataFrame) -> DataFrame:
     return filter_computed(messages, F.col(LABEL).isin(0, 1))
 
 
-def _split(messages: DataFrame) -> DataFrame:
-    return with_side(_labeled(messages), KEY, TRAIN_SHARE)
+def _split(messages: DataFrame, train_share: float, seed: int) -> DataFrame:
+    return with_side(_labeled(messages), KEY, train_share, seed)
 
 
-def _store_sets(messages: DataFrame, output: str | None) -> DataFrame:
-    output = output or new_folder(messages.sparkSession, "mail-sets")
-    return write_table(_split(messages), f"{output}/sets", partition_by=[SIDE])
+def _store_sets(sets: DataFrame, output: str | None) -> DataFrame:
+    output = output or new_folder(sets.sparkSession, "mail-sets")
+    return write_table(sets, f"{output}/sets", partition_by=[SIDE])
 
 
 def _experiment(sets: DataFrame) -> AbstractContextManager[Experiment]:

@@ -1,11 +1,9 @@
 """Vector columns: the ``labeled_points`` and ``embeddings`` tables as matrices and model input."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.vectors import StoredVector
 from tallyfit.models.experiment import fit_pipeline
 from tallyfit.models.logistic import Penalty, logistic, score_binary
 from tallyfit.operators import matrix
@@ -40,9 +38,7 @@ def points_sparse_classifier(
     spark: SparkSession, data_dir: str, width: int = 32, reg: float = 0.01, mix: float = 0.5
 ) -> DataFrame:
     """Train an elastic-net classifier on the vectors of one width, and score all of those."""
-    dense = matrix.to_dense(_points(spark, data_dir).where(StoredVector().width() == width))
-    # MLlib packs rows into sparse blocks by itself when that is the smaller form.
-    points = dense.withColumn("features", array_to_vector(F.col("features")))
+    points = matrix.pack(_points(spark, data_dir), width)
     labeled = points.where(F.col("label").isin(0, 1))
     model = fit_pipeline(labeled, "label", PipelineModel([]), logistic(Penalty(reg, mix)))
     return score_binary(model, points).select(KEY, "probability", "prediction")

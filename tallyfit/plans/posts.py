@@ -9,10 +9,12 @@ from tallyfit.models.evaluation import confusion_counts
 from tallyfit.models.experiment import save_model
 from tallyfit.models.inspection import top_tokens
 from tallyfit.models.logistic import fit_text_classifier, score_binary
+from tallyfit.models.selection import select_slots
 from tallyfit.operators import tokens
 from tallyfit.operators.rows import spread
-from tallyfit.operators.split import SIDE, held_out_rows, training_rows, with_side
-from tallyfit.sources.tables import read_table
+from tallyfit.operators.split import DEFAULT_SEED, SIDE, held_out_rows, training_rows, with_side
+from tallyfit.sources.tables import read_stored, read_table, write_table
+from tallyfit.sources.workspace import new_folder
 
 TRAIN_TABLE, NEW_TABLE = "train_posts", "new_posts"
 NEW_SCHEMA = "post_id bigint, text string"
@@ -60,10 +62,14 @@ def post_train_model(
 
 
 def post_holdout_accuracy(
-    spark: SparkSession, data_dir: str, train_table: str = TRAIN_TABLE
+    spark: SparkSession,
+    data_dir: str,
+    train_table: str = TRAIN_TABLE,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give the classifier's confusion counts and accuracy on held-out labeled posts."""
-    posts = with_side(_labeled(spark, data_dir, train_table), KEY, TRAIN_SHARE)
+    posts = with_side(_labeled(spark, data_dir, train_table), KEY, train_share, seed)
     scored = score_binary(fit_text_classifier(training_rows(posts)), held_out_rows(posts))
 
     whole_side = Window.partitionBy(SIDE)
@@ -93,5 +99,32 @@ def post_influential_tokens(
     return top_tokens(fit_text_classifier(labeled), labeled, k, standardized=True)
 
 
+def post_store_counts(
+    spark: SparkSession,
+    data_dir: str,
+    counts_path: str,
+    train_table: str = TRAIN_TABLE,
+    width: int = tokens.DEFAULT_WIDTH,
+) -> DataFrame:
+    """Store the labeled posts as hashed counts: ``label``, ``dim``, ``indices`` and ``entries``."""
+    counted = tokens.hashed_counts(_labeled(spark, data_dir, train_table), width=width)
+    plain = counted.select("label", F.lit(width), "slots", "counts")
+    return write_table(plain.toDF("label", "dim", "indices", "entries"), counts_path)
+
+
+def post_select_slots(spark: SparkSession, counts_path: str, reg: float = 0.01) -> DataFrame:
+    """Train an L1 classifier on any stored table of sparse counts, and give each slot's weight."""
+    return select_slots(read_stored(spark, counts_path), reg).withColumnRenamed("rows", "posts")
+
+
+def post_sparse_selection(
+    spark: SparkSession, data_dir: str, output: str | None = None, reg: float = 0.01
+) -> DataFrame:
+    """Store the posts' counts in ``<output>/counts``, and from those find the useful slots."""
+    counts_path = f"{output or new_folder(spark, 'post-selection')}/counts"
+    post_store_counts(spark, data_dir, counts_path)
+    return post_select_slots(spark, counts_path, reg)
+
+
 def _labeled(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).where(F.col("label").isin(0, 1))

@@ -49,8 +49,8 @@ class Sample:
     def draws(self) -> np.ndarray:
         return np.array([draw(key) for key in self.keys])
 
-    def split(self, train_share: float) -> tuple["Sample", "Sample"]:
-        trains = self.draws / 2**32 < train_share
+    def split(self, train_share: float, seed: int = 42) -> tuple["Sample", "Sample"]:
+        trains = np.array([draw(key, seed) for key in self.keys]) / 2**32 < train_share
         return self[trains], self[~trains]
 
 
@@ -146,6 +146,23 @@ def fit_glm(x, y, variance, link: str, reg: float = 0.0) -> np.ndarray:
     return weights
 
 
+def minimize(x, loss, start: float, ridge: float = 0.0) -> np.ndarray:
+    """Newton's method with halved steps. ``loss`` gives each row's value, slope and curvature."""
+    design, ridge = np.column_stack([x, np.ones(len(x))]), np.append(np.full(x.shape[1], ridge), 0)
+    weights = np.append(np.zeros(x.shape[1]), start)
+
+    def cost(at: np.ndarray) -> float:
+        with np.errstate(all="ignore"):
+            return np.nan_to_num(loss(design @ at)[0].sum() + ridge @ at**2 / 2, nan=np.inf)
+
+    for _ in range(100):
+        _, slope, curvature = loss(design @ weights)
+        hessian = design.T * curvature @ design + np.diag(ridge)
+        step = np.linalg.solve(hessian, design.T @ slope + ridge * weights)
+        weights = min((weights - step / 2**halvings for halvings in range(30)), key=cost)
+    return weights
+
+
 def indicators(values: list, seen: list) -> np.ndarray:
     """One 0/1 column per value in ``seen``."""
     return np.array([[value == level for level in seen] for value in values], dtype=float)

@@ -5,6 +5,9 @@ import gzip
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 
 def write_lines(path: Path, lines: list[str]) -> str:
     """Write a text file, compressed if its name ends in ``.gz``."""
@@ -23,6 +26,15 @@ def write_csv(path: Path, records: list[dict], header: list[str] | None = None)
     return str(path)
 
 
+def write_altered(source: Path, target: Path, table: str, key: int, **cells) -> str:
+    """Copy a table into another data folder, changing cells of the row with the given key."""
+    original = pq.read_table(source / f"{table}.parquet")
+    name = original.column_names[0]
+    rows = [row | cells if row[name] == key else row for row in original.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{table}.parquet")
+    return str(target)
+
+
 def read_report(folder: Path) -> list[dict]:
     """The records of a report, which must be a single file."""
     (file,) = folder.glob("part-*")

@@ -8,7 +8,7 @@ from tallyfit.plans import bikes
 from tests.support import brute_force as bf
 from tests.support.awkward_tables import BIKE_COLUMNS
 from tests.support.compare import by_key
-from tests.support.files import write_csv
+from tests.support.files import write_altered, write_csv
 
 FEATURES = BIKE_COLUMNS[1:13]
 
@@ -83,6 +83,52 @@ def test_scaling_changes_only_the_poisson_model(spark, hours, export):
     assert {key: row.test_rmse for key, row in rows.items()} == approx(expected)
 
 
+def test_prepared_features_under_another_split(spark, hours, export):
+    train, _ = hours.split(0.8, seed=5)
+    blocks = [bf.indicators(hours.x[:, n], np.unique(train.x[:, n])[:-1]) for n in range(8)]
+    scaled = (hours.x - train.x.mean(axis=0))[:, 8:] / train.x[:, 8:].std(axis=0, ddof=1)
+    report = bikes.bike_prepared_comparison(spark, export, train_share=0.8, seed=5, max_iter=30)
+    rows = by_key(report, "model", "standardized")
+
+    assert len(rows) == 8
+    for standardized, measures in ((False, hours.x[:, 8:]), (True, scaled)):
+        sides = bf.Sample(hours.keys, np.column_stack([*blocks, measures]), hours.y).split(0.8, 5)
+        fits = {"poisson": (poisson_weights(sides[0]), np.exp)}
+        for model, mix in {"l1": 1.0, "elastic_net": 0.5, "l2": 0.0}.items():
+            fits[model] = bf.fit_linear(sides[0].x, sides[0].y, 0.01, mix), np.asarray
+        for model, (weights, mean_of) in fits.items():
+            errors = [bf.rmse(side.y, mean_of(bf.linear_value(weights, side.x))) for side in sides]
+            assert rows[model, standardized][2:] == approx((len(sides[1].y), *errors), rel=1e-4)
+
+
+def test_one_extreme_count_does_not_derail_the_poisson_models(spark, samples_root, tmp_path):
+    folder = write_altered(samples_root / "sf0.01", tmp_path, "bike_hours", 6, cnt="99999999")
+    export = write_csv(tmp_path / "hours.csv", bf.table(folder, "bike_hours"))
+    train, test = demand(folder, FEATURES).split(0.7)
+
+    def loss(z):
+        return np.exp(z) - train.y * z, np.exp(z) - train.y, np.exp(z)
+
+    weights = bf.minimize(train.x, loss, np.log(train.y.mean()), ridge=0.01 * train.y.sum())
+    error = bf.rmse(test.y, np.exp(bf.linear_value(weights, test.x)))
+    assert error == approx(259_760.4, abs=0.1)
+
+    rows = bikes.bike_poisson_regression(spark, export).collect()
+    assert [row.weight for row in rows] == approx(weights, abs=1e-4)
+    codings = by_key(bikes.bike_poisson_one_hot(spark, export), "coding")
+    assert [rows[0].test_rmse, codings["numeric"].test_rmse] == approx([error] * 2, rel=1e-4)
+    assert np.isfinite(codings["one_hot"].test_rmse)
+
+
+def test_a_damaged_key_is_quarantined(spark, sample_dir, hours, tmp_path):
+    records = bf.table(sample_dir, "bike_hours")
+    damaged = [records[0] | {"instant": key} for key in ("12x", "1.5", "a\nb")]
+    export, aside = write_csv(tmp_path / "hours.csv", records + damaged), str(tmp_path / "aside")
+    report = bikes.bike_poisson_regression(spark, export, multiline=True, quarantine=aside)
+    assert report.first().test_rmse == approx(poisson_error(hours))
+    assert {row.instant for row in spark.read.parquet(aside).collect()} == {"12x", "1.5", "a\nb"}
+
+
 def test_lasso_path_reaches_each_minimum(spark, sample_dir, hours):
     rows = by_key(bikes.bike_lasso_path(spark, sample_dir), "mix", "reg", "term")
     assert len(rows) == 6 * 13

@@ -7,7 +7,7 @@ from pytest import approx
 from tallyfit.plans import cards
 from tests.support import brute_force as bf
 from tests.support.compare import by_key
-from tests.support.files import read_report, write_csv
+from tests.support.files import read_report, write_altered, write_csv
 
 AMOUNTS = ("credit_limit", "age", "months_late", "bill_amount", "paid_amount")
 CATEGORIES = ("education", "marital_status", "card_product")
@@ -74,6 +74,25 @@ def test_binomial_links_reach_the_maximum_likelihood(spark, sample_dir, accounts
         assert (row.train_deviance, row.test_rmse) == approx((deviance, bf.rmse(test.y, held_out)))
 
 
+def test_one_very_late_payer_does_not_derail_the_cloglog_fit(spark, samples_root, tmp_path):
+    folder = write_altered(samples_root / "sf0.01", tmp_path, "card_accounts", 1, months_late=20)
+    rows = by_key(cards.glm_binomial_links(spark, folder), "link")
+    assert rows["cloglog"].train_deviance == approx(2742.07, abs=0.01)
+    assert rows["logit"].iterations < 25 < rows["cloglog"].iterations <= 50
+
+
+def test_every_account_is_scored_however_many_categories_there_are(spark, records, tmp_path):
+    usable = dict.fromkeys(AMOUNTS, 1) | {"education": "school", "marital_status": "single"}
+    accounts = [
+        records[0] | usable | {"account_id": n, "card_product": f"p{n}", "defaulted": n % 2}
+        for n in range(75_000)
+    ]
+    export = write_csv(tmp_path / "accounts.csv", accounts)
+    scores = cards.card_default_classifier(spark, export, str(tmp_path))
+    assert scores.where("probability BETWEEN 0 AND 1").count() == 75_000
+    assert scores.where("side = 'train' AND prediction = defaulted").count() > 50_000
+
+
 def test_tweedie_model_keeps_zero_payments(spark, sample_dir, records):
     payments = bf.Sample.of(records, "account_id", AMOUNTS[:3], "paid_amount")
     train, test = payments[payments.y >= 0].split(0.7)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tallyfit.operators.moments import correlations
 from tallyfit.plans import mail
 from tests.support import brute_force as bf
 from tests.support.compare import by_key
@@ -149,3 +150,32 @@ def test_saved_model_scores_any_line_with_sound_features(
         assert {key: row.probability for key, row in rows.items()} == approx(expected, abs=1e-4)
         for row in rows.values():
             assert row.prediction == (None if row.probability is None else row.probability > 0.5)
+
+
+def test_roc_curve_follows_from_the_probabilities(spark, sample_dir, messages):
+    train, test = messages.split(0.6, seed=9)
+    rows = by_key(mail.mail_roc_curve(spark, sample_dir, train_share=0.6, seed=9), "mail_id")
+    assert set(rows) == set(test.keys)
+    chances, spam = np.array([rows[key].probability for key in test.keys]), test.y == 1
+    weights = bf.fit_logistic(train.x, train.y, 0.01, 1.0)
+    assert chances == approx(bf.sigmoid(bf.linear_value(weights, test.x)), abs=1e-3)
+
+    area = (1 + np.sign(chances[spam, None] - chances[~spam]).mean()) / 2
+    for key, label, flagged in zip(test.keys, test.y, chances >= chances[:, None]):
+        rates = flagged[spam].mean(), flagged[~spam].mean(), spam[flagged].mean(), area
+        assert (rows[key].label, *rows[key][3:]) == approx((label, *rates))
+
+
+def test_feature_correlations(spark, sample_dir, messages, names):
+    expected, named = np.corrcoef(messages.x.T, messages.y), [*names, "labels"]
+    rows = mail.mail_feature_correlations(spark, sample_dir).collect()
+    assert list(map(tuple, rows)) == [
+        (a + 1, b + 1, named[a], named[b], approx(expected[a, b], abs=1e-9), len(messages.y))
+        for a, b in zip(*np.triu_indices(58, 1))
+    ]
+
+
+def test_correlations_ignore_units_and_offsets_and_are_null_for_constants(spark):
+    rows = spark.range(100).selectExpr("id * 1e-12 AS tiny", "1e12 - id AS far", "0.1 AS fixed")
+    found = [row.correlation for row in correlations(rows, rows.columns).collect()]
+    assert found == [approx(-1), None, None]

@@ -1,18 +1,21 @@
 """Model fitting, grading and tuning on rows with planted weights."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tallyfit.models import glm, least_squares, linear, tuning
-from tallyfit.models.evaluation import ACCURACY, RMSE, Metric, label_metrics
-from tallyfit.models.experiment import prepare, save_model
+from tallyfit.models.damped_fit import fit_damped, terms_of
+from tallyfit.models.evaluation import ACCURACY, RMSE, Metric, label_metrics, roc_curve
+from tallyfit.models.experiment import fit_pipeline, load_model, prepare, save_model
 from tallyfit.models.features import fit_features
 from tallyfit.models.inspection import LinearFunction
 from tallyfit.models.logistic import (
@@ -23,6 +26,8 @@ from tallyfit.models.logistic import (
     score_binary,
     score_classes,
 )
+from tallyfit.operators.categories import JoinIndexer
+from tallyfit.operators.matrix import pack
 from tallyfit.operators.moments import moments, moments_by
 from tallyfit.operators.rows import with_metrics
 from tallyfit.operators.split import held_out_rows, training_rows, with_fold, with_side
@@ -131,6 +136,15 @@ def test_link_without_an_optimum_keeps_its_row(planted):
     assert set(report) == {"log", "identity", "sqrt"}
     assert report["log"].iterations < 50
 
+    x, y = np.array(rows_of(training_rows(rows).select("a", "spike"))).T
+    weights = bf.minimize(x[:, None], lambda z: (np.exp(z) - y * z, np.exp(z) - y, np.exp(z)), 0)
+    best, flat = (
+        2 * (y * np.log(np.where(y, y, 1) / mean) - y + mean).sum()
+        for mean in (np.exp(bf.linear_value(weights, x[:, None])), y.mean())
+    )
+    assert report["log"].train_deviance == approx(best)
+    assert all(best < report[link].train_deviance < flat for link in ("identity", "sqrt"))
+
 
 def test_tweedie_deviance_equals_mllib(planted):
     family, preparation = glm.tweedie(1.3), fit_features(planted, ["a", "b"])
@@ -158,9 +172,82 @@ def test_gradients_of_very_many_tasks_are_summed_in_a_deeper_tree(planted):
     assert deep.coefficients[0] == approx(usual.coefficients[0])
 
 
-def test_fit_without_rows_is_refused(planted):
-    with pytest.raises(ValueError, match="no training rows"):
-        fit_logistic(planted.limit(0), ["a"], "flag")
+def test_fit_without_rows_learns_nothing_and_says_so(planted, caplog):
+    model = fit_logistic(planted.limit(0), ["a"], "flag")
+    assert "no training rows" in caplog.text
+    assert_rows(score_binary(model, planted).select("probability").distinct(), [(0.5,)])
+
+
+def test_categories_coded_by_a_join_score_like_those_coded_by_a_map(spark, planted, tmp_path):
+    train, scores, functions = planted.where("events < 9"), [], []
+    for max_local in (100, 2):
+        coding = fit_features(train, ["a", "kind", "events"], ["kind", "events"], (), max_local)
+        model = fit_pipeline(train, "flag", coding, logistic(Penalty(0.01)))
+        scores.append({row.id: row.probability for row in score_binary(model, planted).collect()})
+        functions.append(dict(LinearFunction.of(model).terms()))
+    assert any(isinstance(stage, JoinIndexer) for stage in model.stages)
+    assert scores[1] == approx(scores[0]) and functions[1] == approx(functions[0])
+
+    save_model(spark, model, str(tmp_path / "model"))
+    loaded = score_binary(load_model(spark, str(tmp_path / "model")), planted).collect()
+    assert {row.id: row.probability for row in loaded} == approx(scores[0])
+
+
+def test_too_wide_a_generalized_linear_model_is_refused(spark):
+    with pytest.raises(ValueError, match="at most 4096 features, .* but there are 4999"):
+        glm.fit_glm(spark.range(5000), ["id"], "id", glm.POISSON, categorical=["id"])
+
+
+def test_the_iteration_cap_covers_both_ways_of_fitting(planted, caplog):
+    with prepare(planted, "events", fit_features(planted, ["a"]), is_split=False) as experiment:
+        assert glm.fit(experiment, glm.POISSON, max_iter=2)[1] == 2
+    assert "did not converge" in caplog.text
+
+
+@pytest.mark.parametrize("link", glm.BINOMIAL.links)
+def test_damped_steps_reach_the_optimum_that_mllib_finds(planted, link):
+    with prepare(planted, "flag", fit_features(planted, ["a"]), is_split=False) as experiment:
+        expected = terms_of(experiment.fit(glm.BINOMIAL.estimator(link)))
+        likelihood = glm.BINOMIAL.likelihood(link)
+        terms, _, converged = fit_damped(experiment.vectors, likelihood, np.zeros(2), None, 0.0, 20)
+    assert converged and terms == approx(expected, abs=1e-5)
+
+
+def test_an_unconverged_lasso_is_refused(planted, monkeypatch):
+    monkeypatch.setattr(least_squares, "_MAX_SWEEPS", 1)
+    with pytest.raises(least_squares.ConvergenceError, match="after 1 sweeps"):
+        least_squares.solve(moments(planted, [*FEATURES, "y"]), 0.05, 1.0)
+
+
+def test_wide_sparse_vectors_stay_sparse_in_the_cache(spark):
+    stored = [(n % 2, 4096, [n, 4095], [0.1 + 0.2, 1e-300]) for n in range(40)]
+    schema = "label int, dim int, indices array<int>, entries array<double>"
+    table = from_rows(spark, stored, schema)
+    with prepare(pack(table, 4096), "label", PipelineModel([]), is_split=False) as experiment:
+        vectors = {row.features for row in experiment.vectors.collect()}
+    assert all(isinstance(vector, SparseVector) for vector in vectors)
+    assert vectors == {SparseVector(*row[1:]) for row in stored}
+
+
+def test_one_copy_is_cached_and_fits_wait_for_memory(spark, monkeypatch):
+    def copies() -> int:
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    monkeypatch.setattr("tallyfit.models.experiment._storage_bytes", lambda _: 100_000_000)
+    table, before = spark.range(400_000, numPartitions=1), copies()
+    with prepare(table, "id", fit_features(table, ["id"]), is_split=False) as experiment:
+        assert copies() == before + 1
+        assert len(set(experiment.side_by_side(lambda _: threading.get_ident(), range(6)))) == 1
+    assert (copies(), experiment.fits_in_memory) == (before, 1)
+
+
+def test_roc_curve_counts_ties_as_flagged_and_as_half_a_win(spark):
+    rows = [(1, 0.9), (0, 0.5), (1, 0.5), (0, 0.1)]
+    scored = from_rows(spark, rows, "label int, probability double")
+    tie = (0.5, 1.0, 0.5, 2 / 3)
+    expected = [(1, 0.9, 0.5, 0.0, 1.0), (0, *tie), (1, *tie), (0, 0.1, 1.0, 1.0, 0.5)]
+    assert_rows(roc_curve(scored), [(*row, 0.875) for row in expected])
+    assert_rows(roc_curve(scored.where("probability > 0.5")), [(1, 0.9, 1.0, None, 1.0, None)])
 
 
 def test_sparse_l1_weights_stay_with_their_names(planted):

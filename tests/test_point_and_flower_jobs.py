@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tallyfit.models.evaluation import class_metrics
 from tallyfit.plans import flowers, points, points_sql
+from tallyfit.sources.tables import from_rows
 from tests.support import brute_force as bf
-from tests.support.compare import by_key, duck
+from tests.support.compare import assert_rows, by_key, duck
 from tests.support.files import read_report
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -64,3 +66,33 @@ def test_every_flower_gets_a_probability_for_each_species(spark, sample_dir, mea
     correct = np.mean([rows[key, name].is_predicted for key, name in zip(test.keys, test.y)])
     report = [{"test_rows": len(test.y), "test_accuracy": approx(correct)}]
     assert read_report(tmp_path / "accuracy") == report
+
+
+def test_species_metrics_under_another_split(spark, sample_dir, measured):
+    sides = measured[[name is not None for name in measured.y]].split(0.5, seed=3)
+    classes = sorted(set(sides[0].y))
+    weights = bf.fit_logistic(sides[0].x, bf.indicators(sides[0].y, classes), 0.01)
+    report = flowers.flower_species_metrics(spark, sample_dir, train_share=0.5, seed=3)
+    rows = by_key(report, "side", "species")
+    assert len(rows) == 2 * len(classes)
+    for side, sample in zip(("train", "test"), sides):
+        predicted = np.array(classes)[bf.linear_value(weights, sample.x).argmax(axis=1)]
+        accuracy = np.mean(predicted == sample.y)
+        for name in classes:
+            has, got = sample.y == name, predicted == name
+            rates = has[got].mean(), got[has].mean(), got[~has].mean(), accuracy
+            assert rows[side, name][2:] == approx((has.sum(), got.sum(), (has & got).sum(), *rates))
+
+
+def test_a_class_of_one_side_is_listed_on_both(spark):
+    scored = [("train", "a", "a"), ("test", "A ", "a"), ("test", "A ", None)]
+    table = from_rows(spark, scored, "side string, y string, guess string")
+    assert_rows(
+        class_metrics(table, "y", "guess"),
+        [
+            ("train", "a", 1, 1, 1, 1.0, 1.0, 0.0, 1.0),
+            ("train", "A ", 0, 0, 0, 0.0, 0.0, 0.0, 1.0),
+            ("test", "a", 0, 1, 0, 0.0, 0.0, 0.5, 0.0),
+            ("test", "A ", 2, 0, 0, 0.0, 0.0, 0.0, 0.0),
+        ],
+    )

@@ -120,3 +120,20 @@ def test_influential_tokens_have_the_largest_standardized_weights(spark, sample_
     rows = posts.post_influential_tokens(spark, sample_dir, k=10).collect()
     expected = dict(enumerate(sorted(sway.values(), reverse=True)[:10], 1))
     assert {row.position: sway[row.slot] for row in rows} == approx(expected)
+
+
+def test_selection_from_stored_counts_reaches_the_minimum(spark, sample_dir, labeled, tmp_path):
+    hashed = [Counter(map(bf.slot, bf.tokens(post["text"]))) for post in labeled]
+    slots = sorted(set().union(*hashed))
+    x = np.array([[counts[slot] for slot in slots] for counts in hashed], dtype=float)
+    y = np.array([post["label"] for post in labeled])
+
+    rows = by_key(posts.post_sparse_selection(spark, sample_dir, str(tmp_path)), "slot")
+
+    reached = dict(zip(slots, (x > 0).sum(axis=0))) | {-1: len(y)}
+    assert {slot: row.posts for slot, row in rows.items()} == reached
+    weights = np.array([rows[slot].weight for slot in [*slots, -1]])
+    assert rows[-1].objective == approx(bf.logistic_objective(weights, x, y, 0.01, 1.0), rel=1e-9)
+    lowest = bf.logistic_objective(bf.fit_logistic(x, y, 0.01, 1.0), x, y, 0.01, 1.0)
+    assert rows[-1].objective == approx(lowest, rel=1e-5)
+    assert "text" not in spark.read.parquet(str(tmp_path / "counts")).columns

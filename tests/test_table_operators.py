@@ -10,6 +10,7 @@ from tallyfit.operators import categories, matrix
 from tallyfit.operators.lookup import fits_broadcast, lookup
 from tallyfit.operators.ranking import top_rows, with_position
 from tallyfit.operators.rows import filter_contains, spread, with_metrics
+from tallyfit.operators.running_totals import sums_before
 from tallyfit.operators.scaling import standardize
 from tallyfit.operators.split import split, with_fold, with_side
 from tallyfit.sources.tables import from_rows, read_table
@@ -149,3 +150,12 @@ def test_inner_block_leaves_an_outer_cache_alone(spark):
         with cached(rows):
             pass
         assert rows.storageLevel.useDisk
+
+
+def test_running_totals_continue_across_ranges(spark):
+    group = F.when(F.col("id") % 10 > 0, "hot").alias("source")
+    rows = spark.range(1000).select("id", group, F.lit(2).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = sums_before(rows, {"before": "value"}, ["id"], ["source"]).collect()
+    expected = {n: 2 * (n - n // 10 - 1 if n % 10 else n // 10) for n in range(1000)}
+    assert {row.id: row.before for row in totals} == expected
