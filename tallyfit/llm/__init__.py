@@ -1,8 +1,9 @@
 """Preparing a text corpus for language-model training.
 
 The operators take a DataFrame of documents with a ``text`` and, where rows are compared, an integer
-``doc_id``. They pass all other columns through, and a column that they add replaces one of the same
-name. Intermediate tables go to the shared folder under ``spark.checkpoint.dir``.
+``doc_id``. Those that filter or annotate documents pass all other columns through, and a column
+that they add replaces one of the same name. Intermediate tables go to the shared folder under
+``spark.checkpoint.dir``.
 """
 
 import sys

@@ -35,7 +35,7 @@ class QualityRules:
     ``max_repeat_percent`` of them in repeated three-word windows. A measure's band reaches
     ``fence`` interquartile ranges beyond the quartiles of the documents that pass those, and at
     least ``margins`` beyond them. A language with fewer than ``min_documents`` uses its script's
-    band, and for such a script only ``min_entropy`` applies.
+    band, and for such a script only ``min_entropy`` applies. Entropy can only be too low.
     """
 
     min_words: int = 50
@@ -79,7 +79,8 @@ def judge_quality(
     banded = banded.join(_bands(sound, ["script"], "shared", rules), "script", "left")
     band = F.coalesce("own", "shared")
     failures = {name: ~F.col(name).between(band[name][0], band[name][1]) for name in MEASURES}
-    failures["token_entropy"] |= band.isNull() & (F.col("token_entropy") < rules.min_entropy)
+    least_entropy = F.coalesce(band["token_entropy"][0], F.lit(rules.min_entropy))
+    failures["token_entropy"] = F.col("token_entropy") < least_entropy
     outside = F.array_compact(F.array(*(F.when(fails, name) for name, fails in failures.items())))
     judged = banded.select(*rows.columns, outside.alias("outside"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
