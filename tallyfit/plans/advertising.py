@@ -72,11 +72,16 @@ def ad_ridge_comparison(
     spark: SparkSession,
     csv_path: str,
     strengths: Sequence[float] = RIDGE_STRENGTHS,
+    quarantine: str | None = None,
     train_share: float = TRAIN_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Compare the held-out error of the sales model under several ridge strengths."""
-    rows = _split(with_integer_key(_read_export(spark, csv_path), KEY), train_share, seed)
+    """Compare the held-out error of the sales model under several ridge strengths.
+
+    Rows with a damaged index belong to neither side, and are stored at ``quarantine`` if given.
+    """
+    markets = with_integer_key(_read_export(spark, csv_path), KEY, quarantine)
+    rows = _split(markets, train_share, seed)
     return least_squares.compare_ridge(rows, MEDIA, SALES, strengths)
 
 
