@@ -13,6 +13,7 @@ from tallyfit.session import LOCAL_SETTINGS, build_session
 from tests.support import awkward_tables
 
 SAMPLES = os.environ.get("TEST_TABLES", "sf0.001").split(",")
+JVM_OPTIONS = "spark.driver.extraJavaOptions"
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,8 @@ def spark() -> SparkSession:
         **LOCAL_SETTINGS,
         # Two attempts per task, so that tests can make the first one fail.
         "spark.master": "local[*,2]",
+        # On tables this small, the optimizing compiler costs more time than it saves.
+        JVM_OPTIONS: f"{LOCAL_SETTINGS[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
