@@ -84,7 +84,7 @@ def fit_from_document_labels(
     null ids are ignored, and an id with both labels is toxic. Without examples of both labels, the
     tagger finds nothing toxic.
     """
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).join(docs, "doc_id", "semi")
+    known = labels.where(F.col("toxic").try_cast("int").isin(0, 1)).join(docs, "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = bounded_sample(known, "toxic", F.col("doc_id"), max_documents)
     texts = docs.select("doc_id", unicode_text().alias("text")).join(F.broadcast(sample), "doc_id")
