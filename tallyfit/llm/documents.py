@@ -40,10 +40,12 @@ def row_key(**more: Column) -> Column:
 def attach(docs: DataFrame, key: Column, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join each document, packed as a struct ``doc``, to the row of ``decisions`` with its ``key``.
 
-    ``occurrence`` numbers the rows that share a key, from 0. This is the one shuffle of the texts.
+    ``occurrence`` numbers the rows that share a key, from 1. This is the one shuffle of the texts.
     """
+    # With the very same type on both sides, the window keeps the partitioning of the join.
+    key = key.cast(decisions.schema["key"].dataType)
     packed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    occurrence = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))) - 1
+    occurrence = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
     return packed.join(decisions, "key", how).withColumn("occurrence", occurrence)
 
 

@@ -55,9 +55,9 @@ def plan_mix(
     laid_out = sums_before(rated, {"before": "extent"}, order, ["origin"])
 
     offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), _PARTS)
-    start = F.expr("before + occurrence * expected") + offset
-    copies = F.expr(f"int((start + expected) div {_PARTS} - start div {_PARTS})")
-    rows = attach(docs, key, laid_out).withColumn("start", start)
+    end = F.expr("before + occurrence * expected") + offset
+    crossed = [F.call_function("div", at, F.lit(_PARTS)) for at in (end - F.col("expected"), end)]
+    copies, rows = (crossed[1] - crossed[0]).cast("int"), attach(docs, key, laid_out)
     return unpack(rows.select("doc", "size", "source_size", "target", copies.alias("copies")))
 
 

@@ -45,7 +45,7 @@ def assign_shards(
     placed = sized.join(store(balance(groups, shards, cell_groups), "placed"), "group")
     slots = sums_before(placed, {"before": "rows"}, [F.xxhash64("key"), "key"], ["shard"])
     rows = attach(docs, key, slots)
-    return unpack(rows.selectExpr("doc", "size", "shard", "before + occurrence AS slot"))
+    return unpack(rows.selectExpr("doc", "size", "shard", "before + occurrence - 1 AS slot"))
 
 
 def write_shards(

@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id."""
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
     keepers = _members(docs, shingle_words, radius).groupBy("group").agg(first).select("key")
-    return unpack(attach(docs, row_key(), keepers).where("occurrence = 0").select("doc"))
+    return unpack(attach(docs, row_key(), keepers).where("occurrence = 1").select("doc"))
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
