@@ -28,7 +28,7 @@ from tallyfit.llm.blocks import (
     text_portions,
 )
 from tallyfit.llm.chains import Chains
-from tallyfit.llm.documents import text_bytes
+from tallyfit.llm.documents import draw, text_bytes
 from tallyfit.llm.sums import sum_arrays
 from tallyfit.sources.workspace import materialize, store
 
@@ -153,7 +153,7 @@ def fit_language_model(
     partial_counts = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = store(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "token").limit(shared_tokens).toArrow()
+    top = _most_frequent(counts, shared_tokens)
     lexicon = Lexicon(top[0].to_numpy(), top[1].to_numpy(), min(symbols, distinct), total, distinct)
 
     encode = per_block(partial(_encoder, lexicon.tokens[: lexicon.symbols]), "symbols array<short>")
@@ -192,6 +192,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The leading tokens in order, with ties broken by a hash.
+
+    A plain top-k would have every partition send ``most`` rows to one task. The histogram of the
+    counts tells beforehand which rows can make it, so hardly more than ``most`` are sent in all.
+    """
+    levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(most)
+    missing = most
+    for count, tokens in levels.collect():
+        if tokens >= missing:
+            lucky = (F.col("count") == count) & (draw("token") * tokens < 1.2 * missing + 50)
+            counts = counts.where((F.col("count") > count) | lucky)
+            break
+        missing -= tokens
+    return counts.orderBy(F.desc("count"), draw("token")).limit(most).toArrow()
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and the index at which each text's begin."""
     words = Block.of(texts).ascii_lower().words()
