@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import quote
 from tallyfit.sources.workspace import store
 
 WORD = r"[^\x20\x09-\x0D]+"
+# So many equal rows may meet in one task. More of them are split among tasks.
+MAX_REPEATS_PER_TASK = 10_000
 
 
 def text_bytes() -> Column:
@@ -37,16 +40,62 @@ def row_key(**more: Column) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), *named)
 
 
+def whole_row_key(docs: DataFrame, **more: Column) -> Column:
+    """A ``row_key`` that rows share only if they are equal in every column.
+
+    It doesn't matter which of such rows a decision falls on, so ties need no further rule.
+    """
+    others = F.to_json(F.struct(*map(quote, docs.drop("text").columns)))
+    return row_key(**more, others_hash=F.xxhash64(others))
+
+
 def attach(docs: DataFrame, key: Column, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join each document, packed as a struct ``doc``, to the row of ``decisions`` with its ``key``.
 
-    ``occurrence`` numbers the rows that share a key, from 1. This is the one shuffle of the texts.
+    This is the one shuffle of the texts, and the skew join splits a key that many rows share.
     """
-    # With the very same type on both sides, the window keeps the partitioning of the join.
-    key = key.cast(decisions.schema["key"].dataType)
-    packed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    occurrence = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    return packed.join(decisions, "key", how).withColumn("occurrence", occurrence)
+    return _packed(docs, key, decisions).join(decisions, "key", how)
+
+
+def attach_once(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Like ``attach``, with a single one of the rows that share a key."""
+    return at_most(_packed(docs, key, decisions), 1).join(decisions, "key")
+
+
+def attach_numbered(
+    docs: DataFrame, key: Column, decisions: DataFrame, tallies: DataFrame
+) -> DataFrame:
+    """Like ``attach``, with an ``occurrence`` that numbers the rows that share a key, from 1.
+
+    ``tallies`` comes from ``tally``. If a key has too many rows for one task, those of each input
+    partition are numbered apart, after the count of those in the partitions before.
+    """
+    packed = _packed(docs, key, decisions)
+    if (tallies.agg(F.max("rows")).first()[0] or 0) <= MAX_REPEATS_PER_TASK:
+        return packed.join(decisions, "key").withColumn("occurrence", _number_within("key"))
+
+    # Once stored, a row keeps its part even if a task is run again.
+    parts = store(packed.withColumn("part", F.spark_partition_id()), "parts")
+    counts = parts.groupBy("key", "part").agg(F.count("*").alias("in_part"))
+    so_far = F.sum("in_part").over(Window.partitionBy("key").orderBy("part"))
+    offsets = counts.select("key", "part", (so_far - F.col("in_part")).alias("occurrence"))
+    # Both sides are dealt anew, or the window could settle for their partitioning by key alone.
+    offsets = offsets.join(decisions, "key").repartition("key", "part")
+    rows = parts.repartition("key", "part").join(offsets, ["key", "part"])
+    occurrence = F.col("occurrence") + _number_within("key", "part")
+    return rows.withColumn("occurrence", occurrence).drop("part")
+
+
+def tally(docs: DataFrame, key: Column, size: Column) -> DataFrame:
+    """A stored table with each ``key``, the ``size`` of one of its rows, and how many ``rows``."""
+    keys = docs.groupBy(key.alias("key"), size.alias("size"))
+    return store(keys.agg(F.count("*").alias("rows")), "sizes")
+
+
+def at_most(rows: DataFrame, most: int) -> DataFrame:
+    """No more than a few rows for each ``key``. Tasks thin their own rows before the shuffle."""
+    numbered = rows.withColumn("occurrence", _number_within("key"))
+    return numbered.where(F.col("occurrence") <= most).drop("occurrence")
 
 
 def annotate(docs: DataFrame, fields: Column) -> DataFrame:
@@ -73,3 +122,13 @@ def bounded_sample(rows: DataFrame, stratum: str, identity: Column, most: int) -
     rank = F.row_number().over(Window.partitionBy(stratum).orderBy(draw(identity)))
     weight = F.greatest(F.col("weight") / most, F.lit(1.0))
     return thinned.withColumns({"rank": rank, "weight": weight}).where(F.col("rank") <= most)
+
+
+def _packed(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    # With the very same type on both sides, a window by key and the join share their partitioning.
+    key = key.cast(decisions.schema["key"].dataType)
+    return docs.select(F.struct("*").alias("doc"), key.alias("key"))
+
+
+def _number_within(*group: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy(F.lit(0)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.names import quote
-from tallyfit.llm.documents import WORD, attach, row_key, unpack
+from tallyfit.llm.documents import WORD, attach_numbered, tally, unpack, whole_row_key
 from tallyfit.operators.ranking import with_position
 from tallyfit.operators.running_totals import sums_before
 from tallyfit.sources.tables import from_rows
@@ -40,25 +40,25 @@ def plan_mix(
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0:
         raise ValueError("weights must be given, and no weight, budget or limit may be negative")
-    key = row_key(source=F.col("source").cast("string"))
+    key = whole_row_key(docs, source=F.col("source").cast("string"))
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    sized = docs.groupBy(key.alias("key"), size.alias("size")).agg(F.count("*").alias("rows"))
     # As a struct, the null source joins like any other.
-    sized = store(sized.withColumn("origin", F.struct("key.source")), "sizes")
+    sized = tally(docs, key, size).withColumn("origin", F.struct("key.source"))
 
     totals = sized.groupBy("origin").agg(F.expr("sum(size * rows)").alias("source_size"))
     sources = _with_targets(store(_with_weights(totals, weights), "sources"), budget, max_epochs)
     expected = F.zeroifnull(F.try_divide("target", "source_size")) * _PARTS
     rated = sized.join(sources.withColumn("expected", expected.cast("decimal(18, 0)")), "origin")
     rated = rated.withColumn("extent", F.expr("rows * expected"))
-    order = ["size", "key.text_hash", "key.doc_id"]
+    order = ["size", "key.text_hash", "key.doc_id", "key.others_hash"]
     laid_out = sums_before(rated, {"before": "extent"}, order, ["origin"])
 
     offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), _PARTS)
     end = F.expr("before + occurrence * expected") + offset
     crossed = [F.call_function("div", at, F.lit(_PARTS)) for at in (end - F.col("expected"), end)]
-    copies, rows = (crossed[1] - crossed[0]).cast("int"), attach(docs, key, laid_out)
-    return unpack(rows.select("doc", "size", "source_size", "target", copies.alias("copies")))
+    copies = (crossed[1] - crossed[0]).cast("int").alias("copies")
+    rows = attach_numbered(docs, key, laid_out, sized)
+    return unpack(rows.select("doc", "size", "source_size", "target", copies))
 
 
 def mix_sources(

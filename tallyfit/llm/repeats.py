@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.llm.documents import attach, row_key, text_bytes, unpack
+from tallyfit.llm.documents import at_most, attach, row_key, text_bytes, unpack
 from tallyfit.llm.suffix_array import FINDING_FIELDS, SUFFIX_FIELDS, Buckets, Windows, search_bucket
 from tallyfit.operators.ranking import with_position
 from tallyfit.sources.workspace import store
@@ -25,6 +25,7 @@ from tallyfit.sources.workspace import store
 # Bounds the splitters, which every task receives. A corpus that needs more gets larger buckets.
 MAX_BUCKETS = 1 << 20
 _SAMPLES_PER_BUCKET = 128
+_CROWDED_ID_ROWS = 16
 
 
 def remove_repeats(
@@ -57,8 +58,7 @@ def repeated_spans(
     A task sorts about ``bucket_suffixes`` suffixes. These add up to four times the corpus, and are
     shuffled in up to ``passes`` parts, each for another scan, to need less disk at a time.
     """
-    windows, key = Windows(length), row_key()
-    texts = docs.select(key.alias("key"), text_bytes().alias("text"), F.xxhash64(key).alias("seed"))
+    windows, texts = Windows(length), _texts(docs).withColumn("seed", F.xxhash64("key"))
     buckets = _sample_buckets(texts, windows, bucket_suffixes)
 
     key_field = f"key {texts.schema['key'].dataType.simpleString()}"
@@ -77,6 +77,21 @@ def repeated_spans(
     return _merged(found.where(F.isnull("digest")).unionByName(across.drop("reports")))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``key`` and ``text``, but only twice for a row that is repeated many times.
+
+    No salt can part the suffixes of equal rows, and two show what repeats as well as all do.
+    """
+    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
+    ids = docs.groupBy("doc_id").count()
+    crowded = store(ids.where(F.col("count") > _CROWDED_ID_ROWS).select("doc_id"), "crowded")
+    if crowded.isEmpty():
+        return texts
+    same_id = F.col("key.doc_id").eqNullSafe(F.col("doc_id"))
+    thinned = store(at_most(texts.join(crowded, same_id, "semi"), 2), "thinned")
+    return texts.join(crowded, same_id, "anti").unionByName(thinned)
+
+
 def _sample_buckets(texts: DataFrame, windows: Windows, bucket_suffixes: int) -> Buckets:
     """Take splitters from the suffixes of evenly spaced excerpts of all texts."""
     stride, width = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET), 2 * windows.length

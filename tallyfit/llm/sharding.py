@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.documents import attach, row_key, text_bytes, unpack
+from tallyfit.llm.documents import attach_numbered, tally, text_bytes, unpack, whole_row_key
 from tallyfit.operators.running_totals import sums_before
 from tallyfit.sources.workspace import store
 
@@ -37,14 +37,14 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key, size = row_key(group=F.xxhash64(group)), F.length(text_bytes()).cast("long") + 1
-    sized = docs.groupBy(key.alias("key"), size.alias("size")).agg(F.count("*").alias("rows"))
-    sized = store(sized.withColumn("group", F.col("key.group")), "sizes")
+    key = whole_row_key(docs, group=F.xxhash64(group))
+    size = F.length(text_bytes()).cast("long") + 1
+    sized = tally(docs, key, size).withColumn("group", F.col("key.group"))
 
     groups = store(sized.groupBy("group").agg(F.expr("sum(size * rows) AS bytes")), "groups")
     placed = sized.join(store(balance(groups, shards, cell_groups), "placed"), "group")
     slots = sums_before(placed, {"before": "rows"}, [F.xxhash64("key"), "key"], ["shard"])
-    rows = attach(docs, key, slots)
+    rows = attach_numbered(docs, key, slots, sized)
     return unpack(rows.selectExpr("doc", "size", "shard", "before + occurrence - 1 AS slot"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.components import connected_components, relabel
-from tallyfit.llm.documents import attach, row_key, text_bytes, unpack
+from tallyfit.llm.documents import attach_once, text_bytes, unpack, whole_row_key
 from tallyfit.sources.workspace import store
 
 BITS = 64
@@ -81,22 +81,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Null and blank texts share the fingerprint 0 and are linked like any others. Repeated rows each
     get a row. ``component_id`` is null only for a group in which no document has an id.
     """
-    members = store(_members(docs, shingle_words, radius), "members")
+    members = store(_members(docs, F.struct("doc_id"), shingle_words, radius), "members")
     smallest = members.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))
     labelled = members.join(store(smallest, "groups"), "group")
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id."""
+    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id.
+
+    Among rows with the same id, or without any, a hash of their columns decides.
+    """
+    key = whole_row_key(docs)
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
-    keepers = _members(docs, shingle_words, radius).groupBy("group").agg(first).select("key")
-    return unpack(attach(docs, row_key(), keepers).where("occurrence = 1").select("doc"))
+    keepers = _members(docs, key, shingle_words, radius).groupBy("group").agg(first).select("key")
+    return unpack(attach_once(docs, key, keepers).select("doc"))
 
 
-def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+def _members(docs: DataFrame, key: Column, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key``, ``fingerprint`` and ``group``, one of the linked fingerprints."""
-    rows = docs.select(row_key().alias("key"), fingerprint(shingle_words).alias("fingerprint"))
+    rows = docs.select(key.alias("key"), fingerprint(shingle_words).alias("fingerprint"))
     rows = store(rows, "fingerprints")
     components = connected_components(fingerprint_links(rows.select("fingerprint"), radius))
     return relabel(rows.withColumn("group", F.col("fingerprint")), "group", components)
