@@ -2,8 +2,9 @@
 
 Every passage of every document is placed in a latent semantic space and compared by cosine with the
 passages of the benchmark. Each candidate is then checked on the terms themselves: by the longest
-common subsequence with the item, and by whether the item's answer stands beside it. Case and
-punctuation play no part. The corpus is scanned where it lies, and only findings are shuffled.
+common subsequence with the item, by whether the item's answer stands beside it, and by whether a
+part of the item is quoted word for word. Case and punctuation play no part. The corpus is scanned
+where it lies, and only findings are shuffled.
 """
 
 import math
@@ -34,7 +35,8 @@ class LeakRules:
 
     It is a candidate from ``min_cosine`` on. It is a leak if ``min_overlap`` of the item's terms
     occur in order in a stretch not much longer than the item, or ``min_overlap_with_answer`` if the
-    answer is there too. Those must be ``min_matches`` terms, or all of a shorter item. Items under
+    answer is there too. Those must be ``min_matches`` terms, or all of a shorter item. A candidate
+    that quotes ``min_quote`` terms in a row is a leak however long the item is. Items under
     ``min_item_terms`` occur by chance and are never reported.
     """
 
@@ -43,6 +45,7 @@ class LeakRules:
     min_overlap_with_answer: float = 0.45
     min_matches: int = 9
     min_item_terms: int = 5
+    min_quote: int = 13
 
 
 def find_leaks(
@@ -50,6 +53,7 @@ def find_leaks(
     benchmark: DataFrame,
     rules: LeakRules = LeakRules(),
     block_bytes: int = 1 << 22,
+    sample_passages: int = 10_000,
 ) -> DataFrame:
     """The best match of each leaked item in each document, by the document's ``key``.
 
@@ -57,12 +61,15 @@ def find_leaks(
     the stretch in code points. ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer``;
     an item without one is taken to end in its answer. Null and empty texts match nothing on either
     side. Tasks receive the benchmark in blocks of about ``block_bytes``, one scan for each.
+
+    The latent directions are fitted on the benchmark and ``sample_passages`` passages of the
+    corpus. Term frequencies and the search cover all of it.
     """
     texts = docs.select(row_key().alias("key"), unicode_text().alias("text"))
     answer = unicode_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", unicode_text().alias("text"), answer.alias("answer"))
     items = store(items.distinct(), "items")
-    space = fit_latent_space(texts, items)
+    space = fit_latent_space(texts, items, sample_passages=sample_passages)
 
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 64)).first()[0] or 1
     blocks, parts = math.ceil(size / block_bytes), []
@@ -169,7 +176,10 @@ def _verify(
     nearby = terms[low : max(origin + width + PASSAGE_TERMS, 0)].tolist()
     share = min(rules.min_overlap, rules.min_overlap_with_answer)
     needed = max(min(rules.min_matches, size), share * size)
-    if size < rules.min_item_terms or common_subsequence(pattern, nearby) < needed:
+    in_order = common_subsequence(pattern, nearby)
+    quoted = in_order >= rules.min_quote and _share_a_run(pattern, nearby, rules.min_quote)
+    needed = min(needed, rules.min_quote) if quoted else needed
+    if size < rules.min_item_terms or in_order < needed:
         return None
 
     # Common words line up by chance in a long stretch, so the match must fit into a short one.
@@ -183,6 +193,13 @@ def _verify(
     while last > first and common_subsequence(pattern, nearby[first:last]) == matches:
         last -= 1
     has_answer = answer.tobytes() in terms[low + first : low + last + _EXCERPT_TERMS].tobytes()
-    if matches >= needed and (has_answer or matches >= rules.min_overlap * size):
+    if matches >= needed and (quoted or has_answer or matches >= rules.min_overlap * size):
         return matches / size, has_answer, low + first, low + last
     return None
+
+
+def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+    def runs(terms: list[int]) -> Iterator[tuple]:
+        return zip(*(terms[skip:] for skip in range(length)))
+
+    return not set(runs(one)).isdisjoint(runs(other))
