@@ -4,6 +4,8 @@ Both live in one Parquet table, divided by ``outcome`` and then by ``day``. So o
 and one commit produce both, and they can't disagree about a line.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def load(lines: DataFrame, path: str, by_day: bool = False) -> DataFrame:
     return from_rows(lines.sparkSession, [tuple(counters.values())], schema)
 
 
+def compact(spark: SparkSession, path: str, target: str, first_day: date, last_day: date) -> None:
+    """Copy the requests of some days, both ends included, into a stored log of few, large files.
+
+    Other days aren't read. Adaptive execution merges a quiet day's rows into one file and splits a
+    busy day among tasks.
+    """
+    if target.rstrip("/") == path.rstrip("/"):
+        raise ValueError("a compacted part of a log can't take the place of the whole")
+    days = _read(spark, path, ACCEPTED).where(F.col("day").between(first_day, last_day))
+    rows = days.hint("rebalance", "day").sortWithinPartitions(*PARTITION_COLUMNS, "ts")
+    write_table(rows, target, PARTITION_COLUMNS)
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The accepted lines of a stored log, typed."""
     columns = ["line_id", "host", "ts", "day", "request", "status", "reply_bytes"]

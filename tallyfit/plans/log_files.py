@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.operators import counting, visitors
+from tallyfit.operators import counting, log_store, visitors
 from tallyfit.operators.parsing import parse_log, request_table
 from tallyfit.sources import folders
 from tallyfit.sources.keyed_table import KeyedTable
@@ -33,6 +33,18 @@ def log_import(spark: SparkSession, log_path: str, data_dir: str) -> DataFrame:
     return write_table(lines, table_path(data_dir, "access_log"))
 
 
+def log_compact(
+    spark: SparkSession, stored_log: str, output: str, first_day: date, last_day: date
+) -> DataFrame:
+    """Archive some days of a stored log in few, large files, and return their requests.
+
+    A stream writes a file per task, day and batch. Its table stays as it is, so it may keep
+    running, and archiving the same days again takes in the lines that came late.
+    """
+    log_store.compact(spark, stored_log, output, first_day, last_day)
+    return log_store.read_requests(spark, output)
+
+
 def log_japan_count(spark: SparkSession, log_path: str) -> DataFrame:
     """Count a log's lines, and those that mention ``.jp`` anywhere."""
     return read_lines(spark, log_path).agg(

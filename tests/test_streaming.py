@@ -13,6 +13,7 @@ from tallyfit.models.experiment import save_model
 from tallyfit.models.logistic import fit_text_classifier, score_binary
 from tallyfit.operators import log_store, replies, visitors
 from tallyfit.operators.parsing import parse_log
+from tallyfit.plans.log_files import log_compact
 from tallyfit.sources.csv import read_csv
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.text import read_lines
@@ -184,6 +185,23 @@ def test_a_quarantined_text_line_names_its_file(spark, inbox, output):
     assert_rows(quarantine, [(None, "monday.log", "junk", "no_host")])
 
 
+def test_compaction_merges_the_batches_of_the_chosen_days(spark, inbox, output, tmp_path):
+    for batch in range(3):
+        times = (f"{day}/Aug/1995:0{batch}:00:00 -0400" for day in (14, 15, 16))
+        write_lines(inbox / f"{batch}.log", ["junk", *(log_line(time=at) for at in times)])
+    lines = logs.read_log_inbox(spark, str(inbox), "text", files_per_batch=1)
+    requests, archive = logs.stream_log_ingest(lines, output), tmp_path / "archive"
+    days = date(1995, 8, 14), date(1995, 8, 15)
+
+    for _ in range(2):
+        compacted = log_compact(spark, f"{output}/log", str(archive), *days)
+        assert_rows(compacted, rows_of(requests.where("day < '1995-08-16'")))
+        assert len(list(archive.rglob("*.parquet"))) == 2
+    with pytest.raises(ValueError, match="place of the whole"):
+        log_compact(spark, f"{output}/log", f"{output}/log/", *days)
+    assert requests.count() == 9
+
+
 def test_a_stream_reads_csv_as_a_batch_does(spark, inbox, output):
     write_lines(inbox / "t.csv", ["n,v", "1,", '2,""', '3,"a,""b"""', '4,"c:\\"'])
     stream = read_inbox(spark, str(inbox), "n string, v string", "csv")
@@ -228,3 +246,23 @@ def test_refreshed_weights_are_those_of_all_rows_so_far(spark, inbox, output):
         assert {row.term: row.weight for row in rows} == approx(expected)
         assert {row.rows_used for row in rows} == {end}
         forget_last_commit(output)
+
+
+def test_a_model_without_training_posts_scores_no_posts_and_then_some(spark, inbox, tmp_path):
+    def run():
+        stream = models.read_post_inbox(spark, str(inbox))
+        return models.stream_post_scoring(stream, str(tmp_path / "out"), str(tmp_path / "model"))
+
+    nothing = from_rows(spark, [], "text string, label double")
+    save_model(spark, fit_text_classifier(nothing, width=64), str(tmp_path / "model"))
+    assert_rows(run(), [])
+    write_rows(inbox / "0.parquet", {"post_id": LONG, "text": TEXT}, [(1, "query")])
+    assert_rows(run(), [(1, 0.5, 0.0)])
+
+
+def test_refreshed_weights_keep_their_shape_without_a_usable_row(spark, inbox, output):
+    write_lines(inbox / "0.csv", ["market_id,tv,radio,newspaper,units_sold", "1,,2,3,NaN"])
+    stream = models.read_market_inbox(spark, str(inbox), "csv")
+    weights = models.stream_regression_refresh(stream, output)
+    terms = ["tv", "radio", "newspaper", "intercept"]
+    assert_rows(weights.select("term", "rows_used"), [(term, 0) for term in terms])
