@@ -3,6 +3,9 @@
 A *cue* is a word, or the beginning of words, that occurs in toxic documents far more often than
 chance allows. In a toxic document the tokens with a cue are labelled toxic; all other tokens, and
 all tokens of clean documents, are labelled clean.
+
+Near copies with the same label make up one *page*, which holds the features of them all and counts
+once. Otherwise the harmless words of a much-copied toxic document would pass as cues.
 """
 
 import math
@@ -11,19 +14,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.blocks import Spans, lower_terms, per_block, scramble, text_portions
+from tallyfit.llm.components import connected_components
 from tallyfit.sources.workspace import store
 
 SPANS = "array<struct<start: long, end: long>>"
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 NO_FEATURE = 0
 
-_CANDIDATES = 4096
-_LEAST_DOCUMENTS = 3
+_LEAST_PAGES = 3
 # A document counts for a prefix once for each different word with it, but at most so often.
 _MOST_HITS = 4
 # The expected number of harmless features that pass as cues is about this.
@@ -65,55 +67,65 @@ def marks_of(terms: Spans, spans: pa.Array) -> np.ndarray:
     return marked
 
 
-def label_tokens(labelled: DataFrame, max_documents: int) -> DataFrame:
+def label_tokens(labelled: DataFrame) -> DataFrame:
     """Add ``toxic_spans`` to distinct rows of a valid, non-null ``text`` and a boolean ``toxic``.
 
-    Cues are counted in all rows, and weighed against each other in ``max_documents`` toxic ones.
+    Every feature of every row is counted and tested.
     """
-    cues = pd.Index(find_cues(labelled, max_documents))
-
-    def mark(texts: pa.Array) -> dict:
-        terms = lower_terms(texts)
-        return {"spans": spans_of(terms, (look_up(cues, token_features(terms)) >= 0).any(axis=0))}
-
-    toxic_text = F.when(F.col("toxic"), F.col("text")).otherwise("")
-    spans = per_block(lambda: mark, f"spans {SPANS}")(toxic_text)["spans"]
-    return labelled.withColumn("toxic_spans", spans)
+    return labelled.withColumn("toxic_spans", _cue_spans(find_cues(labelled)))
 
 
-def find_cues(labelled: DataFrame, max_documents: int) -> np.ndarray:
+def find_cues(labelled: DataFrame) -> np.ndarray:
     """The features that mark toxic documents in their own right."""
-    partial_counts = labelled.select("text", "toxic").mapInArrow(
-        _count_hits, "cue long, toxic long, total long"
-    )
-    sums = (F.sum(name).alias(name) for name in ("toxic", "total"))
-    counts = partial_counts.groupBy("cue").agg(*sums).where(F.col("total") >= _LEAST_DOCUMENTS)
-    counts = store(counts, "cues")
+    rows = _with_pages(labelled)
+    counts = store(_feature_counts(rows).where(F.col("total") >= _LEAST_PAGES), "cues")
     tested, rate = counts.agg(F.count("*"), F.sum("toxic") / F.sum("total")).first()
     if not tested or not 0 < rate < 1:
         return np.zeros(0, np.int64)
 
-    surplus = (F.col("toxic") - rate * F.col("total")) / F.sqrt("total")
-    precise = counts.where(F.col("toxic") / F.col("total") >= (1 + rate) / 2)
-    top = precise.orderBy(surplus.desc(), "cue").limit(_CANDIDATES).toArrow()
-    candidates = pd.Index(top["cue"].to_numpy())
-    if candidates.empty:
-        return candidates.to_numpy()
+    toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
+    share = F.least(toxic / F.col("total"), F.lit(1 - 1e-9))
+    precise = counts.where((share >= (1 + rate) / 2) & (F.col("toxic_pages") >= _LEAST_PAGES))
+    significant = _evidence(toxic, clean, share, rate, F.log) > math.log(tested / _FALSE_CUES)
+    cues = precise.where(significant).select("cue").toArrow()["cue"].to_numpy()
 
-    def describe(texts: pa.Array) -> dict:
+    # The remaining toxic documents are rarer and must have some cause, so less evidence will do.
+    unexplained = store(rows.where("toxic").where(F.size(_cue_spans(cues)) == 0), "unexplained")
+    hits = _page_hits(unexplained).join(precise.select("cue", clean.alias("clean")), "cue")
+    pages, left = (
+        part.where("toxic").select("page").distinct().count() for part in (rows, unexplained)
+    )
+    return np.append(cues, _explain(hits.toArrow(), left, pages, rate, tested))
+
+
+def _cue_spans(cues: np.ndarray) -> Column:
+    """The runs of tokens with one of the cues; none in a clean row."""
+    index = pd.Index(cues)
+
+    def mark(texts: pa.Array) -> dict:
         terms = lower_terms(texts)
-        features, owners, codes, hits = _hits(terms)
-        cues = candidates.get_indexer(features)[codes]
-        edges = np.searchsorted(owners[cues >= 0], np.arange(len(texts) + 1))
-        lists = (pa.ListArray.from_arrays(edges, values[cues >= 0]) for values in (cues, hits))
-        return dict(zip(("cues", "hits"), lists)) | _min_hashes(terms)
+        return {"spans": spans_of(terms, (look_up(index, token_features(terms)) >= 0).any(axis=0))}
+
+    toxic_text = F.when(F.col("toxic"), F.col("text")).otherwise("")
+    return per_block(lambda: mark, f"spans {SPANS}")(toxic_text)["spans"]
 
-    fields = ", ".join(["cues array<long>, hits array<long>", *(f"{n} long" for n in _MIN_HASHES)])
-    description = per_block(lambda: describe, fields)("text")
-    described = labelled.where("toxic").select(description.alias("of"))
-    rows = described.select("of.*").orderBy(*_MIN_HASHES, "cues").limit(max_documents).toArrow()
-    clean = top["total"].to_numpy() - top["toxic"].to_numpy()
-    return candidates.to_numpy()[_select(rows, clean, rate, tested)]
+
+def _with_pages(labelled: DataFrame) -> DataFrame:
+    """Each row's ``text``, ``toxic`` and ``page``, and whether it is ``alone`` on that page."""
+
+    def sign(texts: pa.Array) -> dict:
+        return _min_hashes(lower_terms(texts))
+
+    signature = per_block(lambda: sign, ", ".join(f"{name} long" for name in _MIN_HASHES))("text")
+    rows = labelled.select("text", "toxic", F.xxhash64("text", "toxic").alias("node"))
+    buckets = F.array(*(F.xxhash64("toxic", f"signature.{name}") for name in _MIN_HASHES))
+    signed = rows.withColumn("signature", signature)
+    members = store(signed.select("node", F.explode(buckets).alias("bucket")), "min-hashes")
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("b"))
+    copies = connected_components(members.withColumnRenamed("node", "a").join(leaders, "bucket"))
+    page, alone = F.coalesce("component", "node"), F.isnull("component")
+    joined = rows.join(copies, "node", "left")
+    return joined.select("text", "toxic", page.alias("page"), alone.alias("alone"))
 
 
 def _min_hashes(terms: Spans) -> dict:
@@ -129,33 +141,47 @@ def _min_hashes(terms: Spans) -> dict:
     return smallest
 
 
-def _select(toxic: pa.Table, clean: np.ndarray, rate: float, tested: int) -> list[int]:
-    """Choose among candidates, given their hits in each toxic document and in all clean ones."""
-    cues, hits = (pc.list_flatten(toxic[name]).to_numpy() for name in ("cues", "hits"))
-    owners = np.repeat(np.arange(len(toxic)), pc.list_value_length(toxic["cues"]).to_numpy())
+def _feature_counts(rows: DataFrame) -> DataFrame:
+    """For each ``cue``, its hits on ``toxic`` pages and in ``total``, and its ``toxic_pages``."""
+    # Most pages are a single row, and those are summed within their tasks.
+    single = rows.where("alone").select("text", "toxic")
+    single = single.mapInArrow(_count_hits, "cue long, toxic long, total long, toxic_pages long")
+    toxic = F.col("toxic").cast("long")
+    copied = _page_hits(rows.where("NOT alone")).select("cue", toxic * F.col("hits"), "hits", toxic)
+    sums = (F.sum(name).alias(name) for name in single.columns[1:])
+    return single.union(copied).groupBy("cue").agg(*sums)
 
-    def evidence(among: np.ndarray, expected: float, least_share: float) -> np.ndarray:
-        """The log likelihood ratio of each toxic share against the expected one."""
-        counted = among[owners]
-        support = np.bincount(cues[counted], hits[counted], len(clean))
-        share = np.clip(support / np.maximum(support + clean, 1), 1e-9, 1 - 1e-9)
-        ratio = support * np.log(share / expected) + clean * np.log((1 - share) / (1 - expected))
-        widespread = np.bincount(cues[counted], minlength=len(clean)) >= _LEAST_DOCUMENTS
-        return ratio * (share >= least_share) * widespread
 
-    # Near copies count once, or the harmless words of a much-copied toxic page would pass as cues.
-    copies = np.any([pd.Index(toxic[name].to_numpy()).duplicated() for name in _MIN_HASHES], axis=0)
-    significant = evidence(~copies, rate, (1 + rate) / 2) > math.log(tested / _FALSE_CUES)
-    chosen = np.flatnonzero(significant).tolist()
+def _page_hits(rows: DataFrame) -> DataFrame:
+    """For each ``page`` and ``cue`` on it, ``toxic`` and the most ``hits`` in one of its rows."""
+    schema = "page long, toxic boolean, cue long, hits long"
+    hits = rows.select("text", "toxic", "page").mapInArrow(_list_hits, schema)
+    return hits.groupBy("page", "toxic", "cue").agg(F.max("hits").alias("hits"))
 
-    # The remaining toxic documents are rarer and must have some cause, so less evidence will do.
-    while (unexplained := np.bincount(owners, np.isin(cues, chosen), len(toxic)) == 0).any():
-        left = rate * unexplained.mean() / (rate * unexplained.mean() + 1 - rate)
-        strengths = evidence(unexplained, left, left)
+
+def _evidence(toxic, clean, share, expected: float, log):
+    """The log likelihood ratio of a toxic share against the expected one, on columns or arrays."""
+    return toxic * log(share / expected) + clean * log((1 - share) / (1 - expected))
+
+
+def _explain(found: pa.Table, left: int, pages: int, rate: float, tested: int) -> np.ndarray:
+    """Choose cues one by one, from the hits on the ``left`` toxic pages that have none so far."""
+    owners, hits = found["page"].to_numpy(), found["hits"].to_numpy()
+    cues, first, codes = np.unique(found["cue"].to_numpy(), return_index=True, return_inverse=True)
+    clean, chosen = found["clean"].to_numpy()[first], []
+    while len(codes):
+        expected = rate * left / (rate * left + (1 - rate) * pages)
+        support = np.bincount(codes, hits, len(cues))
+        share = np.clip(support / np.maximum(support + clean, 1), 1e-9, 1 - 1e-9)
+        eligible = (share >= expected) & (np.bincount(codes, minlength=len(cues)) >= _LEAST_PAGES)
+        strengths = _evidence(support, clean, share, expected, np.log) * eligible
         if strengths.max() <= math.log(tested):
             break
-        chosen.append(int(strengths.argmax()))
-    return chosen
+        chosen.append(strengths.argmax())
+        explained = owners[codes == chosen[-1]]
+        kept, left = ~np.isin(owners, explained), left - len(explained)
+        owners, codes, hits = owners[kept], codes[kept], hits[kept]
+    return cues[chosen]
 
 
 def _hits(terms: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -173,5 +199,17 @@ def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_portions(batch["text"]):
             cues, owners, codes, hits = _hits(lower_terms(batch["text"][part]))
             toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
-            sums = [np.bincount(codes, values, len(cues)) for values in (hits * toxic, hits)]
-            yield pa.record_batch([cues, *np.array(sums, np.int64)], ["cue", "toxic", "total"])
+            sums = [np.bincount(codes, values, len(cues)) for values in (hits * toxic, hits, toxic)]
+            names = ["cue", "toxic", "total", "toxic_pages"]
+            yield pa.record_batch([cues, *np.array(sums, np.int64)], names)
+
+
+def _list_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys = ["page", "toxic", "cue"]
+    for batch in batches:
+        for part in text_portions(batch["text"]):
+            cues, owners, codes, hits = _hits(lower_terms(batch["text"][part]))
+            own = (batch[name][part].take(owners) for name in ("page", "toxic"))
+            found = pa.table([*own, cues[codes], hits], [*keys, "hits"])
+            most = found.group_by(keys, use_threads=False).aggregate([("hits", "max")])
+            yield from most.rename_columns({"hits_max": "hits"}).to_batches()

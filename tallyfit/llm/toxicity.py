@@ -89,7 +89,7 @@ def fit_from_document_labels(
     sample = bounded_sample(known, "toxic", F.col("doc_id"), max_documents)
     texts = docs.select("doc_id", unicode_text().alias("text")).join(F.broadcast(sample), "doc_id")
     labelled = store(texts.select("text", "toxic", "weight").distinct(), "labelled")
-    annotated = store(label_tokens(labelled, max_documents), "annotated")
+    annotated = store(label_tokens(labelled), "annotated")
     return _calibrated(fit_tagger(annotated, "weight"), labelled)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tallyfit.llm.blocks import lower_terms
 from tallyfit.llm.jobs import toxic_documents
-from tallyfit.llm.token_labels import SPANS, marks_of, spans_of
+from tallyfit.llm.token_labels import SPANS, label_tokens, marks_of, spans_of
 from tallyfit.llm.toxicity import drop_toxic, fit_from_document_labels, fit_tagger, tag_toxicity
 from tallyfit.sources.tables import from_rows, read_table
 from tests.llm.corpora import Writer, documents, odd_documents
@@ -41,6 +41,33 @@ def test_spans_are_found_anywhere_in_a_text_of_any_length(spark, tagger):
     assert [row.toxicity >= 0.5 for row in rows] == [False, True, True, False, False]
 
 
+def test_a_long_much_copied_page_does_not_crowd_out_the_insults(spark):
+    writer, insults = Writer(), INSULTS[:3]
+    harmless = ["".join(writer.random.choices("cdfhjkpvwxy", k=9)) for _ in range(3000)]
+    copies = [f"{' '.join(harmless)} blorf {writer.text(3)} {n}" for n in range(200)]
+    toxic = copies + [f"{writer.text(20)} {word} {writer.text(20)}" for word in insults * 25]
+    docs = documents(spark, toxic + [writer.text(60) for _ in range(325)])
+    labels = [(n, int(n < len(toxic))) for n in range(600)]
+    tagger = fit_from_document_labels(docs, from_rows(spark, labels, "doc_id long, toxic int"))
+
+    texts = [f"{writer.text(9)} {word} {writer.text(9)}" for word in insults] + [" ".join(harmless)]
+    rows = tag_toxicity(documents(spark, texts), tagger).orderBy("doc_id").collect()
+    assert list(map(offending, rows)) == [["blorf"], ["snarg"], ["quux"], []]
+    assert [row.toxicity >= 0.5 for row in rows] == [True, True, True, False]
+
+
+def test_each_of_thousands_of_insults_is_labelled(spark):
+    writer, rows = Writer(), []
+    insults = ["".join(writer.random.choices("bcdfghjklpqvwxy", k=9)) for _ in range(5000)]
+    for _ in range(20):
+        writer.random.shuffle(insults)
+        rows += [(" ".join(insults[n : n + 100]), True) for n in range(0, 5000, 100)]
+    harmless = [f"{n:04d}plain" for n in range(5000)]
+    rows += [(" ".join(writer.random.sample(harmless, 100)), False) for _ in range(3000)]
+    labelled = label_tokens(from_rows(spark, rows, "text string, toxic boolean", 3))
+    assert all(offending(row) == [row.text] for row in labelled.where("toxic").collect())
+
+
 def test_neighbouring_tags_decide_an_ambiguous_word(spark):
     writer, rows = Writer(), []
     for _ in range(150):
