@@ -1,7 +1,8 @@
 """Finding documents that hold benchmark items, verbatim or paraphrased.
 
 Every passage of every document is placed in a latent semantic space and compared by cosine with the
-passages of the benchmark. Each candidate is then checked on the terms themselves: by the longest
+passages of the benchmark. A short quotation hardly moves a cosine, so an exact index of the items'
+runs of terms adds those. Each candidate is then checked on the terms themselves: by the longest
 common subsequence with the item, by whether the item's answer stands beside it, and by whether a
 part of the item is quoted word for word. Case and punctuation play no part. The corpus is scanned
 where it lies, and only findings are shuffled.
@@ -11,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.blocks import lower_terms, text_portions
 from tallyfit.llm.documents import attach, row_key, unicode_text, unpack
 from tallyfit.llm.latent_space import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, fit_latent_space
+from tallyfit.llm.quotations import Quotations
 from tallyfit.sources.workspace import store
 
 _FINDINGS = "cosine double, overlap double, has_answer boolean, start long, end long"
@@ -35,9 +38,9 @@ class LeakRules:
 
     It is a candidate from ``min_cosine`` on. It is a leak if ``min_overlap`` of the item's terms
     occur in order in a stretch not much longer than the item, or ``min_overlap_with_answer`` if the
-    answer is there too. Those must be ``min_matches`` terms, or all of a shorter item. A candidate
-    that quotes ``min_quote`` terms in a row is a leak however long the item is. Items under
-    ``min_item_terms`` occur by chance and are never reported.
+    answer is there too. Those must be ``min_matches`` terms, or all of a shorter item. A text that
+    quotes ``min_quote`` terms in a row, or all of a shorter item, is a leak whatever its cosine.
+    Items under ``min_item_terms`` occur by chance and are never reported.
     """
 
     min_cosine: float = 0.4
@@ -130,14 +133,26 @@ def _search(
     # A short item fills only part of a passage, and the other terms there dilute the cosine.
     filled = np.sqrt(items.terms.counts[items.owners] / PASSAGE_TERMS).clip(0.85, 1)
     least = (rules.min_cosine * filled).astype(np.float32)
+    quotations = Quotations(items, rules.min_quote, rules.min_item_terms)
+
+    # A candidate is a cosine, a text, an item, and where an excerpt starts in the item and text.
+    def similar(passages: Passages, embedded: np.ndarray) -> Iterator[tuple]:
+        for cosine, own, other in _candidates(embedded, vectors, least):
+            origin = passages.offsets[own] - items.offsets[other] + excerpts[other]
+            yield cosine, passages.owners[own], items.owners[other], excerpts[other], origin
+
+    def quoting(passages: Passages, embedded: np.ndarray) -> Iterator[tuple]:
+        for text, item, in_text, in_item in quotations.find(passages):
+            own, other = passages.holding(text, in_text), items.holding(item, in_item)
+            cosine, skipped = float(embedded[own] @ vectors[other]), excerpts[other]
+            yield cosine, text, item, skipped, in_text - in_item + skipped
 
     for batch in batches:
         for part in text_portions(batch["text"]):
             passages, found, checked = Passages(batch["text"][part]), [], set()
-            edges = passages.terms.edges
-            for cosine, own, other in _candidates(space.embed(passages), vectors, least):
-                text, item, skipped = passages.owners[own], items.owners[other], excerpts[other]
-                origin = passages.offsets[own] - items.offsets[other] + skipped
+            edges, embedded = passages.terms.edges, space.embed(passages)
+            candidates = chain(similar(passages, embedded), quoting(passages, embedded))
+            for cosine, text, item, skipped, origin in candidates:
                 if (text, item, skipped, origin) in checked:
                     continue
                 checked.add((text, item, skipped, origin))
