@@ -19,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.blocks import lower_terms, text_portions
+from tallyfit.llm.blocks import edges_of, text_portions
 from tallyfit.llm.documents import attach, row_key, unicode_text, unpack
 from tallyfit.llm.latent_space import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, fit_latent_space
 from tallyfit.llm.quotations import Quotations
+from tallyfit.llm.scripts import WORD_WEIGHT, weighted_terms
 from tallyfit.sources.workspace import store
 
 _FINDINGS = "cosine double, overlap double, has_answer boolean, start long, end long"
 # A longer item is judged by excerpts of this many terms, so that a part of it is found as well.
 _EXCERPT_TERMS = 64
-_CLOSING_TERMS = 5
+_CLOSING_WORDS = 5
 _COSINES_AT_ONCE = 1 << 20
 
 
@@ -41,6 +42,9 @@ class LeakRules:
     answer is there too. Those must be ``min_matches`` terms, or all of a shorter item. A text that
     quotes ``min_quote`` terms in a row, or all of a shorter item, is a leak whatever its cosine.
     Items under ``min_item_terms`` occur by chance and are never reported.
+
+    These numbers of terms mean whole words. In a script without spaces, a letter counts as a share
+    of a word, so it takes more of them.
     """
 
     min_cosine: float = 0.4
@@ -126,8 +130,10 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     items = Passages(block["text"].combine_chunks())
     vectors, item_terms = space.embed(items), np.split(items.hashes, items.terms.edges[1:-1])
-    answers = lower_terms(block["answer"].combine_chunks())
-    answers = np.split(answers.hashes(), answers.edges[1:-1])
+    item_weights = np.split(items.weights, items.terms.edges[1:-1])
+    given, _ = weighted_terms(block["answer"].combine_chunks())
+    given = np.split(given.hashes(), given.edges[1:-1])
+    answers = list(map(_answer, given, item_terms, item_weights))
     room = np.maximum(items.terms.counts[items.owners] - _EXCERPT_TERMS, 0)
     excerpts = np.clip(items.offsets - STRIDE, 0, room)
     # A short item fills only part of a passage, and the other terms there dilute the cosine.
@@ -142,9 +148,10 @@ def _search(
             yield cosine, passages.owners[own], items.owners[other], excerpts[other], origin
 
     def quoting(passages: Passages, embedded: np.ndarray) -> Iterator[tuple]:
-        for text, item, in_text, in_item in quotations.find(passages):
+        for text, item, in_text, in_item, length in quotations.find(passages):
             own, other = passages.holding(text, in_text), items.holding(item, in_item)
-            cosine, skipped = float(embedded[own] @ vectors[other]), excerpts[other]
+            cosine = float(embedded[own] @ vectors[other])
+            skipped = max(excerpts[other], in_item + length - _EXCERPT_TERMS)
             yield cosine, text, item, skipped, in_text - in_item + skipped
 
     for batch in batches:
@@ -158,8 +165,8 @@ def _search(
                 checked.add((text, item, skipped, origin))
                 terms = passages.hashes[edges[text] : edges[text + 1]]
                 pattern = item_terms[item][skipped : skipped + _EXCERPT_TERMS].tolist()
-                answer = answers[item] if len(answers[item]) else item_terms[item][-_CLOSING_TERMS:]
-                if match := _verify(terms, origin, pattern, answer, rules):
+                weights = item_weights[item][skipped : skipped + _EXCERPT_TERMS].tolist()
+                if match := _verify(terms, origin, pattern, weights, answers[item], rules):
                     found.append((text, item, cosine, *match))
             if found:
                 texts, leaked, *measures, first, last = map(np.array, zip(*found))
@@ -170,6 +177,13 @@ def _search(
                 yield pa.record_batch([*ids, *measures, start, end], names)
 
 
+def _answer(given: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The given answer, or else the closing words of the item."""
+    if len(given):
+        return given
+    return terms[weights[::-1].cumsum()[::-1] <= _CLOSING_WORDS * WORD_WEIGHT]
+
+
 def _candidates(own: np.ndarray, others: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
     """Every cosine from ``least`` on between two sets of unit vectors, with the two row numbers."""
     step = max(1, _COSINES_AT_ONCE // max(len(others), 1))
@@ -182,19 +196,26 @@ def _candidates(own: np.ndarray, others: np.ndarray, least: np.ndarray) -> Itera
 
 
 def _verify(
-    terms: np.ndarray, origin: int, pattern: list[int], answer: np.ndarray, rules: LeakRules
+    terms: np.ndarray,
+    origin: int,
+    pattern: list[int],
+    weights: list[int],
+    answer: np.ndarray,
+    rules: LeakRules,
 ) -> tuple[float, bool, int, int] | None:
     """The overlap, the answer check, and the first and last term of a leak near ``origin``."""
-    size = len(pattern)
+    size, words = len(pattern), sum(weights) / WORD_WEIGHT
+    if not size or words < rules.min_item_terms:
+        return None
     width = size + size // 3
     low = max(origin - PASSAGE_TERMS, 0)
     nearby = terms[low : max(origin + width + PASSAGE_TERMS, 0)].tolist()
     share = min(rules.min_overlap, rules.min_overlap_with_answer)
-    needed = max(min(rules.min_matches, size), share * size)
+    needed = max(min(rules.min_matches * size / words, size), share * size)
     in_order = common_subsequence(pattern, nearby)
-    quoted = in_order >= rules.min_quote and _share_a_run(pattern, nearby, rules.min_quote)
+    quoted = in_order >= rules.min_quote and _share_a_run(pattern, weights, nearby, rules.min_quote)
     needed = min(needed, rules.min_quote) if quoted else needed
-    if size < rules.min_item_terms or in_order < needed:
+    if in_order < needed:
         return None
 
     # Common words line up by chance in a long stretch, so the match must fit into a short one.
@@ -213,8 +234,12 @@ def _verify(
     return None
 
 
-def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
-    def runs(terms: list[int]) -> Iterator[tuple]:
-        return zip(*(terms[skip:] for skip in range(length)))
-
-    return not set(runs(one)).isdisjoint(runs(other))
+def _share_a_run(one: list[int], weights: list[int], other: list[int], words: int) -> bool:
+    """Whether ``other`` holds a run of ``one`` whose ``weights`` make up so many words."""
+    before = edges_of(weights)
+    stops = np.searchsorted(before, before + words * WORD_WEIGHT).tolist()
+    runs = {tuple(one[start:stop]) for start, stop in enumerate(stops) if stop <= len(one)}
+    return any(
+        not runs.isdisjoint(zip(*(other[skip:] for skip in range(length))))
+        for length in set(map(len, runs))
+    )

@@ -5,23 +5,26 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
+from tallyfit.llm.blocks import edges_of
 from tallyfit.llm.latent_space import Passages
+from tallyfit.llm.scripts import WORD_WEIGHT
 
 _BASE = 0x9E3779B97F4A7C15
 
 
 class Quotations:
-    """An index of each run of ``min_quote`` terms of the items, and of shorter items as a whole.
+    """An index of each run of ``min_quote`` words of the items, and of shorter items as a whole.
 
-    Items under ``min_item`` terms are left out. Runs are compared by hash, so none is ever missed,
+    Items under ``min_item`` words are left out. Runs are compared by hash, so none is ever missed,
     and a match is to be confirmed on the terms.
     """
 
     def __init__(self, items: Passages, min_quote: int, min_item: int) -> None:
         edges, owners = items.terms.edges, items.terms.owners
-        sizes = items.terms.counts[owners]
-        stops = np.arange(len(owners)) + np.minimum(sizes, min_quote)
-        starts = np.flatnonzero((stops <= edges[owners + 1]) & (sizes >= min_item))
+        before = edges_of(items.weights)
+        sizes = np.diff(before[edges])[owners]
+        stops = np.searchsorted(before, before[:-1] + np.minimum(sizes, min_quote * WORD_WEIGHT))
+        starts = np.flatnonzero((stops <= edges[owners + 1]) & (sizes >= min_item * WORD_WEIGHT))
         lengths, owners, runs = stops[starts] - starts, owners[starts], _Runs(items.hashes)
 
         self._lengths = np.unique(lengths).tolist()
@@ -31,8 +34,8 @@ class Quotations:
         known["in_item"] -= edges[known["item"]]
         self._known = known.set_index("run").sort_index()
 
-    def find(self, texts: Passages) -> Iterator[list[int]]:
-        """The text, the item, and the first place in either of each run that the two share."""
+    def find(self, texts: Passages) -> Iterator[np.ndarray]:
+        """For each shared run: the text, the item, its first place in each, and its length."""
         if not self._lengths:
             return
         edges, runs, shortest = texts.terms.edges, _Runs(texts.hashes), self._lengths[0]
@@ -44,8 +47,8 @@ class Quotations:
             starts, owners = starts[fits], owners[fits]
             seen = pd.DataFrame({"text": owners, "in_text": starts - edges[owners]})
             seen = seen.assign(run=runs.hashes(starts, length)).drop_duplicates(["run", "text"])
-            shared = seen.join(self._known, "run", "inner")
-            yield from map(list, shared[["text", "item", "in_text", "in_item"]].to_numpy())
+            shared = seen.join(self._known, "run", "inner").assign(length=length)
+            yield from shared[["text", "item", "in_text", "in_item", "length"]].to_numpy()
 
 
 class _Runs:
