@@ -5,6 +5,7 @@ hours that haven't happened yet. Here a line moves the clock no further than its
 batch without arrival times moves it to a time that many of its lines have reached.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.access_log import NOT_FOUND, SECONDS_PER_HOUR, file_end
 from tallyfit.operators.parsing import parse_log
 from tallyfit.operators.rows import filter_computed
+from tallyfit.sources import folders
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.manifest import Manifest
 from tallyfit.sources.tables import from_rows
@@ -20,6 +22,7 @@ from tallyfit.sources.workspace import cached
 
 SCHEMA = "hour_start timestamp, requests bigint, not_found bigint, error_share double"
 
+_COUNTS = "hour bigint, requests bigint, not_found bigint"
 # Many lines are a twentieth of a batch of this size or more, and over half of a smaller one.
 _LARGE_BATCH = 100
 _NEVER = -(2**62)
@@ -41,15 +44,24 @@ class ErrorAlerts:
     def __init__(self, spark: SparkSession, output: str, rules: AlertRules) -> None:
         year = "floor(unix_seconds(hour_start) / 31557600)"
         self.table = KeyedTable(spark, f"{output}/alerts", SCHEMA, ["hour_start"], year)
-        self.state = Manifest(spark, f"{output}/open_hours")
+        self._spark, self._path = spark, f"{output}/open_hours"
+        self.state = Manifest(spark, self._path)
         self._rules, self._grace = rules, 60 * rules.late_minutes
 
+    def open_hours(self) -> DataFrame:
+        """Each ``hour`` not judged yet, in seconds, with its ``requests`` and ``not_found``."""
+        state = self.state.read() or {"hours": []}
+        # A state saved by an earlier release holds the counts itself.
+        if "hours" in state:
+            return from_rows(self._spark, state["hours"], _COUNTS)
+        return self._stored(state["folder"]).where("is_open").drop("is_open")
+
     def judge(self, batch: DataFrame, number: int) -> bool:
         """Count a batch's lines and judge the hours that it closes. False on a replay."""
-        state = self.state.read() or {"batch": -1, "clock": _NEVER, "hours": []}
+        state = self.state.read() or {"batch": -1, "clock": _NEVER}
         if number <= state["batch"]:
             return False
-        spark, counts = batch.sparkSession, "hour bigint, requests bigint, not_found bigint"
+        folder = f"{number:012d}-{uuid.uuid4().hex}"
         deadline = F.col("hour") + SECONDS_PER_HOUR + self._grace
         share = F.col("not_found") / F.col("requests")
         is_bad = (F.col("not_found") >= self._rules.min_errors) & (share >= self._rules.min_share)
@@ -57,20 +69,25 @@ class ErrorAlerts:
         with cached(self._timed(batch)) as lines:
             in_time = lines.where(F.greatest("arrived", F.lit(state["clock"])) < deadline)
             clock = max(state["clock"], _time_reached(in_time))
-            new = in_time.select("hour", F.lit(1), F.col("not_found").cast("int"))
-            hours = from_rows(spark, state["hours"], counts).union(new).groupBy("hour")
+            new = in_time.select("hour", F.lit(1).alias("requests"), F.col("not_found").cast("int"))
+            hours = new.union(self.open_hours()).groupBy("hour")
             hours = hours.agg(*(F.sum(name).alias(name) for name in ("requests", "not_found")))
-            hours = hours.select("*", deadline > clock).where((deadline > clock) | is_bad).collect()
+            hours = hours.withColumn("is_open", deadline > clock).where(F.col("is_open") | is_bad)
+            hours.write.parquet(f"{self._path}/{folder}")
 
         # The alerts go first. After a stop in between, the replay finds them stored and goes on.
-        if closed := [counted for *counted, is_open in hours if not is_open]:
+        closed = self._stored(folder).where("NOT is_open")
+        if not closed.isEmpty():
             named = {"hour_start": F.timestamp_seconds("hour"), "error_share": share}
-            alerts = from_rows(spark, closed, counts).coalesce(1).withColumns(named)
-            self.table.upsert(alerts, number)
-        still_open = [counted for *counted, is_open in hours if is_open]
-        self.state.publish({"batch": number, "clock": clock, "hours": still_open})
+            self.table.upsert(closed.withColumns(named), number)
+        self.state.publish({"batch": number, "clock": clock, "folder": folder})
         return True
 
+    def _stored(self, folder: str) -> DataFrame:
+        """The hours that a batch left open, and those that it closed with an alert."""
+        path = folders.literal(f"{self._path}/{folder}")
+        return self._spark.read.schema(f"{_COUNTS}, is_open boolean").parquet(path)
+
     def _timed(self, batch: DataFrame) -> DataFrame:
         """The lines with a plausible time: that time, its hour and the arrival, in seconds."""
         time = F.unix_seconds("ts")

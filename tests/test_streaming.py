@@ -169,7 +169,7 @@ def test_arrival_times_decide_what_is_late_and_only_open_hours_are_kept(spark, o
             for at, came in times
         ]
         assert alerts.judge(from_rows(spark, rows, logs.LOG_SCHEMA), number)
-        return sorted(hour // 3600 % 24 for hour, _, _ in alerts.state.read()["hours"])
+        return sorted(hour // 3600 % 24 for hour, _, _ in alerts.open_hours().collect())
 
     assert judge(0, [(23 * 60, 5)]) == [23]
     assert judge(1, [(30, 30), (40, 74), (50, 50), (55, 75), (70, 70)]) == [0, 1, 23]
@@ -178,6 +178,21 @@ def test_arrival_times_decide_what_is_late_and_only_open_hours_are_kept(spark, o
     assert_rows(alerts.table.read(), [(datetime(1995, 8, 15, 0), 3, 3, 1.0)])
 
 
+def test_open_hours_move_from_the_state_record_to_a_table_that_outlasts_restarts(spark, output):
+    def restarted() -> ErrorAlerts:
+        return ErrorAlerts(spark, output, AlertRules(3, 0.5, late_minutes=15, file_zone="UTC"))
+
+    ten = int(datetime(1995, 8, 15, 10, tzinfo=timezone.utc).timestamp())
+    restarted().state.publish({"batch": 0, "clock": ten, "hours": [[ten, 3, 2]]})
+    for number, clock in enumerate(["10:30", "12:30", "12:40"], 1):
+        line = log_line(time=f"15/Aug/1995:{clock}:00 +0000", status="404")
+        batch = from_rows(spark, [(0, "access-1995-08-15.log", line, None)], logs.LOG_SCHEMA)
+        assert restarted().judge(batch, number)
+        assert "hours" not in restarted().state.read()
+    assert_rows(restarted().open_hours(), [(ten + 7200, 2, 2)])
+    assert_rows(restarted().table.read(), [(datetime(1995, 8, 15, 10), 4, 3, 0.75)])
+
+
 def test_a_quarantined_text_line_names_its_file(spark, inbox, output):
     write_lines(inbox / "monday.log", [log_line(), "junk"])
     logs.stream_log_ingest(logs.read_log_inbox(spark, str(inbox), "text"), output)
