@@ -60,7 +60,6 @@ def find_leaks(
     benchmark: DataFrame,
     rules: LeakRules = LeakRules(),
     block_bytes: int = 1 << 22,
-    sample_passages: int = 10_000,
 ) -> DataFrame:
     """The best match of each leaked item in each document, by the document's ``key``.
 
@@ -69,14 +68,13 @@ def find_leaks(
     an item without one is taken to end in its answer. Null and empty texts match nothing on either
     side. Tasks receive the benchmark in blocks of about ``block_bytes``, one scan for each.
 
-    The latent directions are fitted on the benchmark and ``sample_passages`` passages of the
-    corpus. Term frequencies and the search cover all of it.
+    Term frequencies, the latent directions and the search all cover the whole corpus.
     """
     texts = docs.select(row_key().alias("key"), unicode_text().alias("text"))
     answer = unicode_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", unicode_text().alias("text"), answer.alias("answer"))
     items = store(items.distinct(), "items")
-    space = fit_latent_space(texts, items, sample_passages=sample_passages)
+    space = fit_latent_space(texts, items)
 
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 64)).first()[0] or 1
     blocks, parts = math.ceil(size / block_bytes), []

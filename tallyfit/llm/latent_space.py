@@ -1,9 +1,9 @@
 """A latent semantic space for passages, from a distributed randomized SVD of their TF-IDF matrix.
 
-Texts are cut into passages of 32 terms that overlap by half. Document frequencies are counted over
-the whole corpus. The SVD (Halko, Martinsson and Tropp, 2011) multiplies a random matrix by the
-passages and their transpose a few times; the passages stay in their partitions, and only
-terms-by-rank sums are collected.
+Texts are cut into passages of 32 terms that overlap by half. Document frequencies and the SVD both
+cover the whole corpus. The SVD (Halko, Martinsson and Tropp, 2011) multiplies a random matrix by
+the passages and their transpose a few times; the passages are stored once as term numbers and stay
+in their partitions, and only terms-by-rank sums are collected.
 
 A truncated SVD would be blind to a passage whose terms occur nowhere else, which is just what marks
 a leaked test item. So the part that the leading directions leave out is kept as a random sketch.
@@ -12,14 +12,13 @@ a leaked test item. So the part that the leading directions leave out is kept as
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfit.llm.blocks import edges_of, ranges, text_portions
-from tallyfit.llm.documents import draw
 from tallyfit.llm.scripts import weighted_terms
 from tallyfit.llm.sums import sum_arrays
 from tallyfit.operators.rows import spread
@@ -31,7 +30,9 @@ PASSAGE_TERMS = 2 * STRIDE
 _SLOTS = 1 << 20
 _PADDING = _SLOTS
 _COMMON_TERMS = 2048
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 1024
+_STRIP_BYTES_AT_ONCE = 1 << 18
+_RUN_ROWS = 8
 
 
 class Passages:
@@ -42,7 +43,7 @@ class Passages:
         self.hashes = self.terms.hashes()
         lengths = self.terms.counts
         counts = np.maximum(-(-lengths // STRIDE) - 1, lengths > 0)
-        first_strips = edges_of(counts + 1)
+        self.strip_edges = first_strips = edges_of(counts + 1)
 
         self.strips = np.full((first_strips[-1], STRIDE), _PADDING, np.int32)
         self.strips.reshape(-1)[ranges(first_strips[:-1] * STRIDE, lengths)] = self.slots
@@ -84,14 +85,13 @@ def fit_latent_space(
     sketch: int = 96,
     power_iterations: int = 2,
     max_terms: int = 50_000,
-    sample_passages: int = 10_000,
     seed: int = 0,
 ) -> LatentSpace:
     """Fit a space in which to search a corpus for items. Both have a valid, non-null ``text``.
 
-    The matrix holds all passages of the items and at most ``sample_passages`` of the corpus, the
-    two with equal total weight. Its columns are the corpus's most common terms and the items'
-    terms. Beyond ``max_terms`` of them, the rarer ones share columns.
+    The matrix holds all passages of the items and of the corpus, the two with equal total weight.
+    Its columns are the corpus's most common terms and the items' terms. Beyond ``max_terms`` of
+    them, the rarer ones share columns.
     """
     in_corpus, documents, corpus_passages = _frequencies(corpus)
     in_items, _, item_passages = _frequencies(items)
@@ -105,18 +105,17 @@ def fit_latent_space(
     rows[overflow] = len(terms) - 1 - np.arange(len(overflow)) % (max_terms // 2)
     idf = np.append(np.log1p((documents + 1) / (in_corpus[terms] + 1)), 0)
 
-    sampled = corpus.where(draw("text", F.lit(seed)) * corpus_passages < sample_passages)
-    sampled = _passage_table(sampled).orderBy(F.xxhash64("slots")).limit(sample_passages)
-    share = item_passages / max(min(sample_passages, corpus_passages), 1)
-    matrix = _passage_table(items).withColumn("weight", F.lit(1.0))
-    matrix = spread(store(matrix.union(sampled.withColumn("weight", F.lit(share))), "passages"))
+    share = item_passages / max(corpus_passages, 1)
+    matrix = _passage_table(items, rows, idf, 1.0).union(_passage_table(corpus, rows, idf, share))
+    matrix = spread(store(matrix, "passages"))
 
     random = np.random.default_rng(seed)
     product = random.standard_normal((len(idf), rank + 8))
     for _ in range(power_iterations + 1):
         basis = np.linalg.qr(product)[0]
-        multiply = partial(_add_gram_product, rows, idf, basis.astype(np.float32))
-        product = sum_arrays(matrix, multiply, basis.shape)
+        weighted = (basis * idf[:, None]).astype(np.float32, order="C")
+        multiply = partial(_add_gram_product, rows.dtype, weighted)
+        product = sum_arrays(matrix, multiply, basis.shape) * idf[:, None]
     leading = basis @ np.linalg.eigh(basis.T @ product)[1][:, ::-1][:, :rank]
 
     rest = random.standard_normal((len(idf), sketch)) / np.sqrt(max(sketch, 1))
@@ -138,41 +137,89 @@ def _frequencies(texts: DataFrame) -> tuple[np.ndarray, float, float]:
     return totals[:_SLOTS], *totals[_SLOTS:].tolist()
 
 
-def _passage_table(texts: DataFrame) -> DataFrame:
+def _passage_table(texts: DataFrame, rows: np.ndarray, idf: np.ndarray, weight: float) -> DataFrame:
+    """Per text, the packed term numbers of its ``strips``, and one of the ``scales`` per strip.
+
+    A scale is ``weight`` over the squared TF-IDF length of the passage that begins at the strip. It
+    is 0 where none begins, and for a passage without a known term.
+    """
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"]):
                 passages = Passages(batch["text"][part])
-                slots = passages.strips[passages.first_strip[:, None] + [0, 1]].ravel()
-                edges = np.arange(0, len(slots) + 1, PASSAGE_TERMS)
-                yield pa.record_batch({"slots": pa.ListArray.from_arrays(edges, slots)})
+                strips, first = rows[passages.strips], passages.first_strip
+                squares = _squared_lengths(np.hstack([strips[first], strips[first + 1]]), idf)
+                scales = np.zeros(len(strips), np.float32)
+                scales[first[squares > 0]] = weight / squares[squares > 0]
+                packed = [_pack(values, passages.strip_edges) for values in (strips, scales)]
+                yield pa.record_batch(packed, ["strips", "scales"])
+
+    return texts.select("text").mapInArrow(cut, "strips binary, scales binary")
+
+
+def _pack(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.array([values[start:stop].tobytes() for start, stop in pairwise(edges)], pa.binary())
 
-    return texts.select("text").mapInArrow(cut, "slots array<int>")
+
+def _unpack(packed: pa.Array, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each row of term numbers."""
+    ordered = np.sort(terms.astype(np.int32)).ravel()
+    opens = np.diff(ordered, prepend=np.int32(-1)) != 0
+    opens[::PASSAGE_TERMS] = True
+    starts = np.flatnonzero(opens)
+    entries = np.diff(starts, append=len(ordered)) * idf.take(ordered.take(starts))
+    return np.bincount(starts // PASSAGE_TERMS, entries**2, len(terms))
 
 
 def _add_gram_product(
-    rows: np.ndarray, idf: np.ndarray, basis: np.ndarray, batch: pa.RecordBatch, total: np.ndarray
+    dtype: np.dtype, basis: np.ndarray, batch: pa.RecordBatch, total: np.ndarray
 ) -> None:
-    """Add A'A times ``basis``, where A holds the batch's weighted TF-IDF rows of unit length."""
-    weighted = basis * idf[:, None].astype(np.float32)
-    for start in range(0, len(batch), _ROWS_AT_ONCE):
-        part = batch[start : start + _ROWS_AT_ONCE]
-        terms = rows[part["slots"].flatten().to_numpy()].reshape(-1, PASSAGE_TERMS)
-        frequencies = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-        squared_lengths = (frequencies * idf[terms] ** 2).sum(axis=1) + 1e-20
-        images = _sum_rows(weighted, terms) * (part["weight"].to_numpy() / squared_lengths)[:, None]
+    """Add C'SC times ``basis``, where C holds the passages' term counts and S their scales."""
+    for part in text_portions(batch["strips"], _STRIP_BYTES_AT_ONCE):
+        strips = _unpack(batch["strips"][part], dtype).reshape(-1, STRIDE)
+        sums = _sum_rows(basis, strips)
+        images = sums[:-1] + sums[1:]
+        images *= _unpack(batch["scales"][part], np.float32)[:-1, None]
+
+        # A strip's terms receive the images of both passages that hold the strip.
+        received = np.zeros((len(strips) + 1, basis.shape[1]), np.float32)
+        received[1:-1] = images
+        received[:-2] += images
+        known = np.flatnonzero(strips.ravel() < len(basis) - 1)
+        _add_rows(total, strips.take(known), received, known // STRIDE)
+
+
+def _add_rows(
+    total: np.ndarray, targets: np.ndarray, table: np.ndarray, choices: np.ndarray
+) -> None:
+    """A faster ``np.add.at(total, targets, table[choices])``, for a table that ends in zeros.
 
-        used, columns = np.unique(terms.ravel(), return_inverse=True)
-        counts = np.zeros((len(used), len(terms)), np.float32)
-        np.add.at(counts, (columns, np.arange(terms.size) // PASSAGE_TERMS), 1)
-        total[used] += counts @ images.astype(np.float32) * idf[used, None]
+    The rows for each target are summed in short, padded runs, again and again until one is left.
+    """
+    choices = choices.take(np.argsort(targets, kind="stable"))
+    counts = np.bincount(targets)
+    targets, counts = np.flatnonzero(counts), counts[counts > 0]
+    while len(targets):
+        runs = -(-counts // _RUN_ROWS)
+        edges = edges_of(runs)
+        padded = np.full((edges[-1] + 1, _RUN_ROWS), len(table) - 1)
+        padded.reshape(-1)[ranges(edges[:-1] * _RUN_ROWS, counts)] = choices
+        table, done = _sum_rows(table, padded), runs == 1
+        total[targets[done]] += table.take(edges[:-1][done], axis=0)
+        targets, counts = targets[~done], runs[~done]
+        choices = ranges(edges[:-1][~done], counts)
 
 
 def _sum_rows(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """For each row of ``choices``, the sum of the table's rows that it names."""
-    sums = np.zeros((len(choices), table.shape[1]), table.dtype)
-    for start in range(0, len(choices), _ROWS_AT_ONCE):
-        part = slice(start, start + _ROWS_AT_ONCE)
-        for column in choices[part].T:
-            sums[part] += table.take(column, axis=0)
+    sums = np.empty((len(choices), table.shape[1]), table.dtype)
+    step = _ROWS_AT_ONCE // choices.shape[1]
+    for start in range(0, len(choices), step):
+        part = slice(start, start + step)
+        table.take(choices[part].T, axis=0).sum(axis=0, out=sums[part])
     return sums
