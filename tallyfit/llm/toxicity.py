@@ -145,9 +145,11 @@ def _calibrated(tagger: SpanTagger, labelled: DataFrame) -> SpanTagger:
     """Ask for more evidence than one bit as far as that misjudges fewer labelled documents."""
     score = _tags(tagger)["toxicity"].alias("score")
     gain = F.when(F.col("toxic"), -F.col("weight")).otherwise(F.col("weight")).alias("gain")
-    bits = (F.floor(F.col("score") / (1 - F.col("score"))) + 1).alias("bits")
-    acquitted = labelled.select(score, gain).groupBy(bits).sum("gain")
-    gains = dict(acquitted.where(F.col("bits") <= _MOST_BITS).collect())
+    bits = F.floor(F.col("score") / (1 - F.col("score"))) + 1
+    # Higher values share a group. Spark would answer a filter on them by tagging each text twice,
+    # in a second Python worker per task, and those workers keep their memory for later jobs.
+    bits = F.least(bits, F.lit(_MOST_BITS + 1)).alias("bits")
+    gains = dict(labelled.select(score, gain).groupBy(bits).sum("gain").collect())
     best = np.cumsum([gains.get(bits, 0.0) for bits in range(1, _MOST_BITS + 1)]).argmax()
     return replace(tagger, convicting_bits=1.0 + best)
 

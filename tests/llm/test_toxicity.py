@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyfit.llm import toxicity
 from tallyfit.llm.blocks import lower_terms
 from tallyfit.llm.jobs import toxic_documents
 from tallyfit.llm.token_labels import SPANS, label_tokens, marks_of, spans_of
@@ -32,6 +33,20 @@ def tagger(spark):
     return fit_from_document_labels(docs, labels, max_documents=300)
 
 
+def test_calibration_tags_each_text_once(spark, tagger):
+    tagged = spark.sparkContext.accumulator(0)
+
+    class Counting(toxicity.SpanTagger):
+        def tag(self, texts: pa.Array) -> dict:
+            tagged.add(len(texts))
+            return super().tag(texts)
+
+    rows = [("a blorf", True, 1.0), ("an innocent bystander", False, 1.0)] * 5
+    labelled = from_rows(spark, rows, "text string, toxic boolean, weight double")
+    toxicity._calibrated(Counting(tagger.features, tagger.weights), labelled)
+    assert tagged.value == len(rows)
+
+
 def test_spans_are_found_anywhere_in_a_text_of_any_length(spark, tagger):
     writer = Writer(seed=3)
     long = writer.text(40_000)
