@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.models.evaluation import Metric, measure
 from tallyfit.models.experiment import PARALLEL_FITS, Experiment, side_by_side
+from tallyfit.models.fold_fits import can_share_scans, fit_without_each_fold, is_narrow_and_binary
 from tallyfit.operators.split import FOLD, SIDE, TEST, held_out_rows, training_rows
 
 Setting = dict[str, Any]
@@ -61,7 +62,7 @@ def cross_validate(
 
     The result is that of MLlib's ``CrossValidator`` for less work. Settings that differ only in
     ``max_iter`` share a fit when it converges under their caps, and one scan of a fold grades all
-    of its models.
+    of its models. Binary logistic classifiers of narrow vectors are all fitted in the same scans.
     """
     spark, train = experiment.vectors.sparkSession, training_rows(experiment.vectors)
     wanted = f"{TEST}_{metric.name}"
@@ -72,7 +73,12 @@ def cross_validate(
         return {(fold, number): model for number, model in fitted.items()}
 
     models = {}
-    tasks = product(range(folds), _differing_only_in_cap(settings))
+    if is_narrow_and_binary(experiment):
+        estimators = [make_estimator(**setting) for setting in settings]
+        if all(map(can_share_scans, estimators)):
+            models = fit_without_each_fold(experiment, estimators, folds)
+    remaining = [fold for fold in range(folds) if (fold, 0) not in models]
+    tasks = product(remaining, _differing_only_in_cap(settings))
     for fitted in experiment.side_by_side(fit_family, tasks, parallelism):
         models |= fitted
 
