near_duplicates: emit no variants for isolated fingerprints

Symptom: near_duplicates shuffled 2.69 times its input, although it moves no text; the pipeline's near-copy stage runs the same code.
Evidence: On 0.51 GB, 235,850 distinct fingerprints emitted 143 million variant rows, 1,342 of the 1,372 MB written, but only 5,208 of them have another within the radius.
Fix: Count the forms that fingerprints take with some blocks blanked, and leave out those that share none, as they cannot have a link. The rest meet at their variants as before and give the same links. Blocks and tasks grow with the corpus, and nothing new is broadcast.
Effect: at 0.6 GB of input CPU 448 -> 249 s, shuffle 2.07 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 2993 -> 1446 s, shuffle 30.54 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.32 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 0.6 GB of input CPU 404 -> 298 s, shuffle 1.76 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -1,14 +1,16 @@
 """Near-duplicate detection by SimHash fingerprints that meet in the middle.
 
-Two fingerprints that differ in at most ``radius`` bits share a variant halfway between them. Every
-distinct fingerprint therefore emits its variants within half the radius, the variants are shuffled,
-and the pairs that collide are deduplicated and verified. Only a fixed number of fingerprints can
-reach one variant, so no group of copies or near copies makes a hot key.
+Two fingerprints that differ in at most ``radius`` bits share a variant halfway between them. The
+distinct fingerprints therefore emit their variants within half the radius, the variants are
+shuffled, and the pairs that collide are deduplicated and verified. Only a fixed number of
+fingerprints can reach one variant, so no group of copies or near copies makes it a hot key.
+
+A fingerprint has hundreds of variants, so one that provably can't meet another emits none.
 """
 
 import math
 from functools import reduce
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ HASH_SEED = 42
 MAX_RADIUS = 5
 _SHINGLES_AT_ONCE = 1 << 15
 _VARIANTS_PER_TASK = 500_000
+_FORMS_PER_TASK = 250_000
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -64,6 +67,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3, passes: int = 2)
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS} bits")
     distinct = store(fingerprints.distinct(), "distinct")
+    distinct = store(_drop_isolated(distinct, radius), "candidates")
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     # Each task holds its share of the hubs in a hash table, so the tasks follow their number.
     hubs = distinct.count() * sum(math.comb(BITS, flips) for flips in range(radius // 2 + 1))
@@ -106,12 +110,47 @@ def _members(docs: DataFrame, key: Column, shingle_words: int, radius: int) -> D
     return relabel(rows.withColumn("group", F.col("fingerprint")), "group", components)
 
 
+def _drop_isolated(distinct: DataFrame, radius: int) -> DataFrame:
+    """All fingerprints that have another within the radius, and few of the rest.
+
+    Cut into blocks, two such fingerprints differ in at most ``radius`` blocks, and have the same
+    form once those are blanked. One that shares none of its forms therefore can't have a link.
+    Forms are only counted, never paired, so a large group of near copies needs no more memory.
+    """
+    count, cores = distinct.count(), distinct.sparkSession.sparkContext.defaultParallelism
+    masks = _block_masks(_block_count(count, radius), radius)
+    tasks = max(cores, math.ceil(count * len(masks) / _FORMS_PER_TASK))
+    # Nulls go first and the form is named last, so that both sides of the join share one shuffle.
+    dealt = distinct.where("fingerprint IS NOT NULL").repartition(tasks, "fingerprint")
+    form = F.expr("fingerprint & ~mask")
+    forms = dealt.withColumn("mask", _each(masks)).repartition(tasks, form).withColumn("form", form)
+    shared = forms.groupBy("form").count().where("count > 1").hint("shuffle_hash")
+    return forms.join(shared, "form", "left_semi").select("fingerprint").distinct()
+
+
+def _block_count(fingerprints: int, radius: int) -> int:
+    """The number of blocks that promises the fewest shuffled rows. It never changes the links.
+
+    More blocks give each fingerprint more forms, but fewer of those are shared by chance.
+    """
+    half = radius // 2
+    variants = sum(math.comb(BITS, flips) for flips in range(half + 1))
+    if radius % 2:
+        variants += math.comb(BITS, half + 1) / 2 ** (half + 1)
+
+    def rows_per_fingerprint(blocks: int) -> float:
+        forms, kept_bits = math.comb(blocks, radius), BITS * (blocks - radius) / blocks
+        return forms + variants * min(1, forms * fingerprints / 2**kept_bits)
+
+    return min(range(radius + 1, BITS + 1), key=rows_per_fingerprint)
+
+
 def _collisions(distinct: DataFrame, radius: int, wanted: Column, tasks: int) -> DataFrame:
     """The distinct pairs of a hub ``a`` and another fingerprint ``b`` at the wanted variants."""
     dealt, half = distinct.repartition(tasks, "fingerprint"), radius // 2
 
     def variants(masks: list[int], allowed: str = "true") -> DataFrame:
-        flipped = dealt.withColumn("mask", F.expr(f"explode(array({'L,'.join(map(str, masks))}L))"))
+        flipped = dealt.withColumn("mask", _each(masks))
         emitted = flipped.where(allowed).selectExpr("fingerprint ^ mask AS variant", "fingerprint")
         return emitted.where(wanted).repartition(tasks, "variant")
 
@@ -124,6 +163,18 @@ def _collisions(distinct: DataFrame, radius: int, wanted: Column, tasks: int) ->
     return met.selectExpr("hub AS a", "fingerprint AS b").where("a != b").distinct()
 
 
+def _each(masks: list[int]) -> Column:
+    """One row for each of the masks."""
+    return F.expr(f"explode(array({'L,'.join(map(str, masks))}L))")
+
+
+def _block_masks(blocks: int, chosen: int) -> list[int]:
+    """A mask for every choice of so many blocks, with the 64 bits cut into nearly even ones."""
+    bits, bounds = _masks(1), [BITS * block // blocks for block in range(blocks + 1)]
+    single = [sum(bits[start:end]) for start, end in pairwise(bounds)]
+    return [sum(choice) for choice in combinations(single, chosen)]
+
+
 def _masks(flips: int) -> list[int]:
     """All signed 64-bit numbers with exactly so many bits set."""
     bits = [*(1 << bit for bit in range(BITS - 1)), -(1 << (BITS - 1))]

@@ -1,16 +1,19 @@
 """Fingerprint links and their components, against comparing all pairs."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from tallyfit.llm import simhash
 from tallyfit.llm.components import connected_components
 from tallyfit.llm.simhash import drop_near_duplicates, fingerprint_links
 from tallyfit.sources.tables import from_rows
+from tallyfit.sources.workspace import store
 from tests.llm import brute_force as bf
 from tests.llm.corpora import Writer, documents, odd_documents
+from tests.support.compare import assert_rows, final_plan, rows_of
 
 
 def signed(value: int) -> int:
@@ -37,6 +40,55 @@ def test_a_dense_cluster_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < pairs / 2
 
 
+def test_isolated_fingerprints_emit_no_variants(spark, monkeypatch):
+    chance, emitting, collisions = random.Random(0), set(), simhash._collisions
+
+    def watched(distinct, *args):
+        emitting.update(row.fingerprint for row in distinct.collect())
+        return collisions(distinct, *args)
+
+    monkeypatch.setattr(simhash, "_collisions", watched)
+    values = [signed(chance.getrandbits(64)) for _ in range(2000)]
+    near = values[0] ^ (1 | 1 << 30 | 1 << 62)
+    links = fingerprint_links(from_rows(spark, zip([*values, near]), "fingerprint long"))
+    assert bf.components([values[0], near], links.collect())[near] == min(values[0], near)
+    assert len(emitting) < 20
+
+
+@pytest.mark.parametrize("radius", [1, 3, 5])
+def test_leaving_out_isolated_fingerprints_changes_no_link(spark, monkeypatch, radius):
+    chance = random.Random(radius)
+    centres = [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(10))]
+    flips = ((x, chance.sample(range(64), n)) for x in centres for n in (0, 1, radius, 9))
+    values = [signed(x ^ sum(1 << bit for bit in bits)) for x, bits in flips]
+    table = from_rows(spark, zip([*values, None] * 2), "fingerprint long")
+    links = rows_of(fingerprint_links(table, radius))
+    monkeypatch.setattr(simhash, "_drop_isolated", lambda distinct, radius: distinct)
+    assert_rows(fingerprint_links(table, radius), links)
+
+
+@pytest.mark.parametrize("values", [[], [None, None], [0, 0, None], [-1, -1, 0]])
+def test_nulls_and_repeats_alone_give_no_links(spark, values):
+    assert_rows(fingerprint_links(from_rows(spark, zip(values), "fingerprint long")), [])
+
+
+def test_blocks_grow_with_the_corpus_and_always_cover_the_radius():
+    counts = [simhash._block_count(10**power, 3) for power in range(12)]
+    assert counts == sorted(counts) and counts[5] < counts[9]
+    for blocks in set(counts):
+        masks = simhash._block_masks(blocks, 3)
+        for bits in combinations(range(64), 3):
+            flipped = sum(1 << bit for bit in bits)
+            assert any(flipped & ~mask == 0 for mask in masks)
+
+
+def test_forms_are_shuffled_once_and_never_broadcast(spark):
+    distinct = store(spark.range(1000).toDF("fingerprint"), "distinct")
+    plan = final_plan(simhash._drop_isolated(distinct, 3))
+    assert plan.count("Generate") == 1 and "ReusedExchange" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_chain_a_star_and_pairs(spark):
     links = [*pairwise(range(60)), *((1000, n) for n in range(1001, 1300)), (-1, -2), (7000, 7000)]
     found = dict(connected_components(from_rows(spark, links, "a long, b long")).collect())
