@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ from tallyfit.functions.names import column
 from tallyfit.sources.tables import from_rows
 from tallyfit.sources.workspace import cached
 
+# Plain sums of products are accurate if each column's squared deviations from its mean make up at
+# least this share of its squares, and are far from underflow.
+_LEAST_SHARE, _LEAST_SCATTER = 0.01, 1e-200
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -97,19 +102,21 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every pair of many finite columns, by their positions from 1.
 
     It is null if either column is constant. Tasks add up outer products of whole rows, which for
-    dozens of columns costs far less than an aggregate for each pair.
+    dozens of columns costs far less than an aggregate for each pair. One pass is enough, unless a
+    column's offset or unit would cost accuracy. The products are then taken of standardized values.
     """
-    values = array_to_vector(F.array(*(column(name).cast("double") for name in names)))
-    count, varies = 0, np.zeros(len(names), bool)
-    with cached(df.select(values.alias("raw"))) as vectors:
-        summary = Summarizer.metrics("count", "min", "max", "std").summary(F.col("raw"))
-        for _, (count, low, high, deviation) in vectors.groupBy(F.lit(True)).agg(summary).collect():
-            varies = (low.toArray() < high.toArray()) & (deviation.toArray() > 0)
-        if varies.any():
-            # MLlib takes a variance below a fixed bound for zero, whatever the column's unit.
-            scales = 1 / np.where(varies, deviation.toArray(), np.inf)
-            scaler = ElementwiseProduct(scalingVec=scales, inputCol="raw", outputCol="scaled")
-            matrix = Correlation.corr(scaler.transform(vectors), "scaled").first()[0].toArray()
+    # The products with a leading 1 add up to the count and to each column's sum.
+    terms = F.array(F.lit(1.0), *(column(name).cast("double") for name in names))
+    with cached(df.select(array_to_vector(terms).alias("terms"))) as vectors:
+        count, squares, scatter = _scatter(vectors, len(names))
+        varies = squares != 0
+        accurate = scatter.diagonal() > np.maximum(_LEAST_SHARE * squares, _LEAST_SCATTER)
+        if not accurate[varies].all():
+            standardized, varies = _standardize(vectors, len(names))
+            _, _, scatter = _scatter(standardized, len(names))
+    lengths = np.sqrt(scatter.diagonal())
+    with np.errstate(divide="ignore", invalid="ignore"):
+        matrix = scatter / np.outer(lengths, lengths)
     results = [
         (a + 1, b + 1, names[a], names[b], matrix[a, b] if varies[a] and varies[b] else None, count)
         for a, b in combinations(range(len(names)), 2)
@@ -119,3 +126,31 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
         "correlation double, rows_used bigint"
     )
     return from_rows(df.sparkSession, results, schema)
+
+
+def _scatter(vectors: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The count, sums of squares and scatter matrix of the ``terms`` after the 1, in one pass."""
+    # MLlib fails on a matrix without rows, and a row of zeros changes no sum.
+    zeros = from_rows(vectors.sparkSession, [([0.0] * (width + 1),)], "terms array<double>")
+    padded = vectors.union(zeros.select(array_to_vector(F.col("terms"))))
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(padded), numCols=width + 1)
+    totals = matrix.computeGramianMatrix().toArray()
+    count, sums, products = int(totals[0, 0]), totals[0, 1:], totals[1:, 1:]
+    with np.errstate(over="ignore", invalid="ignore"):
+        return count, products.diagonal(), products - np.outer(sums, sums / max(count, 1))
+
+
+def _standardize(vectors: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """Centre and scale the ``terms`` after the 1, and tell which of them vary."""
+    scaler = StandardScaler(withMean=True, withStd=False, inputCol="terms", outputCol="centred")
+    # Fitted with a 0 in its place, the model leaves the leading 1 as it is.
+    model = scaler.fit(_scale(vectors, np.append(0.0, np.ones(width))))
+    centred = model.transform(vectors).select(F.col("centred").alias("terms"))
+    deviation = model.std.toArray()[1:]
+    varies = deviation > 0
+    return _scale(centred, np.append(1.0, 1 / np.where(varies, deviation, np.inf))), varies
+
+
+def _scale(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
+    scaler = ElementwiseProduct(scalingVec=factors, inputCol="terms", outputCol="scaled")
+    return scaler.transform(vectors).select(F.col("scaled").alias("terms"))

@@ -7,7 +7,7 @@ from pytest import approx
 from tallyfit.operators.moments import correlations
 from tallyfit.plans import mail
 from tests.support import brute_force as bf
-from tests.support.compare import by_key
+from tests.support.compare import by_key, jobs_started, settings
 from tests.support.files import read_report, write_lines
 
 
@@ -179,3 +179,38 @@ def test_correlations_ignore_units_and_offsets_and_are_null_for_constants(spark)
     rows = spark.range(100).selectExpr("id * 1e-12 AS tiny", "1e12 - id AS far", "0.1 AS fixed")
     found = [row.correlation for row in correlations(rows, rows.columns).collect()]
     assert found == [approx(-1), None, None]
+
+
+def test_correlations_take_one_pass_over_the_rows(spark):
+    rows = spark.range(100).selectExpr("id", "id % 7 AS weekday", "0 AS unused")
+    # Adaptive execution would count filling the cache as a job of its own.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert jobs_started(spark, lambda: correlations(rows, rows.columns)) == 1
+
+
+@pytest.mark.parametrize("moved", ["id + 1e12", "id * 1e-160", "1e150 + id * 1e145"])
+def test_an_extreme_column_among_zeros_costs_no_accuracy(spark, moved):
+    unused = [f"0 AS unused_{n}" for n in range(4)]
+    rows = spark.range(100).selectExpr(f"{moved} AS moved", "id % 7 AS weekday", *unused)
+    expected = np.corrcoef(np.arange(100), np.arange(100) % 7)[0, 1]
+    assert correlations(rows, rows.columns).first().correlation == approx(expected, abs=1e-11)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_correlations_are_null_without_two_different_rows(spark, copies):
+    rows = spark.range(copies).selectExpr("0.1 AS small", "1e308 AS large", "0 AS unused")
+    found = correlations(rows, rows.columns).select("correlation", "rows_used").collect()
+    assert found == [(None, copies)] * 3
+
+
+def test_correlations_count_repeated_lines_and_skip_damaged_ones(spark, tmp_path):
+    # The lines, the damaged ones included, are made up for the test.
+    used = [(1, 0), (2, 1), (2, 1), (7, 1)]
+    damaged = [(3, 2), (3, ""), ("NA", 1), ("", 0), ("1,2", 1)]
+    lines = [f"{first},{'0,' * 56}{label}" for first, label in [*used, *damaged]]
+    write_lines(tmp_path / "mail.csv", [*lines, ""])
+    write_lines(tmp_path / "mail.names", [f"cell_{n}: continuous." for n in range(58)])
+    rows = mail.mail_feature_correlations(spark, str(tmp_path), "mail.csv", "mail.names").collect()
+    assert len(rows) == 1653 and {row.rows_used for row in rows} == {4}
+    found = {row[:2]: row.correlation for row in rows if row.correlation is not None}
+    assert found == {(1, 58): approx(np.corrcoef(used, rowvar=False)[0, 1])}
